@@ -1,0 +1,13 @@
+import pytest
+
+from meterlake.plans.baselines import queries, sql
+from tests.support import assert_query_matches_sql, stated_in_sql
+
+
+@pytest.mark.parametrize("name", stated_in_sql(queries, sql))
+def test_query_matches_its_sql(spark, dataset, name):
+    assert_query_matches_sql(spark, dataset, queries, sql, name)
+
+
+def test_as_of_averages_are_the_same_when_groups_are_sliced(spark, dataset, tiny_groups):
+    assert_query_matches_sql(spark, dataset, queries, sql, "individual_average_as_of")
