@@ -8,6 +8,7 @@ QUALITY_REVIEW = 102010
 FULL_OVERWRITE = "QUERY_FULL_OVERWRITE"
 INCREMENTAL = "QUERY_INCREMENTAL"
 CHILD = "QUERY_CHILD"
+QUARANTINE = "QUERY_WITH_QUARANTINE"
 
 # Load log, column `estado`: the state of an attempt.
 STARTED = "INICIADO"

@@ -1,5 +1,5 @@
 """Read-only analyses, as lazy DataFrame plans.
 
-Each subpackage has a `queries` module that runs its plans on a folder of exported tables, and an
+Each subpackage has a `queries` module with a function of (spark, data) for each result, and an
 `sql` module that states the same results in plain SQL for the tests to compare with.
 """

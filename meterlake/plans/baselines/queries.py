@@ -1,4 +1,4 @@
-"""The baseline plans, run on a folder of exported tables."""
+"""The baseline plans, ready to run on a source or a folder of exported tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,48 +6,48 @@ from pyspark.sql import functions as F
 from meterlake.functions.dates import months_earlier
 from meterlake.plans.baselines import cohort, individual, peer, peer_groups, periods, worksheet
 from meterlake.plans.baselines.cohort import READING, UNDER_REVIEW, ReviewScope
-from meterlake.sources.files import ParquetSource, read_table
+from meterlake.sources.files import Data, open_source, read_table
 
 
-def review_order_filter(spark: SparkSession, folder: str) -> DataFrame:
+def review_order_filter(spark: SparkSession, data: Data) -> DataFrame:
     """The quality-review activities of assigned orders."""
-    source = ParquetSource(spark, folder)
+    source = open_source(spark, data)
     return cohort.review_activities(source.table("work_orders"), source.table("activities"))
 
 
-def review_cohort(spark: SparkSession, folder: str, scope: ReviewScope = UNDER_REVIEW) -> DataFrame:
+def review_cohort(spark: SparkSession, data: Data, scope: ReviewScope = UNDER_REVIEW) -> DataFrame:
     """The readings under quality review, with their subscriptions."""
-    readings = cohort.readings_under_review(ParquetSource(spark, folder), scope)
+    readings = cohort.readings_under_review(open_source(spark, data), scope)
     return readings.select(
         "sesunuse", "sesuserv", "sesucate", "sesusuca", "sesucicl", "orcrpeco", "orcrtico"
     )
 
 
-def period_lookup(spark: SparkSession, folder: str) -> DataFrame:
+def period_lookup(spark: SparkSession, data: Data) -> DataFrame:
     """The readings under review, with the start and end of their metering periods."""
-    source = ParquetSource(spark, folder)
+    source = open_source(spark, data)
     readings = cohort.readings_under_review(source)
     dated = periods.with_month(readings, source.table("consumption_periods"))
     return dated.select(*READING, "pecsfeci", "pecsfecf")
 
 
-def location_lookup(spark: SparkSession, folder: str) -> DataFrame:
+def location_lookup(spark: SparkSession, data: Data) -> DataFrame:
     """The readings under review, with the address and location of their meters."""
-    readings = peer.located_readings(ParquetSource(spark, folder))
+    readings = peer.located_readings(open_source(spark, data))
     return readings.select(*READING, "address_id", "geograp_location_id")
 
 
-def period_month_attribution(spark: SparkSession, folder: str) -> DataFrame:
+def period_month_attribution(spark: SparkSession, data: Data) -> DataFrame:
     """Each metering period's year and month, and whether its start or its end decided them."""
-    months = periods.period_months(read_table(spark, folder, "consumption_periods"))
+    months = periods.period_months(read_table(spark, data, "consumption_periods"))
     return months.select(
         "pecscons", F.year("month").alias("anno"), F.month("month").alias("mes"), "taken_from"
     )
 
 
-def reference_month_shift(spark: SparkSession, folder: str) -> DataFrame:
+def reference_month_shift(spark: SparkSession, data: Data) -> DataFrame:
     """The readings under review, with their own month and the last month that is settled."""
-    source = ParquetSource(spark, folder)
+    source = open_source(spark, data)
     dated = peer.with_peer_month(cohort.readings_under_review(source), source)
     settled = months_earlier("month", peer.SETTLEMENT_MONTHS)
     return dated.select(
@@ -55,73 +55,73 @@ def reference_month_shift(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def previous_period_lookup(spark: SparkSession, folder: str) -> DataFrame:
+def previous_period_lookup(spark: SparkSession, data: Data) -> DataFrame:
     """The previous billing period of every subscription and period that was ever reviewed."""
-    source = ParquetSource(spark, folder)
+    source = open_source(spark, data)
     reviewed = source.table("reviews").select("orcrsesu", "orcrpeco").dropna().distinct()
     return individual.reviews_with_previous_period(reviewed, source).drop("sesunuse")
 
 
-def peer_stats_join(spark: SparkSession, folder: str) -> DataFrame:
+def peer_stats_join(spark: SparkSession, data: Data) -> DataFrame:
     """The evidence for each peer average: the group, its month, its total and its products."""
-    matches = peer.peer_matches(ParquetSource(spark, folder))
+    matches = peer.peer_matches(open_source(spark, data))
     return matches.select("sesunuse", "orcrpeco", *peer.PEER_KEY, "cpsccoto", "cpscprod")
 
 
-def history_lookup(spark: SparkSession, folder: str) -> DataFrame:
+def history_lookup(spark: SparkSession, data: Data) -> DataFrame:
     """The evidence for each individual average: which period's it is and when it was stored."""
-    matches = individual.individual_matches(ParquetSource(spark, folder))
+    matches = individual.individual_matches(open_source(spark, data))
     return matches.select(*READING, "previous_period", "hcppcopr", "recorded_at")
 
 
-def peer_average(spark: SparkSession, folder: str) -> DataFrame:
+def peer_average(spark: SparkSession, data: Data) -> DataFrame:
     """The peer baseline of each reading under review, without loading it anywhere."""
-    return peer.peer_baseline(ParquetSource(spark, folder))
+    return peer.peer_baseline(open_source(spark, data))
 
 
-def individual_average(spark: SparkSession, folder: str) -> DataFrame:
+def individual_average(spark: SparkSession, data: Data) -> DataFrame:
     """The individual baseline of each reading under review, without loading it anywhere."""
-    return individual.individual_baseline(ParquetSource(spark, folder))
+    return individual.individual_baseline(open_source(spark, data))
 
 
-def peer_average_lagged(spark: SparkSession, folder: str) -> DataFrame:
+def peer_average_lagged(spark: SparkSession, data: Data) -> DataFrame:
     """The peer baseline from two months earlier, whose totals no longer change."""
-    matches = peer.peer_matches(ParquetSource(spark, folder), months_back=peer.SETTLEMENT_MONTHS)
+    matches = peer.peer_matches(open_source(spark, data), months_back=peer.SETTLEMENT_MONTHS)
     return matches.select(
         *READING, F.col("anno").alias("anno_r"), F.col("mes").alias("mes_r"), "prom"
     )
 
 
-def individual_average_as_of(spark: SparkSession, folder: str) -> DataFrame:
+def individual_average_as_of(spark: SparkSession, data: Data) -> DataFrame:
     """Each past review's individual baseline as it was known then and as it stands now."""
-    return individual.averages_then_and_now(ParquetSource(spark, folder))
+    return individual.averages_then_and_now(open_source(spark, data))
 
 
-def baseline_comparison(spark: SparkSession, folder: str) -> DataFrame:
+def baseline_comparison(spark: SparkSession, data: Data) -> DataFrame:
     """Each reading under review beside both of its baselines."""
-    return worksheet.compare_with_baselines(ParquetSource(spark, folder))
+    return worksheet.compare_with_baselines(open_source(spark, data))
 
 
-def peer_baseline_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def peer_baseline_gaps(spark: SparkSession, data: Data) -> DataFrame:
     """Why readings under review get no peer baseline."""
-    return worksheet.explain_missing_peer_baselines(ParquetSource(spark, folder))
+    return worksheet.explain_missing_peer_baselines(open_source(spark, data))
 
 
-def individual_baseline_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def individual_baseline_gaps(spark: SparkSession, data: Data) -> DataFrame:
     """Why readings under review get no individual baseline."""
-    return worksheet.explain_missing_individual_baselines(ParquetSource(spark, folder))
+    return worksheet.explain_missing_individual_baselines(open_source(spark, data))
 
 
-def peer_average_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def peer_average_rollup(spark: SparkSession, data: Data) -> DataFrame:
     """Fallback peer averages by subcategory, category, location and overall."""
-    return peer_groups.rolled_up_averages(read_table(spark, folder, "peer_stats"))
+    return peer_groups.rolled_up_averages(read_table(spark, data, "peer_stats"))
 
 
-def peer_group_outliers(spark: SparkSession, folder: str) -> DataFrame:
+def peer_group_outliers(spark: SparkSession, data: Data) -> DataFrame:
     """The stored averages that are at least three times their peers' mean."""
-    return peer_groups.heavy_consumers(ParquetSource(spark, folder))
+    return peer_groups.heavy_consumers(open_source(spark, data))
 
 
-def approx_peer_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_peer_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """The usual band of consumption in each peer group."""
-    return peer_groups.usual_bands(ParquetSource(spark, folder))
+    return peer_groups.usual_bands(open_source(spark, data))

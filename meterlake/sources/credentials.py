@@ -1,0 +1,19 @@
+"""Keeping passwords out of logs that many people can read."""
+
+import re
+
+_MASK = "***"
+
+# Where connection strings carry a secret: as a setting, or between the user and the host.
+_SECRETS = [
+    re.compile(r"""((?:password|pwd|secret|token)=)(?:\{[^}]*\}|"[^"]*"|[^;&\s]+)""", re.IGNORECASE),
+    re.compile(r"(://[^/:@\s]+:)[^/\s]+(?=@)"),
+    re.compile(r"(jdbc:\w+:\w+:[^/@\s]+/)\S+(?=@)"),
+]
+
+
+def without_credentials(text: str) -> str:
+    """`text` with the secrets of any connection string in it masked."""
+    for pattern in _SECRETS:
+        text = pattern.sub(rf"\1{_MASK}", text)
+    return text

@@ -1,14 +1,19 @@
 """A folder of exported tables, each in a file or folder called `<table>.parquet`."""
 
+import os
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterlake.sources import Source
 from meterlake.sources.schemas import BILLING_TABLES
 from meterlake.warehouse.schemas import BOOKKEEPING_TABLES
 
+# What a ready-made query runs on: a folder of exported tables, or any other source.
+Data = str | os.PathLike | Source
+
 
 @dataclass(frozen=True)
 class ParquetSource:
@@ -38,6 +43,11 @@ class ParquetSource:
         return self.spark.sql(f"WITH {bindings} SELECT * FROM (\n{verbatim}\n)", **tables)
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One exported table."""
-    return ParquetSource(spark, folder).table(name)
+def open_source(spark: SparkSession, data: Data) -> Source:
+    """`data` itself if it is a source, else the exported tables in that folder."""
+    return ParquetSource(spark, os.fspath(data)) if isinstance(data, str | os.PathLike) else data
+
+
+def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
+    """One table of a source or of a folder."""
+    return open_source(spark, data).table(name)

@@ -3,6 +3,8 @@
 A product and a subscription are the same thing: one service at one address.
 """
 
+import re
+
 BILLING_TABLES = {
     # One row per field order, in its current status.
     "work_orders": """
@@ -33,3 +35,8 @@ BILLING_TABLES = {
         hcppsesu BIGINT, hcpptico INT, hcpppeco BIGINT, hcppcopr DECIMAL(15,3),
         recorded_at TIMESTAMP""",
 }
+
+
+def column_types(table: str) -> dict[str, str]:
+    """The columns of a billing table, each with the bare name of its type."""
+    return dict(re.findall(r"(\w+) ([A-Z]+)", BILLING_TABLES[table]))
