@@ -1,0 +1,34 @@
+"""A keyed table for frequent small upserts."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+
+from meterlake.operators.keyed import last_per_key
+from meterlake.warehouse.table import Table
+
+
+@dataclass(frozen=True)
+class Journal:
+    """Stores each new state of a key as another row; the highest `version` of a key is current.
+
+    An upsert therefore costs only as much as the rows that change, where a merge would rewrite
+    the table. Repeating one changes nothing, and writers need not wait for each other.
+    """
+
+    table: Table
+    keys: Sequence[str]
+    version: Sequence[Column | str]
+
+    def upsert(self, rows: DataFrame) -> int:
+        """Store `rows` as new states of their keys, and return their number."""
+        return self.table.append(rows)
+
+    def read(self) -> DataFrame:
+        """The current row of each key. Filters on key columns reach the scan."""
+        return last_per_key(self.table.read(), self.keys, self.version)
+
+    def compact(self) -> int:
+        """Rewrite the table with its current rows only. Nothing else may write meanwhile."""
+        return self.table.replace(self.read())
