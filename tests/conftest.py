@@ -1,3 +1,69 @@
-from tests.fixtures import dataset, small_dataset, spark, tiny_groups
+"""The Spark session and the folders of tables that tests run on."""
 
-__all__ = ["dataset", "small_dataset", "spark", "tiny_groups"]
+import os
+from pathlib import Path
+
+import pytest
+
+from meterlake.operators.ordered import GROUP_LIMIT_SETTING
+from meterlake.session import build_session, unique_name
+from meterlake.warehouse.catalog import Warehouse
+from tests.awkward import awkward_tables
+from tests.support import session_settings, write_tables
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    scratch = tmp_path_factory.mktemp("spark")
+    session = build_session(
+        "meterlake-tests",
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            # Not UTC, so that any result that depends on the session's zone shows up.
+            "spark.sql.session.timeZone": "Asia/Kathmandu",
+            "spark.sql.warehouse.dir": str(scratch / "default-warehouse"),
+            "spark.ui.showConsoleProgress": "false",
+        },
+    )
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
+
+@pytest.fixture(scope="session")
+def small_dataset():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def realistic_dataset():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dataset(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dataset(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["realistic", "awkward", "empty"])
+def dataset(request):
+    """Realistic tables, tables full of nulls, ties and repeats, and tables without rows."""
+    return request.getfixturevalue(f"{request.param}_dataset")
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "warehouse"), sandbox=unique_name("test"))
+
+
+@pytest.fixture
+def tiny_groups(spark):
+    """Treat any group of two rows as too large for one task, and really cut it into slices."""
+    settings = {GROUP_LIMIT_SETTING: "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
+        yield

@@ -92,16 +92,6 @@ def _same_value(left, right):
     return left == right
 
 
-def stated_in_sql(queries, sql):
-    """The names of the functions in module `queries` that module `sql` has a statement for."""
-    return [name for name in vars(queries) if hasattr(sql, f"{name.upper()}_SQL")]
-
-
-def assert_query_matches_sql(spark, folder, queries, sql, name):
-    statement = getattr(sql, f"{name.upper()}_SQL")
-    assert_matches_sql(getattr(queries, name)(spark, folder), folder, statement)
-
-
 @contextmanager
 def session_settings(spark, settings):
     before = {key: spark.conf.get(key, None) for key in settings}

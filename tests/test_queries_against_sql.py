@@ -1,13 +1,46 @@
+"""Every query that SQL can state returns what DuckDB returns for that SQL."""
+
+from importlib import import_module
+
 import pytest
 
-from meterlake.plans.baselines import queries, sql
-from tests.support import assert_query_matches_sql, stated_in_sql
+from tests.support import assert_matches_sql
+
+PACKAGES = ["plans.baselines", "plans.operations", "plans.quality", "sources", "jobs", "models"]
+
+# The queries that walk through ordered groups, and do so differently once a group is large.
+ORDERED = [
+    "active_loads",
+    "calendar_audit",
+    "failure_streaks",
+    "history_gaps",
+    "individual_average_as_of",
+    "load_volume_checks",
+    "overlapping_attempts",
+    "resume_plan",
+    "review_backlog_daily",
+    "snapshot_retention",
+]
+
+
+def _stated_queries():
+    for package in PACKAGES:
+        statements = vars(import_module(f"meterlake.{package}.sql"))
+        for name, query in vars(import_module(f"meterlake.{package}.queries")).items():
+            if f"{name.upper()}_SQL" in statements:
+                yield name, (query, statements[f"{name.upper()}_SQL"])
+
+
+STATED = dict(_stated_queries())
 
 
-@pytest.mark.parametrize("name", stated_in_sql(queries, sql))
+@pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_sql(spark, dataset, name):
-    assert_query_matches_sql(spark, dataset, queries, sql, name)
+    query, sql = STATED[name]
+    assert_matches_sql(query(spark, dataset), dataset, sql)
 
 
-def test_as_of_averages_are_the_same_when_groups_are_sliced(spark, dataset, tiny_groups):
-    assert_query_matches_sql(spark, dataset, queries, sql, "individual_average_as_of")
+@pytest.mark.parametrize("name", ORDERED)
+def test_query_matches_its_sql_when_groups_are_sliced(spark, awkward_dataset, tiny_groups, name):
+    query, sql = STATED[name]
+    assert_matches_sql(query(spark, awkward_dataset), awkward_dataset, sql)
