@@ -52,6 +52,13 @@ def start_failure_windows(
     return [failure_windows(warehouse).start(changes, every)]
 
 
+def start_load_status(
+    log: DataFrame, warehouse: Warehouse, every: Interval = None
+) -> list[StreamingQuery]:
+    """Keep the warehouse's `StatusBoard` current from a stream of attempts."""
+    return [StatusBoard(warehouse).start(log, every)]
+
+
 @dataclass(frozen=True)
 class StatusBoard:
     """Each load's latest attempt, its last success and its failures since then.
@@ -62,10 +69,10 @@ class StatusBoard:
 
     warehouse: Warehouse
 
-    def start(self, log: DataFrame, every: Interval = None) -> list[StreamingQuery]:
-        """Keep the board current from a stream of attempts."""
+    def start(self, log: DataFrame, every: Interval) -> StreamingQuery:
+        """`apply` each batch of a stream of attempts."""
         self._failures.ensure()
-        return [start_batches(log, self._status.ensure().table, self.apply, every)]
+        return start_batches(log, self._status.ensure().table, self.apply, every)
 
     def read(self) -> DataFrame:
         """One row per load seen so far."""
