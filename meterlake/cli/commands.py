@@ -3,6 +3,7 @@
 import inspect
 import json
 from collections.abc import Callable
+from dataclasses import asdict
 from types import ModuleType
 
 from pyspark.sql import DataFrame
@@ -13,12 +14,21 @@ from meterlake.jobs.backfill import backfill_peer_baseline
 from meterlake.models import queries as model_queries
 from meterlake.plans.baselines import queries as baseline_queries
 from meterlake.plans.operations import queries as operations_queries
+from meterlake.plans.operations.control import listing
 from meterlake.plans.quality import queries as quality_queries
 from meterlake.sources import queries as source_queries
 from meterlake.sources.warehouse import WarehouseSource
 from meterlake.streaming.inbox import Inbox
 from meterlake.streaming.sinks import await_all
 
+_REPORT_MODULES = (
+    baseline_queries,
+    quality_queries,
+    operations_queries,
+    source_queries,
+    model_queries,
+)
+
 
 def _public_functions(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     return {
@@ -30,7 +40,7 @@ def _public_functions(module: ModuleType) -> dict[str, Callable[..., DataFrame]]
 
 REPORTS = {
     name: function
-    for module in (baseline_queries, quality_queries, operations_queries, source_queries, model_queries)
+    for module in _REPORT_MODULES
     for name, function in _public_functions(module).items()
 }
 
@@ -44,15 +54,15 @@ def run(context: Context) -> None:
 
 def set_up(context: Context) -> None:
     """Create a job's missing tables and control rows."""
-    for row in setup.set_up(context.warehouse, context.job, context.now):
-        print(json.dumps(row.asDict()))
+    for load in setup.set_up(context.warehouse, context.job, context.now):
+        print(json.dumps(asdict(load)))
 
 
 def reseed(context: Context) -> None:
     """Put a job's control rows back as declared, undoing edits."""
     owners = {job: tables.split(",") for job, tables in context.options.owner}
     setup.reseed(context.warehouse, context.job, context.now, owners)
-    context.warehouse.control.listing().show(context.options.rows, truncate=False)
+    listing(context.warehouse.control.table.read()).show(context.options.rows, truncate=False)
 
 
 def validate(context: Context) -> None:

@@ -75,7 +75,9 @@ def add_run_options(parser: ArgumentParser) -> None:
 
 def add_pairs(parser, flag: str, metavar: str, meaning: str) -> None:
     """Add an option of the form NAME=VALUE that may be given many times."""
-    parser.add_argument(flag, action="append", default=[], type=_pair, metavar=metavar, help=meaning)
+    parser.add_argument(
+        flag, action="append", default=[], type=_pair, metavar=metavar, help=meaning
+    )
 
 
 def instant(text: str) -> datetime:
@@ -143,7 +145,8 @@ class Context:
     def run(self) -> Run:
         """This run."""
         given = self.options
-        chosen = {"id": given.run_id, "user": given.user, "clock": given.now and stopped_at(given.now)}
+        clock = given.now and stopped_at(given.now)
+        chosen = {"id": given.run_id, "user": given.user, "clock": clock}
         return Run(**{name: value for name, value in chosen.items() if value})
 
     @property

@@ -60,7 +60,7 @@ def whole_digits(number: Column) -> Column:
     digits: '0.99…9' has no whole digits, although every decimal type would round it up to 1.
     """
     before, after, exponent = (F.regexp_extract(F.trim(number), _NUMBER, i) for i in (1, 2, 3))
-    point = F.length(before) + F.coalesce(exponent.try_cast("int"), F.lit(0))
+    point = F.length(before) + F.when(exponent == "", 0).otherwise(exponent.cast("int"))
     return F.ltrim(F.rpad(F.concat(before, after), F.greatest(point, F.lit(0)), "0"), F.lit("0"))
 
 

@@ -39,7 +39,9 @@ INDIVIDUAL_LOAD = LoadDefinition(
 BASELINE_JOB = Job("baseline_daily", (PEER_LOAD, INDIVIDUAL_LOAD), comment="daily baseline")
 
 
-def run_job(job: Job, source: Source, warehouse: Warehouse, run: Run, parallel: int = 1) -> RunReport:
+def run_job(
+    job: Job, source: Source, warehouse: Warehouse, run: Run, parallel: int = 1
+) -> RunReport:
     """What a scheduler calls: set up, refresh, report, and raise at the end if any load failed."""
     set_up(warehouse, job, run.clock())
     report = Refresher.of(job, warehouse, source, parallel).refresh(job.name, run)

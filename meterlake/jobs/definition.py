@@ -39,7 +39,8 @@ class LoadDefinition:
         columns = f"{self.columns}, {AUDIT_COLUMNS}"
         if self.load_type != INCREMENTAL:
             return TableSpec(columns, self.description)
-        return TableSpec(f"{columns}, {INCREMENT_COLUMN} INT", self.description, (INCREMENT_COLUMN,))
+        numbered = f"{columns}, {INCREMENT_COLUMN} INT"
+        return TableSpec(numbered, self.description, partition_by=(INCREMENT_COLUMN,))
 
 
 @dataclass(frozen=True)

@@ -24,6 +24,9 @@ from meterlake.warehouse.table import Table, TableSpec
 MARK_SUFFIX = "_mark"
 QUARANTINE_SUFFIX = "_quarantine"
 
+# Gives the result of the load's query. A load that cannot run never troubles the source.
+Extract = Callable[[], DataFrame]
+
 
 class ParentNotLoadedError(RuntimeError):
     """A child load cannot run, because its parent delivered no keys in this run."""
@@ -64,13 +67,13 @@ class LoadContext:
         return Loaded(snapshot, self.target.replace(self.stamped(snapshot.rows)))
 
 
-def full_refresh(context: LoadContext, rows: DataFrame) -> Loaded:
-    """Replace the target with `rows`. No rows is a success too, and empties it."""
-    return context.replace_from(context.snapshot(rows))
+def full_refresh(context: LoadContext, extract: Extract) -> Loaded:
+    """Replace the target with the extract. No rows is a success too, and empties it."""
+    return context.replace_from(context.snapshot(extract()))
 
 
-def child_refresh(context: LoadContext, rows: DataFrame) -> Loaded:
-    """Replace the target with those of `rows` whose key the parent load just delivered."""
+def child_refresh(context: LoadContext, extract: Extract) -> Loaded:
+    """Replace the target with the extracted rows whose key the parent load just delivered."""
     load = context.load
     parent = context.finished.get(load.parent_id)
     if parent is None or not parent.succeeded:
@@ -80,16 +83,16 @@ def child_refresh(context: LoadContext, rows: DataFrame) -> Loaded:
     own_key, _, parent_key = map(str.strip, load.join_column.partition("="))
     parent_rows = context.warehouse.target(parent.load).read()
     delivered = parent_rows.select(F.col(parent_key or own_key).alias(own_key)).dropna().distinct()
-    return full_refresh(context, lookup(rows, delivered, [own_key], "left_semi"))
+    return full_refresh(context, lambda: lookup(extract(), delivered, [own_key], "left_semi"))
 
 
-def refresh_with_quarantine(context: LoadContext, rows: DataFrame) -> Loaded:
+def refresh_with_quarantine(context: LoadContext, extract: Extract) -> Loaded:
     """Replace the target with the rows that fit it, and its quarantine with those that do not.
 
     The quarantine has the target's columns, the `reason` and the `raw` values. It is written
     first, so the target never lacks a row that cannot be found there.
     """
-    snapshot = context.snapshot(rows)
+    snapshot = context.snapshot(extract())
     judged = conform_or_reject(context.stamped(snapshot.rows), context.target.layout.schema)
     spec = TableSpec.like(judged, "Rows that the last load set aside.")
     quarantine = context.warehouse.target(context.load, QUARANTINE_SUFFIX).ensure(spec)
@@ -97,7 +100,7 @@ def refresh_with_quarantine(context: LoadContext, rows: DataFrame) -> Loaded:
     return Loaded(snapshot, context.target.replace(judged.where(F.isnull("reason"))))
 
 
-def append_increment(context: LoadContext, rows: DataFrame) -> Loaded:
+def append_increment(context: LoadContext, extract: Extract) -> Loaded:
     """Append the rows whose filter column is above the mark: the highest value loaded so far.
 
     Rows without a value there come with the first increment only. Each increment is a partition,
@@ -109,6 +112,7 @@ def append_increment(context: LoadContext, rows: DataFrame) -> Loaded:
         raise ValueError("an incremental load needs campo_filtro_incremental")
     if context.target.layout.partition_by != [INCREMENT_COLUMN]:
         raise ValueError(f"{context.target.name} is not partitioned by {INCREMENT_COLUMN}")
+    rows = extract()
     mark_type = rows.select(name).schema[0].dataType
     marks = context.warehouse.target(context.load, MARK_SUFFIX).ensure(
         TableSpec(f"{INCREMENT_COLUMN} INT, mark {mark_type.simpleString()}, {AUDIT_COLUMNS}")
@@ -127,7 +131,7 @@ def append_increment(context: LoadContext, rows: DataFrame) -> Loaded:
     return Loaded(snapshot, written)
 
 
-LOAD_TYPES: Mapping[str, Callable[[LoadContext, DataFrame], Loaded]] = {
+LOAD_TYPES: Mapping[str, Callable[[LoadContext, Extract], Loaded]] = {
     FULL_OVERWRITE: full_refresh,
     CHILD: child_refresh,
     QUARANTINE: refresh_with_quarantine,

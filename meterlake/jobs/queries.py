@@ -68,7 +68,8 @@ def daily_job(spark: SparkSession, folder: str, run: Run = trial_run()) -> DataF
         for load in BASELINE_JOB.loads
     )
     logged = warehouse.log.attempts().select("tabla_destino", "run_id", "estado", "filas_escritas")
-    return targets.join(logged, ["tabla_destino", "run_id"]).select(*names, "estado", "filas_escritas")
+    joined = targets.join(logged, ["tabla_destino", "run_id"])
+    return joined.select(*names, "estado", "filas_escritas")
 
 
 def peer_average_load(spark: SparkSession, folder: str, run: Run = trial_run()) -> DataFrame:
@@ -94,8 +95,10 @@ def control_driven_refresh(spark: SparkSession, folder: str, run: Run = trial_ru
     return report.to_frame(spark)
 
 
-def warehouse_bootstrap(spark: SparkSession, folder: str, now: datetime = EXTRACT_TIME) -> DataFrame:
-    """The exported control table after two days' set-up, of which the second finds nothing to do."""
+def warehouse_bootstrap(
+    spark: SparkSession, folder: str, now: datetime = EXTRACT_TIME
+) -> DataFrame:
+    """The exported control table after two set-ups, of which the second finds nothing to do."""
     warehouse = trial_warehouse(ParquetSource(spark, folder), CONTROL_TABLE, LOG_TABLE)
     set_up(warehouse, BASELINE_JOB, now)
     set_up(warehouse, BASELINE_JOB, now)
@@ -112,7 +115,7 @@ def post_load_validation(spark: SparkSession, folder: str, run: Run = trial_run(
 
 
 def source_mirror_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Logged counts, columns and nulls of each mirrored table, once a second run has replaced it."""
+    """Logged counts, columns and nulls of each mirrored table, after a second run replaced it."""
     warehouse, last = Warehouse.scratch(spark), trial_run("run_2")
     set_up(warehouse, MIRROR_JOB, last.clock())
     loads = MIRROR_JOB.loads
@@ -136,7 +139,9 @@ def conform_with_quarantine(spark: SparkSession, folder: str, run: Run = trial_r
     return loaded.unionByName(set_aside, allowMissingColumns=True)
 
 
-def close_stale_attempts(spark: SparkSession, folder: str, now: datetime = EXTRACT_TIME) -> DataFrame:
+def close_stale_attempts(
+    spark: SparkSession, folder: str, now: datetime = EXTRACT_TIME
+) -> DataFrame:
     """The exported log after the attempts that killed runs left open were closed as failed."""
     log = trial_warehouse(ParquetSource(spark, folder), LOG_TABLE).log
     log.close_stale(now)

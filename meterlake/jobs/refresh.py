@@ -1,7 +1,6 @@
 """Running the loads that the control table lists for a job."""
 
 import logging
-import traceback
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -12,12 +11,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from meterlake.codes import CHILD, FULL_OVERWRITE
+from meterlake.errors import full_story, root_cause
 from meterlake.jobs.definition import Job
 from meterlake.jobs.load_types import LOAD_TYPES, LoadContext, Loaded
 from meterlake.jobs.registry import QueryRegistry
 from meterlake.jobs.run import REPORTED_ERROR_LENGTH, Outcome, Run, RunReport
 from meterlake.sources import Source
-from meterlake.sources.credentials import without_credentials
 from meterlake.warehouse.catalog import Warehouse
 from meterlake.warehouse.control import Load
 from meterlake.warehouse.snapshots import Snapshot
@@ -51,7 +50,8 @@ class Refresher:
         pending = self.warehouse.control.due_loads(job_name)
         finished: dict[int, Outcome] = {}
         while pending:
-            contexts = (LoadContext(self.warehouse, load, run, finished) for load in self._next(pending))
+            wave = self._next(pending)
+            contexts = (LoadContext(self.warehouse, load, run, finished) for load in wave)
             tasks = [partial(attempt, context, self._fill) for context in contexts]
             for outcome in side_by_side(self.warehouse.spark, tasks, self.parallel):
                 finished[outcome.load.id] = outcome
@@ -61,7 +61,9 @@ class Refresher:
     def _next(self, pending: Sequence[Load]) -> Iterable[Load]:
         """The loads that may start now: no child before its parent, no two of one table name."""
         waiting = {load.id for load in pending} if CHILD in self.load_types else set()
-        ready = [load for load in pending if load.load_type != CHILD or load.parent_id not in waiting]
+        ready = [
+            load for load in pending if load.load_type != CHILD or load.parent_id not in waiting
+        ]
         # In a ring of parents nothing is ready. Starting any member fails it, and then the others.
         first = (ready or pending)[0]
         wave = {first.table.lower(): first}
@@ -74,7 +76,8 @@ class Refresher:
         load = context.load
         if load.load_type not in self.load_types:
             raise ValueError(f"load type {load.load_type!r} is not in {sorted(self.load_types)}")
-        return LOAD_TYPES[load.load_type](context, self.registry.evaluate(load.query_key, self.source))
+        extract = partial(self.registry.evaluate, load.query_key, self.source)
+        return LOAD_TYPES[load.load_type](context, extract)
 
 
 def attempt(context: LoadContext, fill: Callable[[LoadContext], Loaded]) -> Outcome:
@@ -84,13 +87,13 @@ def attempt(context: LoadContext, fill: Callable[[LoadContext], Loaded]) -> Outc
         opened = log.open(load, run.id, run.user, run.clock())
         try:
             loaded = fill(context)
-        except Exception:
-            log.fail(opened, run.clock(), without_credentials(traceback.format_exc()))
+        except Exception as error:
+            log.fail(opened, run.clock(), full_story(error))
             raise
         snapshot = loaded.snapshot
         log.succeed(opened, run.clock(), snapshot.row_count, loaded.rows_written, snapshot.path)
     except Exception as error:
-        message = without_credentials(f"{type(error).__name__}: {error}")[:REPORTED_ERROR_LENGTH]
+        message = root_cause(error)[:REPORTED_ERROR_LENGTH]
         logger.error("run %s failed to load %s: %s", run.id, load.table, message)
         return Outcome(load, error=message)
     logger.info("run %s loaded %d rows into %s", run.id, loaded.rows_written, load.table)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.operators.keyed import first_per_key, nulls_highest
-from meterlake.plans.baselines.individual import HISTORY_KEY, standing_averages
+from meterlake.operators.keyed import nulls_highest
+from meterlake.plans.baselines.individual import HISTORY_KEY, RECALCULATION_ORDER
 from meterlake.warehouse import mutations
 from meterlake.warehouse.catalog import Warehouse
 from meterlake.warehouse.table import Table, TableSpec
@@ -32,19 +32,21 @@ def register_readings(warehouse: Warehouse, reviews: DataFrame, run_id: str) ->
     Extracts may overlap or repeat, since a registered reading is never changed.
     """
     table = warehouse.table(READINGS_TABLE).ensure(READINGS_SPEC)
-    keyed = reviews.dropna(subset=READINGS_KEY).select(*READINGS_KEY, "created_at", "measured")
-    earliest = first_per_key(keyed, READINGS_KEY, nulls_highest("created_at", "measured"))
-    mutations.insert_missing(table, earliest.withColumn("_run_id", F.lit(run_id)), READINGS_KEY)
+    details = ["created_at", "measured"]
+    extract = reviews.dropna(subset=READINGS_KEY).select(
+        *READINGS_KEY, *details, F.lit(run_id).alias("_run_id")
+    )
+    mutations.insert_missing(table, extract, READINGS_KEY, first_by=nulls_highest(*details))
     return table
 
 
 def merge_averages(warehouse: Warehouse, history: DataFrame, run_id: str) -> Table:
-    """Upsert a batch of history rows. A recalculated average keeps when and by whom it was created."""
+    """Upsert a batch of history rows. A recalculated average keeps its creation time and run."""
     table = warehouse.table(AVERAGES_TABLE).ensure(AVERAGES_SPEC)
     recorded, run = F.col("recorded_at"), F.lit(run_id)
-    batch = standing_averages(history).withColumns(
+    batch = history.dropna(subset=HISTORY_KEY).withColumns(
         {"created_at": recorded, "modified_at": recorded, "created_run": run, "modified_run": run}
     )
     changing = ["hcppcopr", "modified_at", "modified_run"]
-    mutations.upsert(table, batch.drop("recorded_at"), HISTORY_KEY, changing)
+    mutations.upsert(table, batch, HISTORY_KEY, changing, last_by=RECALCULATION_ORDER)
     return table

@@ -5,8 +5,6 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 from itertools import groupby
 
-from pyspark.sql import Row
-
 from meterlake.jobs.definition import Job, LoadDefinition
 from meterlake.warehouse.catalog import Warehouse
 from meterlake.warehouse.control import Load
@@ -18,7 +16,7 @@ class NotReadyError(RuntimeError):
     """After set-up, a table is still missing or the job still has no load."""
 
 
-def set_up(warehouse: Warehouse, job: Job, now: datetime) -> list[Row]:
+def set_up(warehouse: Warehouse, job: Job, now: datetime) -> list[Load]:
     """Create the tables and control rows that are missing, and return the job's control rows.
 
     Nothing that exists is changed, so this is safe before every run: a load that somebody disabled
@@ -32,11 +30,11 @@ def set_up(warehouse: Warehouse, job: Job, now: datetime) -> list[Row]:
 
     if missing := [table.name for table in tables if not table.exists()]:
         raise NotReadyError(f"these tables do not exist: {missing}")
-    listing = warehouse.control.listing(job.name).collect()
+    listing = warehouse.control.loads(job.name)
     if not listing:
         raise NotReadyError(f"job {job.name!r} has no control row; other jobs own its table names")
-    for row in listing:
-        logger.info("job %s has load %s", job.name, row.asDict())
+    for load in listing:
+        logger.info("job %s has %s", job.name, load)
     return listing
 
 

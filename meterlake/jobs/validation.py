@@ -33,7 +33,7 @@ class Validation:
         """End in error, naming every check that did not pass."""
         failed = self.checks.where(~F.col("passed")).collect()
         if failed:
-            findings = (f"{row.check_name} of {row.table_name} saw {row.observed}" for row in failed)
+            findings = (f"{name} of {table} saw {observed}" for name, table, observed, _ in failed)
             raise ValidationError("; ".join(sorted(findings)))
 
 

@@ -42,7 +42,8 @@ def group_failures(log: DataFrame) -> DataFrame:
     )
     causes = _causes_of_texts(failures.where(F.isnotnull("text")))
     placed = checkpointed(lookup(failures, causes, ["text"]).drop("text"))
-    known, unknown = placed.where(F.isnotnull("cause")), placed.where(F.isnull("cause")).drop("cause")
+    known = placed.where(F.isnotnull("cause"))
+    unknown = placed.where(F.isnull("cause")).drop("cause")
     guessed = unknown.join(_causes_by_stack(unknown, known), "id_log", "left")
     by_stack = F.when(F.isnull("cause"), "nothing").otherwise("stack")
     result = checkpointed(

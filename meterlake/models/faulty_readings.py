@@ -51,7 +51,8 @@ def with_features(reviews: DataFrame, history: DataFrame) -> DataFrame:
     series = ["orcrsesu", "orcrtico"]
     stored = F.col("hcppcopr").cast("double")
     levels = (
-        history.select(F.col("hcppsesu").alias(series[0]), F.col("hcpptico").alias(series[1]), "hcppcopr")
+        history.select("hcppsesu", "hcpptico", "hcppcopr")
+        .toDF(*series, "hcppcopr")
         .dropna()
         .groupBy(series)
         .agg(

@@ -33,10 +33,14 @@ def backtest(history: DataFrame) -> DataFrame:
     """
     examples = checkpointed(_examples(history))
     weights = _least_squares(examples.where(~F.col("is_last") & F.isnotnull("change")))
-    expected = sum((weight * F.col(f"lag_{lag}") for lag, weight in zip(LAGS, weights)), F.col("level"))
+    change = sum(weight * F.col(f"lag_{lag}") for lag, weight in zip(LAGS, weights))
+    expected = F.col("level") + change
     predicted = F.round(F.greatest(F.exp(expected) - SMALLEST, F.lit(0.0)), DECIMALS)
     return examples.where("is_last").select(
-        *HISTORY_KEY, F.col("hcppcopr").alias("actual"), "previous_value", predicted.alias("predicted")
+        *HISTORY_KEY,
+        F.col("hcppcopr").alias("actual"),
+        "previous_value",
+        predicted.alias("predicted"),
     )
 
 

@@ -18,7 +18,7 @@ SEED = 42
 # A profile with a period of this many times its mean shows a typing error rather than a habit.
 SPIKE = 4.0
 
-ROWS_PER_PARTITION = 250_000
+ROWS_PER_PARTITION = 50_000
 
 # Clusters are settled once at most this share of the profiles has a nearer centre than its own.
 SETTLED_SHARE = 0.01
@@ -60,20 +60,22 @@ def cluster_profiles(history: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
         assigned = profiles.withColumn("cluster_id", _nearest(centres)["cluster_id"])
         centres, sizes = _means(assigned)
         misplaced = assigned.where(_nearest(centres)["cluster_id"] != F.col("cluster_id")).count()
-        if misplaced <= SETTLED_SHARE * sum(sizes) and _filled_up(profiles, centres, clusters) == centres:
+        all_in_use = _filled_up(profiles, centres, clusters) == centres
+        if all_in_use and misplaced <= SETTLED_SHARE * sum(sizes):
             break
-    own = (F.when(F.col("cluster_id") == number, _gap(centre)) for number, centre in centres.items())
+    own = (F.when(F.col("cluster_id") == number, _gap(mean)) for number, mean in centres.items())
     distance = F.sqrt(F.coalesce(*own, F.lit(0.0)))
     return assigned.select(*SERIES, "mean_level", "cluster_id", distance.alias("distance"))
 
 
 def _shapes(profiles: DataFrame, clusters: int) -> Centres:
     """K-means centres. The rows are laid out by their own keys, so that the seed decides alone."""
-    rows = profiles.count()
-    if rows == 0:
+    rows, varied = profiles.agg(F.count("*"), F.min("profile") < F.max("profile")).first()
+    if not varied:
         return {0: [1.0] * PERIODS}
     laid_out = profiles.repartition(math.ceil(rows / ROWS_PER_PARTITION), *SERIES)
-    vectors = laid_out.sortWithinPartitions(SERIES).select(array_to_vector("profile").alias("features"))
+    features = array_to_vector("profile").alias("features")
+    vectors = laid_out.sortWithinPartitions(SERIES).select(features)
     model = KMeans(k=clusters, seed=SEED, tol=1e-2).fit(vectors)
     return {number: centre.tolist() for number, centre in enumerate(model.clusterCenters())}
 
@@ -96,7 +98,8 @@ def _means(assigned: DataFrame) -> tuple[Centres, list[int]]:
 
 def _gap(centre: Sequence[float]) -> Column:
     """The squared distance from `profile` to `centre`."""
-    return F.expr(" + ".join(f"pow(profile[{i}] - {value!r}D, 2)" for i, value in enumerate(centre)))
+    squares = (f"pow(profile[{i}] - {value!r}D, 2)" for i, value in enumerate(centre))
+    return F.expr(" + ".join(squares))
 
 
 def _nearest(centres: Centres) -> Column:

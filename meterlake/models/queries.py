@@ -15,7 +15,8 @@ def faulty_reading_model(
     spark: SparkSession, data: Data, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
     """The reviews since `cutoff`, each with its chance of proving faulty."""
-    reviews, history = (read_table(spark, data, name) for name in ("reviews", "consumption_history"))
+    reviews = read_table(spark, data, "reviews")
+    history = read_table(spark, data, "consumption_history")
     return faulty_readings.score_reviews(reviews, history, cutoff)
 
 

@@ -2,37 +2,41 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.operators.keyed import lookup
-from meterlake.operators.ordered import max_before, with_running
+from meterlake.operators.ordered import max_before, max_overall, with_running
+from meterlake.session import checkpointed
 
 
-def with_highest_earlier(
+def with_highest_candidate(
     rows: DataFrame,
     candidates: DataFrame,
     keys: Sequence[str],
     position: str,
-    value: str,
+    value: Column,
     inclusive: bool = False,
 ) -> DataFrame:
-    """Add to each row the highest `value` among its key's candidates at a lower `position`.
+    """Add to each row the highest `value` among the candidates that have its `keys`.
 
-    With `inclusive`, candidates at the row's own position count too. A null key or position
+    `highest_so_far` looks at the candidates with a lower `position`, or with `inclusive` also an
+    equal one; a null position is comparable with none. `highest_ever` looks at them all. A null key
     matches nothing. To get the latest candidate, make `value` a struct that starts with the time.
 
-    Both sides are reduced to their distinct positions and scanned in one order, so the work grows
-    with their sum rather than their product, however hot a key is.
+    Both sides are merged into one order and scanned once, so the work grows with their sum rather
+    than their product, however hot a key is.
     """
-    point = [*keys, position]
-    asked = rows.select(*point, F.lit(True).alias("_asked"))
-    points = (
-        asked.unionByName(candidates.select(*point, value), allowMissingColumns=True)
-        .dropna(subset=point)
-        .groupBy(*point)
-        .agg(F.max("_asked").alias("_asked"), F.max(value).alias("_here"))
+    offered = candidates.dropna(subset=list(keys)).select(*keys, position, value.alias("_offer"))
+    asking = rows.withColumn("_asks", F.lit(True))
+    both = asking.unionByName(offered, allowMissingColumns=True)
+    # Serial numbers let a mass of equal rows be cut into slices. The checkpoint fixes them.
+    merged = checkpointed(both.withColumn("_serial", F.monotonically_increasing_id()))
+    side = F.asc_nulls_first("_asks") if inclusive else F.asc_nulls_last("_asks")
+    scanned = with_running(
+        merged,
+        keys,
+        [position, side, "_serial"],
+        highest_so_far=max_before(F.when(F.isnotnull(position), F.col("_offer"))),
+        highest_ever=max_overall(F.col("_offer")),
     )
-    scanned = with_running(points, keys, [position], _earlier=max_before(F.col("_here")))
-    highest = F.greatest("_earlier", "_here") if inclusive else F.col("_earlier")
-    return lookup(rows, scanned.where("_asked").select(*point, highest.alias(value)), point)
+    return scanned.where("_asks").select(*rows.columns, "highest_so_far", "highest_ever")

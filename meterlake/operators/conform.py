@@ -1,13 +1,13 @@
 """Fitting rows to a table's schema: audit columns, casts by name and required columns."""
 
+from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
+from functools import cached_property, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    DataType,
     DateType,
     DecimalType,
     StringType,
@@ -41,7 +41,9 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     A missing column raises at once. A value that does not convert, or a null in a field that is
     not nullable, fails the job that computes the rows, so checking costs no pass of its own.
     """
-    return rows.select(*(fit.strict() for fit in _match(rows.schema, schema)))
+    fits = _match(rows.schema, schema)
+    checked = {fit.given.name: fit.strict() for fit in fits if fit.can_fail}
+    return rows.withColumns(checked).selectExpr(*map(quoted, schema.names)).toDF(*schema.names)
 
 
 def conform_or_reject(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -60,14 +62,34 @@ def conform_or_reject(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
 class _Fit:
-    """A given column on its way into a declared field."""
+    """A `given` column on its way into a declared `field`."""
+
+    given: StructField
+    field: StructField
+
+    @property
+    def changes_type(self) -> bool:
+        return self.given.dataType.simpleString() != self.field.dataType.simpleString()
+
+    @property
+    def can_fail(self) -> bool:
+        return self.changes_type or not self.field.nullable
 
-    def __init__(self, given: StructField, field: StructField):
-        self.field = field
-        self.raw = F.col(quoted(given.name))
-        self.changes_type = given.dataType != field.dataType
-        self.converted = _convert(self.raw, given.dataType, field.dataType)
+    @cached_property
+    def raw(self) -> Column:
+        return F.col(quoted(self.given.name))
+
+    @cached_property
+    def converted(self) -> Column:
+        """The value in the field's type, or null where it does not convert."""
+        given, wanted = self.given.dataType, self.field.dataType
+        if isinstance(given, StringType) and isinstance(wanted, DecimalType):
+            return parse_decimal(self.raw, wanted)
+        if isinstance(given, TimestampType) and isinstance(wanted, DateType):
+            return utc_date(self.raw)
+        return self.raw.try_cast(wanted) if self.changes_type else self.raw
 
     def lacks_required_value(self) -> Column:
         return F.lit(False) if self.field.nullable else self.raw.isNull()
@@ -78,7 +100,7 @@ class _Fit:
     def strict(self) -> Column:
         name, value = self.field.name, self.converted
         if self.changes_type:
-            problem = f"column {name} cannot hold this value as {self.field.dataType.simpleString()}: "
+            problem = f"column {name} of type {self.field.dataType.simpleString()} cannot hold "
             failure = F.raise_error(F.concat(F.lit(problem), self.raw.cast("string")))
             value = F.coalesce(value, F.when(self.raw.isNotNull(), failure))
         if not self.field.nullable:
@@ -92,14 +114,3 @@ def _match(given: StructType, schema: StructType) -> list[_Fit]:
     if missing:
         raise MissingColumnsError(f"columns {missing} are missing from {given.names}")
     return [_Fit(by_name[field.name.lower()], field) for field in schema]
-
-
-def _convert(value: Column, given: DataType, wanted: DataType) -> Column:
-    """`value` as the wanted type, or null where it does not convert."""
-    if given == wanted:
-        return value
-    if isinstance(given, StringType) and isinstance(wanted, DecimalType):
-        return parse_decimal(value, wanted)
-    if isinstance(given, TimestampType) and isinstance(wanted, DateType):
-        return utc_date(value)
-    return value.try_cast(wanted)

@@ -22,4 +22,5 @@ def heavy_hitters(rows: DataFrame, column: str, one_in: int) -> DataFrame:
     with_total = counts.agg(
         F.collect_list(F.struct("*")).alias("counts"), F.sum("value_rows").alias("total_rows")
     ).select(F.inline("counts"), "total_rows")
-    return with_total.where(F.isnotnull("value") & (F.col("value_rows") * one_in >= F.col("total_rows")))
+    is_heavy = F.col("value_rows") * one_in >= F.col("total_rows")
+    return with_total.where(F.isnotnull("value") & is_heavy)

@@ -19,7 +19,7 @@ def nearest_marked(nodes: DataFrame) -> DataFrame:
 
     In each pass a walk continues with the whole walk of the node it has reached, so a chain of n
     links takes about log2(n) passes, and the state stays one row per node. As long as any walk can
-    end, each pass ends at least one; those that are left when none does go round in a ring.
+    end, each pass ends at least one; those that are left when none does are caught in a ring.
     """
     marked, parent = F.col("marked"), F.col("parent")
     walks = nodes.select(
@@ -50,6 +50,7 @@ def _extend(walks: DataFrame) -> DataFrame:
     onward = walks.select(
         F.col("id").alias("ancestor"), F.struct("ancestor", "distance", "outcome").alias("onward")
     )
+    outcome = F.when(F.isnull("onward"), DEAD_END).otherwise(F.col("onward.outcome"))
     extended = (
         walks.where(F.isnull("outcome"))
         .join(onward, "ancestor", "left")
@@ -57,7 +58,7 @@ def _extend(walks: DataFrame) -> DataFrame:
             "id",
             "onward.ancestor",
             (F.col("distance") + F.col("onward.distance")).alias("distance"),
-            F.when(F.isnull("onward"), DEAD_END).otherwise(F.col("onward.outcome")).alias("outcome"),
+            outcome.alias("outcome"),
         )
     )
     # Without the rebalance, the union would add the join's partitions to the state in every pass.

@@ -1,10 +1,13 @@
 """One row per key: choosing it, and joining it to rows among which a key may be hot."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Columns to compare rows by, the most significant first.
+Order = Sequence[Column | str]
+
 
 def ranking(*order: Column | str) -> Column:
     """A value that compares like `order` does, column by column with nulls lowest."""
@@ -17,7 +20,7 @@ def nulls_highest(*names: str) -> list[Column]:
     return [part for name in names for part in (F.isnull(name), F.col(name))]
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """The row of each key that ranks highest by `order`.
 
     This is an aggregation rather than a window, so a hot key is reduced before the shuffle.
@@ -25,18 +28,20 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return _pick_per_key(rows, keys, order, F.max_by)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """The row of each key that ranks lowest by `order`; see `last_per_key`."""
     return _pick_per_key(rows, keys, order, F.min_by)
 
 
-def _pick_per_key(rows, keys, order, pick) -> DataFrame:
+def _pick_per_key(rows: DataFrame, keys: Sequence[str], order: Order, pick: Callable) -> DataFrame:
     values = F.struct(*(name for name in rows.columns if name not in keys))
     picked = rows.groupBy(*keys).agg(pick(values, ranking(*order)).alias("_picked"))
     return picked.select(*keys, "_picked.*").select(*rows.columns)
 
 
-def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
     """Join to `rows` a table that was aggregated by `keys`. Null keys match each other.
 
     A plain join would run in the aggregation's own stage, where adaptive execution cannot split

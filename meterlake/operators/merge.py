@@ -1,4 +1,4 @@
-"""The row logic of MERGE and UPDATE, as joins and projections."""
+"""The row logic of MERGE and UPDATE, as joins and projections. A null key matches nothing."""
 
 from collections.abc import Mapping, Sequence
 
@@ -7,33 +7,54 @@ from pyspark.sql import functions as F
 
 
 def require_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The same rows; computing them fails if a key occurs twice, which makes a merge ambiguous."""
+    """The same rows; computing them fails if a key occurs twice, which makes a merge ambiguous.
+
+    Rows that were just aggregated by `keys` are checked without another shuffle.
+    """
     values = [name for name in rows.columns if name not in keys]
     grouped = rows.groupBy(*keys).agg(
         F.count("*").alias("_copies"), *(F.first(name).alias(name) for name in values)
     )
-    problem = F.concat(F.lit("the rows to merge repeat the key "), F.to_json(F.struct(*keys)))
-    return grouped.where(F.assert_true(F.col("_copies") == 1, problem).isNull()).select(rows.columns)
+    problem = F.concat(F.lit("the rows to merge repeat the key "), F.struct(*keys).cast("string"))
+    checked = grouped.where(F.assert_true(F.col("_copies") == 1, problem).isNull())
+    return checked.select(rows.columns)
 
 
 def missing_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The incoming rows whose key is not stored. As in SQL, a null key matches nothing.
+    """The incoming rows whose key is not stored. Of the stored rows only the keys are read."""
+    return incoming.join(stored, list(keys), "left_anti")
+
+
+def merged_rows(
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], update: Sequence[str]
+) -> DataFrame:
+    """The table after an upsert of `incoming`, which has all its columns and no key twice.
 
-    The stored keys are first narrowed to the incoming ones. A small batch is then broadcast and
-    the stored table is not shuffled; for a large batch both joins share one partitioning.
+    A stored row with an incoming key takes the columns `update`, nulls too, and keeps the others.
+    Each side is shuffled once.
     """
-    present = stored.select(*keys).join(incoming, list(keys), "left_semi")
-    return incoming.join(present, list(keys), "left_anti")
+    old = stored.withColumn("_stored", F.lit(True)).alias("old")
+    new = incoming.withColumn("_incoming", F.lit(True)).alias("new")
 
+    def merged(name: str) -> Column:
+        takes_new = F.col("_incoming") if name in update else F.isnull("_stored")
+        return F.when(takes_new, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
 
-def update_matched(
-    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], columns: Sequence[str]
+    same_key = [F.col(f"old.{key}") == F.col(f"new.{key}") for key in keys]
+    return old.join(new, same_key, "full").select(*map(merged, stored.columns))
+
+
+def merged_with_few(
+    stored: DataFrame, few: DataFrame, keys: Sequence[str], update: Sequence[str]
 ) -> DataFrame:
-    """All stored rows, with `columns` taken from the incoming row of the same key, nulls too."""
-    changes = incoming.select(*keys, F.struct(*columns).alias("_incoming"))
-    joined = stored.join(changes, list(keys), "left")
-    assignments = {name: F.col("_incoming")[name] for name in columns}
-    return update_where(joined, F.isnotnull("_incoming"), assignments).select(stored.columns)
+    """`merged_rows` for a batch whose keys the caller has found small enough to broadcast.
+
+    The stored rows that the batch does not touch pass through without a shuffle.
+    """
+    batch_keys = F.broadcast(few.select(*keys))
+    touched = stored.join(batch_keys, list(keys), "left_semi")
+    untouched = stored.join(batch_keys, list(keys), "left_anti")
+    return merged_rows(touched, few, keys, update).unionByName(untouched).select(stored.columns)
 
 
 def update_where(

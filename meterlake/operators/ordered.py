@@ -2,34 +2,46 @@
 
 A window function hands a whole group to one task. These operators use one only after checking
 that every group is small. Otherwise they cut the ordered rows into slices of equal size, run the
-window within each slice, and carry each group's totals over the cuts.
+window within each slice, and carry each group's totals over the cuts. Both ways give the same rows.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.operators.keyed import lookup
+from meterlake.operators.keyed import Order, lookup
 from meterlake.session import checkpointed
 
-# Session setting: the most rows of one group that a single task may be given.
+# Session setting: about how many rows of one group a single task may be given.
 GROUP_LIMIT_SETTING = "spark.meterlake.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 100_000
 
-_SLICE = "_slice"
+# The size check sees this many rows of a group that is at the limit. It overlooks a group of twice
+# that size less than once in 10^14 times.
+_PROBES_AT_LIMIT = 100
 
-Order = Sequence[Column | str]
+_SLICE = "_slice"
 
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate of `value` whose results for two stretches of rows can be combined."""
+    """An aggregate of `value` whose results for two stretches of rows can be combined.
+
+    It covers a group from its first row up to `frame_end`, counted from the current row.
+    """
 
     value: Column
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
+    frame_end: int = -1
+
+    def over(self, value: Column, keys: Sequence[str], order: Order) -> Column:
+        """The aggregate of `value` as a window function."""
+        window = Window.partitionBy(*keys).orderBy(*order)
+        frame = window.rowsBetween(Window.unboundedPreceding, self.frame_end)
+        return self.aggregate(value).over(frame)
 
 
 def sum_before(value: Column) -> Running:
@@ -45,17 +57,23 @@ def max_before(value: Column) -> Running:
     return Running(value, F.max, F.greatest)
 
 
+def max_overall(value: Column) -> Running:
+    """The highest `value` of the whole group, which saves joining an aggregate back."""
+    return Running(value, F.max, F.greatest, Window.unboundedFollowing)
+
+
 def with_running(
     rows: DataFrame, keys: Sequence[str], order: Order, **columns: Running
 ) -> DataFrame:
-    """Add `columns`, each an aggregate over the rows that come before a row in its group.
+    """Add `columns`, each an aggregate over the ordered rows of a row's group.
 
     Null is a key like any other, and no keys make all rows one group. Rows that tie in `order`
-    come in any order and stay in one slice, so `order` should tell a group's rows apart.
+    come in any order and stay in one slice, so `order` should tell a group's rows apart. The size
+    check reads `rows` once more; checkpoint them first if they are costly.
     """
-    if _has_large_group(rows, keys):
+    if not keys or _has_large_group(rows, keys):
         return _with_running_in_slices(rows, keys, order, columns)
-    return _with_window(rows, _earlier_rows(keys, order), columns)
+    return _with_window(rows, keys, order, columns)
 
 
 def with_row_number(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
@@ -72,18 +90,18 @@ def with_rank(rows: DataFrame, column: str, name: str) -> DataFrame:
 
 
 def _has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Judged from a sample, so that next to nothing is shuffled. It only chooses the method."""
     limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    return not sizes.where(F.col("_rows") > limit).isEmpty()
+    rate = min(1.0, _PROBES_AT_LIMIT / limit)
+    sizes = rows.select(*keys).sample(rate, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
+    return (sizes.agg(F.max("_rows")).first()[0] or 0) > limit * rate
 
 
-def _earlier_rows(keys: Sequence[str], order: Order) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _with_window(rows: DataFrame, window: WindowSpec, columns: Mapping[str, Running]) -> DataFrame:
+def _with_window(
+    rows: DataFrame, keys: Sequence[str], order: Order, columns: Mapping[str, Running]
+) -> DataFrame:
     return rows.withColumns(
-        {name: running.aggregate(running.value).over(window) for name, running in columns.items()}
+        {name: running.over(running.value, keys, order) for name, running in columns.items()}
     )
 
 
@@ -92,34 +110,33 @@ def _with_running_in_slices(
 ) -> DataFrame:
     # Range bounds come from a sample. The checkpoint fixes them for both readers below, and for
     # any task that runs again after an executor is lost.
-    sliced = checkpointed(
-        rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-    )
-    within_slices = _with_window(sliced, _earlier_rows([*keys, _SLICE], order), columns)
-    # Only the group that straddles a cut carries anything over it: at most one row per slice.
-    carried = F.broadcast(_carried_totals(sliced, keys, columns))
+    labels = {_SLICE: F.spark_partition_id(), "_all": F.lit(True)}
+    sliced = checkpointed(rows.repartitionByRange(*keys, *order).withColumns(labels))
+    group = list(keys) or ["_all"]
+    within_slices = _with_window(sliced, [*group, _SLICE], order, columns)
+    # Only a group that straddles a cut carries anything: at most two rows per shuffle partition.
+    carried = F.broadcast(_carried_totals(sliced, group, columns))
     combined = {
         name: running.combine(F.col("_carried")[name], F.col(name))
         for name, running in columns.items()
     }
-    joined = lookup(within_slices, carried, [*keys, _SLICE])
-    return joined.withColumns(combined).drop(_SLICE, "_carried")
+    joined = lookup(within_slices, carried, [*group, _SLICE])
+    return joined.withColumns(combined).drop(*labels, "_carried")
 
 
 def _carried_totals(
     sliced: DataFrame, keys: Sequence[str], columns: Mapping[str, Running]
 ) -> DataFrame:
-    """For each slice that continues a group, the group's aggregates over its earlier slices."""
+    """For each slice of a group that has several, the aggregates over the slices in its frame."""
     totals = sliced.groupBy(*keys, _SLICE).agg(
         *(running.aggregate(running.value).alias(name) for name, running in columns.items())
     )
-    earlier = _earlier_rows(keys, [_SLICE])
     carried = (
-        running.aggregate(F.col(name)).over(earlier).alias(name)
-        for name, running in columns.items()
+        running.over(F.col(name), keys, [_SLICE]).alias(name) for name, running in columns.items()
     )
+    slices = F.count("*").over(Window.partitionBy(*keys))
     return (
-        totals.withColumns({"_carried": F.struct(*carried), "_earlier": F.count("*").over(earlier)})
-        .where(F.col("_earlier") > 0)
+        totals.withColumns({"_carried": F.struct(*carried), "_slices": slices})
+        .where(F.col("_slices") > 1)
         .select(*keys, _SLICE, "_carried")
     )

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.codes import ASSIGNED_STATUS, QUALITY_REVIEW
@@ -15,27 +15,38 @@ READING = ["sesunuse", "orcrpeco", "orcrtico"]
 
 @dataclass(frozen=True)
 class ReviewScope:
-    """Which work counts as a review. An `order_status` of None admits orders in any status."""
+    """Which work counts as a review.
+
+    An `order_status` of None admits any status. With `open_at`, only orders open then count.
+    """
 
     order_status: int | None = ASSIGNED_STATUS
     activity_type: int = QUALITY_REVIEW
+    open_at: datetime | None = None
+
+    def admits_order(self) -> Column:
+        """Whether a work order is in scope."""
+        admitted = F.lit(True) if self.open_at is None else order_is_open(self.open_at)
+        if self.order_status is None:
+            return admitted
+        return admitted & (F.col("order_status_id") == self.order_status)
 
 
 UNDER_REVIEW = ReviewScope()
 EVER_REVIEWED = ReviewScope(order_status=None)
 
 
-def review_activities(
-    orders: DataFrame, activities: DataFrame, scope: ReviewScope = UNDER_REVIEW
-) -> DataFrame:
-    """The review activities of the orders in scope. Both filters reach the scans."""
-    if scope.order_status is not None:
-        orders = orders.where(F.col("order_status_id") == scope.order_status)
-    return (
-        activities.where(F.col("activity_id") == scope.activity_type)
-        .join(orders.select("order_id"), "order_id")
-        .select("order_id", "order_activity_id", "product_id")
-    )
+def order_is_open(instant: datetime) -> Column:
+    """Whether a work order had been created and not yet closed at `instant`."""
+    not_closed = F.isnull("closed_at") | (F.col("closed_at") > instant)
+    return (F.col("created_at") <= instant) & not_closed
+
+
+def review_activities(source: Source, scope: ReviewScope = UNDER_REVIEW) -> DataFrame:
+    """The review activities of the orders in scope. The source evaluates both filters."""
+    orders = source.table("work_orders", scope.admits_order()).select("order_id")
+    activities = source.table("activities", F.col("activity_id") == scope.activity_type)
+    return activities.join(orders, "order_id").select("order_id", "order_activity_id", "product_id")
 
 
 def review_tasks(
@@ -45,14 +56,17 @@ def review_tasks(
 
     This is everything about a review that is known before it arrives, so streams prepare it once.
     """
-    activities = review_activities(source.table("work_orders"), source.table("activities"), scope)
+    activities = review_activities(source, scope)
     tasks = activities.select("order_activity_id", F.col("product_id").alias("sesunuse"))
     return tasks.join(subscriptions, "sesunuse")
 
 
 def match_reviews(reviews: DataFrame, tasks: DataFrame) -> DataFrame:
     """The cohort: each review beside the task that has both its activity and its product."""
-    same_task = [F.col("orcracti") == F.col("order_activity_id"), F.col("orcrsesu") == F.col("sesunuse")]
+    same_task = [
+        F.col("orcracti") == F.col("order_activity_id"),
+        F.col("orcrsesu") == F.col("sesunuse"),
+    ]
     return reviews.join(tasks, same_task).drop("order_activity_id", "orcrsesu")
 
 
@@ -62,16 +76,9 @@ def readings_under_review(source: Source, scope: ReviewScope = UNDER_REVIEW) ->
     return match_reviews(source.table("reviews"), tasks)
 
 
-def orders_open_at(orders: DataFrame, instant: datetime) -> DataFrame:
-    """The orders that had been created and not yet closed at `instant`, whatever their status."""
-    not_closed = F.isnull("closed_at") | (F.col("closed_at") > instant)
-    return orders.where((F.col("created_at") <= instant) & not_closed)
-
-
 def reviews_open_at(source: Source, instant: datetime) -> DataFrame:
     """Product, period and type of each review whose order was open at a past `instant`."""
-    orders = orders_open_at(source.table("work_orders"), instant)
-    activities = review_activities(orders, source.table("activities"), EVER_REVIEWED)
+    activities = review_activities(source, ReviewScope(order_status=None, open_at=instant))
     tasks = activities.withColumnRenamed("product_id", "sesunuse")
     cohort = match_reviews(source.table("reviews"), tasks)
     return cohort.select(F.col("sesunuse").alias("orcrsesu"), "orcrpeco", "orcrtico")

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.operators.as_of import with_highest_earlier
-from meterlake.operators.keyed import last_per_key, lookup
+from meterlake.operators.as_of import with_highest_candidate
+from meterlake.operators.keyed import last_per_key
 from meterlake.plans.baselines.cohort import UNDER_REVIEW, ReviewScope, readings_under_review
 from meterlake.plans.baselines.periods import with_previous_period
 from meterlake.sources import Source
@@ -35,7 +35,8 @@ def with_stored_average(readings: DataFrame, history: DataFrame) -> DataFrame:
 
 def readings_with_previous_period(source: Source, scope: ReviewScope = UNDER_REVIEW) -> DataFrame:
     """The reviews in scope with their subscription and `previous_period`."""
-    return with_previous_period(readings_under_review(source, scope), source.table("billing_periods"))
+    readings = readings_under_review(source, scope)
+    return with_previous_period(readings, source.table("billing_periods"))
 
 
 def individual_matches(source: Source, scope: ReviewScope = UNDER_REVIEW) -> DataFrame:
@@ -69,19 +70,15 @@ def averages_then_and_now(source: Source) -> DataFrame:
     may have been sound on the figure that the inspector saw.
     """
     reviews = source.table("reviews").select("orcrsesu", "orcrpeco", "orcrtico", "created_at")
-    readings = with_history_key(reviews_with_previous_period(reviews, source))
-    versions = (
-        source.table("consumption_history")
-        .dropna(subset=HISTORY_KEY)
-        .withColumns({"created_at": F.col("recorded_at"), "known": F.struct(*RECALCULATION_ORDER)})
+    readings = reviews_with_previous_period(reviews, source).drop("sesunuse", "sesucicl")
+    key = ["orcrsesu", "orcrtico", "previous_period"]
+    versions = source.table("consumption_history").withColumnsRenamed(dict(zip(HISTORY_KEY, key)))
+    versions = versions.withColumn("created_at", F.col("recorded_at"))
+    known = with_highest_candidate(
+        readings, versions, key, "created_at", F.struct(*RECALCULATION_ORDER), inclusive=True
     )
-    then = with_highest_earlier(
-        readings, versions, HISTORY_KEY, "created_at", "known", inclusive=True
-    )
-    now = versions.groupBy(HISTORY_KEY).agg(F.max("known")["hcppcopr"].alias("average_now"))
-    return lookup(then, now, HISTORY_KEY).select(
-        *reviews.columns,
-        "previous_period",
-        F.col("known.hcppcopr").alias("average_then"),
-        "average_now",
+    return known.select(
+        *readings.columns,
+        F.col("highest_so_far.hcppcopr").alias("average_then"),
+        F.col("highest_ever.hcppcopr").alias("average_now"),
     )

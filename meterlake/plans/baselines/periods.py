@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.dates import attributed_month, belongs_to_end_month, utc_date
-from meterlake.operators.as_of import with_highest_earlier
+from meterlake.operators.as_of import with_highest_candidate
 from meterlake.operators.keyed import nulls_highest
 
 # A billing calendar of up to this many rows is broadcast as a table of spans.
@@ -80,7 +80,7 @@ def with_previous_period(
     lower id. A period not yet billed counts as billed last, and ties go to the higher id.
 
     With a calendar of ordinary size the readings are neither shuffled nor multiplied. A larger one
-    is merged with the readings' distinct periods by sorting.
+    is merged with the readings by sorting.
     """
     if billing_periods.count() <= small_calendar:
         spans = F.broadcast(previous_period_spans(billing_periods))
@@ -88,5 +88,7 @@ def with_previous_period(
     calendar = billing_calendar(billing_periods).withColumnsRenamed(
         {"pefacicl": "sesucicl", "pefapecs": "orcrpeco"}
     )
-    ranked = with_highest_earlier(readings, calendar, ["sesucicl"], "orcrpeco", "billing_rank")
-    return ranked.withColumn("previous_period", F.col("billing_rank.pefapecs")).drop("billing_rank")
+    rank = F.col("billing_rank")
+    ranked = with_highest_candidate(readings, calendar, ["sesucicl"], "orcrpeco", rank)
+    previous = F.col("highest_so_far.pefapecs")
+    return ranked.select(*readings.columns, previous.alias("previous_period"))

@@ -11,8 +11,7 @@ from meterlake.sources.files import Data, open_source, read_table
 
 def review_order_filter(spark: SparkSession, data: Data) -> DataFrame:
     """The quality-review activities of assigned orders."""
-    source = open_source(spark, data)
-    return cohort.review_activities(source.table("work_orders"), source.table("activities"))
+    return cohort.review_activities(open_source(spark, data))
 
 
 def review_cohort(spark: SparkSession, data: Data, scope: ReviewScope = UNDER_REVIEW) -> DataFrame:

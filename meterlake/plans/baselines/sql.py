@@ -25,7 +25,8 @@ REVIEW_ORDER_FILTER_SQL = """
     WHERE activity_id = 102010 AND order_status_id = 5"""
 
 REVIEW_COHORT_SQL = f"""
-    SELECT sesunuse, sesuserv, sesucate, sesusuca, sesucicl, orcrpeco, orcrtico FROM ({_cohort()})"""
+    SELECT sesunuse, sesuserv, sesucate, sesusuca, sesucicl, orcrpeco, orcrtico
+    FROM ({_cohort()})"""
 
 PERIOD_LOOKUP_SQL = f"""
     SELECT sesunuse, orcrpeco, orcrtico, pecsfeci, pecsfecf

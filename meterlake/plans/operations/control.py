@@ -15,14 +15,10 @@ def enabled_loads(control: DataFrame) -> DataFrame:
     return control.where("activa")
 
 
-def run_order() -> list[Column]:
-    """The order in which a job runs its loads: by run order, those without one last, then by id."""
-    return [F.asc_nulls_last("orden_ejecucion"), F.asc("id_carga")]
-
-
 def with_run_position(loads: DataFrame) -> DataFrame:
-    """Add `run_position`, which counts each job's `loads` from 1 in run order."""
-    numbered = with_row_number(loads, ["job_name"], run_order(), "run_position")
+    """Add `run_position`: each job's `loads` counted by run order, nulls last, then by id."""
+    order = [F.asc_nulls_last("orden_ejecucion"), "id_carga"]
+    numbered = with_row_number(loads, ["job_name"], order, "run_position")
     return numbered.withColumn("run_position", F.col("run_position").cast("int"))
 
 

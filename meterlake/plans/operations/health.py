@@ -24,7 +24,7 @@ DURATION_ACCURACY = 2_000
 def freshness(
     control: DataFrame, log: DataFrame, now: datetime, fresh_for: timedelta = FRESH_FOR
 ) -> DataFrame:
-    """Each enabled load's success rate, and whether its target is 'fresh', 'stale' or 'never' filled."""
+    """Each enabled load's success rate, and its last success as 'fresh', 'stale' or 'never'."""
     counts = ["attempts", "successes", "failures"]
     record = log.groupBy("id_carga").agg(
         F.count("*").alias("attempts"),
@@ -33,7 +33,8 @@ def freshness(
         F.max(F.when(succeeded(), F.col("fecha_fin"))).alias("last_success_at"),
     )
     last = F.col("last_success_at")
-    verdict = F.when(last.isNull(), "never").when(last < now - fresh_for, "stale").otherwise("fresh")
+    is_stale = last < now - fresh_for
+    verdict = F.when(last.isNull(), "never").when(is_stale, "stale").otherwise("fresh")
     return (
         enabled_loads(control)
         .join(record, "id_carga", "left")

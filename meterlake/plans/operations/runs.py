@@ -63,7 +63,7 @@ def run_summaries(log: DataFrame) -> DataFrame:
 
 
 def owed_loads(control: DataFrame, log: DataFrame) -> DataFrame:
-    """The enabled loads that have not succeeded in their job's latest run, and why, in run order."""
+    """The enabled loads that have not succeeded in their job's latest run, in run order."""
     owned = control.where(F.isnotnull("job_name"))
     # Reduced to a row per load before the join, so a load that is started all day costs no more.
     latest_runs = (
@@ -83,7 +83,8 @@ def owed_loads(control: DataFrame, log: DataFrame) -> DataFrame:
     )
     owed = (
         due.join(load_outcomes(log), ["run_id", "id_carga"], "left")
-        .select("id_carga", "job_name", "run_id", "id_log", reason.alias("reason"), "orden_ejecucion")
+        .withColumn("reason", reason)
+        .select("id_carga", "job_name", "run_id", "id_log", "reason", "orden_ejecucion")
         .where(F.isnotnull("reason"))
     )
     return with_run_position(checkpointed(owed)).drop("orden_ejecucion")

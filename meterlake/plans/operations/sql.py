@@ -112,10 +112,11 @@ FAILURE_STREAKS_SQL = """
     SELECT first(id_log ORDER BY place) AS first_id_log, id_carga,
         min(fecha_inicio) AS started_at, count(*) AS failures,
         last(next_start ORDER BY place) AS recovered_at,
-        (epoch(date_trunc('second', recovered_at)) - epoch(date_trunc('second', started_at)))::BIGINT
+        epoch(date_trunc('second', recovered_at) - date_trunc('second', started_at))::BIGINT
             AS outage_seconds
     FROM (
-        SELECT *, row_number() OVER by_start AS place, lead(fecha_inicio) OVER by_start AS next_start,
+        SELECT *, row_number() OVER by_start AS place,
+            lead(fecha_inicio) OVER by_start AS next_start,
             row_number() OVER (PARTITION BY id_carga, estado ORDER BY fecha_inicio, id_log)
                 AS place_in_state
         FROM load_log WHERE estado IN ('EXITOSO', 'FALLIDO')
@@ -136,7 +137,8 @@ ERROR_SIGNATURES_SQL = """
         max(id_log) AS example_id_log
     FROM (
         SELECT *,
-            [trim(line, ' ' || chr(9) || chr(13)) FOR line IN split(mensaje_error, chr(10))] AS bare,
+            split(mensaje_error, chr(10)) AS lines,
+            [trim(line, ' ' || chr(9) || chr(13)) FOR line IN lines] AS bare,
             [line FOR line IN bare IF line <> ''] AS filled
         FROM load_log WHERE estado = 'FALLIDO')
     GROUP BY signature"""

@@ -7,7 +7,6 @@ from meterlake.codes import QUALITY_REVIEW
 from meterlake.functions.dates import utc_date
 from meterlake.operators.ordered import max_before, sum_before, with_running
 from meterlake.operators.sampling import stratified_sample
-from meterlake.session import checkpointed
 from meterlake.sources import Source
 
 SAMPLE_SIZE = 20
@@ -35,7 +34,7 @@ def daily_backlog(source: Source) -> DataFrame:
         F.count_if("opens").alias("opened"), F.count_if(~F.col("opens")).alias("closed")
     )
     running = with_running(
-        checkpointed(busy_days),
+        busy_days,
         [],
         ["day"],
         carried=sum_before(F.col("opened") - F.col("closed")),
@@ -58,10 +57,11 @@ def visited_products(activities: DataFrame) -> DataFrame:
 
     The all-time figure merges the monthly sketches, so the activities are read only once.
     """
+    sketch = F.hll_sketch_agg("product_id", SKETCH_BITS)
     monthly = (
         activities.dropna(subset=["activity_id", "product_id", "registered_at"])
         .groupBy("activity_id", F.trunc(utc_date("registered_at"), "month").alias("month_start"))
-        .agg(F.count("*").alias("rows"), F.hll_sketch_agg("product_id", SKETCH_BITS).alias("sketch"))
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
     )
     grains = [["activity_id", "month_start"], ["activity_id"]]
     return monthly.groupingSets(grains, *grains[0]).agg(

@@ -59,7 +59,8 @@ def broken_links(source: Source, links: Mapping[str, str] = EXPECTED_LINKS) -> D
     named, sides = [], []
     for number, (child, parent) in enumerate(links.items()):
         named.append({"link": number, "child": child, "parent": parent})
-        sides += [_link_side(source, number, child, True), _link_side(source, number, parent, False)]
+        sides.append(_link_side(source, number, child, is_child=True))
+        sides.append(_link_side(source, number, parent, is_child=False))
     values = (
         union_all(sides)
         .groupBy("link", "value")
@@ -87,7 +88,8 @@ def hot_products(source: Source, one_in: int = HOT_ONE_IN) -> DataFrame:
 
 
 def _audit_key(table_name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    disagree = reduce(or_, (_varies(name) for name in rows.columns if name not in key), F.lit(False))
+    others = [name for name in rows.columns if name not in key]
+    disagree = reduce(or_, map(_varies, others), F.lit(False))
     groups = rows.groupBy(*key).agg(F.count("*").alias("rows"), disagree.alias("disagree"))
     complete, size = reduce(and_, map(F.isnotnull, key)), F.col("rows")
     return groups.agg(

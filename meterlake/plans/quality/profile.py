@@ -30,10 +30,12 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     names = literal_frame(spark, columns, "number INT, table_name STRING, column_name STRING")
 
     def of_kind(kind: str, value: Column) -> Column:
-        return F.when(F.col("number").isin([c["number"] for c in columns if c["kind"] == kind]), value)
+        numbers = [column["number"] for column in columns if column["kind"] == kind]
+        return F.when(F.col("number").isin(numbers), value)
 
     is_null = F.isnull("whole") & F.isnull("text")
-    number = of_kind("number", F.coalesce(F.col("whole").cast(_NUMBER), F.col("text").try_cast(_NUMBER)))
+    as_number = F.coalesce(F.col("whole").cast(_NUMBER), F.col("text").try_cast(_NUMBER))
+    number = of_kind("number", as_number)
     time = F.timestamp_micros(of_kind("time", F.col("whole")))
     figures = values.groupBy("number").agg(
         F.sum("rows").alias("row_count"),
@@ -72,7 +74,7 @@ def _describe(number: int, table_name: str, field: StructField) -> dict:
 
 
 def _cell(number: int, field: StructField) -> Column:
-    """A value without loss in a shape that all columns share: as a whole number, or else as text."""
+    """A value, without loss, in a shape that all columns share: a whole number or else text."""
     value, whole, text = F.col(quoted(field.name)), F.lit(None), F.lit(None)
     if isinstance(field.dataType, IntegralType):
         whole = value

@@ -55,6 +55,8 @@ def review_audit_sample(spark: SparkSession, data: Data) -> DataFrame:
     return field_work.audit_sample(open_source(spark, data))
 
 
-def check_recent_failures(spark: SparkSession, data: Data, now: datetime = EXTRACT_TIME) -> DataFrame:
+def check_recent_failures(
+    spark: SparkSession, data: Data, now: datetime = EXTRACT_TIME
+) -> DataFrame:
     """Whether any load has failed in the last hour."""
     return checks.check_recent_failures(read_table(spark, data, "load_log"), "load_log", now)

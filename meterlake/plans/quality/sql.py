@@ -102,7 +102,7 @@ REVIEW_BACKLOG_DAILY_SQL = """
         WHERE created_at IS NOT NULL
             AND order_id IN (SELECT order_id FROM activities WHERE activity_id = 102010)),
     days AS (
-        SELECT unnest(generate_series(min(opens), max(coalesce(closes, opens)), INTERVAL 1 DAY))::DATE
+        SELECT min(opens) + unnest(generate_series(max(coalesce(closes, opens)) - min(opens)))::INT
             AS calendar_day
         FROM spans)
     SELECT calendar_day,

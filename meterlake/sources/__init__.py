@@ -2,14 +2,14 @@
 
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 
 class Source(Protocol):
     """Named tables, and SQL over them."""
 
-    def table(self, name: str) -> DataFrame:
-        """All rows of one table."""
+    def table(self, name: str, where: Column | None = None) -> DataFrame:
+        """One table. Unlike a later filter, `where` applies before any conversion of types."""
 
     def query(self, sql: str) -> DataFrame:
         """The result of one SELECT, written in the source's own dialect."""

@@ -5,7 +5,7 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from meterlake.sources import Source
 from meterlake.sources.schemas import BILLING_TABLES
@@ -23,9 +23,10 @@ class ParquetSource:
     folder: str
     schemas: Mapping[str, str] = field(default_factory=lambda: BILLING_TABLES | BOOKKEEPING_TABLES)
 
-    def table(self, name: str) -> DataFrame:
-        """All rows of one table."""
-        return self.spark.read.schema(self.schemas[name]).parquet(f"{self.folder}/{name}.parquet")
+    def table(self, name: str, where: Column | None = None) -> DataFrame:
+        """The rows of one table that meet `where`."""
+        rows = self.spark.read.schema(self.schemas[name]).parquet(f"{self.folder}/{name}.parquet")
+        return rows if where is None else rows.where(where)
 
     def query(self, sql: str) -> DataFrame:
         """Run Spark SQL in which the tables go by their names.

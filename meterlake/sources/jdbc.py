@@ -4,11 +4,11 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from meterlake.errors import root_cause, without_credentials
 from meterlake.operators.conform import conform
-from meterlake.sources.credentials import without_credentials
 from meterlake.sources.normalize import with_whole_numbers
 from meterlake.sources.ranges import Cell, Split, range_conditions
 from meterlake.sources.schemas import BILLING_TABLES
@@ -38,12 +38,14 @@ class JdbcSource:
     table_names: Mapping[str, str] = field(default_factory=dict)
     splits: Mapping[str, Split] = field(default_factory=dict)
 
-    def table(self, name: str) -> DataFrame:
+    def table(self, name: str, where: Column | None = None) -> DataFrame:
         """One table; a billing table with the declared types of those columns that it has.
 
-        Spark hands filters and the choice of columns on to the database.
+        Spark hands `where` and the choice of columns on to the database.
         """
-        rows = self.query(f"SELECT * FROM {self.table_names.get(name, name)}", self.splits.get(name))
+        everything = f"SELECT * FROM {self.table_names.get(name, name)}"
+        raw = self._extract(everything, self.splits.get(name))
+        rows = with_whole_numbers(raw if where is None else raw.where(where))
         if name not in BILLING_TABLES:
             return rows
         present = {column.lower() for column in rows.columns}
@@ -57,16 +59,19 @@ class JdbcSource:
         it. With `split` each range is a statement of its own: use that for large results, at a
         time when the source is quiet.
         """
-        statement = sql.strip().removesuffix(";")
-        conditions = split and range_conditions(split, self._histogram(statement, split))
-        return with_whole_numbers(self._read(statement, conditions))
+        return with_whole_numbers(self._extract(sql.strip().removesuffix(";"), split))
 
     def check_connection(self, probe: str) -> None:
         """Run the SELECT `probe` on an executor, to learn of network or login trouble early."""
         try:
-            self.query(probe).take(1)
+            self.query(probe).count()
         except Exception as error:
-            raise SourceUnreachableError(without_credentials(f"{self.url}: {error}")) from None
+            problem = f"{without_credentials(self.url)} gives {root_cause(error)}"
+            raise SourceUnreachableError(problem) from None
+
+    def _extract(self, statement: str, split: Split | None) -> DataFrame:
+        conditions = split and range_conditions(split, self._histogram(statement, split))
+        return self._read(statement, conditions)
 
     def _histogram(self, statement: str, split: Split) -> list[Cell]:
         """Counted by the database, in a number of bars that only depends on the parts."""

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from meterlake.sources import Source
 from meterlake.warehouse.catalog import CONTROL_TABLE, LOG_TABLE, Warehouse
@@ -10,18 +10,18 @@ from meterlake.warehouse.catalog import CONTROL_TABLE, LOG_TABLE, Warehouse
 
 @dataclass(frozen=True)
 class WarehouseSource:
-    """The warehouse's bookkeeping tables, and the tables of the `billing` source if there is one."""
+    """The warehouse's bookkeeping tables, and the tables of the `billing` source if given."""
 
     warehouse: Warehouse
     billing: Source | None = None
 
-    def table(self, name: str) -> DataFrame:
-        """All rows of one table; for the log, each attempt in its current state."""
-        if name == LOG_TABLE:
-            return self.warehouse.log.attempts()
-        if name == CONTROL_TABLE or self.billing is None:
-            return self.warehouse.table(name).read()
-        return self.billing.table(name)
+    def table(self, name: str, where: Column | None = None) -> DataFrame:
+        """The rows of one table that meet `where`; the log has attempts in their current state."""
+        if self.billing is not None and name not in (CONTROL_TABLE, LOG_TABLE):
+            return self.billing.table(name, where)
+        warehouse = self.warehouse
+        rows = warehouse.log.attempts() if name == LOG_TABLE else warehouse.table(name).read()
+        return rows if where is None else rows.where(where)
 
     def query(self, sql: str) -> DataFrame:
         """Run Spark SQL in which tables go by their full names in the catalog."""

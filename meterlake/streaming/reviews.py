@@ -45,7 +45,7 @@ def read_ingested(warehouse: Warehouse) -> DataFrame:
 def start_matching(
     activities: DataFrame, reviews: DataFrame, warehouse: Warehouse, every: Interval = None
 ) -> list[StreamingQuery]:
-    """Pair each quality activity with the reviews created within a day of it, whichever comes first.
+    """Pair each quality activity with the reviews of the next 24 hours, whichever arrives first.
 
     An outer join of two streams needs a watermark to give up on a match, and would then lose late
     reviews. Instead each activity is also stored alone, and `read_matches` hides that row as soon
@@ -65,9 +65,10 @@ def start_matching(
 
 
 def read_matches(warehouse: Warehouse) -> DataFrame:
-    """One row per activity and review so far, or a single one with nulls if it has no review yet."""
+    """One row per activity and review so far, or one with nulls if it has no review yet."""
     stored = warehouse.table(MATCH_TABLE).read()
     matches = stored.where(F.isnotnull("created_at"))
     answered = matches.select("order_activity_id").distinct()
-    unanswered = stored.where(F.isnull("created_at")).join(answered, "order_activity_id", "left_anti")
+    alone = stored.where(F.isnull("created_at"))
+    unanswered = alone.join(answered, "order_activity_id", "left_anti")
     return matches.unionByName(unanswered)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from meterlake.operators.conform import conform
-from meterlake.warehouse.journal import Journal
+from meterlake.operators.keyed import last_per_key
 from meterlake.warehouse.table import Table, TableSpec
 
 # How often a stream looks for files, such as '1 minute'. None: take what is there, then stop.
@@ -51,7 +51,8 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 class KeyedSink:
     """A table with one current row per key, into which a stream upserts.
 
-    A batch writes only the keys that it changes. Superseded rows are dropped now and then.
+    A merge would rewrite the whole table in every batch. Here a batch appends only the keys that it
+    changes, a read keeps each key's latest row, and superseded rows are dropped now and then.
     """
 
     table: Table
@@ -70,19 +71,19 @@ class KeyedSink:
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """Make the rows of `batch` current."""
-        self._journal.upsert(batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")))
+        self.table.append(batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")))
         if (batch_id + 1) % self.compact_every == 0:
-            self._journal.compact()
+            self.table.replace(self._latest())
 
     def read(self) -> DataFrame:
-        """The current row of each key."""
-        return self._journal.read().drop(BATCH_COLUMN)
+        """The current row of each key. Filters on key columns reach the scan."""
+        return self._latest().drop(BATCH_COLUMN)
 
-    @property
-    def _journal(self) -> Journal:
-        return Journal(self.table, self.keys, [BATCH_COLUMN])
+    def _latest(self) -> DataFrame:
+        return last_per_key(self.table.read(), self.keys, [BATCH_COLUMN])
 
 
 def _writer(stream: DataFrame, table: Table, every: Interval) -> DataStreamWriter:
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    return stream.writeStream.option("checkpointLocation", f"{table.folder}/progress").trigger(**trigger)
+    progress = f"{table.folder}/progress"
+    return stream.writeStream.option("checkpointLocation", progress).trigger(**trigger)

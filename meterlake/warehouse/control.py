@@ -1,14 +1,15 @@
 """The control table: which loads there are, which job owns each, and in what order they run."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.codes import FULL_OVERWRITE
-from meterlake.plans.operations.control import enabled_loads, listing, run_order
+from meterlake.functions.names import quoted
 from meterlake.session import literal_frame
 from meterlake.warehouse import mutations
 from meterlake.warehouse.schemas import CONTROL_COLUMNS
@@ -78,48 +79,58 @@ class ControlTable:
 
     table: Table
 
+    def loads(self, job_name: str) -> list[Load]:
+        """A job's loads, enabled or not, by run order with those that have none first."""
+        named = (f"{column} AS {quoted(name)}" for name, column in _COLUMN_OF.items())
+        rows = self.table.read().where(F.col("job_name") == job_name).selectExpr(*named).collect()
+        loads = (Load(**row.asDict()) for row in rows)
+        return sorted(loads, key=lambda load: (load.order is not None, load.order, load.id))
+
     def due_loads(self, job_name: str) -> list[Load]:
-        """A job's enabled loads in run order: its work list, with one entry per table to fill."""
-        rows = enabled_loads(self.table.read()).where(F.col("job_name") == job_name)
-        return _as_loads(rows)
+        """A job's work list: its enabled loads by run order, those that have none last."""
+        enabled = (load for load in self.loads(job_name) if load.enabled)
+        return sorted(enabled, key=lambda load: load.order is None)
 
     def find(self, job_name: str, table: str) -> Load:
         """The one load, enabled or not, by which a job fills `table`."""
-        wanted = (F.col("job_name") == job_name) & (F.col("tabla_destino") == table)
-        loads = _as_loads(self.table.read().where(wanted))
-        if len(loads) != 1:
-            raise LookupError(f"job {job_name!r} has {len(loads)} loads of table {table!r}")
-        return loads[0]
+        found = [load for load in self.loads(job_name) if load.table == table]
+        if len(found) != 1:
+            raise LookupError(f"job {job_name!r} has {len(found)} loads of table {table!r}")
+        return found[0]
 
-    def listing(self, job_name: str | None = None) -> DataFrame:
-        """The loads of one job, or of all, for people to read."""
-        return listing(self.table.read(), job_name)
+    def seed(self, loads: Sequence[Load], now: datetime) -> None:
+        """Insert the loads whose table no row names yet, so that edits made by hand survive.
 
-    def seed(self, loads: Sequence[Load], now: datetime) -> int:
-        """Insert the loads whose table no row names yet, so that edits made by hand survive."""
-        seeds = self._seeds(loads, now)
-        return mutations.insert_missing(self.table, seeds, _SEED_KEY, now, ["_position"])
+        They get the next ids in turn. So add new jobs one at a time; once seeded, a job only reads.
+        """
+        new_ids = self._new_ids(loads)
+        if missing := [load for load in loads if load.table in new_ids]:
+            self.table.append(self._rows(missing, new_ids, now))
 
     def reset(self, loads: Sequence[Load], now: datetime) -> None:
-        """As `seed`, but rows that name one of the tables lose their edits and are enabled again."""
-        seeds = self._seeds(loads, now)
-        mutations.upsert(self.table, seeds, _SEED_KEY, _RESET_COLUMNS, now, ["_position"])
+        """As `seed`, but rows that name one of the tables lose their edits and are enabled."""
+        seeds = self._rows(loads, self._new_ids(loads), now)
+        mutations.upsert(self.table, seeds, _SEED_KEY, _RESET_COLUMNS)
 
     def assign_job(self, job_name: str, tables: Sequence[str]) -> None:
         """Hand the loads of `tables` to a job, leaving their modification time."""
         listed = F.col("tabla_destino").isin(list(tables))
         mutations.update_where(self.table, listed, {"job_name": F.lit(job_name)})
 
-    def _seeds(self, loads: Sequence[Load], now: datetime) -> DataFrame:
+    def _new_ids(self, loads: Sequence[Load]) -> dict[str, int]:
+        """The id for each table of `loads` that no row names."""
+        tables, name = [load.table for load in loads], F.col("tabla_destino")
+        if len(set(tables)) < len(tables):
+            raise ValueError(f"two loads name the same table in {tables}")
+        figures = F.max("id_carga"), F.collect_set(F.when(name.isin(tables), name))
+        highest, present = self.table.read().agg(*figures).first()
+        absent = (table for table in tables if table not in present)
+        return dict(zip(absent, count((highest or 0) + 1)))
+
+    def _rows(self, loads: Sequence[Load], ids: Mapping[str, int], now: datetime) -> DataFrame:
         rows = (
             {column: getattr(load, name) for name, column in _COLUMN_OF.items()}
-            | {"fecha_modificacion": now, "_position": position}
-            for position, load in enumerate(loads)
+            | {"id_carga": ids.get(load.table), "fecha_creacion": now, "fecha_modificacion": now}
+            for load in loads
         )
-        seeds = literal_frame(self.table.spark, rows, f"{CONTROL_COLUMNS}, _position INT")
-        return seeds.drop("id_carga", "fecha_creacion")
-
-
-def _as_loads(rows: DataFrame) -> list[Load]:
-    named = (F.col(column).alias(name) for name, column in _COLUMN_OF.items())
-    return [Load(**row.asDict()) for row in rows.orderBy(run_order()).select(*named).collect()]
+        return literal_frame(self.table.spark, rows, CONTROL_COLUMNS)

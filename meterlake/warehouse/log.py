@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from meterlake.codes import FAILED, STARTED, SUCCEEDED
 from meterlake.functions.dates import seconds_between
+from meterlake.operators.keyed import last_per_key
 from meterlake.session import literal_frame
 from meterlake.warehouse.control import Load
-from meterlake.warehouse.journal import Journal
 from meterlake.warehouse.schemas import LOG_COLUMNS
 from meterlake.warehouse.table import Table, TableSpec
 
@@ -24,29 +24,35 @@ LOG_SPEC = TableSpec(
 
 LOGGED_ERROR_LENGTH = 4_000
 STALE_AFTER = timedelta(hours=24)
+ABANDONED = "abandoned"
 
 
 @dataclass(frozen=True)
 class Attempt:
-    """An open attempt. Only its holder can close it, so no run can close another's."""
+    """An open attempt. Its holder closes it, once; no run can close another's."""
 
     id: int
     row: DataFrame
 
 
+@dataclass(frozen=True)
 class LoadLog:
     """Records attempts by appending, so that any number of jobs can share the log at once."""
 
-    def __init__(self, table: Table):
-        self.table = table
-        is_closed = ~F.col("estado").eqNullSafe(STARTED)
-        # An attempt never changes its load, run or start. As keys, filters on them reach the scan.
-        keys = ["id_log", "id_carga", "run_id", "fecha_inicio"]
-        self._journal = Journal(table, keys, version=[is_closed, "fecha_fin"])
+    table: Table
 
     def attempts(self) -> DataFrame:
-        """One row per attempt, in its current state."""
-        return self._journal.read()
+        """One row per attempt, in its current state.
+
+        The row with which a run closes its attempt is final, even if the attempt had been given up
+        as abandoned. Those rows, which are nearly all of the result, are not shuffled.
+        """
+        rows = self.table.read()
+        is_open = F.col("estado").eqNullSafe(STARTED)
+        provisional = is_open | F.col("mensaje_error").eqNullSafe(ABANDONED)
+        final = rows.where(~provisional)
+        unfinished = rows.where(provisional).join(final.select("id_log"), "id_log", "left_anti")
+        return final.unionByName(last_per_key(unfinished, ["id_log"], [~is_open, "fecha_fin"]))
 
     def open(self, load: Load, run_id: str, user: str, now: datetime) -> Attempt:
         """Record that a load has started. If its run is killed, this is all that remains."""
@@ -61,7 +67,7 @@ class LoadLog:
             "usuario_ejecutor": user,
         }
         attempt = Attempt(values["id_log"], literal_frame(self.table.spark, [values], LOG_COLUMNS))
-        self._journal.upsert(attempt.row)
+        self.table.append(attempt.row)
         return attempt
 
     def succeed(
@@ -83,16 +89,16 @@ class LoadLog:
     def close_stale(self, now: datetime, older_than: timedelta = STALE_AFTER) -> int:
         """Close as failed the attempts that killed runs left open, and return their number."""
         stale = (F.col("estado") == STARTED) & (F.col("fecha_inicio") < now - older_than)
-        return self._close(self.attempts().where(stale), now, _failure("abandoned"))
+        return self._close(self.attempts().where(stale), now, _failure(ABANDONED))
 
     def compact(self) -> int:
         """Fold the log's many small files into one row per attempt. No job may run meanwhile."""
-        return self._journal.compact()
+        return self.table.replace(self.attempts())
 
     def _close(self, attempts: DataFrame, now: datetime, outcome: Mapping[str, Any]) -> int:
         duration = seconds_between("fecha_inicio", F.lit(now)).cast("double")
         values = {name: F.lit(value) for name, value in {**outcome, "fecha_fin": now}.items()}
-        return self._journal.upsert(attempts.withColumns(values | {"duracion_segundos": duration}))
+        return self.table.append(attempts.withColumns(values | {"duracion_segundos": duration}))
 
 
 def _failure(error: str) -> dict[str, str]:

@@ -11,33 +11,36 @@ from pyspark.sql import functions as F
 
 from meterlake.clock import utc_now
 from meterlake.operators import merge
-from meterlake.operators.ordered import Order, with_row_number
-from meterlake.session import checkpointed
-from meterlake.warehouse.table import RowCounter, Table
+from meterlake.operators.keyed import Order, first_per_key, last_per_key
+from meterlake.warehouse.table import Table
 
+# The keys of a batch of up to this many rows are broadcast.
+SMALL_BATCH_ROWS = 200_000
 
-def insert(table: Table, rows: DataFrame, now: datetime | None = None, id_order: Order = ()) -> int:
+
+def insert(table: Table, rows: DataFrame, now: datetime | None = None) -> int:
     """Append rows that may leave columns out, and return their number.
 
     Stamped columns default to `now` and others to null. The identity column continues above the
-    highest stored id: without gaps in `id_order` if one is given, else with gaps and no shuffle.
+    highest stored id, with gaps, so that numbering needs no shuffle.
     """
-    return table.append(_with_defaults(table, rows, now, id_order))
+    return table.append(_with_ids(table, _with_defaults(table, rows, now)))
 
 
 def insert_missing(
     table: Table,
     rows: DataFrame,
     keys: Sequence[str],
+    *,
+    first_by: Order = (),
     now: datetime | None = None,
-    id_order: Order = (),
 ) -> int:
-    """`insert` the rows whose key is absent. Only the stored keys are read; no file is rewritten."""
-    missing = RowCounter(merge.missing_rows(table.read(), merge.require_unique(rows, keys), keys))
-    if table.layout.identity is None:
-        return insert(table, missing.rows, now)
-    new_rows = checkpointed(missing.rows)
-    return insert(table, new_rows, now, id_order) if missing.total else 0
+    """`insert` the rows whose key is absent, rewriting no file.
+
+    Of several rows with one key the lowest by `first_by` counts; without it they fail the merge.
+    """
+    unique = first_per_key(rows, keys, first_by) if first_by else merge.require_unique(rows, keys)
+    return insert(table, merge.missing_rows(table.read(), unique, keys), now)
 
 
 def upsert(
@@ -45,25 +48,28 @@ def upsert(
     rows: DataFrame,
     keys: Sequence[str],
     update: Sequence[str],
+    *,
+    last_by: Order = (),
     now: datetime | None = None,
-    id_order: Order = (),
+    small_batch: int = SMALL_BATCH_ROWS,
 ) -> None:
-    """Set the columns `update` in every stored row whose key is in `rows`, and insert the rest.
+    """Set the columns `update` in every stored row whose key is in `rows`, and `insert` the rest.
 
-    Two incoming rows with one key fail the merge. If the table is partitioned by key columns,
-    only the partitions that `rows` fall into are rewritten.
+    Of several rows with one key the highest by `last_by` counts; without it they fail the merge.
+    If the table is partitioned by key columns, only the partitions that `rows` fall into are
+    rewritten; otherwise the whole table is.
     """
-    incoming = checkpointed(merge.require_unique(rows, keys))
     stored, publish = table.read(), table.replace
     partition_by = table.layout.partition_by
     if partition_by and set(partition_by) <= set(keys):
-        stored, publish = _in_partitions_of(stored, incoming, partition_by), table.replace_partitions
-    inserted = _with_defaults(table, merge.missing_rows(stored, incoming, keys), now, id_order)
-    publish(merge.update_matched(stored, incoming, keys, update).unionByName(inserted))
+        stored, publish = _in_partitions_of(stored, rows, partition_by), table.replace_partitions
+    unique = last_per_key(rows, keys, last_by) if last_by else merge.require_unique(rows, keys)
+    combine = merge.merged_with_few if rows.count() <= small_batch else merge.merged_rows
+    publish(_with_ids(table, combine(stored, _with_defaults(table, unique, now), keys, update)))
 
 
 def update_where(table: Table, condition: Column, assignments: Mapping[str, Column]) -> None:
-    """Apply `assignments` to the stored rows that meet `condition`, in one pass with no shuffle."""
+    """Apply `assignments` to the stored rows that meet `condition`, in one pass over the table."""
     table.replace(merge.update_where(table.read(), condition, assignments))
 
 
@@ -75,24 +81,24 @@ def _in_partitions_of(stored: DataFrame, rows: DataFrame, partition_by: list[str
     return stored
 
 
-def _with_defaults(table: Table, rows: DataFrame, now: datetime | None, id_order: Order) -> DataFrame:
-    layout = table.layout
+def _with_defaults(table: Table, rows: DataFrame, now: datetime | None) -> DataFrame:
+    layout, stamp = table.layout, now or utc_now()
     given = {name.lower() for name in rows.columns}
-    absent = [field for field in layout.schema if field.name.lower() not in given]
-    stamp = now or utc_now()
-    for field in absent:
-        if field.name == layout.identity:
-            rows = _with_next_ids(table, rows, id_order)
-        else:
-            default = stamp if field.name in layout.stamped else None
-            rows = rows.withColumn(field.name, F.lit(default).cast(field.dataType))
-    return rows.select(layout.schema.names)
-
-
-def _with_next_ids(table: Table, rows: DataFrame, order: Order) -> DataFrame:
+    defaults = {
+        field.name: F.lit(stamp if field.name in layout.stamped else None).cast(field.dataType)
+        for field in layout.schema
+        if field.name.lower() not in given
+    }
+    return rows.withColumns(defaults).select(layout.schema.names)
+
+
+def _with_ids(table: Table, rows: DataFrame) -> DataFrame:
+    """Fill the identity column where it is null.
+
+    Each writing task numbers its rows within a range of its own, so a retried one repeats no id.
+    """
     name = table.layout.identity
-    highest = table.read().agg(F.max(name)).first()[0] or 0
-    if order:
-        return with_row_number(rows, [], order, name).withColumn(name, F.col(name) + highest)
-    # Each task numbers its rows within a range of its own, so a retried task repeats no id.
-    return rows.withColumn(name, F.monotonically_increasing_id() + highest + 1)
+    if name is None:
+        return rows
+    highest = max(table.read().agg(F.max(name)).first()[0] or 0, 0)
+    return rows.withColumn(name, F.coalesce(name, F.monotonically_increasing_id() + highest + 1))

@@ -31,6 +31,7 @@ PLAIN_FORMATS = ("parquet", "orc")
 # Plain tables accept NOT NULL and then ignore it, so column rules are kept in this property.
 _RULES_PROPERTY = "meterlake.rules"
 _VERSION = "version"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,7 @@ class Layout:
 
     @property
     def is_plain(self) -> bool:
-        """Whether the table is a folder of files, which only a change of location replaces safely."""
+        """Whether the table is just files, so that only a new location replaces it safely."""
         return self.table_format in PLAIN_FORMATS
 
 
@@ -186,7 +187,8 @@ class Table:
         """Versions that the catalog no longer points to, for an operator to remove between runs."""
         partitions = self._partitions({}) if self.layout.partition_by else []
         clauses = ["", *map(_partition_clause, partitions)]
-        live = {part for clause in clauses for part in dict(self._describe(clause))["Location"].split("/")}
+        locations = (dict(self._describe(clause))["Location"] for clause in clauses)
+        live = {part for location in locations for part in location.split("/")}
         versions = subfolders(self.spark, self.folder, f"{_VERSION}_*")
         return sorted(f"{self.folder}/{version}" for version in versions if version not in live)
 
@@ -208,7 +210,8 @@ class Table:
             if not spec.partition_by:
                 clauses.append("OPTIONS (recursiveFileLookup 'true')")
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._namespace} {namespace_location}")
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({spec.columns}) {' '.join(clauses)}")
+        definition = " ".join([f"({spec.columns})", *clauses])
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} {definition}")
 
     def _try_to_comment(self, comment: str) -> None:
         try:
@@ -226,7 +229,8 @@ class Table:
     def _stage(self, rows: DataFrame, parent: str, prefix: str) -> OwnFolder:
         folder = OwnFolder(self.spark, parent, prefix)
         try:
-            rows.write.save(folder.path, self.layout.table_format, "append", self.layout.partition_by)
+            writer = rows.write.format(self.layout.table_format).mode("append")
+            writer.partitionBy(self.layout.partition_by).save(folder.path)
         except Exception:
             folder.remove()
             raise
@@ -247,7 +251,8 @@ class Table:
         for name in written & stored:
             self._alter(f"{_partition_clause(name)} SET {places[name]}")
         if new := written - stored:
-            self._alter("ADD " + " ".join(f"{_partition_clause(name)} {places[name]}" for name in new))
+            additions = (f"{_partition_clause(name)} {places[name]}" for name in new)
+            self._alter(f"ADD {' '.join(additions)}")
         return written
 
     def _partitions(self, values: Mapping[str, Any]) -> set[str]:
@@ -269,7 +274,8 @@ def _text(value: Any) -> str:
 
 
 def _values_clause(values: Iterable[tuple[str, Any]]) -> str:
-    return f"PARTITION ({', '.join(f'{quoted(name)} = {_text(value)}' for name, value in values)})"
+    named = ((name, _NULL_PARTITION if value is None else value) for name, value in values)
+    return f"PARTITION ({', '.join(f'{quoted(name)} = {_text(value)}' for name, value in named)})"
 
 
 def _partition_clause(partition: str) -> str:
