@@ -77,7 +77,7 @@ def _field_work(dice):
         )
         for activity in range(240)
     ]
-    delays = [timedelta(hours=hours) + step * MICROSECOND for hours in (0, 24) for step in (-1, 0, 1)]
+    delays = [timedelta(days) + step * MICROSECOND for days in (0, 1) for step in (-1, 0, 1)]
     reviews = [
         (
             dice.maybe([product] * 9 + [2]),

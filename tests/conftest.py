@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "meterlake-tests",
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a failed task is tried again.
+            "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
             # Not UTC, so that any result that depends on the session's zone shows up.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -61,6 +62,13 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"), sandbox=unique_name("test"))
 
 
+@pytest.fixture
+def database_url(spark):
+    """An empty database inside Spark's own process."""
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    return f"jdbc:derby:memory:{unique_name('test')};create=true"
+
+
 @pytest.fixture
 def tiny_groups(spark):
     """Treat any group of two rows as too large for one task, and really cut it into slices."""

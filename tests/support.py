@@ -11,10 +11,20 @@ import pyarrow.parquet as pq
 
 from meterlake.session import literal_frame
 from meterlake.sources.schemas import BILLING_TABLES
+from meterlake.warehouse.catalog import Warehouse
 from meterlake.warehouse.schemas import BOOKKEEPING_TABLES
 
 ALL_TABLES = BILLING_TABLES | BOOKKEEPING_TABLES
 
+# Settings under which Spark plans for a few megabytes as it would for terabytes.
+AS_IF_LARGE = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+}
+
 
 def connect():
     database = duckdb.connect()
@@ -48,12 +58,14 @@ def frame(spark, columns, *rows):
 
 
 def records(rows):
-    """A DataFrame or Arrow table as dicts, with timestamps as aware instants."""
-    return (rows if isinstance(rows, pa.Table) else rows.toArrow()).to_pylist()
+    """A DataFrame as dicts, with timestamps as aware instants."""
+    return rows.toArrow().to_pylist()
 
 
 def tuples(rows):
-    return [tuple(record.values()) for record in records(rows)]
+    """A DataFrame or Arrow table as tuples, with timestamps as aware instants."""
+    table = rows if isinstance(rows, pa.Table) else rows.toArrow()
+    return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
 def assert_rows(actual, *expected):
@@ -92,6 +104,11 @@ def _same_value(left, right):
     return left == right
 
 
+def reopened(warehouse):
+    """The same warehouse as another process sees it: nothing but the catalog and the folders."""
+    return Warehouse(warehouse.spark, warehouse.root, sandbox=warehouse.sandbox)
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {key: spark.conf.get(key, None) for key in settings}
