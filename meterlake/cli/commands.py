@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from meterlake.cli.options import Context
 from meterlake.jobs import daily, refresh, registers, setup, validation
 from meterlake.jobs.backfill import backfill_peer_baseline
+from meterlake.jobs.run import LoadsFailedError, RunReport
 from meterlake.models import queries as model_queries
 from meterlake.plans.baselines import queries as baseline_queries
 from meterlake.plans.operations import queries as operations_queries
@@ -47,9 +48,12 @@ REPORTS = {
 
 def run(context: Context) -> None:
     """Set up what is missing, then run a job's enabled loads."""
-    parallel = context.options.parallel
-    outcome = daily.run_job(context.job, context.source, context.warehouse, context.run, parallel)
-    print(json.dumps(outcome.summary(), indent=2))
+    _load(context, daily.run_job)
+
+
+def refresh_only(context: Context) -> None:
+    """Run a job's enabled loads, creating no table and no control row."""
+    _load(context, daily.refresh_job)
 
 
 def set_up(context: Context) -> None:
@@ -58,6 +62,11 @@ def set_up(context: Context) -> None:
         print(json.dumps(asdict(load)))
 
 
+def adopt(context: Context) -> None:
+    """Start an empty warehouse from the source's load_control and load_log."""
+    setup.adopt(context.warehouse, context.source)
+
+
 def reseed(context: Context) -> None:
     """Put a job's control rows back as declared, undoing edits."""
     owners = {job: tables.split(",") for job, tables in context.options.owner}
@@ -138,6 +147,16 @@ def stream(context: Context) -> None:
     await_all(Inbox(given.inbox, source, warehouse).start(given.name, given.every))
 
 
+def _load(context: Context, entry_point: Callable[..., RunReport]) -> None:
+    places = context.job, context.source, context.warehouse
+    try:
+        outcome = entry_point(*places, context.run, context.options.parallel)
+    except LoadsFailedError as error:
+        outcome = error.report
+    print(json.dumps(outcome.summary(), indent=2))
+    outcome.raise_if_failed()
+
+
 def _emit(context: Context, rows: DataFrame) -> None:
     if context.options.output:
         rows.write.parquet(context.options.output)

@@ -30,10 +30,10 @@ def build_parser() -> ArgumentParser:
             add_options(added)
         return added
 
-    daily = add("run", commands.run, job, source, warehouse, run)
-    daily.add_argument("--parallel", type=int, default=1, help="loads of one run order at once")
-
+    add("run", commands.run, job, source, warehouse, run, _parallel)
+    add("refresh", commands.refresh_only, job, source, warehouse, run, _parallel)
     add("setup", commands.set_up, job, warehouse)
+    add("adopt", commands.adopt, source, warehouse)
     add("validate", commands.validate, job, warehouse)
 
     reseed = add("reseed", commands.reseed, job, warehouse, _rows)
@@ -68,6 +68,10 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+def _parallel(parser: ArgumentParser) -> None:
+    parser.add_argument("--parallel", type=int, default=1, help="loads of one run order at once")
+
+
 def _rows(parser: ArgumentParser) -> None:
     parser.add_argument("--rows", type=int, default=50, help="how many rows to print")
 

@@ -42,9 +42,16 @@ BASELINE_JOB = Job("baseline_daily", (PEER_LOAD, INDIVIDUAL_LOAD), comment="dail
 def run_job(
     job: Job, source: Source, warehouse: Warehouse, run: Run, parallel: int = 1
 ) -> RunReport:
-    """What a scheduler calls: set up, refresh, report, and raise at the end if any load failed."""
+    """What a scheduler calls: `set_up` and then `refresh_job`."""
     set_up(warehouse, job, run.clock())
+    return refresh_job(job, source, warehouse, run, parallel)
+
+
+def refresh_job(
+    job: Job, source: Source, warehouse: Warehouse, run: Run, parallel: int = 1
+) -> RunReport:
+    """Run a job's enabled loads and report; after the last, raise if any of them failed."""
     report = Refresher.of(job, warehouse, source, parallel).refresh(job.name, run)
-    logger.info("summary of job %s: %s", job.name, json.dumps(report.summary(), indent=2))
+    logger.info("summary of job %s: %s", job.name, json.dumps(report.summary()))
     report.raise_if_failed()
     return report

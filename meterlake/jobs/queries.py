@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 from meterlake.clock import EXTRACT_TIME, stopped_at, utc
 from meterlake.codes import QUARANTINE
 from meterlake.jobs.backfill import backfill_peer_baseline
-from meterlake.jobs.daily import BASELINE_JOB, INDIVIDUAL_LOAD, PEER_LOAD, run_job
+from meterlake.jobs.daily import BASELINE_JOB, INDIVIDUAL_LOAD, PEER_LOAD, refresh_job, run_job
 from meterlake.jobs.definition import Job, LoadDefinition
 from meterlake.jobs.load_types import QUARANTINE_SUFFIX
 from meterlake.jobs.mirror import MIRROR_JOB
-from meterlake.jobs.refresh import Refresher
 from meterlake.jobs.run import LoadsFailedError, Run
-from meterlake.jobs.setup import set_up
+from meterlake.jobs.setup import adopt, set_up
 from meterlake.jobs.validation import validate
 from meterlake.operators.bags import union_all
 from meterlake.plans.baselines.cohort import READING, reviews_open_at
@@ -47,9 +46,7 @@ def trial_run(run_id: str = "run_1", now: datetime = EXTRACT_TIME) -> Run:
 def trial_warehouse(source: ParquetSource, *copied: str) -> Warehouse:
     """A scratch warehouse that starts with the source's rows in the named bookkeeping tables."""
     warehouse = Warehouse.scratch(source.spark)
-    warehouse.ensure_bookkeeping()
-    for name in copied:
-        warehouse.table(name).append(source.table(name))
+    adopt(warehouse, source, copied)
     return warehouse
 
 
@@ -91,8 +88,10 @@ def control_driven_refresh(spark: SparkSession, folder: str, run: Run = trial_ru
     for load in warehouse.control.due_loads(BASELINE_JOB.name):
         if load.query_key in specs:
             warehouse.target(load).ensure(specs[load.query_key])
-    report = Refresher.of(BASELINE_JOB, warehouse, source).refresh(BASELINE_JOB.name, run)
-    return report.to_frame(spark)
+    try:
+        return refresh_job(BASELINE_JOB, source, warehouse, run).to_frame(spark)
+    except LoadsFailedError as error:
+        return error.report.to_frame(spark)
 
 
 def warehouse_bootstrap(
@@ -116,12 +115,10 @@ def post_load_validation(spark: SparkSession, folder: str, run: Run = trial_run(
 
 def source_mirror_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Logged counts, columns and nulls of each mirrored table, after a second run replaced it."""
-    warehouse, last = Warehouse.scratch(spark), trial_run("run_2")
-    set_up(warehouse, MIRROR_JOB, last.clock())
-    loads = MIRROR_JOB.loads
-    refresher = Refresher.of(MIRROR_JOB, warehouse, ParquetSource(spark, folder), len(loads))
-    for run in (trial_run("run_1"), last):
-        refresher.refresh(MIRROR_JOB.name, run).raise_if_failed()
+    source, warehouse = ParquetSource(spark, folder), Warehouse.scratch(spark)
+    loads, last = MIRROR_JOB.loads, trial_run("run_2")
+    run_job(MIRROR_JOB, source, warehouse, trial_run("run_1"), parallel=len(loads))
+    refresh_job(MIRROR_JOB, source, warehouse, last, parallel=len(loads))
     stored = count_null_cells({load.table: warehouse.table(load.table).read() for load in loads})
     return (
         warehouse.log.attempts()

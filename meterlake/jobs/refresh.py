@@ -2,13 +2,8 @@
 
 import logging
 from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import partial
-from typing import TypeVar
-
-from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
 
 from meterlake.codes import CHILD, FULL_OVERWRITE
 from meterlake.errors import full_story, root_cause
@@ -17,14 +12,13 @@ from meterlake.jobs.load_types import LOAD_TYPES, LoadContext, Loaded
 from meterlake.jobs.registry import QueryRegistry
 from meterlake.jobs.run import REPORTED_ERROR_LENGTH, Outcome, Run, RunReport
 from meterlake.sources import Source
+from meterlake.threads import side_by_side
 from meterlake.warehouse.catalog import Warehouse
 from meterlake.warehouse.control import Load
 from meterlake.warehouse.snapshots import Snapshot
 
 logger = logging.getLogger(__name__)
 
-Result = TypeVar("Result")
-
 
 @dataclass(frozen=True)
 class Refresher:
@@ -111,14 +105,3 @@ def replay(warehouse: Warehouse, load: Load, from_run_id: str, run: Run) -> RunR
         return context.replace_from(Snapshot(path, rows, rows.count()))
 
     return RunReport(run.id, [attempt(LoadContext(warehouse, load, run), restore)])
-
-
-def side_by_side(
-    spark: SparkSession, tasks: Sequence[Callable[[], Result]], at_once: int
-) -> list[Result]:
-    """The results of `tasks`, of which up to `at_once` submit Spark jobs at the same time."""
-    if min(at_once, len(tasks)) <= 1:
-        return [task() for task in tasks]
-    with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
-        return [future.result() for future in futures]

@@ -50,7 +50,13 @@ class Outcome:
 
 
 class LoadsFailedError(RuntimeError):
-    """A run went through all its loads, and some of them failed."""
+    """A run went through all its loads, and some of them failed; `report` has them all."""
+
+    def __init__(self, report: "RunReport"):
+        failures = [f"{o.load.table}: {o.error}" for o in report.outcomes if not o.succeeded]
+        heading = f"{len(failures)} of {len(report.outcomes)} loads of run {report.run_id} failed"
+        super().__init__("\n".join([heading, *failures]))
+        self.report = report
 
 
 @dataclass(frozen=True)
@@ -71,10 +77,8 @@ class RunReport:
 
     def raise_if_failed(self) -> None:
         """End in error if any load failed, so that the scheduler raises its alarm."""
-        failures = [f"{o.load.table}: {o.error}" for o in self.outcomes if not o.succeeded]
-        if failures:
-            heading = f"{len(failures)} of {len(self.outcomes)} loads of run {self.run_id} failed"
-            raise LoadsFailedError("\n".join([heading, *failures]))
+        if not all(outcome.succeeded for outcome in self.outcomes):
+            raise LoadsFailedError(self)
 
     def _totals(self) -> dict[str, int]:
         total, succeeded = len(self.outcomes), sum(o.succeeded for o in self.outcomes)

@@ -6,14 +6,15 @@ from datetime import datetime
 from itertools import groupby
 
 from meterlake.jobs.definition import Job, LoadDefinition
-from meterlake.warehouse.catalog import Warehouse
+from meterlake.sources import Source
+from meterlake.warehouse.catalog import CONTROL_TABLE, LOG_TABLE, Warehouse
 from meterlake.warehouse.control import Load
 
 logger = logging.getLogger(__name__)
 
 
 class NotReadyError(RuntimeError):
-    """After set-up, a table is still missing or the job still has no load."""
+    """The warehouse is not in the state that a step needs."""
 
 
 def set_up(warehouse: Warehouse, job: Job, now: datetime) -> list[Load]:
@@ -53,6 +54,17 @@ def reseed(
     control.reset([_control_row(warehouse, job, load) for load in job.loads], now)
 
 
+def adopt(
+    warehouse: Warehouse, source: Source, tables: Sequence[str] = (CONTROL_TABLE, LOG_TABLE)
+) -> None:
+    """Start a warehouse from an existing control table and log, keeping all their ids."""
+    warehouse.ensure_bookkeeping()
+    if used := [name for name in tables if not warehouse.table(name).read().isEmpty()]:
+        raise NotReadyError(f"these tables already have rows: {used}")
+    for name in tables:
+        warehouse.table(name).append(source.table(name))
+
+
 def _control_row(warehouse: Warehouse, job: Job, load: LoadDefinition) -> Load:
     return Load(
         catalog=warehouse.catalog,

@@ -7,7 +7,8 @@ from meterlake.plans.baselines.sql import (
 )
 from meterlake.plans.quality.sql import CHECK_RECENT_FAILURES_SQL
 from meterlake.sources.schemas import BILLING_TABLES, column_types
-from meterlake.sources.sql import NOW, reading_as_decimal
+from meterlake.sources.sql import reading_as_decimal
+from meterlake.sql import NOW
 
 _STAMPS = f"{NOW} AS _ingestion_timestamp, 'run_1' AS _run_id"
 

@@ -80,10 +80,11 @@ def fit(labelled: DataFrame) -> FaultModel:
     """Learn `faulty` from `features`. Without both verdicts, all readings get the smoothed rate.
 
     The rows are read once. The optimiser iterates over their distinct rounded feature vectors, of
-    which there are a few thousand at most.
+    which there are a few thousand at most, in a fixed order so that the fit is repeatable.
     """
     label = F.col("faulty").cast("double").alias("label")
-    cases = checkpointed(labelled.groupBy("features", label).agg(F.count("*").alias("rows")))
+    counted = labelled.groupBy("features", label).agg(F.count("*").alias("rows"))
+    cases = checkpointed(counted.repartition(1).sortWithinPartitions("features", "label"))
     verdicts = dict(cases.groupBy("label").agg(F.sum("rows")).collect())
     if len(verdicts) < 2:
         return FaultModel(math.log((verdicts.get(1.0, 0) + 1) / (verdicts.get(0.0, 0) + 1)))

@@ -60,14 +60,13 @@ def peer_mean() -> Column:
     return rounded_ratio(F.col("cpsccoto"), F.col("cpscprod"), AVERAGE_PRECISION)
 
 
-def with_peer_average(cohort: DataFrame, source: Source, months_back: int = 0) -> DataFrame:
-    """One row per located reading and matching row of peer totals, with their average `prom`.
+def with_peer_average(readings: DataFrame, source: Source) -> DataFrame:
+    """One row per reading and row of peer totals with its `PEER_KEY`, with the average `prom`.
 
     Readings without a match vanish. The division comes after the join, so that a zero count in a
     group that nobody belongs to cannot fail the job.
     """
-    dated = with_peer_month(cohort, source, months_back)
-    return dated.join(peer_totals(source), PEER_KEY).withColumn("prom", peer_mean())
+    return readings.join(peer_totals(source), PEER_KEY).withColumn("prom", peer_mean())
 
 
 def located_readings(
@@ -82,7 +81,8 @@ def peer_matches(
     source: Source, scope: ReviewScope = UNDER_REVIEW, months_back: int = 0
 ) -> DataFrame:
     """The reviews in scope with their peer average and everything it was found by."""
-    return with_peer_average(located_readings(source, scope), source, months_back)
+    readings = with_peer_month(located_readings(source, scope), source, months_back)
+    return with_peer_average(readings, source)
 
 
 def peer_baseline(source: Source, scope: ReviewScope = UNDER_REVIEW) -> DataFrame:

@@ -45,50 +45,44 @@ def billing_calendar(billing_periods: DataFrame) -> DataFrame:
     )
 
 
-def previous_period_spans(billing_periods: DataFrame) -> DataFrame:
-    """The calendar as spans of period ids that share their previous period.
+def with_previous_period(
+    readings: DataFrame, billing_periods: DataFrame, small_calendar: int = SMALL_CALENDAR_ROWS
+) -> DataFrame:
+    """Add `previous_period` to readings of cycle `sesucicl` and period `orcrpeco`; null if none.
+
+    Among the cycle's lower period ids it is the one billed last, which is not always the next
+    lower id. A period not yet billed counts as billed last, and ties go to the higher id.
 
-    In cycle `pefacicl`, every id above `span_after` and up to `span_through` (null: no limit) has
-    `previous_period`. A window group is one cycle's distinct periods, about twelve a year.
+    With a calendar of ordinary size the readings are neither shuffled nor multiplied. A larger one
+    is merged with the readings by sorting.
     """
+    is_small = billing_periods.count() <= small_calendar
+    find = _previous_from_spans if is_small else _previous_by_sorting
+    return find(readings, billing_calendar(billing_periods))
+
+
+def _previous_from_spans(readings: DataFrame, calendar: DataFrame) -> DataFrame:
+    """All ids above one of a cycle's periods and up to its next have the same previous period."""
     by_period = Window.partitionBy("pefacicl").orderBy("pefapecs")
-    return billing_calendar(billing_periods).select(
+    spans = calendar.select(
         "pefacicl",
         F.col("pefapecs").alias("span_after"),
         F.lead("pefapecs").over(by_period).alias("span_through"),
         F.max("billing_rank").over(by_period)["pefapecs"].alias("previous_period"),
     )
-
-
-def with_previous_period_from_spans(readings: DataFrame, spans: DataFrame) -> DataFrame:
-    """`with_previous_period` as a stateless join, which streams can use too."""
     period = F.col("orcrpeco")
     in_span = [
         F.col("sesucicl") == F.col("pefacicl"),
         period > F.col("span_after"),
         F.isnull("span_through") | (period <= F.col("span_through")),
     ]
-    return readings.join(spans, in_span, "left").drop("pefacicl", "span_after", "span_through")
+    placed = readings.join(F.broadcast(spans), in_span, "left")
+    return placed.select(*readings.columns, "previous_period")
 
 
-def with_previous_period(
-    readings: DataFrame, billing_periods: DataFrame, small_calendar: int = SMALL_CALENDAR_ROWS
-) -> DataFrame:
-    """Add `previous_period` to readings of cycle `sesucicl` and period `orcrpeco`; null if none.
-
-    Among the cycle's lower period ids it is the one billed last, which is not always the next
-    lower id. A period not yet billed counts as billed last, and ties go to the higher id.
-
-    With a calendar of ordinary size the readings are neither shuffled nor multiplied. A larger one
-    is merged with the readings by sorting.
-    """
-    if billing_periods.count() <= small_calendar:
-        spans = F.broadcast(previous_period_spans(billing_periods))
-        return with_previous_period_from_spans(readings, spans)
-    calendar = billing_calendar(billing_periods).withColumnsRenamed(
-        {"pefacicl": "sesucicl", "pefapecs": "orcrpeco"}
-    )
+def _previous_by_sorting(readings: DataFrame, calendar: DataFrame) -> DataFrame:
+    periods = calendar.withColumnsRenamed({"pefacicl": "sesucicl", "pefapecs": "orcrpeco"})
     rank = F.col("billing_rank")
-    ranked = with_highest_candidate(readings, calendar, ["sesucicl"], "orcrpeco", rank)
+    ranked = with_highest_candidate(readings, periods, ["sesucicl"], "orcrpeco", rank)
     previous = F.col("highest_so_far.pefapecs")
     return ranked.select(*readings.columns, previous.alias("previous_period"))

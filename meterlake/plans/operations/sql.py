@@ -1,6 +1,6 @@
 """What the operations reports return, stated the plain way in DuckDB SQL."""
 
-from meterlake.sources.sql import NOW
+from meterlake.sql import NOW
 
 _RUN_POSITION = """
     row_number() OVER (PARTITION BY job_name ORDER BY orden_ejecucion NULLS LAST, id_carga)::INT

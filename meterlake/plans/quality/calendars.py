@@ -54,10 +54,10 @@ def missing_history(source: Source) -> DataFrame:
     covered = (
         source.table("consumption_history")
         .dropna(subset=[*HISTORY_KEY, "hcppcopr"])
+        .select(HISTORY_KEY)
+        .distinct()
         .join(cycles, "hcppsesu")
         .join(calendar.toDF("sesucicl", "hcpppeco", "position"), ["sesucicl", "hcpppeco"])
-        .select(*SERIES, "sesucicl", "position")
-        .distinct()
     )
     covered_before = F.lag("position").over(Window.partitionBy(SERIES).orderBy("position"))
     gaps = covered.withColumns({"first": covered_before + 1, "last": F.col("position") - 1})

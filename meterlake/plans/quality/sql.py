@@ -2,7 +2,7 @@
 
 from meterlake.plans.quality.keys import EXPECTED_KEYS, EXPECTED_LINKS, PRODUCT_COLUMNS
 from meterlake.sources.schemas import BILLING_TABLES, column_types
-from meterlake.sources.sql import NOW
+from meterlake.sql import NOW
 
 
 def _column_profile(table: str, column: str, kind: str) -> str:

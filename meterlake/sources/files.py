@@ -11,6 +11,8 @@ from meterlake.sources import Source
 from meterlake.sources.schemas import BILLING_TABLES
 from meterlake.warehouse.schemas import BOOKKEEPING_TABLES
 
+KNOWN_TABLES = BILLING_TABLES | BOOKKEEPING_TABLES
+
 # What a ready-made query runs on: a folder of exported tables, or any other source.
 Data = str | os.PathLike | Source
 
@@ -21,7 +23,7 @@ class ParquetSource:
 
     spark: SparkSession
     folder: str
-    schemas: Mapping[str, str] = field(default_factory=lambda: BILLING_TABLES | BOOKKEEPING_TABLES)
+    schemas: Mapping[str, str] = field(default_factory=KNOWN_TABLES.copy)
 
     def table(self, name: str, where: Column | None = None) -> DataFrame:
         """The rows of one table that meet `where`."""

@@ -1,9 +1,5 @@
 """What typing the raw readings returns, stated the plain way in DuckDB SQL."""
 
-from meterlake.clock import EXTRACT_TIME
-
-NOW = f"TIMESTAMPTZ '{EXTRACT_TIME.isoformat()}'"
-
 _NUMBERS = r"""
     SELECT *,
         if(regexp_full_match(trim(reading_text, ' '), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d\d?)?'),

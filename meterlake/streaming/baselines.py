@@ -4,49 +4,74 @@ Reviews go through the same joins as in the daily job. What does not depend on t
 once, when the stream starts; restart the stream to take newer orders into account.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.plans.baselines import individual, peer, periods
-from meterlake.plans.baselines.cohort import READING, match_reviews, review_tasks
+from meterlake.plans.baselines.cohort import match_reviews, review_tasks
 from meterlake.session import checkpointed
 from meterlake.sources import Source
 from meterlake.sources.schemas import BILLING_TABLES
-from meterlake.streaming.sinks import Interval, KeyedSink, start_appending
+from meterlake.streaming.sinks import BatchSink, Interval, KeyedSink
 from meterlake.warehouse.catalog import Warehouse
 
-PEER_TABLE = "live_peer_average"
-INDIVIDUAL_TABLE = "live_individual_average"
-CURRENT_AVERAGE_TABLE = "current_average"
+# A batch of up to this many reviews is broadcast, so that the tables at rest are scanned but not
+# shuffled. A review has at most one task, so the same bound holds after that join.
+SMALL_BATCH_ROWS = 200_000
+
+_REVIEW_COLUMNS = "orcracti BIGINT, created_at TIMESTAMP"
+
+
+def peer_averages(warehouse: Warehouse) -> BatchSink:
+    """The table that `start_peer_average` fills."""
+    columns = "prom DECIMAL(20,6), sesunuse BIGINT, orcrpeco BIGINT, orcrtico INT"
+    return BatchSink(warehouse.table("live_peer_average"), f"{columns}, {_REVIEW_COLUMNS}")
 
 
 def start_peer_average(
     reviews: DataFrame, source: Source, warehouse: Warehouse, every: Interval = None
 ) -> list[StreamingQuery]:
-    """Append the peer baseline of each arriving review to `PEER_TABLE`."""
-    tasks = checkpointed(review_tasks(source, peer.located_subscriptions(source)))
-    matches = peer.with_peer_average(match_reviews(reviews, tasks), source)
-    rows = matches.select("prom", *READING, "orcracti", "created_at")
-    return [start_appending(rows, warehouse.table(PEER_TABLE), every)]
+    """Append the peer baseline of each arriving review."""
+    classes = ["sesunuse", "sesucate", "sesusuca", "geograp_location_id"]
+    tasks = checkpointed(review_tasks(source, peer.located_subscriptions(source).select(classes)))
+
+    def baselines(batch: DataFrame) -> DataFrame:
+        sent = _join_hint(batch)
+        readings = peer.with_peer_month(match_reviews(sent(batch), tasks), source)
+        return peer.with_peer_average(sent(readings), source)
+
+    return [peer_averages(warehouse).start(reviews, baselines, every)]
+
+
+def individual_averages(warehouse: Warehouse) -> BatchSink:
+    """The table that `start_individual_average` fills."""
+    columns = "hcppcopr DECIMAL(15,3), sesunuse BIGINT, hcpppeco BIGINT, hcpptico INT"
+    return BatchSink(warehouse.table("live_individual_average"), f"{columns}, {_REVIEW_COLUMNS}")
 
 
 def start_individual_average(
     reviews: DataFrame, source: Source, warehouse: Warehouse, every: Interval = None
 ) -> list[StreamingQuery]:
-    """Append the individual baseline of each arriving review to `INDIVIDUAL_TABLE`."""
-    tasks = checkpointed(review_tasks(source, source.table("subscriptions")))
-    spans = checkpointed(periods.previous_period_spans(source.table("billing_periods")))
-    readings = periods.with_previous_period_from_spans(match_reviews(reviews, tasks), spans)
-    matches = individual.with_stored_average(readings, source.table("consumption_history"))
-    rows = matches.select("hcppcopr", "sesunuse", "hcpppeco", "hcpptico", "orcracti", "created_at")
-    return [start_appending(rows, warehouse.table(INDIVIDUAL_TABLE), every)]
+    """Append the individual baseline of each arriving review."""
+    cycles = source.table("subscriptions").select("sesunuse", "sesucicl")
+    tasks = checkpointed(review_tasks(source, cycles))
+
+    def baselines(batch: DataFrame) -> DataFrame:
+        sent = _join_hint(batch)
+        cohort = match_reviews(sent(batch), tasks)
+        readings = periods.with_previous_period(cohort, source.table("billing_periods"))
+        return individual.with_stored_average(sent(readings), source.table("consumption_history"))
+
+    return [individual_averages(warehouse).start(reviews, baselines, every)]
 
 
 def current_averages(warehouse: Warehouse) -> KeyedSink:
     """The table that `start_current_average` keeps."""
     columns = f"{BILLING_TABLES['consumption_history']}, rows_seen BIGINT"
-    return KeyedSink(warehouse.table(CURRENT_AVERAGE_TABLE), columns, individual.SERIES)
+    return KeyedSink(warehouse.table("current_average"), columns, individual.SERIES)
 
 
 def start_current_average(
@@ -64,3 +89,8 @@ def start_current_average(
         .select("*", "newest.*")
     )
     return [current_averages(warehouse).start(changes, every)]
+
+
+def _join_hint(batch: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Marks rows that are no more than `batch` for broadcast, if the batch is small."""
+    return F.broadcast if batch.count() <= SMALL_BATCH_ROWS else lambda rows: rows

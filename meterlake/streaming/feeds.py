@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.sources.schemas import BILLING_TABLES
-from meterlake.warehouse.schemas import BOOKKEEPING_TABLES
+from meterlake.sources.files import KNOWN_TABLES
 
 # A backlog is worked off in batches of this size, which also bounds what one key can send a task.
 DEFAULT_BATCH_BYTES = 16 * 2**30
@@ -13,5 +12,5 @@ def read_feed(
     spark: SparkSession, folder: str, table: str, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
     """The rows delivered to `folder`, as a stream with the declared schema of `table`."""
-    schema = (BILLING_TABLES | BOOKKEEPING_TABLES)[table]
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
+    reader = spark.readStream.schema(KNOWN_TABLES[table])
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(folder)

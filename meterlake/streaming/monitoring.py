@@ -1,7 +1,6 @@
 """Watching the load log as it is written."""
 
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.operators.keyed import lookup, ranking
 from meterlake.plans.operations.attempts import START_ORDER, failed, in_start_order, succeeded
-from meterlake.streaming.sinks import Interval, KeyedSink, start_batches
+from meterlake.session import checkpointed
+from meterlake.streaming.sinks import COMPACT_EVERY, Interval, KeyedSink, start_batches
 from meterlake.warehouse.catalog import Warehouse
+from meterlake.warehouse.table import Table, TableSpec
 
 WINDOW_LENGTH = "1 hour"
 WINDOW_STEP = "15 minutes"
@@ -56,7 +57,8 @@ def start_load_status(
     log: DataFrame, warehouse: Warehouse, every: Interval = None
 ) -> list[StreamingQuery]:
     """Keep the warehouse's `StatusBoard` current from a stream of attempts."""
-    return [StatusBoard(warehouse).start(log, every)]
+    board = StatusBoard(warehouse)
+    return [start_batches(log, board.ensure(), board.apply, every)]
 
 
 @dataclass(frozen=True)
@@ -68,11 +70,12 @@ class StatusBoard:
     """
 
     warehouse: Warehouse
+    compact_every: int = COMPACT_EVERY
 
-    def start(self, log: DataFrame, every: Interval) -> StreamingQuery:
-        """`apply` each batch of a stream of attempts."""
-        self._failures.ensure()
-        return start_batches(log, self._status.ensure().table, self.apply, every)
+    def ensure(self) -> Table:
+        """Create the board's tables where they are absent, and return the main one."""
+        self._failures.ensure(TableSpec(_FAILURE_COLUMNS))
+        return self._status.ensure().table
 
     def read(self) -> DataFrame:
         """One row per load seen so far."""
@@ -87,16 +90,21 @@ class StatusBoard:
 
     def apply(self, attempts: DataFrame, batch_id: int) -> None:
         """Update the loads that `attempts` touch. Applying a batch again changes nothing."""
-        self._failures.upsert(attempts.where(failed()), batch_id)
-        touched = self._with_stored_extremes(attempts)
+        self._failures.append(attempts.where(failed()))
+        touched = checkpointed(self._with_stored_extremes(attempts))
+        counts = self._failures_since(touched).groupBy("id_carga").count()
+        status = touched.join(counts, "id_carga", "left")
+        self._status.upsert(status.withColumn("failures_since", F.zeroifnull("count")), batch_id)
+        if self._status.compacts_after(batch_id):
+            # A load's last success only moves forward, so older failures never count again.
+            self._failures.replace(self._failures_since(self._status.read()))
+
+    def _failures_since(self, loads: DataFrame) -> DataFrame:
+        """The stored failures of `loads` after their `success`, each once."""
         after_success = ranking(*START_ORDER) > ranking("success.fecha_inicio", "success.id_log")
-        counts = (
-            lookup(self._failures.read(), touched, ["id_carga"], "inner")
-            .groupBy("id_carga")
-            .agg(F.count_if(after_success).alias("failures_since"))
-        )
-        status = touched.join(counts, "id_carga", "left").fillna(0, "failures_since")
-        self._status.upsert(status, batch_id)
+        failures = self._failures.read()
+        current = lookup(failures, loads, ["id_carga"], "inner").where(after_success)
+        return current.select(failures.columns).distinct()
 
     def _with_stored_extremes(self, attempts: DataFrame) -> DataFrame:
         """The latest attempt and latest success, ever, of each load in `attempts`."""
@@ -113,11 +121,11 @@ class StatusBoard:
             .where("touched")
         )
 
-    @cached_property
+    @property
     def _status(self) -> KeyedSink:
-        return KeyedSink(self.warehouse.table("load_status"), _STATUS_COLUMNS, ["id_carga"])
+        table = self.warehouse.table("load_status")
+        return KeyedSink(table, _STATUS_COLUMNS, ["id_carga"], self.compact_every)
 
-    @cached_property
-    def _failures(self) -> KeyedSink:
-        table = self.warehouse.table("load_status_failures")
-        return KeyedSink(table, _FAILURE_COLUMNS, ["id_carga", *START_ORDER])
+    @property
+    def _failures(self) -> Table:
+        return self.warehouse.table("load_status_failures")

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,6 +17,8 @@ MATCH_TABLE = "review_matches"
 REQUIRED_COLUMNS = ["orcrsesu", "orcracti", "orcrpeco", "orcrtico", "created_at"]
 REVIEW_DUE_WITHIN = timedelta(hours=24)
 
+_MICROSECOND = timedelta(microseconds=1)
+
 
 def start_ingest(
     reviews: DataFrame, warehouse: Warehouse, every: Interval = None
@@ -53,13 +55,18 @@ def start_matching(
     """
     due = activities.where((F.col("activity_id") == QUALITY_REVIEW) & F.isnotnull("registered_at"))
     due = due.select("order_activity_id", "product_id", "registered_at")
-    delay = F.unix_micros("created_at") - F.unix_micros("registered_at")
+    opens, created = F.unix_micros("registered_at"), F.unix_micros("created_at")
+    closes = opens + REVIEW_DUE_WITHIN // _MICROSECOND
+    # With the week in the key, the reviews of one activity cannot all pile up in one state store.
+    waiting = due.withColumn("week", F.explode(F.sequence(_week(opens), _week(closes))))
     answers = [
         F.col("orcracti") == F.col("order_activity_id"),
         F.col("orcrsesu") == F.col("product_id"),
-        delay.between(0, REVIEW_DUE_WITHIN // timedelta(microseconds=1)),
+        _week(created) == F.col("week"),
+        created.between(opens, closes),
     ]
-    matches = due.join(reviews, answers).select(*due.columns, "orcrpeco", "orcrtico", "created_at")
+    pairs = waiting.join(reviews, answers)
+    matches = pairs.select(*due.columns, "orcrpeco", "orcrtico", "created_at")
     rows = matches.unionByName(due, allowMissingColumns=True)
     return [start_appending(rows, warehouse.table(MATCH_TABLE), every)]
 
@@ -72,3 +79,7 @@ def read_matches(warehouse: Warehouse) -> DataFrame:
     alone = stored.where(F.isnull("created_at"))
     unanswered = alone.join(answered, "order_activity_id", "left_anti")
     return matches.unionByName(unanswered)
+
+
+def _week(microseconds: Column) -> Column:
+    return F.floor(microseconds / (timedelta(weeks=1) // _MICROSECOND))

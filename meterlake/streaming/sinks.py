@@ -47,6 +47,29 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
+@dataclass(frozen=True)
+class BatchSink:
+    """A table with a partition per batch, for results that are planned anew for each batch."""
+
+    table: Table
+    columns: str
+
+    def start(
+        self, stream: DataFrame, transform: Callable[[DataFrame], DataFrame], every: Interval
+    ) -> StreamingQuery:
+        """Append `transform` of each batch. A repeated batch replaces its own rows."""
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            self.table.replace(_numbered(transform(batch), batch_id), {BATCH_COLUMN: batch_id})
+
+        spec = TableSpec(f"{self.columns}, {BATCH_COLUMN} BIGINT", partition_by=(BATCH_COLUMN,))
+        return start_batches(stream, self.table.ensure(spec), write, every)
+
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return self.table.read().drop(BATCH_COLUMN)
+
+
 @dataclass(frozen=True)
 class KeyedSink:
     """A table with one current row per key, into which a stream upserts.
@@ -71,10 +94,14 @@ class KeyedSink:
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """Make the rows of `batch` current."""
-        self.table.append(batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")))
-        if (batch_id + 1) % self.compact_every == 0:
+        self.table.append(_numbered(batch, batch_id))
+        if self.compacts_after(batch_id):
             self.table.replace(self._latest())
 
+    def compacts_after(self, batch_id: int) -> bool:
+        """Whether this is one of the batches that drop superseded rows."""
+        return (batch_id + 1) % self.compact_every == 0
+
     def read(self) -> DataFrame:
         """The current row of each key. Filters on key columns reach the scan."""
         return self._latest().drop(BATCH_COLUMN)
@@ -83,6 +110,10 @@ class KeyedSink:
         return last_per_key(self.table.read(), self.keys, [BATCH_COLUMN])
 
 
+def _numbered(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+
+
 def _writer(stream: DataFrame, table: Table, every: Interval) -> DataStreamWriter:
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     progress = f"{table.folder}/progress"

@@ -8,11 +8,18 @@ from meterlake.session import unique_name
 class OwnFolder:
     """A folder with a fresh name, made by this run. The library removes no other kind."""
 
-    def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self.path = f"{parent}/{unique_name(prefix)}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str, hidden: bool = False):
+        self._spark, self._parent, self._name = spark, parent, unique_name(prefix)
+        self.path = f"{parent}/{'_' if hidden else ''}{self._name}"
         self._file_system, self._handle = _resolve(spark, self.path)
         self._file_system.mkdirs(self._handle)
 
+    def reveal(self) -> None:
+        """Let readers of the parent see a hidden folder, with all its files at once."""
+        _, visible = _resolve(self._spark, f"{self._parent}/{self._name}")
+        if not self._file_system.rename(self._handle, visible):
+            raise OSError(f"could not rename {self.path}")
+
     def remove(self) -> None:
         """Remove the folder with all that was written to it."""
         self._file_system.delete(self._handle, True)

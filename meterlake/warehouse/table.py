@@ -30,6 +30,7 @@ PLAIN_FORMATS = ("parquet", "orc")
 
 # Plain tables accept NOT NULL and then ignore it, so column rules are kept in this property.
 _RULES_PROPERTY = "meterlake.rules"
+_SUBFOLDERS_OPTION = "recursiveFileLookup"
 _VERSION = "version"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -61,6 +62,7 @@ class Layout:
     schema: StructType
     table_format: str
     partition_by: list[str]
+    reads_subfolders: bool
     identity: str | None
     stamped: list[str]
 
@@ -87,7 +89,8 @@ class Table:
     """A table in Spark's catalog, with its versions kept below `folder`.
 
     Every write fits its rows to the stored schema by name and returns their number. Any number of
-    jobs may append to an unpartitioned table at once; other writes expect to be the only writer.
+    jobs may append at once to an unpartitioned table that `ensure` created; other writes expect to
+    be the only writer.
     """
 
     def __init__(self, spark: SparkSession, parts: tuple[str, ...], folder: str, new_format: str):
@@ -118,7 +121,8 @@ class Table:
     @cached_property
     def layout(self) -> Layout:
         """The table's schema, format and column rules, as stored in the catalog."""
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+        listed = self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()
+        properties = {key.lower(): value for key, value in listed}
         rules = json.loads(properties.get(_RULES_PROPERTY, "{}"))
         required = rules.get("required", [])
         fields = [
@@ -130,6 +134,7 @@ class Table:
             schema=StructType(fields),
             table_format=dict(description).get("Provider", "").lower(),
             partition_by=_partition_columns(description),
+            reads_subfolders=properties.get(f"option.{_SUBFOLDERS_OPTION}".lower()) == "true",
             identity=rules.get("identity"),
             stamped=rules.get("stamped", []),
         )
@@ -143,9 +148,10 @@ class Table:
     def append(self, rows: DataFrame) -> int:
         """Add `rows`. None of them shows unless the whole job succeeds."""
         counter = self._fit(rows)
-        if self.layout.is_plain and not self.layout.partition_by:
+        if self.layout.reads_subfolders:
             # Jobs that write straight into one folder would clear each other's unfinished files.
-            self._stage(counter.rows, self.location(), "append")
+            folder = OwnFolder(self.spark, self.location(), "append", hidden=True)
+            self._write(counter.rows, folder).reveal()
         else:
             counter.rows.write.insertInto(self.name)
         return counter.total
@@ -153,8 +159,8 @@ class Table:
     def replace(self, rows: DataFrame, partition: Mapping[str, Any] | None = None) -> int:
         """Replace all rows, or only those with the partition values given in `partition`.
 
-        `rows` may be computed from the table itself. Readers see old or new rows and never a mix;
-        in a partitioned plain table this holds for each partition.
+        `rows` are narrowed to that partition, and may be computed from the table itself. Readers
+        see old or new rows and never a mix; in a partitioned plain table this holds per partition.
         """
         partition = partition or {}
         tests = (F.col(name).eqNullSafe(value) for name, value in partition.items())
@@ -163,7 +169,7 @@ class Table:
         if not self.layout.is_plain:
             counter.rows.writeTo(self.name).overwrite(inside)
         elif not self.layout.partition_by:
-            self._publish(self._stage(counter.rows, self.folder, _VERSION))
+            self._publish(self._write(counter.rows, self._new_version()))
         else:
             stored = self._partitions(partition)
             for emptied in stored - self._publish_partitions(counter.rows, stored):
@@ -206,9 +212,9 @@ class Table:
             clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, spec.partition_by))})")
         if self._new_format in PLAIN_FORMATS:
             namespace_location = f"LOCATION {_text(self.folder.rpartition('/')[0])}"
-            clauses.append(f"LOCATION {_text(OwnFolder(self.spark, self.folder, _VERSION).path)}")
+            clauses.append(f"LOCATION {_text(self._new_version().path)}")
             if not spec.partition_by:
-                clauses.append("OPTIONS (recursiveFileLookup 'true')")
+                clauses.append(f"OPTIONS ({_SUBFOLDERS_OPTION} 'true')")
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._namespace} {namespace_location}")
         definition = " ".join([f"({spec.columns})", *clauses])
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} {definition}")
@@ -226,8 +232,10 @@ class Table:
         # Rebalancing gives a small partition one file and still splits a large one among tasks.
         return RowCounter(fitted.hint("rebalance", *spread_over) if spread_over else fitted)
 
-    def _stage(self, rows: DataFrame, parent: str, prefix: str) -> OwnFolder:
-        folder = OwnFolder(self.spark, parent, prefix)
+    def _new_version(self) -> OwnFolder:
+        return OwnFolder(self.spark, self.folder, _VERSION)
+
+    def _write(self, rows: DataFrame, folder: OwnFolder) -> OwnFolder:
         try:
             writer = rows.write.format(self.layout.table_format).mode("append")
             writer.partitionBy(self.layout.partition_by).save(folder.path)
@@ -244,7 +252,7 @@ class Table:
             self._own_versions.pop(0).remove()
 
     def _publish_partitions(self, rows: DataFrame, stored: set[str]) -> set[str]:
-        version = self._stage(rows, self.folder, _VERSION).path
+        version = self._write(rows, self._new_version()).path
         pattern = "/".join("*=*" for _ in self.layout.partition_by)
         written = set(subfolders(self.spark, version, pattern))
         places = {name: f"LOCATION {_text(f'{version}/{name}')}" for name in written}

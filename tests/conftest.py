@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         {
             # As on a cluster, a failed task is tried again.
             "spark.master": "local[*,2]",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             # Not UTC, so that any result that depends on the session's zone shows up.
             "spark.sql.session.timeZone": "Asia/Kathmandu",

@@ -9,12 +9,13 @@ from meterlake.clock import EXTRACT_TIME
 from meterlake.jobs.daily import run_job
 from meterlake.jobs.definition import Job
 from meterlake.jobs.queries import control_driven_refresh, trial_run
-from meterlake.jobs.refresh import replay, side_by_side
+from meterlake.jobs.refresh import replay
 from meterlake.jobs.registry import QueryRegistry
 from meterlake.jobs.run import LoadsFailedError, Run
 from meterlake.jobs.setup import set_up
 from meterlake.jobs.sql import BASELINE_SIZES_SQL
 from meterlake.sources.warehouse import WarehouseSource
+from meterlake.threads import side_by_side
 from tests.jobs.support import content, die, errors, load, logged, refresh, values
 from tests.support import assert_rows, reopened, run_sql, tuples
 

@@ -7,12 +7,12 @@ from pathlib import Path
 import pytest
 
 from meterlake.clock import utc
-from meterlake.sources.files import ParquetSource
+from meterlake.sources.files import KNOWN_TABLES, ParquetSource
 from meterlake.streaming import baselines, monitoring, reviews
 from meterlake.streaming.inbox import Inbox
 from meterlake.streaming.sinks import KeyedSink, await_all
 from tests.plans.test_baselines import PEER_GROUP, TABLES
-from tests.support import ALL_TABLES, assert_rows, frame, write_tables
+from tests.support import assert_rows, frame, write_tables
 
 NOON = utc(2025, 6, 1, 12)
 DAY, TICK = timedelta(hours=24), timedelta(microseconds=1)
@@ -28,7 +28,7 @@ def inbox(spark, tmp_path, warehouse):
 
 def deliver(inbox, stream, **tables):
     for name, rows in tables.items():
-        delivery = frame(inbox.warehouse.spark, ALL_TABLES[name], *rows)
+        delivery = frame(inbox.warehouse.spark, KNOWN_TABLES[name], *rows)
         delivery.write.parquet(inbox.path(name), "append")
     await_all(inbox.start(stream))
 
@@ -53,26 +53,28 @@ def attempt(number, minute, state, load=1, rows=None):
     }
 
 
-def test_peer_average(inbox):
+@pytest.mark.parametrize("small_batch", [baselines.SMALL_BATCH_ROWS, 0])
+def test_peer_average(inbox, monkeypatch, small_batch):
+    monkeypatch.setattr(baselines, "SMALL_BATCH_ROWS", small_batch)
     deliver(inbox, "peer_average", reviews=[(7, 10, 4, 1, NOON), (7, 11, 4, 1), ()])
     forget_last_batch(inbox)
     deliver(inbox, "peer_average", reviews=[(7, 10, 4, 1, NOON)])
     once = [(average, 7, 4, 1, 10, NOON) for average in (Decimal("3.333333"), None)]
-    assert_rows(inbox.warehouse.table(baselines.PEER_TABLE).read(), *once, *once)
+    assert_rows(baselines.peer_averages(inbox.warehouse).read(), *once, *once)
 
 
 def test_a_matched_zero_count_stops_the_peer_stream(inbox):
     write_tables(inbox.source.folder, **TABLES | {"peer_stats": [(*PEER_GROUP, 2024, 2, 1, 0)]})
     with pytest.raises(Exception, match="zero divisor"):
         deliver(inbox, "peer_average", reviews=[(7, 10, 4, 1)])
-    assert inbox.warehouse.table(baselines.PEER_TABLE).read().isEmpty()
+    assert baselines.peer_averages(inbox.warehouse).read().isEmpty()
 
 
 def test_individual_average(inbox):
     deliver(inbox, "individual_average", reviews=[(7, 10, 4, 2, NOON), (7, 10, 2, 1)])
     deliver(inbox, "individual_average", reviews=[(7, 10, 3, 1, None)])
     rows = [(99, 7, 2, 2, 10, NOON), (4, 7, 2, 1, 10, None), (6, 7, 2, 1, 10, None)]
-    assert_rows(inbox.warehouse.table(baselines.INDIVIDUAL_TABLE).read(), *rows)
+    assert_rows(baselines.individual_averages(inbox.warehouse).read(), *rows)
 
 
 def test_a_late_recalculation_of_an_older_period_replaces_nothing(inbox):
@@ -91,7 +93,10 @@ def test_a_redelivered_review_is_stored_once(inbox):
     deliver(inbox, "review_ingest", reviews=[good, good, bad])
     forget_last_batch(inbox)
     deliver(inbox, "review_ingest", reviews=[bad, other, good])
+    written = next(Path(inbox.warehouse.table(reviews.INGESTED_TABLE).folder).rglob("*.parquet"))
+    written.with_name("left-by-a-lost-task.parquet").write_bytes(written.read_bytes())
     stored = reviews.read_ingested(inbox.warehouse)
+    assert not any("lost-task" in name for name in stored.inputFiles())
     assert_rows(stored, (*good, None), (*other, None), (*bad, "orcracti"))
 
 
@@ -134,6 +139,17 @@ def test_a_late_success_between_failures_corrects_the_status(inbox):
     assert_rows(board.read(), recovered, (2, 9, None, None, None, 0))
 
 
+def test_the_board_forgets_failures_that_can_no_longer_count(spark, warehouse):
+    board = monitoring.StatusBoard(warehouse, compact_every=1)
+    board.ensure()
+    first = [attempt(1, 1, "FALLIDO"), attempt(2, 2, "EXITOSO"), attempt(4, 4, "FALLIDO")]
+    late = [attempt(0, 0, "FALLIDO"), attempt(3, 3, "FALLIDO")]
+    for batch_id, batch in enumerate([first, late]):
+        board.apply(frame(spark, KNOWN_TABLES["load_log"], *batch), batch_id)
+    assert_rows(board.read().select("failures_since"), (2,))
+    assert_rows(warehouse.table("load_status_failures").read().select("id_log"), (3,), (4,))
+
+
 def test_a_keyed_sink_drops_superseded_rows_now_and_then(spark, warehouse):
     sink = KeyedSink(warehouse.table("t"), "k INT, v INT", ["k"], compact_every=3).ensure()
     for batch_id, row in enumerate([(1, 1), (None, 2), (1, 3), (None, 4)]):

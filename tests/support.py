@@ -10,11 +10,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from meterlake.session import literal_frame
-from meterlake.sources.schemas import BILLING_TABLES
+from meterlake.sources.files import KNOWN_TABLES
 from meterlake.warehouse.catalog import Warehouse
-from meterlake.warehouse.schemas import BOOKKEEPING_TABLES
-
-ALL_TABLES = BILLING_TABLES | BOOKKEEPING_TABLES
 
 # Settings under which Spark plans for a few megabytes as it would for terabytes.
 AS_IF_LARGE = {
@@ -46,7 +43,7 @@ def as_dicts(rows, names):
 def write_tables(folder, **tables):
     """Write all known tables to `folder`; those that are not given have no rows."""
     Path(folder).mkdir(exist_ok=True)
-    for name, columns in ALL_TABLES.items():
+    for name, columns in KNOWN_TABLES.items():
         schema = arrow_schema(columns)
         rows = as_dicts(tables.get(name, []), schema.names)
         pq.write_table(pa.Table.from_pylist(rows, schema), Path(folder) / f"{name}.parquet")
@@ -74,7 +71,7 @@ def assert_rows(actual, *expected):
 
 def run_sql(folder, sql):
     with connect() as database:
-        for name in ALL_TABLES:
+        for name in KNOWN_TABLES:
             database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         return database.sql(sql).to_arrow_table()
 

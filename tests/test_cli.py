@@ -42,7 +42,7 @@ def command(spark, tmp_path, monkeypatch, capsys):
 def test_a_job_of_ones_own_through_good_and_bad_days(command, source, empty_dataset):
     assert json.loads(command(f"setup {OWN}"))["table"] == "orders"
     assert json.loads(command(f"run {OWN} {source} --run-id monday"))["loads"][0]["filas"] == 2
-    command(f"run {OWN} --source-folder {empty_dataset} --run-id tuesday")
+    command(f"refresh {OWN} --source-folder {empty_dataset} --run-id tuesday")
     assert "not_empty of orders saw 0" in command(f"validate {OWN}", code=1)
     assert command("diff orders monday tuesday").count("removed") == 2
     command(f"replay orders monday {OWN}")
@@ -58,6 +58,13 @@ def test_a_job_of_ones_own_through_good_and_bad_days(command, source, empty_data
     assert len(command("superseded orders").splitlines()) == 3
 
 
+def test_an_existing_control_table_and_log_are_adopted_once(command, awkward_dataset):
+    command(f"adopt --source-folder {awkward_dataset}")
+    assert "already have rows" in command(f"adopt --source-folder {awkward_dataset}", code=1)
+    exported = f"report recent_attempts --source-folder {awkward_dataset}"
+    assert command("report recent_attempts") == command(exported, on_warehouse=False)
+
+
 def test_history_commands_fill_their_tables(command, source, tmp_path):
     inbox = tmp_path / "inbox" / "reviews"
     inbox.mkdir(parents=True)

@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from meterlake.jobs.refresh import side_by_side
 from meterlake.session import unique_name
+from meterlake.threads import side_by_side
 from meterlake.warehouse.catalog import Warehouse
 from meterlake.warehouse.control import Load
 from meterlake.warehouse.table import TableSpec
@@ -122,6 +122,15 @@ def test_orc_tables_in_a_folder_with_awkward_characters(spark, tmp_path):
     assert_rows(table.read(), (1, "a"), (2, "b"))
 
 
+def test_a_parquet_table_that_somebody_else_created_can_be_written(spark, tmp_path):
+    name = unique_name("foreign")
+    spark.sql(f"CREATE TABLE {name} ({COLUMNS}) USING parquet")
+    table = Warehouse(spark, str(tmp_path), "spark_catalog.default").table(name)
+    table.replace(frame(spark, COLUMNS, (1, "a")))
+    table.append(frame(spark, COLUMNS, (2, "b")))
+    assert_rows(spark.table(name), (1, "a"), (2, "b"))
+
+
 def test_a_table_of_another_catalog_is_written_through_that_catalog(spark, tmp_path, database_url):
     catalog = unique_name("other")
     settings = {
