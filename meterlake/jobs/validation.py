@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from meterlake.jobs.definition import Job
 from meterlake.operators.bags import union_all
 from meterlake.plans.operations.runs import latest_attempts
-from meterlake.plans.quality.checks import check_recent_failures, check_target
+from meterlake.plans.quality.checks import check_recent_failures, check_table
 from meterlake.warehouse.catalog import LOG_TABLE, Warehouse
 
 PREVIEW_ROWS = 5
@@ -47,6 +47,6 @@ def validate(warehouse: Warehouse, job: Job, now: datetime) -> Validation:
     for load in job.loads:
         rows = warehouse.table(load.table).read()
         declared = StructType.fromDDL(load.target_spec.columns).names
-        checks.append(check_target(rows, load.table, declared, load.key_column))
+        checks.append(check_table(rows, load.table, declared, load.key_column))
         previews[load.table] = rows.take(PREVIEW_ROWS)
     return Validation(union_all(checks), previews, latest_attempts(attempts).collect())

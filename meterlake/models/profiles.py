@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -10,12 +11,15 @@ from pyspark.sql import functions as F
 
 from meterlake.plans.baselines.individual import SERIES, standing_averages
 from meterlake.session import checkpointed
+from meterlake.threads import side_by_side
 
 PERIODS = 12
 CLUSTERS = 5
-SEED = 42
 
-# A profile with a period of this many times its mean shows a typing error rather than a habit.
+# K-means can get stuck; it is started once per seed, and the closest fit wins.
+SEEDS = (1, 2, 3)
+
+# A period this many times above or below the mean is a typing error or a stopped meter, no habit.
 SPIKE = 4.0
 
 ROWS_PER_PARTITION = 50_000
@@ -54,7 +58,8 @@ def cluster_profiles(history: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     learned without those; then all profiles join, and the clusters settle again.
     """
     profiles = checkpointed(yearly_profiles(history))
-    centres = _shapes(profiles.where(F.array_max("profile") < SPIKE), clusters)
+    ordinary = (F.array_max("profile") < SPIKE) & (F.array_min("profile") > 1 / SPIKE)
+    centres = _shapes(profiles.where(ordinary), clusters)
     for _ in range(MAX_PASSES):
         centres = _filled_up(profiles, centres, clusters)
         assigned = profiles.withColumn("cluster_id", _nearest(centres)["cluster_id"])
@@ -69,14 +74,16 @@ def cluster_profiles(history: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
 
 
 def _shapes(profiles: DataFrame, clusters: int) -> Centres:
-    """K-means centres. The rows are laid out by their own keys, so that the seed decides alone."""
+    """K-means centres. The rows are laid out by their own keys, so that only the seeds decide."""
     rows, varied = profiles.agg(F.count("*"), F.min("profile") < F.max("profile")).first()
     if not varied:
         return {0: [1.0] * PERIODS}
     laid_out = profiles.repartition(math.ceil(rows / ROWS_PER_PARTITION), *SERIES)
     features = array_to_vector("profile").alias("features")
     vectors = laid_out.sortWithinPartitions(SERIES).select(features)
-    model = KMeans(k=clusters, seed=SEED, tol=1e-2).fit(vectors)
+    fits = [partial(KMeans(k=clusters, seed=seed, tol=1e-2).fit, vectors) for seed in SEEDS]
+    models = side_by_side(profiles.sparkSession, fits, len(fits))
+    model = min(models, key=lambda fitted: round(fitted.summary.trainingCost / rows, 9))
     return {number: centre.tolist() for number, centre in enumerate(model.clusterCenters())}
 
 

@@ -42,12 +42,12 @@ def _pick_per_key(rows: DataFrame, keys: Sequence[str], order: Order, pick: Call
 def lookup(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join to `rows` a table that was aggregated by `keys`. Null keys match each other.
+    """Join to `rows` a table with one row per key that comes out of an aggregation or a join.
 
-    A plain join would run in the aggregation's own stage, where adaptive execution cannot split
-    a hot key of `rows`. Null-safe keys hash differently, so both sides get a shuffle that can be
-    split, or none if one of them turns out small enough to broadcast. Where nulls must not
-    match, drop the null keys of `per_key` first.
+    A plain join would run in the stage that computes `per_key`, where adaptive execution cannot
+    split a hot key of `rows`. Null-safe keys hash differently, so both sides get a shuffle that can
+    be split, or none if one is small enough to broadcast. Null keys thus match each other; where
+    they must not, drop them from either side first.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.codes import ASSIGNED_STATUS, QUALITY_REVIEW
+from meterlake.operators.keyed import lookup
 from meterlake.sources import Source
 
 # A reading: subscription, metering period and consumption type.
@@ -58,7 +59,7 @@ def review_tasks(
     """
     activities = review_activities(source, scope)
     tasks = activities.select("order_activity_id", F.col("product_id").alias("sesunuse"))
-    return tasks.join(subscriptions, "sesunuse")
+    return lookup(tasks.dropna(), subscriptions, ["sesunuse"], "inner")
 
 
 def match_reviews(reviews: DataFrame, tasks: DataFrame) -> DataFrame:

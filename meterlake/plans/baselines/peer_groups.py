@@ -1,11 +1,12 @@
 """Peer figures for whole groups: coarser fallbacks, usual bands and heavy consumers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.numbers import rounded_ratio
 from meterlake.operators.keyed import lookup
 from meterlake.plans.baselines import peer
+from meterlake.plans.baselines.cohort import READING
 from meterlake.plans.baselines.individual import HISTORY_KEY, standing_averages
 from meterlake.sources import Source
 
@@ -17,26 +18,40 @@ BAND_ACCURACY = 1_000
 _TYPE_AND_MONTH = ["cpsctcon", "cpscanco", "cpscmeco"]
 _HIERARCHY = ["cpscubge", "cpsccate", "cpscsuca"]
 
+# From fine to coarse, how many levels of the hierarchy each grain keeps.
+GRAINS = {"subcategory": 3, "category": 2, "location": 1, "all": 0}
+
 
 def rolled_up_averages(peer_stats: DataFrame) -> DataFrame:
     """Peer averages per type and month at four grains, for groups without a figure of their own.
 
     Every average is total over products, never a mean of means.
     """
-    usable = peer_stats.dropna().where(F.col("cpscprod") > 0)
-    grains = [_TYPE_AND_MONTH + _HIERARCHY[:depth] for depth in range(len(_HIERARCHY) + 1)]
-    sums = usable.groupingSets(grains, *grains[-1]).agg(
-        F.sum("cpsccoto").cast("decimal(28,3)").alias("total"),
-        F.sum(F.col("cpscprod").cast("bigint")).alias("product_count"),
-    )
+    keys = [_TYPE_AND_MONTH + _HIERARCHY[:depth] for depth in GRAINS.values()]
+    sums = _usable(peer_stats).groupingSets(keys, *keys[0]).agg(*_sums())
     grain = (
         F.when(F.isnull("cpscubge"), "all")
         .when(F.isnull("cpsccate"), "location")
         .when(F.isnull("cpscsuca"), "category")
         .otherwise("subcategory")
     )
-    average = rounded_ratio(F.col("total"), F.col("product_count"), precision=21)
-    return sums.select(grain.alias("grain"), "*", average.alias("prom"))
+    return sums.select(grain.alias("grain"), "*", _weighted_mean().alias("prom"))
+
+
+def averages_with_fallback(source: Source) -> DataFrame:
+    """Each reading under review with the average `prom` of the finest `grain` that has one.
+
+    The daily load drops a reading whose own group has no figure or is not known. Here only one
+    without a type or a month, or whose month has no figures at all, stays without an average.
+    """
+    readings = peer.with_peer_month(peer.located_readings(source, how="left"), source, how="left")
+    usable = _usable(peer.peer_totals(source))
+    for grain, depth in GRAINS.items():
+        key = [*peer.PEER_KEY[:depth], *peer.PEER_KEY[len(_HIERARCHY) :]]
+        averages = usable.groupBy(key).agg(*_sums()).select(*key, _weighted_mean().alias(grain))
+        readings = lookup(readings, averages, key)
+    finest = F.coalesce(*(F.when(F.isnotnull(grain), grain) for grain in GRAINS))
+    return readings.select(*READING, finest.alias("grain"), F.coalesce(*GRAINS).alias("prom"))
 
 
 def heavy_consumers(source: Source, factor: int = OUTLIER_FACTOR) -> DataFrame:
@@ -44,16 +59,10 @@ def heavy_consumers(source: Source, factor: int = OUTLIER_FACTOR) -> DataFrame:
     averages = standing_averages(source.table("consumption_history")).withColumns(
         {"orcrpeco": F.col("hcpppeco"), "orcrtico": F.col("hcpptico")}
     )
-    peers = (
-        peer.peer_totals(source)
-        .dropna()
-        .where(F.col("cpscprod") > 0)
-        .groupBy(peer.PEER_KEY)
-        .agg(F.sum("cpsccoto").alias("total"), F.sum("cpscprod").alias("products"))
-        .where(F.col("total") > 0)
-    )
+    sums = _usable(peer.peer_totals(source)).groupBy(peer.PEER_KEY).agg(*_sums())
+    peers = sums.where(F.col("total") > 0)
     readings = peer.with_peer_month(_with_location(averages, source), source)
-    own, total, products = F.col("hcppcopr"), F.col("total"), F.col("products")
+    own, total, products = F.col("hcppcopr"), F.col("total"), F.col("product_count")
     peer_mean = total.cast("double") / products.cast("double")
     return (
         lookup(readings, peers, peer.PEER_KEY, "inner")
@@ -86,5 +95,21 @@ def usual_bands(source: Source) -> DataFrame:
     )
 
 
+def _usable(peer_stats: DataFrame) -> DataFrame:
+    return peer_stats.dropna().where(F.col("cpscprod") > 0)
+
+
+def _sums() -> list[Column]:
+    return [
+        F.sum("cpsccoto").alias("total"),
+        F.sum(F.col("cpscprod").cast("bigint")).alias("product_count"),
+    ]
+
+
+def _weighted_mean() -> Column:
+    return rounded_ratio(F.col("total"), F.col("product_count"), precision=21)
+
+
 def _with_location(history: DataFrame, source: Source) -> DataFrame:
-    return history.join(peer.located_subscriptions(source), F.col("hcppsesu") == F.col("sesunuse"))
+    located = peer.located_subscriptions(source).withColumnRenamed("sesunuse", "hcppsesu")
+    return lookup(history, located, ["hcppsesu"], "inner")

@@ -116,6 +116,11 @@ def peer_average_rollup(spark: SparkSession, data: Data) -> DataFrame:
     return peer_groups.rolled_up_averages(read_table(spark, data, "peer_stats"))
 
 
+def peer_average_fallback(spark: SparkSession, data: Data) -> DataFrame:
+    """A peer baseline for each reading under review, from the finest group that has one."""
+    return peer_groups.averages_with_fallback(open_source(spark, data))
+
+
 def peer_group_outliers(spark: SparkSession, data: Data) -> DataFrame:
     """The stored averages that are at least three times their peers' mean."""
     return peer_groups.heavy_consumers(open_source(spark, data))

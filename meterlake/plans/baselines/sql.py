@@ -183,6 +183,20 @@ PEER_AVERAGE_ROLLUP_SQL = f"""
         FROM (FROM peer_stats WHERE COLUMNS(*) IS NOT NULL) WHERE cpscprod > 0
         GROUP BY cpsctcon, cpscanco, cpscmeco, ROLLUP (cpscubge, cpsccate, cpscsuca))"""
 
+PEER_AVERAGE_FALLBACK_SQL = f"""
+    SELECT sesunuse, orcrpeco, orcrtico, grain, prom
+    FROM ({_cohort()})
+    LEFT JOIN ({_MONTHS}) ON pecscons = orcrpeco
+    LEFT JOIN products ON product_id = sesunuse
+    LEFT JOIN addresses USING (address_id)
+    LEFT JOIN ({PEER_AVERAGE_ROLLUP_SQL})
+        ON cpsctcon = orcrtico AND cpscanco = anno AND cpscmeco = mes
+            AND (cpscubge IS NULL OR cpscubge = geograp_location_id)
+            AND (cpsccate IS NULL OR cpsccate = sesucate)
+            AND (cpscsuca IS NULL OR cpscsuca = sesusuca)
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY cohort_row ORDER BY cpscsuca IS NULL, cpsccate IS NULL, cpscubge IS NULL)"""
+
 STANDING_AVERAGES_SQL = """
     SELECT * FROM consumption_history
     WHERE hcppsesu IS NOT NULL AND hcpptico IS NOT NULL AND hcpppeco IS NOT NULL

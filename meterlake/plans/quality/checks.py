@@ -6,12 +6,15 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.operators.bags import union_all
 from meterlake.plans.operations.attempts import failed
+from meterlake.sources import Source
+from meterlake.sources.schemas import BILLING_TABLES, PRIMARY_KEYS, column_types
 
 RECENT = timedelta(hours=1)
 
 
-def check_target(
+def check_table(
     rows: DataFrame, table_name: str, declared_columns: Sequence[str], key_column: str | None
 ) -> DataFrame:
     """In one scan: the table has rows, has its columns in their exact case, and has no null key.
@@ -30,6 +33,14 @@ def check_target(
     return _evaluate(rows, checks)
 
 
+def check_billing_tables(source: Source) -> DataFrame:
+    """`check_table` for each billing table, since a broken extract would empty the baselines."""
+    return union_all(
+        check_table(source.table(name), name, list(column_types(name)), PRIMARY_KEYS.get(name))
+        for name in BILLING_TABLES
+    )
+
+
 def check_recent_failures(
     log: DataFrame, table_name: str, now: datetime, recent: timedelta = RECENT
 ) -> DataFrame:

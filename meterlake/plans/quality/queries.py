@@ -1,12 +1,13 @@
 """The quality audits, ready to run on a source or a folder of exported tables."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.clock import EXTRACT_TIME
 from meterlake.plans.quality import calendars, checks, field_work, keys, profile
-from meterlake.sources.files import Data, open_source, read_table
+from meterlake.sources.files import Data, ParquetSource, open_source, read_table
 from meterlake.sources.schemas import BILLING_TABLES
 
 
@@ -15,6 +16,13 @@ def source_profile(spark: SparkSession, data: Data) -> DataFrame:
     return profile.profile_columns({name: read_table(spark, data, name) for name in BILLING_TABLES})
 
 
+def source_checks(spark: SparkSession, data: Data) -> DataFrame:
+    """Whether each billing table has rows, its columns and no null key; run it before loading."""
+    source = open_source(spark, data)
+    as_stored = replace(source, schemas={}) if isinstance(source, ParquetSource) else source
+    return checks.check_billing_tables(as_stored)
+
+
 def source_key_audit(spark: SparkSession, data: Data) -> DataFrame:
     """The repeated keys that multiply baseline rows."""
     return keys.repeated_keys(open_source(spark, data))

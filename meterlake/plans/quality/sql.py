@@ -1,7 +1,7 @@
 """What the quality audits return, stated the plain way in DuckDB SQL with UTC as time zone."""
 
 from meterlake.plans.quality.keys import EXPECTED_KEYS, EXPECTED_LINKS, PRODUCT_COLUMNS
-from meterlake.sources.schemas import BILLING_TABLES, column_types
+from meterlake.sources.schemas import BILLING_TABLES, PRIMARY_KEYS, column_types
 from meterlake.sql import NOW
 
 
@@ -112,6 +112,14 @@ REVIEW_BACKLOG_DAILY_SQL = """
             WHERE opens <= calendar_day AND coalesce(closes > calendar_day, true)) AS backlog
     FROM days"""
 
+SOURCE_CHECKS_SQL = f"""
+    WITH profile AS ({SOURCE_PROFILE_SQL})
+    SELECT 'not_empty' AS check_name, table_name, row_count AS observed, row_count > 0 AS passed
+    FROM profile
+    UNION SELECT 'required_columns', table_name, 0, true FROM profile
+    UNION SELECT 'key_not_null', table_name, null_count, null_count = 0 FROM profile
+    WHERE (table_name, column_name) IN {tuple(PRIMARY_KEYS.items())}"""
+
 CHECK_RECENT_FAILURES_SQL = f"""
     SELECT 'recent_failures' AS check_name, 'load_log' AS table_name,
         count(*) AS observed, observed = 0 AS passed

@@ -19,7 +19,10 @@ Data = str | os.PathLike | Source
 
 @dataclass(frozen=True)
 class ParquetSource:
-    """Reads tables with their declared schemas, so no job is spent on inferring one."""
+    """Reads the tables in `schemas` as declared there, and any other as its files say.
+
+    A declared column that the files lack reads as null; the report `source_checks` finds those.
+    """
 
     spark: SparkSession
     folder: str
@@ -27,11 +30,14 @@ class ParquetSource:
 
     def table(self, name: str, where: Column | None = None) -> DataFrame:
         """The rows of one table that meet `where`."""
-        rows = self.spark.read.schema(self.schemas[name]).parquet(f"{self.folder}/{name}.parquet")
+        reader = self.spark.read
+        if name in self.schemas:
+            reader = reader.schema(self.schemas[name])
+        rows = reader.parquet(f"{self.folder}/{name}.parquet")
         return rows if where is None else rows.where(where)
 
     def query(self, sql: str) -> DataFrame:
-        """Run Spark SQL in which the tables go by their names.
+        """Run Spark SQL in which the declared tables go by their names.
 
         The names are bound for this statement alone. Session-wide views would let two jobs with
         different sources read each other's tables.

@@ -36,6 +36,16 @@ BILLING_TABLES = {
         recorded_at TIMESTAMP""",
 }
 
+# The tables that have a primary key, and its column.
+PRIMARY_KEYS = {
+    "work_orders": "order_id",
+    "activities": "order_activity_id",
+    "subscriptions": "sesunuse",
+    "consumption_periods": "pecscons",
+    "products": "product_id",
+    "addresses": "address_id",
+}
+
 
 def column_types(table: str) -> dict[str, str]:
     """The columns of a billing table, each with the bare name of its type."""

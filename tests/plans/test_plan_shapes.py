@@ -33,6 +33,20 @@ def test_no_plan_pairs_all_rows_calls_python_or_sorts_in_one_task(spark, awkward
     assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
 
 
+@pytest.mark.parametrize("name", [name for name in PLANS if hasattr(queries, name)])
+def test_every_join_of_a_baseline_can_split_a_hot_key(spark, awkward_dataset, name):
+    def children(node):
+        return [node.children().apply(i) for i in range(node.children().size())]
+
+    pending = [PLANS[name](spark, awkward_dataset)._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "SortMergeJoin":
+            assert [children(side)[0].nodeName() for side in children(node)] == ["Exchange"] * 2
+        adaptive = node.nodeName() == "AdaptiveSparkPlan"
+        pending += [node.executedPlan()] if adaptive else children(node)
+
+
 @pytest.mark.parametrize("query", [queries.peer_average, queries.individual_average])
 def test_baselines_filter_in_the_scan_and_skip_unused_columns(spark, small_dataset, query):
     plan = planned(query(spark, small_dataset))

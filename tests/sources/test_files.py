@@ -1,5 +1,8 @@
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from meterlake.plans.quality.queries import source_checks
 from meterlake.sources.files import ParquetSource
 from tests.support import assert_rows, write_tables
 
@@ -21,3 +24,13 @@ def test_sql_may_have_ctes_braces_comments_and_a_semicolon(source):
 def test_sql_leaves_no_view_for_another_job_to_trip_over(spark, source):
     source.query("SELECT * FROM products")
     assert not spark.catalog.tableExists("products")
+
+
+def test_a_column_that_the_files_lack_is_found_before_it_is_loaded_as_nulls(spark, source):
+    pq.write_table(pa.table({"address_id": [7, None]}), f"{source.folder}/addresses.parquet")
+    assert_rows(
+        source_checks(spark, source).where("table_name = 'addresses'").drop("table_name"),
+        ("not_empty", 2, True),
+        ("required_columns", 1, False),
+        ("key_not_null", 1, False),
+    )
