@@ -8,6 +8,11 @@ def quoted(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
+def sql_text(value: object) -> str:
+    """`value` as an SQL string literal."""
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def path_segment(name: str) -> str:
     """`name` as a single folder name that cannot leave its parent, act as a glob or be hidden.
 

@@ -6,7 +6,8 @@ from meterlake.plans.baselines.cohort import EVER_REVIEWED
 from meterlake.plans.baselines.peer import peer_matches
 from meterlake.sources import Source
 from meterlake.warehouse.catalog import Warehouse
-from meterlake.warehouse.table import Table, TableSpec
+from meterlake.warehouse.layout import TableSpec
+from meterlake.warehouse.table import Table
 
 PEER_HISTORY_TABLE = "peer_baseline_by_month"
 PEER_HISTORY_SPEC = TableSpec(

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from meterlake.codes import FULL_OVERWRITE, INCREMENTAL
 from meterlake.jobs.registry import Query, QueryRegistry
 from meterlake.operators.conform import AUDIT_COLUMNS
-from meterlake.warehouse.table import TableSpec
+from meterlake.warehouse.layout import TableSpec
 
 # Incremental targets are partitioned by this number, so that an increment can be written again.
 INCREMENT_COLUMN = "increment"

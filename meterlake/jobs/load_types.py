@@ -17,8 +17,9 @@ from meterlake.operators.conform import AUDIT_COLUMNS, conform_or_reject, with_a
 from meterlake.operators.keyed import lookup
 from meterlake.warehouse.catalog import Warehouse
 from meterlake.warehouse.control import Load
+from meterlake.warehouse.layout import TableSpec
 from meterlake.warehouse.snapshots import Snapshot
-from meterlake.warehouse.table import Table, TableSpec
+from meterlake.warehouse.table import Table
 
 # Companions of a target are named like it, plus one of these.
 MARK_SUFFIX = "_mark"

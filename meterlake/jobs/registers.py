@@ -7,7 +7,8 @@ from meterlake.operators.keyed import nulls_highest
 from meterlake.plans.baselines.individual import HISTORY_KEY, RECALCULATION_ORDER
 from meterlake.warehouse import mutations
 from meterlake.warehouse.catalog import Warehouse
-from meterlake.warehouse.table import Table, TableSpec
+from meterlake.warehouse.layout import TableSpec
+from meterlake.warehouse.table import Table
 
 READINGS_TABLE = "reviewed_readings"
 READINGS_KEY = ["orcrsesu", "orcrpeco", "orcrtico"]

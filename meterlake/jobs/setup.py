@@ -1,7 +1,7 @@
 """Preparing a warehouse for a job: before every run, and as a manual migration."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import datetime
 from itertools import groupby
 
@@ -25,9 +25,8 @@ def set_up(warehouse: Warehouse, job: Job, now: datetime) -> list[Load]:
     """
     tables = warehouse.ensure_bookkeeping()
     tables += [warehouse.table(load.table).ensure(load.target_spec) for load in job.loads]
-    # A child's row holds its parent's id, which exists only once the parent is stored.
-    for _, siblings in groupby(job.loads, key=lambda load: load.parent):
-        warehouse.control.seed([_control_row(warehouse, job, load) for load in siblings], now)
+    for rows in _control_rows(warehouse, job):
+        warehouse.control.seed(rows, now)
 
     if missing := [table.name for table in tables if not table.exists()]:
         raise NotReadyError(f"these tables do not exist: {missing}")
@@ -51,7 +50,8 @@ def reseed(
     control.table.add_column("job_name", "STRING")
     for owner, tables in (owners or {}).items():
         control.assign_job(owner, tables)
-    control.reset([_control_row(warehouse, job, load) for load in job.loads], now)
+    for rows in _control_rows(warehouse, job):
+        control.reset(rows, now)
 
 
 def adopt(
@@ -65,6 +65,12 @@ def adopt(
         warehouse.table(name).append(source.table(name))
 
 
+def _control_rows(warehouse: Warehouse, job: Job) -> Iterator[list[Load]]:
+    """The job's rows in groups to store in turn, since a child's row holds its parent's id."""
+    for _, siblings in groupby(job.loads, key=lambda load: load.parent):
+        yield [_control_row(warehouse, job, load) for load in siblings]
+
+
 def _control_row(warehouse: Warehouse, job: Job, load: LoadDefinition) -> Load:
     return Load(
         catalog=warehouse.catalog,

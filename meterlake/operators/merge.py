@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.session import checkpointed
+
 
 def require_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows; computing them fails if a key occurs twice, which makes a merge ambiguous.
@@ -51,6 +53,7 @@ def merged_with_few(
 
     The stored rows that the batch does not touch pass through without a shuffle.
     """
+    few = checkpointed(few)
     batch_keys = F.broadcast(few.select(*keys))
     touched = stored.join(batch_keys, list(keys), "left_semi")
     untouched = stored.join(batch_keys, list(keys), "left_anti")

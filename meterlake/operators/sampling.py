@@ -20,4 +20,6 @@ def stratified_sample(
     """
     by_lot = Window.partitionBy(*strata).orderBy(F.xxhash64(F.lit(seed), id_column), id_column)
     drawn = rows.withColumn("draw", F.row_number().over(by_lot)).where(F.col("draw") <= size)
-    return lookup(drawn, rows.groupBy(*strata).agg(F.count("*").alias("stratum_size")), strata)
+    # Counting the ids keeps the columns that the draw reads, so both can share earlier shuffles.
+    sizes = rows.groupBy(*strata).agg(F.count(id_column).alias("stratum_size"))
+    return lookup(drawn, sizes, strata)

@@ -15,8 +15,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Where every partition of one side measures this little, hash it and sort neither side.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Skew is judged by compressed size, and the narrow rows of one key compress very well.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Beyond 2,000 shuffle partitions, tasks otherwise report average sizes, which hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Unlike the INT96 default, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The streams drop no late row, so their state must be able to outgrow the heap.

@@ -11,7 +11,8 @@ from meterlake.plans.operations.attempts import START_ORDER, failed, in_start_or
 from meterlake.session import checkpointed
 from meterlake.streaming.sinks import COMPACT_EVERY, Interval, KeyedSink, start_batches
 from meterlake.warehouse.catalog import Warehouse
-from meterlake.warehouse.table import Table, TableSpec
+from meterlake.warehouse.layout import TableSpec
+from meterlake.warehouse.table import Table
 
 WINDOW_LENGTH = "1 hour"
 WINDOW_STEP = "15 minutes"

@@ -12,7 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from meterlake.operators.conform import conform
 from meterlake.operators.keyed import last_per_key
-from meterlake.warehouse.table import Table, TableSpec
+from meterlake.warehouse.layout import TableSpec
+from meterlake.warehouse.table import Table
 
 # How often a stream looks for files, such as '1 minute'. None: take what is there, then stop.
 Interval = str | None

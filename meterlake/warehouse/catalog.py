@@ -14,6 +14,7 @@ from meterlake.warehouse.table import Table
 DEFAULT_NAMESPACE = "lake_main.consumos"
 CONTROL_TABLE = "load_control"
 LOG_TABLE = "load_log"
+ATTEMPTS_VIEW = "load_attempts"
 
 _SESSION_CATALOG = "spark_catalog"
 
@@ -65,8 +66,10 @@ class Warehouse:
         return LoadLog(self.table(LOG_TABLE))
 
     def ensure_bookkeeping(self) -> list[Table]:
-        """Create the control table and the log where they are absent."""
-        return [self.control.table.ensure(CONTROL_SPEC), self.log.table.ensure(LOG_SPEC)]
+        """Create the control table, the log and its view where they are absent."""
+        tables = [self.control.table.ensure(CONTROL_SPEC), self.log.table.ensure(LOG_SPEC)]
+        self.log.ensure_view(self.table(ATTEMPTS_VIEW).name)
+        return tables
 
     def table(self, name: str) -> Table:
         """A table of the warehouse's own namespace; it need not exist yet."""

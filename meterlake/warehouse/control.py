@@ -12,8 +12,9 @@ from meterlake.codes import FULL_OVERWRITE
 from meterlake.functions.names import quoted
 from meterlake.session import literal_frame
 from meterlake.warehouse import mutations
+from meterlake.warehouse.layout import TableSpec
 from meterlake.warehouse.schemas import CONTROL_COLUMNS
-from meterlake.warehouse.table import Table, TableSpec
+from meterlake.warehouse.table import Table
 
 CONTROL_SPEC = TableSpec(
     CONTROL_COLUMNS,

@@ -1,5 +1,6 @@
 """The load log: one row per attempt, opened before any work and closed with the outcome."""
 
+import logging
 import secrets
 import time
 from collections.abc import Mapping
@@ -7,16 +8,19 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.codes import FAILED, STARTED, SUCCEEDED
 from meterlake.functions.dates import seconds_between
-from meterlake.operators.keyed import last_per_key
 from meterlake.session import literal_frame
 from meterlake.warehouse.control import Load
+from meterlake.warehouse.layout import TableSpec
 from meterlake.warehouse.schemas import LOG_COLUMNS
-from meterlake.warehouse.table import Table, TableSpec
+from meterlake.warehouse.table import Table
+
+logger = logging.getLogger(__name__)
 
 LOG_SPEC = TableSpec(
     LOG_COLUMNS, comment="Load attempts. An attempt's closing row supersedes its opening row."
@@ -26,6 +30,22 @@ LOGGED_ERROR_LENGTH = 4_000
 STALE_AFTER = timedelta(hours=24)
 ABANDONED = "abandoned"
 
+# The row with which a run closes its attempt is final, even if the attempt had been given up as
+# abandoned. Those rows are nearly all of the result, and only their ids are shuffled.
+_CURRENT_ATTEMPTS = f"""
+    WITH marked AS (
+        SELECT *, estado <=> '{STARTED}' OR mensaje_error <=> '{ABANDONED}' AS provisional
+        FROM {{log}}),
+    finished AS (SELECT * EXCEPT (provisional) FROM marked WHERE NOT provisional),
+    unfinished AS (
+        SELECT * EXCEPT (provisional) FROM marked ANTI JOIN finished USING (id_log)
+        WHERE provisional)
+    SELECT * FROM finished
+    UNION ALL
+    SELECT latest.* FROM (
+        SELECT max_by(struct(*), struct(NOT estado <=> '{STARTED}', fecha_fin)) AS latest
+        FROM unfinished GROUP BY id_log)"""
+
 
 @dataclass(frozen=True)
 class Attempt:
@@ -42,17 +62,16 @@ class LoadLog:
     table: Table
 
     def attempts(self) -> DataFrame:
-        """One row per attempt, in its current state.
-
-        The row with which a run closes its attempt is final, even if the attempt had been given up
-        as abandoned. Those rows, which are nearly all of the result, are not shuffled.
-        """
-        rows = self.table.read()
-        is_open = F.col("estado").eqNullSafe(STARTED)
-        provisional = is_open | F.col("mensaje_error").eqNullSafe(ABANDONED)
-        final = rows.where(~provisional)
-        unfinished = rows.where(provisional).join(final.select("id_log"), "id_log", "left_anti")
-        return final.unionByName(last_per_key(unfinished, ["id_log"], [~is_open, "fecha_fin"]))
+        """One row per attempt, in its current state."""
+        return self.table.spark.sql(_CURRENT_ATTEMPTS, log=self.table.read())
+
+    def ensure_view(self, name: str) -> None:
+        """Offer `attempts` to SQL users as the view `name`, if the catalog allows it."""
+        query = _CURRENT_ATTEMPTS.format(log=self.table.name)
+        try:
+            self.table.spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS {query}")
+        except AnalysisException as error:
+            logger.warning("could not create the view %s: %s", name, error)
 
     def open(self, load: Load, run_id: str, user: str, now: datetime) -> Attempt:
         """Record that a load has started. If its run is killed, this is all that remains."""

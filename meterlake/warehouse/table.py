@@ -5,71 +5,24 @@ leaves it empty. Here the new rows go to a fresh folder, and only a finished job
 at it. Tables of a format with transactions of its own are written through that format.
 """
 
-import json
 import logging
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
 from functools import cached_property, reduce
-from itertools import takewhile
 from operator import and_
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from meterlake.functions.names import quoted
+from meterlake.functions.names import quoted, sql_text
 from meterlake.operators.conform import conform
 from meterlake.warehouse.folders import OwnFolder, subfolders
+from meterlake.warehouse.layout import PLAIN_FORMATS, Layout, TableSpec, describe
+from meterlake.warehouse.partitions import Partitions
 
 logger = logging.getLogger(__name__)
 
-# Formats that are just files in a folder, without transactions.
-PLAIN_FORMATS = ("parquet", "orc")
-
-# Plain tables accept NOT NULL and then ignore it, so column rules are kept in this property.
-_RULES_PROPERTY = "meterlake.rules"
-_SUBFOLDERS_OPTION = "recursiveFileLookup"
 _VERSION = "version"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-@dataclass(frozen=True)
-class TableSpec:
-    """How to create a table.
-
-    `columns` is DDL, in which NOT NULL marks the columns that every write must fill. Inserted rows
-    are numbered in the column `identity` and get the time in the columns `stamped`.
-    """
-
-    columns: str
-    comment: str | None = None
-    partition_by: tuple[str, ...] = ()
-    identity: str | None = None
-    stamped: tuple[str, ...] = ()
-
-    @classmethod
-    def like(cls, rows: DataFrame, comment: str | None = None) -> "TableSpec":
-        """A table with the columns of `rows`, none of them required."""
-        return cls(rows.schema.toNullable().toDDL(), comment)
-
-
-@dataclass(frozen=True)
-class Layout:
-    """What the catalog says about a table. Required columns are not nullable in `schema`."""
-
-    schema: StructType
-    table_format: str
-    partition_by: list[str]
-    reads_subfolders: bool
-    identity: str | None
-    stamped: list[str]
-
-    @property
-    def is_plain(self) -> bool:
-        """Whether the table is just files, so that only a new location replaces it safely."""
-        return self.table_format in PLAIN_FORMATS
 
 
 class RowCounter:
@@ -99,6 +52,7 @@ class Table:
         self.folder = folder
         self._namespace = quoted(*parts[:-1])
         self._new_format = new_format
+        self._partitions = Partitions(spark, self.name)
         self._own_versions: list[OwnFolder] = []
 
     def exists(self) -> bool:
@@ -121,23 +75,7 @@ class Table:
     @cached_property
     def layout(self) -> Layout:
         """The table's schema, format and column rules, as stored in the catalog."""
-        listed = self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()
-        properties = {key.lower(): value for key, value in listed}
-        rules = json.loads(properties.get(_RULES_PROPERTY, "{}"))
-        required = rules.get("required", [])
-        fields = [
-            StructField(field.name, field.dataType, field.nullable and field.name not in required)
-            for field in self.spark.table(self.name).schema
-        ]
-        description = self._describe()
-        return Layout(
-            schema=StructType(fields),
-            table_format=dict(description).get("Provider", "").lower(),
-            partition_by=_partition_columns(description),
-            reads_subfolders=properties.get(f"option.{_SUBFOLDERS_OPTION}".lower()) == "true",
-            identity=rules.get("identity"),
-            stamped=rules.get("stamped", []),
-        )
+        return Layout.of(self.spark, self.name)
 
     def add_column(self, name: str, data_type: str) -> None:
         """Add a nullable column unless it is there. No file is rewritten; old rows read null."""
@@ -163,6 +101,8 @@ class Table:
         see old or new rows and never a mix; in a partitioned plain table this holds per partition.
         """
         partition = partition or {}
+        if self.layout.is_plain and not set(partition) <= set(self.layout.partition_by):
+            raise ValueError(f"{self.name} is not partitioned by {list(partition)}")
         tests = (F.col(name).eqNullSafe(value) for name, value in partition.items())
         inside = reduce(and_, tests, F.lit(True))
         counter = self._fit(rows.where(inside), fixed=partition)
@@ -171,57 +111,43 @@ class Table:
         elif not self.layout.partition_by:
             self._publish(self._write(counter.rows, self._new_version()))
         else:
-            stored = self._partitions(partition)
-            for emptied in stored - self._publish_partitions(counter.rows, stored):
-                self._alter(f"DROP {_partition_clause(emptied)}")
+            stored = self._partitions.names(partition)
+            self._partitions.drop(stored - self._publish_partitions(counter.rows, stored))
         return counter.total
 
     def replace_partitions(self, rows: DataFrame) -> int:
         """Replace the partitions that `rows` fall into and leave the files of all others alone."""
         counter = self._fit(rows)
         if self.layout.is_plain:
-            self._publish_partitions(counter.rows, self._partitions({}))
+            self._publish_partitions(counter.rows, self._partitions.names())
         else:
             counter.rows.writeTo(self.name).overwritePartitions()
         return counter.total
 
     def location(self) -> str:
         """The folder that the catalog points to now."""
-        return dict(self._describe())["Location"]
+        return dict(describe(self.spark, self.name))["Location"]
 
     def superseded_folders(self) -> list[str]:
         """Versions that the catalog no longer points to, for an operator to remove between runs."""
-        partitions = self._partitions({}) if self.layout.partition_by else []
-        clauses = ["", *map(_partition_clause, partitions)]
-        locations = (dict(self._describe(clause))["Location"] for clause in clauses)
+        partitions = self._partitions.names() if self.layout.partition_by else []
+        locations = [self.location(), *map(self._partitions.location, partitions)]
         live = {part for location in locations for part in location.split("/")}
         versions = subfolders(self.spark, self.folder, f"{_VERSION}_*")
         return sorted(f"{self.folder}/{version}" for version in versions if version not in live)
 
     def _create(self, spec: TableSpec) -> None:
-        required = [field.name for field in StructType.fromDDL(spec.columns) if not field.nullable]
-        rules = {"required": required, "identity": spec.identity, "stamped": spec.stamped}
-        clauses = [
-            f"USING {self._new_format}",
-            f"TBLPROPERTIES ('{_RULES_PROPERTY}' = {_text(json.dumps(rules))})",
-        ]
-        namespace_location = ""
-        if spec.comment is not None:
-            clauses.append(f"COMMENT {_text(spec.comment)}")
-        if spec.partition_by:
-            clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, spec.partition_by))})")
+        namespace, definition = self._namespace, spec.definition(self._new_format)
         if self._new_format in PLAIN_FORMATS:
-            namespace_location = f"LOCATION {_text(self.folder.rpartition('/')[0])}"
-            clauses.append(f"LOCATION {_text(self._new_version().path)}")
-            if not spec.partition_by:
-                clauses.append(f"OPTIONS ({_SUBFOLDERS_OPTION} 'true')")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._namespace} {namespace_location}")
-        definition = " ".join([f"({spec.columns})", *clauses])
+            namespace += f" LOCATION {sql_text(self.folder.rpartition('/')[0])}"
+            definition += f" LOCATION {sql_text(self._new_version().path)}"
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace}")
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} {definition}")
 
     def _try_to_comment(self, comment: str) -> None:
         try:
-            self.spark.sql(f"COMMENT ON TABLE {self.name} IS {_text(comment)}")
+            if dict(describe(self.spark, self.name)).get("Comment") != comment:
+                self.spark.sql(f"COMMENT ON TABLE {self.name} IS {sql_text(comment)}")
         except Exception as error:
             # A job may be allowed to write a shared table that it does not own.
             logger.warning("could not set the comment of %s: %s", self.name, error)
@@ -245,7 +171,7 @@ class Table:
         return folder
 
     def _publish(self, version: OwnFolder) -> None:
-        self._alter(f"SET LOCATION {_text(version.path)}")
+        self._alter(f"SET LOCATION {sql_text(version.path)}")
         self._own_versions.append(version)
         # A long-lived writer keeps its previous version for the readers that are still on it.
         if len(self._own_versions) > 2:
@@ -255,43 +181,8 @@ class Table:
         version = self._write(rows, self._new_version()).path
         pattern = "/".join("*=*" for _ in self.layout.partition_by)
         written = set(subfolders(self.spark, version, pattern))
-        places = {name: f"LOCATION {_text(f'{version}/{name}')}" for name in written}
-        for name in written & stored:
-            self._alter(f"{_partition_clause(name)} SET {places[name]}")
-        if new := written - stored:
-            additions = (f"{_partition_clause(name)} {places[name]}" for name in new)
-            self._alter(f"ADD {' '.join(additions)}")
+        self._partitions.point_to(version, written, stored)
         return written
 
-    def _partitions(self, values: Mapping[str, Any]) -> set[str]:
-        """The stored partitions with the given values, named like their folders: 'a=1/b=2'."""
-        clause = _values_clause(values.items()) if values else ""
-        return {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name} {clause}").collect()}
-
-    def _describe(self, partition_clause: str = "") -> list[tuple[str, str]]:
-        description = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} {partition_clause}")
-        return [(row[0], row[1]) for row in description.collect()]
-
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} {change}")
-
-
-def _text(value: Any) -> str:
-    """`value` as an SQL string literal."""
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _values_clause(values: Iterable[tuple[str, Any]]) -> str:
-    named = ((name, _NULL_PARTITION if value is None else value) for name, value in values)
-    return f"PARTITION ({', '.join(f'{quoted(name)} = {_text(value)}' for name, value in named)})"
-
-
-def _partition_clause(partition: str) -> str:
-    return _values_clause(map(unquote, level.split("=")) for level in partition.split("/"))
-
-
-def _partition_columns(description: list[tuple[str, str]]) -> list[str]:
-    labels = [label for label, _ in description]
-    if "# col_name" not in labels:
-        return []
-    return list(takewhile(bool, labels[labels.index("# col_name") + 1 :]))

@@ -6,7 +6,7 @@ from meterlake.clock import EXTRACT_TIME
 from meterlake.jobs.daily import BASELINE_JOB, INDIVIDUAL_LOAD, PEER_LOAD
 from meterlake.jobs.setup import set_up
 from meterlake.jobs.validation import ValidationError, validate
-from meterlake.warehouse.table import TableSpec
+from meterlake.warehouse.layout import TableSpec
 from tests.support import assert_rows, frame
 
 

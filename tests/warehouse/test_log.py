@@ -3,6 +3,7 @@ from datetime import timedelta
 import pytest
 
 from meterlake.clock import utc
+from meterlake.warehouse.catalog import ATTEMPTS_VIEW
 from meterlake.warehouse.control import Load
 from tests.support import assert_rows, records
 
@@ -17,7 +18,7 @@ def log(warehouse):
     return warehouse.log
 
 
-def test_an_attempt_is_one_row_from_opening_to_closing(log):
+def test_an_attempt_is_one_row_from_opening_to_closing(warehouse, log):
     attempt = log.open(LOAD, "run 'a'", "someone", START)
     (opened,) = records(log.attempts())
     assert {name: value for name, value in opened.items() if value is not None} == {
@@ -41,6 +42,7 @@ def test_an_attempt_is_one_row_from_opening_to_closing(log):
         "parquet_path": "/snapshots/orders/a",
     }
     assert records(log.attempts()) == [opened | outcome]
+    assert records(warehouse.table(ATTEMPTS_VIEW).read()) == [opened | outcome]
 
 
 def test_a_failure_closes_only_its_own_attempt_and_keeps_the_start_of_its_error(log):

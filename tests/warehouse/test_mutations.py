@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from meterlake.clock import utc
 from meterlake.warehouse import mutations
-from meterlake.warehouse.table import TableSpec
+from meterlake.warehouse.layout import TableSpec
 from tests.support import assert_rows, frame, records
 
 COLUMNS = "k INT, amount INT, origin STRING"

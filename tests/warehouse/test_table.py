@@ -8,7 +8,7 @@ from meterlake.session import unique_name
 from meterlake.threads import side_by_side
 from meterlake.warehouse.catalog import Warehouse
 from meterlake.warehouse.control import Load
-from meterlake.warehouse.table import TableSpec
+from meterlake.warehouse.layout import TableSpec
 from tests.support import assert_rows, frame, reopened, session_settings
 
 COLUMNS = "id INT, note STRING"
@@ -103,6 +103,11 @@ def test_replacing_a_partition_leaves_the_other_files_and_can_empty_it(spark, wa
     assert_rows(table.read(), (7, "only"))
 
 
+def test_replacing_a_partition_of_an_unpartitioned_table_is_refused(spark, table):
+    with pytest.raises(ValueError, match="not partitioned"):
+        table.replace(frame(spark, COLUMNS, (2, "new")), {"note": "new"})
+
+
 def test_names_from_hand_edited_rows_stay_inside_the_warehouse(spark, warehouse):
     names = ["t", "t ", "../t", "a.b`; DROP"]
     tables = [warehouse.target(Load("spark_catalog", "..", name, "q")) for name in names]
