@@ -19,6 +19,7 @@ from meterlake.sources import Source
 from meterlake.sources.files import ParquetSource
 from meterlake.sources.jdbc import JdbcSource
 from meterlake.sources.ranges import Split
+from meterlake.sources.schemas import NATIVE_TABLE_NAMES
 from meterlake.warehouse.catalog import DEFAULT_NAMESPACE, Warehouse
 
 BUILT_IN_JOBS = {job.name: job for job in (BASELINE_JOB, MIRROR_JOB)}
@@ -54,7 +55,7 @@ def add_source_options(parser: ArgumentParser) -> None:
     place.add_argument("--jdbc-url", metavar="URL")
     group.add_argument("--password-env", metavar="NAME", help="variable that holds the password")
     add_pairs(group, "--jdbc-option", "KEY=VALUE", "a JDBC option, such as user")
-    add_pairs(group, "--table-name", "TABLE=NAME", "what the database calls a table")
+    add_pairs(group, "--table-name", "TABLE=NAME", "a table's name, if not the billing system's")
     add_pairs(group, "--split", "TABLE=COLUMN:PARTS[:TIEBREAK]", "read a table in parallel")
 
 
@@ -133,7 +134,8 @@ class Context:
                 raise UsageError(f"the variable {given.password_env} is not set")
             settings["password"] = os.environ[given.password_env]
         splits = {table: _split(text) for table, text in given.split}
-        return JdbcSource(self.spark, given.jdbc_url, settings, dict(given.table_name), splits)
+        names = NATIVE_TABLE_NAMES | dict(given.table_name)
+        return JdbcSource(self.spark, given.jdbc_url, settings, names, splits)
 
     @property
     def job(self) -> Job:

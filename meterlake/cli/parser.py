@@ -1,8 +1,10 @@
 """The commands and their options."""
 
+import shlex
 from argparse import ArgumentParser, RawDescriptionHelpFormatter
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from meterlake.cli import commands
 from meterlake.cli.options import add_job_options as job
@@ -15,7 +17,12 @@ from meterlake.streaming.inbox import STREAMS
 
 def build_parser() -> ArgumentParser:
     """A parser whose result has the function to call as `command`."""
-    parser = ArgumentParser(prog="meterlake")
+    parser = ArgumentParser(
+        prog="meterlake",
+        fromfile_prefix_chars="@",
+        epilog="@FILE reads further options from a file, such as those of one environment.",
+    )
+    parser.convert_arg_line_to_args = partial(shlex.split, comments=True)
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, command: Callable, *groups: Callable) -> ArgumentParser:

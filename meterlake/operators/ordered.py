@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from meterlake.operators.keyed import Order, lookup
 from meterlake.session import checkpointed
 
-# Session setting: about how many rows of one group a single task may be given.
+# Session setting: how many rows of one group a single task may always be given.
 GROUP_LIMIT_SETTING = "spark.meterlake.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 100_000
 
-# The size check sees this many rows of a group that is at the limit. It overlooks a group of twice
-# that size less than once in 10^14 times.
-_PROBES_AT_LIMIT = 100
+# Group sizes are bounded by counting rows in 2^16 buckets of keys, so next to nothing is shuffled.
+_BUCKET_BITS = 16
+
+# In a huge table every bucket is above the limit. A few mean buckets are still a fair task.
+_FAIR_BUCKETS = 4
 
 _SLICE = "_slice"
 
@@ -90,11 +92,11 @@ def with_rank(rows: DataFrame, column: str, name: str) -> DataFrame:
 
 
 def _has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Judged from a sample, so that next to nothing is shuffled. It only chooses the method."""
+    """False only if no group can be large, since no group is larger than its bucket."""
     limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
-    rate = min(1.0, _PROBES_AT_LIMIT / limit)
-    sizes = rows.select(*keys).sample(rate, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
-    return (sizes.agg(F.max("_rows")).first()[0] or 0) > limit * rate
+    bucket = F.shiftright(F.xxhash64(*keys), 64 - _BUCKET_BITS)
+    largest, total = rows.groupBy(bucket).count().agg(F.max("count"), F.sum("count")).first()
+    return total is not None and largest > max(limit, _FAIR_BUCKETS * total / 2**_BUCKET_BITS)
 
 
 def _with_window(

@@ -11,7 +11,7 @@ from meterlake.errors import root_cause, without_credentials
 from meterlake.operators.conform import conform
 from meterlake.sources.normalize import with_whole_numbers
 from meterlake.sources.ranges import Cell, Split, range_conditions
-from meterlake.sources.schemas import BILLING_TABLES
+from meterlake.sources.schemas import BILLING_TABLES, NATIVE_TABLE_NAMES
 
 # Some databases send ten rows per network trip unless asked for more.
 DEFAULT_OPTIONS = {"fetchsize": "10000"}
@@ -35,7 +35,7 @@ class JdbcSource:
     spark: SparkSession
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    table_names: Mapping[str, str] = field(default_factory=dict)
+    table_names: Mapping[str, str] = field(default_factory=NATIVE_TABLE_NAMES.copy)
     splits: Mapping[str, Split] = field(default_factory=dict)
 
     def table(self, name: str, where: Column | None = None) -> DataFrame:

@@ -36,6 +36,20 @@ BILLING_TABLES = {
         recorded_at TIMESTAMP""",
 }
 
+# What the billing database itself calls these tables.
+NATIVE_TABLE_NAMES = {
+    "work_orders": "or_order",
+    "activities": "or_order_activity",
+    "reviews": "cm_ordecrit",
+    "subscriptions": "servsusc",
+    "consumption_periods": "pericose",
+    "products": "pr_product",
+    "addresses": "ab_address",
+    "peer_stats": "coprsuca",
+    "billing_periods": "perifact",
+    "consumption_history": "hicoprpm",
+}
+
 # The tables that have a primary key, and its column.
 PRIMARY_KEYS = {
     "work_orders": "order_id",

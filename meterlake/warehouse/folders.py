@@ -25,7 +25,7 @@ class OwnFolder:
         self._file_system.delete(self._handle, True)
 
 
-def subfolders(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below `folder` that match the glob `pattern`, relative to `folder`."""
     file_system, handle = _resolve(spark, f"{folder}/{pattern}")
     depth = pattern.count("/") + 1

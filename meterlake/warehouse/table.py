@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.names import quoted, sql_text
 from meterlake.operators.conform import conform
-from meterlake.warehouse.folders import OwnFolder, subfolders
+from meterlake.warehouse.folders import OwnFolder, matching_paths
 from meterlake.warehouse.layout import PLAIN_FORMATS, Layout, TableSpec, describe
 from meterlake.warehouse.partitions import Partitions
 
@@ -133,7 +133,7 @@ class Table:
         partitions = self._partitions.names() if self.layout.partition_by else []
         locations = [self.location(), *map(self._partitions.location, partitions)]
         live = {part for location in locations for part in location.split("/")}
-        versions = subfolders(self.spark, self.folder, f"{_VERSION}_*")
+        versions = matching_paths(self.spark, self.folder, f"{_VERSION}_*")
         return sorted(f"{self.folder}/{version}" for version in versions if version not in live)
 
     def _create(self, spec: TableSpec) -> None:
@@ -180,7 +180,7 @@ class Table:
     def _publish_partitions(self, rows: DataFrame, stored: set[str]) -> set[str]:
         version = self._write(rows, self._new_version()).path
         pattern = "/".join("*=*" for _ in self.layout.partition_by)
-        written = set(subfolders(self.spark, version, pattern))
+        written = set(matching_paths(self.spark, version, pattern))
         self._partitions.point_to(version, written, stored)
         return written
 

@@ -13,7 +13,7 @@ from meterlake.plans.baselines import sql
 from meterlake.sources.files import read_table
 from meterlake.sources.jdbc import JdbcSource, SourceUnreachableError
 from meterlake.sources.ranges import Split
-from meterlake.sources.schemas import BILLING_TABLES
+from meterlake.sources.schemas import NATIVE_TABLE_NAMES
 from tests.support import assert_matches_sql, assert_rows, final_plan, frame
 
 # Made up for these tests; it opens nothing.
@@ -65,15 +65,20 @@ def test_a_table_gets_declared_types_and_its_filters_reach_the_database(spark, d
 
 def test_filters_reach_a_database_that_reports_codes_as_decimals(spark, database_url):
     columns = "order_id DECIMAL(15,0), order_status_id DECIMAL(4,0)"
-    store(database_url, "work_orders", frame(spark, columns, (1, 5), (2, 8)))
+    store(database_url, "or_order", frame(spark, columns, (1, 5), (2, 8)))
     assigned = JdbcSource(spark, database_url).table("work_orders", F.col("order_status_id") == 5)
     assert_rows(assigned, (1, 5))
     assert "EqualTo(ORDER_STATUS_ID,5)" in final_plan(assigned)
 
 
-def test_the_daily_job_runs_on_a_database(spark, database_url, awkward_dataset, warehouse):
-    for name in BILLING_TABLES:
-        store(database_url, name, read_table(spark, awkward_dataset, name))
+def test_the_daily_job_runs_on_a_database_with_only_decimals_and_fewer_columns(
+    spark, database_url, awkward_dataset, warehouse
+):
+    for name, native_name in NATIVE_TABLE_NAMES.items():
+        rows = read_table(spark, awkward_dataset, name).drop("created_at", "remarks", "recorded_at")
+        numbers = [column for column, kind in rows.dtypes if kind.endswith("int")]
+        untyped = {column: F.col(column).cast("decimal(31,5)") for column in numbers}
+        store(database_url, native_name, rows.withColumns(untyped))
     splits = {"activities": Split("product_id", 3, "order_activity_id")}
     run_job(BASELINE_JOB, JdbcSource(spark, database_url, splits=splits), warehouse, Run())
     statements = [sql.PEER_AVERAGE_SQL, sql.INDIVIDUAL_AVERAGE_SQL]

@@ -111,7 +111,9 @@ def test_wrong_options_end_with_the_usage_code(command, line):
 
 def test_a_later_process_finds_the_tables_of_an_earlier_one(source, tmp_path):
     environment = os.environ | {"PYTHONPATH": str(Path(meterlake.__file__).parents[1])}
+    settings = "# one environment\n--warehouse lake\n--conf spark.sql.shuffle.partitions=2\n"
+    (tmp_path / "test.options").write_text(settings)
     for line in (f"run {source}", "validate"):
-        arguments = f"{line} {OWN} --warehouse lake --conf spark.sql.shuffle.partitions=2".split()
+        arguments = f"{line} {OWN} @test.options".split()
         process = [sys.executable, "-m", "meterlake", *arguments]
         subprocess.run(process, cwd=tmp_path, env=environment, check=True, timeout=300)
