@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from meterlake.plans.baselines.cohort import EVER_REVIEWED
+from meterlake.plans.baselines.cohort import EVER_REVIEWED, readings_under_review
 from meterlake.plans.baselines.peer import peer_matches
 from meterlake.sources import Source
 from meterlake.warehouse.catalog import Warehouse
@@ -27,6 +27,7 @@ def backfill_peer_baseline(
     of all other months stay as they are.
     """
     table = warehouse.table(PEER_HISTORY_TABLE).ensure(PEER_HISTORY_SPEC)
-    rows = peer_matches(source, EVER_REVIEWED).withColumn("_run_id", F.lit(run_id))
+    cohort = readings_under_review(source, EVER_REVIEWED)
+    rows = peer_matches(cohort, source).withColumn("_run_id", F.lit(run_id))
     table.replace(rows, dict(zip(PEER_HISTORY_SPEC.partition_by, month or ())))
     return table

@@ -109,8 +109,7 @@ def post_load_validation(spark: SparkSession, folder: str, run: Run = trial_run(
     source, warehouse = ParquetSource(spark, folder), Warehouse.scratch(spark)
     with suppress(LoadsFailedError):
         run_job(BASELINE_JOB, source, warehouse, run)
-    warehouse.log.table.replace(source.table(LOG_TABLE))
-    return validate(warehouse, BASELINE_JOB, run.clock()).checks
+    return validate(warehouse, BASELINE_JOB, run.clock(), source.table(LOG_TABLE)).checks
 
 
 def source_mirror_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from meterlake.codes import CHILD, FULL_OVERWRITE
 from meterlake.errors import full_story, root_cause
 from meterlake.jobs.definition import Job
@@ -42,11 +44,12 @@ class Refresher:
     def refresh(self, job_name: str, run: Run) -> RunReport:
         """Run and log every enabled load of a job. A failure does not stop the loads after it."""
         pending = self.warehouse.control.due_loads(job_name)
+        fill = partial(self._fill, self.registry.evaluator(self.source))
         finished: dict[int, Outcome] = {}
         while pending:
             wave = self._next(pending)
             contexts = (LoadContext(self.warehouse, load, run, finished) for load in wave)
-            tasks = [partial(attempt, context, self._fill) for context in contexts]
+            tasks = [partial(attempt, context, fill) for context in contexts]
             for outcome in side_by_side(self.warehouse.spark, tasks, self.parallel):
                 finished[outcome.load.id] = outcome
             pending = [load for load in pending if load.id not in finished]
@@ -66,12 +69,11 @@ class Refresher:
                 wave.setdefault(load.table.lower(), load)
         return wave.values()
 
-    def _fill(self, context: LoadContext) -> Loaded:
+    def _fill(self, evaluate: Callable[[str], DataFrame], context: LoadContext) -> Loaded:
         load = context.load
         if load.load_type not in self.load_types:
             raise ValueError(f"load type {load.load_type!r} is not in {sorted(self.load_types)}")
-        extract = partial(self.registry.evaluate, load.query_key, self.source)
-        return LOAD_TYPES[load.load_type](context, extract)
+        return LOAD_TYPES[load.load_type](context, partial(evaluate, load.query_key))
 
 
 def attempt(context: LoadContext, fill: Callable[[LoadContext], Loaded]) -> Outcome:

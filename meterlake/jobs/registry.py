@@ -1,15 +1,29 @@
 """Named queries. Control rows hold only a key, so the logic stays under version control."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame
 
+from meterlake.session import checkpointed
 from meterlake.sources import Source
 
 # SQL for the source to evaluate, or a function that builds a Spark plan over its tables.
 Query = str | Callable[[Source], DataFrame]
 
 
+@dataclass(frozen=True)
+class TwoStep:
+    """A query that is the `rest` of the work on top of a `first` step, which others may share."""
+
+    first: Callable[[Source], DataFrame]
+    rest: Callable[[DataFrame, Source], DataFrame]
+
+    def __call__(self, source: Source) -> DataFrame:
+        return self.rest(self.first(source), source)
+
+
 class UnknownQueryError(LookupError):
     """A control row names a query that nobody registered."""
 
@@ -25,9 +39,20 @@ class QueryRegistry:
         if self._queries.setdefault(key, query) != query:
             raise ValueError(f"another query is already registered as {key!r}")
 
-    def evaluate(self, key: str, source: Source) -> DataFrame:
-        """The lazy result of a registered query on `source`."""
-        query = self._queries.get(key)
-        if query is None:
-            raise UnknownQueryError(f"unknown query {key!r}; known are {sorted(self._queries)}")
-        return source.query(query) if isinstance(query, str) else query(source)
+    def evaluator(self, source: Source) -> Callable[[str], DataFrame]:
+        """For one run, the function that gives a key's result on `source`.
+
+        A first step that several queries share is computed once, so they also see the same rows.
+        """
+        firsts = [query.first for query in self._queries.values() if isinstance(query, TwoStep)]
+        computed_once = cache(lambda first: checkpointed(first(source)))
+
+        def evaluate(key: str) -> DataFrame:
+            query = self._queries.get(key)
+            if query is None:
+                raise UnknownQueryError(f"unknown query {key!r}; known: {sorted(self._queries)}")
+            if isinstance(query, TwoStep) and firsts.count(query.first) > 1:
+                return query.rest(computed_once(query.first), source)
+            return source.query(query) if isinstance(query, str) else query(source)
+
+        return evaluate

@@ -37,12 +37,14 @@ class Validation:
             raise ValidationError("; ".join(sorted(findings)))
 
 
-def validate(warehouse: Warehouse, job: Job, now: datetime) -> Validation:
+def validate(
+    warehouse: Warehouse, job: Job, now: datetime, log: DataFrame | None = None
+) -> Validation:
     """Check that each target has rows, its columns and no null key, and that nothing just failed.
 
-    Every check is made, whatever the others find.
+    Every check is made, whatever the others find. `log` stands in for the warehouse's own log.
     """
-    attempts = warehouse.log.attempts()
+    attempts = warehouse.log.attempts() if log is None else log
     checks, previews = [check_recent_failures(attempts, LOG_TABLE, now)], {}
     for load in job.loads:
         rows = warehouse.table(load.table).read()

@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterlake.operators.skew import colocated
 from meterlake.plans.baselines.individual import HISTORY_KEY, SERIES, standing_averages
 from meterlake.session import checkpointed
 
@@ -49,7 +50,7 @@ def _examples(history: DataFrame) -> DataFrame:
 
     Recalculations are resolved first, so a window group has one row per period.
     """
-    values = standing_averages(history).where(F.col("hcppcopr") >= 0)
+    values = standing_averages(colocated(history, SERIES)).where(F.col("hcppcopr") >= 0)
     in_order = Window.partitionBy(SERIES).orderBy("hcpppeco")
     lagged = values.withColumn("log", F.log(F.col("hcppcopr").cast("double") + SMALLEST)).select(
         "*",

@@ -1,5 +1,6 @@
 """Peer groups by the shape of a year's consumption, whatever its level, category or location."""
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 from functools import partial
@@ -9,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterlake.operators.skew import colocated
 from meterlake.plans.baselines.individual import SERIES, standing_averages
 from meterlake.session import checkpointed
 from meterlake.threads import side_by_side
@@ -36,7 +38,7 @@ def yearly_profiles(history: DataFrame) -> DataFrame:
     latest_first = Window.partitionBy(SERIES).orderBy(F.desc("hcpppeco"))
     in_period_order = F.sort_array(F.collect_list(F.struct("hcpppeco", "hcppcopr")))["hcppcopr"]
     years = (
-        standing_averages(history)
+        standing_averages(colocated(history, SERIES))
         .where(F.col("hcppcopr") > 0)
         .withColumn("age", F.row_number().over(latest_first))
         .where(F.col("age") <= PERIODS)
@@ -68,8 +70,7 @@ def cluster_profiles(history: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
         all_in_use = _filled_up(profiles, centres, clusters) == centres
         if all_in_use and misplaced <= SETTLED_SHARE * sum(sizes):
             break
-    own = (F.when(F.col("cluster_id") == number, _gap(mean)) for number, mean in centres.items())
-    distance = F.sqrt(F.coalesce(*own, F.lit(0.0)))
+    distance = F.sqrt(_gaps(centres)[F.col("cluster_id")])
     return assigned.select(*SERIES, "mean_level", "cluster_id", distance.alias("distance"))
 
 
@@ -80,7 +81,7 @@ def _shapes(profiles: DataFrame, clusters: int) -> Centres:
         return {0: [1.0] * PERIODS}
     laid_out = profiles.repartition(math.ceil(rows / ROWS_PER_PARTITION), *SERIES)
     features = array_to_vector("profile").alias("features")
-    vectors = laid_out.sortWithinPartitions(SERIES).select(features)
+    vectors = checkpointed(laid_out.sortWithinPartitions(SERIES).select(features))
     fits = [partial(KMeans(k=clusters, seed=seed, tol=1e-2).fit, vectors) for seed in SEEDS]
     models = side_by_side(profiles.sparkSession, fits, len(fits))
     model = min(models, key=lambda fitted: round(fitted.summary.trainingCost / rows, 9))
@@ -103,16 +104,22 @@ def _means(assigned: DataFrame) -> tuple[Centres, list[int]]:
     return {number: centre for number, centre, _ in clusters}, [size for _, _, size in clusters]
 
 
-def _gap(centre: Sequence[float]) -> Column:
-    """The squared distance from `profile` to `centre`."""
-    squares = (f"pow(profile[{i}] - {value!r}D, 2)" for i, value in enumerate(centre))
-    return F.expr(" + ".join(squares))
+def _gaps(centres: Centres) -> Column:
+    """A map from each cluster's number to the squared distance between `profile` and its centre."""
+
+    def gap(_: Column, centre: Column) -> Column:
+        squares = F.zip_with("profile", centre, lambda own, mean: (own - mean) * (own - mean))
+        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+
+    points = F.from_json(F.lit(json.dumps(list(centres.values()))), "array<array<double>>")
+    numbers = F.lit(list(centres)).cast("array<int>")
+    return F.transform_values(F.map_from_arrays(numbers, points), gap)
 
 
 def _nearest(centres: Centres) -> Column:
     """The `cluster_id` of the nearest centre, and the `gap` to it."""
-    options = [
-        F.struct(_gap(centre).alias("gap"), F.lit(number).alias("cluster_id"))
-        for number, centre in centres.items()
-    ]
-    return F.array_min(F.array(*options).cast("array<struct<gap: double, cluster_id: int>>"))
+
+    def option(entry: Column) -> Column:
+        return F.struct(entry["value"].alias("gap"), entry["key"].alias("cluster_id"))
+
+    return F.array_min(F.transform(F.map_entries(_gaps(centres)), option))

@@ -27,15 +27,13 @@ def with_highest_candidate(
     than their product, however hot a key is.
     """
     offered = candidates.dropna(subset=list(keys)).select(*keys, position, value.alias("_offer"))
-    asking = rows.withColumn("_asks", F.lit(True))
-    both = asking.unionByName(offered, allowMissingColumns=True)
-    # Serial numbers let a mass of equal rows be cut into slices. The checkpoint fixes them.
-    merged = checkpointed(both.withColumn("_serial", F.monotonically_increasing_id()))
+    asking = checkpointed(rows).withColumn("_asks", F.lit(True))
     side = F.asc_nulls_first("_asks") if inclusive else F.asc_nulls_last("_asks")
     scanned = with_running(
-        merged,
+        asking.unionByName(offered, allowMissingColumns=True),
         keys,
-        [position, side, "_serial"],
+        [position, side],
+        many_ties=True,
         highest_so_far=max_before(F.when(F.isnotnull(position), F.col("_offer"))),
         highest_ever=max_overall(F.col("_offer")),
     )

@@ -12,18 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.operators.keyed import Order, lookup
+from meterlake.operators.skew import may_have_large_group
 from meterlake.session import checkpointed
 
-# Session setting: how many rows of one group a single task may always be given.
-GROUP_LIMIT_SETTING = "spark.meterlake.maxGroupRows"
-DEFAULT_GROUP_LIMIT = 100_000
-
-# Group sizes are bounded by counting rows in 2^16 buckets of keys, so next to nothing is shuffled.
-_BUCKET_BITS = 16
-
-# In a huge table every bucket is above the limit. A few mean buckets are still a fair task.
-_FAIR_BUCKETS = 4
-
 _SLICE = "_slice"
 
 
@@ -65,17 +56,20 @@ def max_overall(value: Column) -> Running:
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Order, **columns: Running
+    rows: DataFrame, keys: Sequence[str], order: Order, many_ties: bool = False, **columns: Running
 ) -> DataFrame:
     """Add `columns`, each an aggregate over the ordered rows of a row's group.
 
     Null is a key like any other, and no keys make all rows one group. Rows that tie in `order`
-    come in any order and stay in one slice, so `order` should tell a group's rows apart. The size
-    check reads `rows` once more; checkpoint them first if they are costly.
+    come in any order, and stay in one slice unless `many_ties` is set. The size check reads `rows`
+    once more; checkpoint them first if they are costly.
     """
-    if not keys or _has_large_group(rows, keys):
-        return _with_running_in_slices(rows, keys, order, columns)
-    return _with_window(rows, keys, order, columns)
+    if keys and not may_have_large_group(rows, keys):
+        return _with_window(rows, keys, order, columns)
+    if many_ties:
+        numbered = checkpointed(rows.withColumn("_serial", F.monotonically_increasing_id()))
+        return _with_running_in_slices(numbered, keys, [*order, "_serial"], columns).drop("_serial")
+    return _with_running_in_slices(rows, keys, order, columns)
 
 
 def with_row_number(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
@@ -91,14 +85,6 @@ def with_rank(rows: DataFrame, column: str, name: str) -> DataFrame:
     return lookup(rows, ranks.select(column, (F.zeroifnull("_lower") + 1).alias(name)), [column])
 
 
-def _has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """False only if no group can be large, since no group is larger than its bucket."""
-    limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
-    bucket = F.shiftright(F.xxhash64(*keys), 64 - _BUCKET_BITS)
-    largest, total = rows.groupBy(bucket).count().agg(F.max("count"), F.sum("count")).first()
-    return total is not None and largest > max(limit, _FAIR_BUCKETS * total / 2**_BUCKET_BITS)
-
-
 def _with_window(
     rows: DataFrame, keys: Sequence[str], order: Order, columns: Mapping[str, Running]
 ) -> DataFrame:

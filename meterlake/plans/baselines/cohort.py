@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.codes import ASSIGNED_STATUS, QUALITY_REVIEW
-from meterlake.operators.keyed import lookup
 from meterlake.sources import Source
 
 # A reading: subscription, metering period and consumption type.
@@ -50,16 +49,14 @@ def review_activities(source: Source, scope: ReviewScope = UNDER_REVIEW) -> Data
     return activities.join(orders, "order_id").select("order_id", "order_activity_id", "product_id")
 
 
-def review_tasks(
-    source: Source, subscriptions: DataFrame, scope: ReviewScope = UNDER_REVIEW
-) -> DataFrame:
-    """Each review activity's id beside all columns of its row in `subscriptions`.
+def review_tasks(source: Source, scope: ReviewScope = UNDER_REVIEW) -> DataFrame:
+    """Each review activity's id beside its subscription.
 
-    This is everything about a review that is known before it arrives, so streams prepare it once.
+    This is what is known about a review before it arrives, so streams prepare it once.
     """
     activities = review_activities(source, scope)
     tasks = activities.select("order_activity_id", F.col("product_id").alias("sesunuse"))
-    return lookup(tasks.dropna(), subscriptions, ["sesunuse"], "inner")
+    return tasks.join(source.table("subscriptions"), "sesunuse")
 
 
 def match_reviews(reviews: DataFrame, tasks: DataFrame) -> DataFrame:
@@ -73,8 +70,13 @@ def match_reviews(reviews: DataFrame, tasks: DataFrame) -> DataFrame:
 
 def readings_under_review(source: Source, scope: ReviewScope = UNDER_REVIEW) -> DataFrame:
     """One row per review in scope, with its subscription. Repeated reviews stay repeated."""
-    tasks = review_tasks(source, source.table("subscriptions"), scope)
-    return match_reviews(source.table("reviews"), tasks)
+    return match_reviews(source.table("reviews"), review_tasks(source, scope))
+
+
+def baseline_cohort(source: Source, scope: ReviewScope = UNDER_REVIEW) -> DataFrame:
+    """`readings_under_review` with just the subscription, the period and the type."""
+    subscription = ["sesunuse", "sesuserv", "sesucate", "sesusuca", "sesucicl"]
+    return readings_under_review(source, scope).select(*subscription, "orcrpeco", "orcrtico")
 
 
 def reviews_open_at(source: Source, instant: datetime) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from meterlake.operators.as_of import with_highest_candidate
 from meterlake.operators.keyed import last_per_key
-from meterlake.plans.baselines.cohort import UNDER_REVIEW, ReviewScope, readings_under_review
 from meterlake.plans.baselines.periods import with_previous_period
 from meterlake.sources import Source
 
@@ -33,27 +32,20 @@ def with_stored_average(readings: DataFrame, history: DataFrame) -> DataFrame:
     return with_history_key(readings).join(history, HISTORY_KEY)
 
 
-def readings_with_previous_period(source: Source, scope: ReviewScope = UNDER_REVIEW) -> DataFrame:
-    """The reviews in scope with their subscription and `previous_period`."""
-    readings = readings_under_review(source, scope)
-    return with_previous_period(readings, source.table("billing_periods"))
-
-
-def individual_matches(source: Source, scope: ReviewScope = UNDER_REVIEW) -> DataFrame:
-    """The reviews in scope beside each stored average of their previous period."""
-    readings = readings_with_previous_period(source, scope)
+def individual_matches(cohort: DataFrame, source: Source) -> DataFrame:
+    """The readings of `cohort` beside each stored average of their previous period."""
+    readings = with_previous_period(cohort, source.table("billing_periods"))
     return with_stored_average(readings, source.table("consumption_history"))
 
 
-def individual_baseline(source: Source, scope: ReviewScope = UNDER_REVIEW) -> DataFrame:
+def individual_baseline(cohort: DataFrame, source: Source) -> DataFrame:
     """The individual baseline as the daily job loads it: average, subscription, period and type.
 
     The period is the previous one, and the average is the billing system's own six-month figure;
     nothing is averaged here. Readings without a previous period or without history vanish.
     """
     columns = ["hcppcopr", "sesunuse", "hcpppeco", "hcpptico"]
-    matches = individual_matches(source, scope)
-    return matches.select([F.col(name).alias(name.upper()) for name in columns])
+    return individual_matches(cohort, source).select(columns).toDF(*map(str.upper, columns))
 
 
 def reviews_with_previous_period(reviews: DataFrame, source: Source) -> DataFrame:

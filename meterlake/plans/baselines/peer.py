@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.dates import months_earlier
 from meterlake.functions.numbers import rounded_ratio
-from meterlake.plans.baselines.cohort import UNDER_REVIEW, ReviewScope, match_reviews, review_tasks
+from meterlake.plans.baselines.cohort import READING
 from meterlake.plans.baselines.periods import with_month
 from meterlake.sources import Source
 
@@ -27,18 +27,16 @@ _PEER_KEY_NAMES = {
 PEER_KEY = list(_PEER_KEY_NAMES.values())
 
 
-def located_subscriptions(source: Source, how: str = "inner") -> DataFrame:
-    """Subscriptions with the `product_id`, `address_id` and `geograp_location_id` they lead to.
+def with_location(rows: DataFrame, source: Source, how: str = "inner") -> DataFrame:
+    """Add the `product_id`, `address_id` and `geograp_location_id` that `sesunuse` leads to.
 
-    Joining these three tables first leaves the large ones a single join by product, which
-    adaptive execution can split for a bulk account. With `how="left"` every subscription stays,
-    and the first null of the three columns shows where its chain breaks.
+    Products and addresses are joined first, so that `rows` are shuffled once. With `how="left"`
+    every row stays, and the first null of the three columns shows where its chain breaks.
     """
     products = source.table("products").select("product_id", F.col("address_id").alias("_at"))
     addresses = source.table("addresses").select("address_id", "geograp_location_id")
-    installed = products.join(addresses, F.col("_at") == F.col("address_id"), how).drop("_at")
-    subscriptions = source.table("subscriptions")
-    return subscriptions.join(installed, F.col("sesunuse") == F.col("product_id"), how)
+    places = products.join(addresses, F.col("_at") == F.col("address_id"), how).drop("_at")
+    return rows.join(places, F.col("sesunuse") == F.col("product_id"), how)
 
 
 def with_peer_month(
@@ -69,23 +67,19 @@ def with_peer_average(readings: DataFrame, source: Source) -> DataFrame:
     return readings.join(peer_totals(source), PEER_KEY).withColumn("prom", peer_mean())
 
 
-def located_readings(
-    source: Source, scope: ReviewScope = UNDER_REVIEW, how: str = "inner"
+def with_peer_key(
+    cohort: DataFrame, source: Source, months_back: int = 0, how: str = "inner"
 ) -> DataFrame:
-    """The reviews in scope, each with its row of `located_subscriptions`."""
-    tasks = review_tasks(source, located_subscriptions(source, how), scope)
-    return match_reviews(source.table("reviews"), tasks)
+    """Complete each reading's `PEER_KEY`; with `how="left"`, as far as its links lead."""
+    return with_peer_month(with_location(cohort, source, how), source, months_back, how)
 
 
-def peer_matches(
-    source: Source, scope: ReviewScope = UNDER_REVIEW, months_back: int = 0
-) -> DataFrame:
-    """The reviews in scope with their peer average and everything it was found by."""
-    readings = with_peer_month(located_readings(source, scope), source, months_back)
-    return with_peer_average(readings, source)
+def peer_matches(cohort: DataFrame, source: Source, months_back: int = 0) -> DataFrame:
+    """The readings of `cohort` with their peer average and everything it was found by."""
+    return with_peer_average(with_peer_key(cohort, source, months_back), source)
 
 
-def peer_baseline(source: Source, scope: ReviewScope = UNDER_REVIEW) -> DataFrame:
+def peer_baseline(cohort: DataFrame, source: Source) -> DataFrame:
     """The peer baseline as the daily job loads it: average, subscription, period and type."""
-    columns = ["prom", "sesunuse", "orcrpeco", "orcrtico"]
-    return peer_matches(source, scope).select([F.col(name).alias(name.upper()) for name in columns])
+    columns = ["prom", *READING]
+    return peer_matches(cohort, source).select(columns).toDF(*map(str.upper, columns))

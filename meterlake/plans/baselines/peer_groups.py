@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterlake.functions.numbers import rounded_ratio
 from meterlake.operators.keyed import lookup
 from meterlake.plans.baselines import peer
-from meterlake.plans.baselines.cohort import READING
+from meterlake.plans.baselines.cohort import READING, readings_under_review
 from meterlake.plans.baselines.individual import HISTORY_KEY, standing_averages
 from meterlake.sources import Source
 
@@ -44,7 +44,7 @@ def averages_with_fallback(source: Source) -> DataFrame:
     The daily load drops a reading whose own group has no figure or is not known. Here only one
     without a type or a month, or whose month has no figures at all, stays without an average.
     """
-    readings = peer.with_peer_month(peer.located_readings(source, how="left"), source, how="left")
+    readings = peer.with_peer_key(readings_under_review(source), source, how="left")
     usable = _usable(peer.peer_totals(source))
     for grain, depth in GRAINS.items():
         key = [*peer.PEER_KEY[:depth], *peer.PEER_KEY[len(_HIERARCHY) :]]
@@ -61,7 +61,7 @@ def heavy_consumers(source: Source, factor: int = OUTLIER_FACTOR) -> DataFrame:
     )
     sums = _usable(peer.peer_totals(source)).groupBy(peer.PEER_KEY).agg(*_sums())
     peers = sums.where(F.col("total") > 0)
-    readings = peer.with_peer_month(_with_location(averages, source), source)
+    readings = peer.with_peer_month(_with_peer_class(averages, source), source)
     own, total, products = F.col("hcppcopr"), F.col("total"), F.col("product_count")
     peer_mean = total.cast("double") / products.cast("double")
     return (
@@ -88,7 +88,7 @@ def usual_bands(source: Source) -> DataFrame:
     band = F.percentile_approx("hcppcopr", [0.1, 0.5, 0.9], BAND_ACCURACY)
     percentiles = (band[i].alias(name) for i, name in enumerate(["p10", "p50", "p90"]))
     return (
-        _with_location(values, source)
+        _with_peer_class(values, source)
         .dropna(subset=group)
         .groupBy(group)
         .agg(F.count("*").alias("value_count"), *percentiles)
@@ -110,6 +110,7 @@ def _weighted_mean() -> Column:
     return rounded_ratio(F.col("total"), F.col("product_count"), precision=21)
 
 
-def _with_location(history: DataFrame, source: Source) -> DataFrame:
-    located = peer.located_subscriptions(source).withColumnRenamed("sesunuse", "hcppsesu")
-    return lookup(history, located, ["hcppsesu"], "inner")
+def _with_peer_class(history: DataFrame, source: Source) -> DataFrame:
+    """Add the category, subcategory and location of each row's product."""
+    located = peer.with_location(source.table("subscriptions"), source)
+    return lookup(history, located.withColumnRenamed("sesunuse", "hcppsesu"), ["hcppsesu"], "inner")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from meterlake.functions.dates import months_earlier
 from meterlake.plans.baselines import cohort, individual, peer, peer_groups, periods, worksheet
 from meterlake.plans.baselines.cohort import READING, UNDER_REVIEW, ReviewScope
+from meterlake.sources import Source
 from meterlake.sources.files import Data, open_source, read_table
 
 
@@ -16,23 +17,19 @@ def review_order_filter(spark: SparkSession, data: Data) -> DataFrame:
 
 def review_cohort(spark: SparkSession, data: Data, scope: ReviewScope = UNDER_REVIEW) -> DataFrame:
     """The readings under quality review, with their subscriptions."""
-    readings = cohort.readings_under_review(open_source(spark, data), scope)
-    return readings.select(
-        "sesunuse", "sesuserv", "sesucate", "sesusuca", "sesucicl", "orcrpeco", "orcrtico"
-    )
+    return cohort.baseline_cohort(open_source(spark, data), scope)
 
 
 def period_lookup(spark: SparkSession, data: Data) -> DataFrame:
     """The readings under review, with the start and end of their metering periods."""
-    source = open_source(spark, data)
-    readings = cohort.readings_under_review(source)
+    readings, source = _cohort_and_source(spark, data)
     dated = periods.with_month(readings, source.table("consumption_periods"))
     return dated.select(*READING, "pecsfeci", "pecsfecf")
 
 
 def location_lookup(spark: SparkSession, data: Data) -> DataFrame:
     """The readings under review, with the address and location of their meters."""
-    readings = peer.located_readings(open_source(spark, data))
+    readings = peer.with_location(*_cohort_and_source(spark, data))
     return readings.select(*READING, "address_id", "geograp_location_id")
 
 
@@ -46,8 +43,7 @@ def period_month_attribution(spark: SparkSession, data: Data) -> DataFrame:
 
 def reference_month_shift(spark: SparkSession, data: Data) -> DataFrame:
     """The readings under review, with their own month and the last month that is settled."""
-    source = open_source(spark, data)
-    dated = peer.with_peer_month(cohort.readings_under_review(source), source)
+    dated = peer.with_peer_month(*_cohort_and_source(spark, data))
     settled = months_earlier("month", peer.SETTLEMENT_MONTHS)
     return dated.select(
         *READING, "anno", "mes", F.year(settled).alias("anno_r"), F.month(settled).alias("mes_r")
@@ -63,29 +59,29 @@ def previous_period_lookup(spark: SparkSession, data: Data) -> DataFrame:
 
 def peer_stats_join(spark: SparkSession, data: Data) -> DataFrame:
     """The evidence for each peer average: the group, its month, its total and its products."""
-    matches = peer.peer_matches(open_source(spark, data))
+    matches = peer.peer_matches(*_cohort_and_source(spark, data))
     return matches.select("sesunuse", "orcrpeco", *peer.PEER_KEY, "cpsccoto", "cpscprod")
 
 
 def history_lookup(spark: SparkSession, data: Data) -> DataFrame:
     """The evidence for each individual average: which period's it is and when it was stored."""
-    matches = individual.individual_matches(open_source(spark, data))
+    matches = individual.individual_matches(*_cohort_and_source(spark, data))
     return matches.select(*READING, "previous_period", "hcppcopr", "recorded_at")
 
 
 def peer_average(spark: SparkSession, data: Data) -> DataFrame:
     """The peer baseline of each reading under review, without loading it anywhere."""
-    return peer.peer_baseline(open_source(spark, data))
+    return peer.peer_baseline(*_cohort_and_source(spark, data))
 
 
 def individual_average(spark: SparkSession, data: Data) -> DataFrame:
     """The individual baseline of each reading under review, without loading it anywhere."""
-    return individual.individual_baseline(open_source(spark, data))
+    return individual.individual_baseline(*_cohort_and_source(spark, data))
 
 
 def peer_average_lagged(spark: SparkSession, data: Data) -> DataFrame:
     """The peer baseline from two months earlier, whose totals no longer change."""
-    matches = peer.peer_matches(open_source(spark, data), months_back=peer.SETTLEMENT_MONTHS)
+    matches = peer.peer_matches(*_cohort_and_source(spark, data), peer.SETTLEMENT_MONTHS)
     return matches.select(
         *READING, F.col("anno").alias("anno_r"), F.col("mes").alias("mes_r"), "prom"
     )
@@ -129,3 +125,8 @@ def peer_group_outliers(spark: SparkSession, data: Data) -> DataFrame:
 def approx_peer_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """The usual band of consumption in each peer group."""
     return peer_groups.usual_bands(open_source(spark, data))
+
+
+def _cohort_and_source(spark: SparkSession, data: Data) -> tuple[DataFrame, Source]:
+    source = open_source(spark, data)
+    return cohort.readings_under_review(source), source

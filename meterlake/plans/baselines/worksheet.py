@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meterlake.functions.numbers import ratio_is_undefined, try_rounded_ratio
 from meterlake.operators.keyed import lookup
 from meterlake.plans.baselines import individual, peer
-from meterlake.plans.baselines.cohort import READING
+from meterlake.plans.baselines.cohort import READING, readings_under_review
 from meterlake.plans.baselines.periods import with_previous_period
 from meterlake.sources import Source
 
@@ -21,8 +21,7 @@ def compare_with_baselines(source: Source) -> DataFrame:
     A baseline is the mean of the values that its daily load gives the reading, null if there are
     none. Peer totals that would fail the daily load fail this job too.
     """
-    readings = _with_peer_summary(peer.located_readings(source, how="left"), source)
-    readings = with_previous_period(readings, source.table("billing_periods"))
+    readings = _with_peer_summary(readings_under_review(source), source)
     failure = F.raise_error("zero divisor or overflow in the peer totals of a reading under review")
     peer_baseline = F.when(F.col("peer_undefined"), failure).otherwise(F.col("peer_baseline"))
     measured = F.col("measured").cast("double")
@@ -41,7 +40,7 @@ def compare_with_baselines(source: Source) -> DataFrame:
 
 def explain_missing_peer_baselines(source: Source) -> DataFrame:
     """The readings under review that get no usable peer average, with the first broken link."""
-    readings = _with_peer_summary(peer.located_readings(source, how="left"), source)
+    readings = _with_peer_summary(readings_under_review(source), source)
     reason = (
         F.when(F.isnull("pecscons"), "no_period")
         .when(F.isnull("month"), "no_month")
@@ -58,7 +57,7 @@ def explain_missing_peer_baselines(source: Source) -> DataFrame:
 
 def explain_missing_individual_baselines(source: Source) -> DataFrame:
     """The readings under review that get no usable own average, with the first broken link."""
-    readings = _with_history_summary(individual.readings_with_previous_period(source), source)
+    readings = _with_history_summary(readings_under_review(source), source)
     reason = (
         F.when(F.isnull("sesucicl") | F.isnull("orcrpeco") | F.isnull("orcrtico"), "null_key")
         .when(F.isnull("previous_period"), "no_previous_period")
@@ -73,7 +72,7 @@ def _count_gaps(readings: DataFrame, columns: list[str]) -> DataFrame:
     return gaps.groupBy(*columns, "reason").agg(F.count("*").alias("review_rows"))
 
 
-def _with_peer_summary(located: DataFrame, source: Source) -> DataFrame:
+def _with_peer_summary(readings: DataFrame, source: Source) -> DataFrame:
     total, products = F.col("cpsccoto"), F.col("cpscprod")
     average = try_rounded_ratio(total, products, peer.AVERAGE_PRECISION)
     undefined = ratio_is_undefined(total, products, peer.AVERAGE_PRECISION)
@@ -89,7 +88,7 @@ def _with_peer_summary(located: DataFrame, source: Source) -> DataFrame:
             F.bool_or(total.isNotNull() & products.isNotNull()).alias("has_figures"),
         )
     )
-    return lookup(peer.with_peer_month(located, source, how="left"), summary, peer.PEER_KEY)
+    return lookup(peer.with_peer_key(readings, source, how="left"), summary, peer.PEER_KEY)
 
 
 def _with_history_summary(readings: DataFrame, source: Source) -> DataFrame:
@@ -100,4 +99,5 @@ def _with_history_summary(readings: DataFrame, source: Source) -> DataFrame:
         .groupBy(individual.HISTORY_KEY)
         .agg(F.count("*").alias("history_rows"), mean.alias("own_baseline"))
     )
+    readings = with_previous_period(readings, source.table("billing_periods"))
     return lookup(individual.with_history_key(readings), summary, individual.HISTORY_KEY)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.dates import utc_date
 from meterlake.operators.ordered import max_before, with_row_number, with_running
+from meterlake.operators.skew import colocated
 from meterlake.plans.baselines.individual import HISTORY_KEY, SERIES
 from meterlake.plans.baselines.periods import billing_calendar
 from meterlake.sources import Source
@@ -51,10 +52,9 @@ def missing_history(source: Source) -> DataFrame:
         F.col("pefacicl").alias("sesucicl"), "pefapecs", "position"
     )
     cycles = source.table("subscriptions").select(F.col("sesunuse").alias("hcppsesu"), "sesucicl")
+    filled = source.table("consumption_history").dropna(subset=[*HISTORY_KEY, "hcppcopr"])
     covered = (
-        source.table("consumption_history")
-        .dropna(subset=[*HISTORY_KEY, "hcppcopr"])
-        .select(HISTORY_KEY)
+        colocated(filled.select(HISTORY_KEY), ["hcppsesu"])
         .distinct()
         .join(cycles, "hcppsesu")
         .join(calendar.toDF("sesucicl", "hcpppeco", "position"), ["sesucicl", "hcpppeco"])

@@ -36,7 +36,8 @@ def start_peer_average(
 ) -> list[StreamingQuery]:
     """Append the peer baseline of each arriving review."""
     classes = ["sesunuse", "sesucate", "sesusuca", "geograp_location_id"]
-    tasks = checkpointed(review_tasks(source, peer.located_subscriptions(source).select(classes)))
+    located = peer.with_location(review_tasks(source), source)
+    tasks = checkpointed(located.select("order_activity_id", *classes))
 
     def baselines(batch: DataFrame) -> DataFrame:
         sent = _join_hint(batch)
@@ -56,8 +57,7 @@ def start_individual_average(
     reviews: DataFrame, source: Source, warehouse: Warehouse, every: Interval = None
 ) -> list[StreamingQuery]:
     """Append the individual baseline of each arriving review."""
-    cycles = source.table("subscriptions").select("sesunuse", "sesucicl")
-    tasks = checkpointed(review_tasks(source, cycles))
+    tasks = checkpointed(review_tasks(source).select("order_activity_id", "sesunuse", "sesucicl"))
 
     def baselines(batch: DataFrame) -> DataFrame:
         sent = _join_hint(batch)

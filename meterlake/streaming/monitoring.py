@@ -1,4 +1,4 @@
-"""Watching the load log as it is written."""
+"""Watching a feed of the load log, in which each attempt is delivered once."""
 
 from dataclasses import dataclass
 

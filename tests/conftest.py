@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from meterlake.operators.ordered import GROUP_LIMIT_SETTING
+from meterlake.operators.skew import GROUP_LIMIT_SETTING
 from meterlake.session import build_session, unique_name
 from meterlake.warehouse.catalog import Warehouse
 from tests.awkward import awkward_tables

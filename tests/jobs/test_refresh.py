@@ -10,7 +10,7 @@ from meterlake.jobs.daily import run_job
 from meterlake.jobs.definition import Job
 from meterlake.jobs.queries import control_driven_refresh, trial_run
 from meterlake.jobs.refresh import replay
-from meterlake.jobs.registry import QueryRegistry
+from meterlake.jobs.registry import QueryRegistry, TwoStep
 from meterlake.jobs.run import LoadsFailedError, Run
 from meterlake.jobs.setup import set_up
 from meterlake.jobs.sql import BASELINE_SIZES_SQL
@@ -87,6 +87,20 @@ def test_an_empty_result_succeeds_and_replay_brings_the_rows_back(warehouse):
     ]
 
 
+def test_a_shared_first_step_is_computed_once_per_run(warehouse):
+    calls = []
+
+    def first(source):
+        calls.append(len(calls))
+        return source.query(values(calls[-1]))
+
+    loads = [load(table, TwoStep(first, lambda rows, source: rows)) for table in ("a", "b")]
+    for run_id in ("r1", "r2"):
+        refresh(warehouse, run_id, *loads)
+    assert calls == [0, 1]
+    assert_rows(content(warehouse, "a").union(content(warehouse, "b")), (1, "r2"), (1, "r2"))
+
+
 def meeting(parties):
     """A query that only returns once `parties` loads are running it."""
     barrier = Barrier(parties, timeout=60)

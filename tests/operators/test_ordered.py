@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from meterlake.operators.as_of import with_highest_candidate
 from meterlake.operators.ordered import (
-    GROUP_LIMIT_SETTING,
     max_before,
     max_overall,
     sum_before,
@@ -13,6 +12,7 @@ from meterlake.operators.ordered import (
     with_row_number,
     with_running,
 )
+from meterlake.operators.skew import GROUP_LIMIT_SETTING, colocated
 from tests.support import assert_rows, final_plan, frame, session_settings
 
 
@@ -73,6 +73,16 @@ def test_small_groups_take_a_single_shuffle(spark):
     assert final_plan(with_row_number(rows, ["k"], ["id"], "n")).count("Exchange") == 1
 
 
+def test_steps_share_one_shuffle_unless_a_key_is_hot(spark):
+    def shuffles(key):
+        rows = colocated(spark.range(3000).selectExpr(f"{key} AS k", "id % 7 AS v"), ["k"])
+        plan = final_plan(rows.groupBy("k", "v").count().groupBy("k").max("count"))
+        return plan.count("Exchange")
+
+    with session_settings(spark, {GROUP_LIMIT_SETTING: "500"}):
+        assert (shuffles("id div 10"), shuffles("if(id < 1000, 0, id)")) == (1, 2)
+
+
 @pytest.mark.parametrize("inclusive", [True, False])
 def test_as_of_join_equals_comparing_all_pairs(spark, either_method, inclusive):
     dice = random.Random(2)

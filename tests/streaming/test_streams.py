@@ -1,5 +1,6 @@
 """Each stream, fed in an awkward order, stopped after every delivery and made to repeat a batch."""
 
+from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -87,6 +88,25 @@ def test_a_late_recalculation_of_an_older_period_replaces_nothing(inbox):
     assert_rows(baselines.current_averages(inbox.warehouse).read(), *rows)
 
 
+def test_a_running_stream_works_off_a_backlog_in_batches_and_takes_new_files(spark, inbox):
+    def drop_off(period):
+        rows = frame(spark, KNOWN_TABLES["consumption_history"], (1, 1, period, 3, NOON))
+        rows.write.parquet(inbox.path("consumption_history"), "append")
+
+    drop_off(1)
+    drop_off(3)
+    (query,) = replace(inbox, batch_bytes=1).start("current_average", every="1 second")
+    try:
+        query.processAllAvailable()
+        drop_off(2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    sink = baselines.current_averages(inbox.warehouse)
+    assert_rows(sink.read(), (1, 1, 3, 3, NOON, 3))
+    assert_rows(sink.table.read().select("batch_id"), (0,), (1,), (2,))
+
+
 def test_a_redelivered_review_is_stored_once(inbox):
     good, other = (1, 2, 3, 4, NOON, None, None), (1, 2, 3, 4, NOON, None, True)
     bad = (1, None, None, 4, NOON, None, None)
