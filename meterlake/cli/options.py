@@ -105,9 +105,9 @@ class Context:
         given = self.options
         if given.warehouse is None:
             raise UsageError("this command needs --warehouse")
-        snapshot_root = given.snapshot_root and absolute(given.snapshot_root)
-        root = absolute(given.warehouse)
-        return Warehouse(self.spark, root, given.namespace, snapshot_root, given.table_format)
+        return Warehouse(
+            self.spark, given.warehouse, given.namespace, given.snapshot_root, given.table_format
+        )
 
     @property
     def has_source(self) -> bool:
@@ -157,11 +157,6 @@ class Context:
         return self.options.now or utc_now()
 
 
-def absolute(folder: str) -> str:
-    """`folder` in a form that means the same to the catalog, to Spark and to later runs."""
-    return folder if ":/" in folder else os.path.abspath(folder)
-
-
 def _pair(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
     if not separator:

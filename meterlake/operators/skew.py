@@ -2,17 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Session setting: how many rows of one group a single task may always be given.
+# Session setting: the most rows of one group that a task may be given. Without it, a group may be
+# as large as an even shuffle partition, or as `_NEGLIGIBLE_ROWS`.
 GROUP_LIMIT_SETTING = "spark.meterlake.maxGroupRows"
-DEFAULT_GROUP_LIMIT = 100_000
 
+_NEGLIGIBLE_ROWS = 10_000
 _BUCKET_BITS = 16
 
-# In a huge table every bucket is above the limit. A few mean buckets are still a fair task.
-_FAIR_BUCKETS = 4
+# The finest share that buckets can tell from an even spread.
+_MOST_SHARES = 2**_BUCKET_BITS // 4
 
 
 def may_have_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
@@ -21,10 +22,9 @@ def may_have_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     Rows are counted in 2^16 buckets of keys, and no group is larger than its bucket. That reads
     only the key columns and shuffles next to nothing.
     """
-    limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
     bucket = F.shiftright(F.xxhash64(*keys), 64 - _BUCKET_BITS)
     largest, total = rows.groupBy(bucket).count().agg(F.max("count"), F.sum("count")).first()
-    return total is not None and largest > max(limit, _FAIR_BUCKETS * total / 2**_BUCKET_BITS)
+    return total is not None and largest > _group_limit(rows.sparkSession, total)
 
 
 def colocated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -33,3 +33,11 @@ def colocated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     If a key is hot they stay where they are, so that the next aggregation can reduce it first.
     """
     return rows if may_have_large_group(rows, keys) else rows.repartition(*keys)
+
+
+def _group_limit(spark: SparkSession, total_rows: int) -> int:
+    if limit := spark.conf.get(GROUP_LIMIT_SETTING, None):
+        return int(limit)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    shares = min(int(partitions), _MOST_SHARES) if partitions.isdigit() else _MOST_SHARES
+    return max(total_rows // shares, _NEGLIGIBLE_ROWS)

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from meterlake.functions.names import metastore_name, path_segment
 from meterlake.session import shared_folder, unique_name
 from meterlake.warehouse.control import CONTROL_SPEC, ControlTable, Load
+from meterlake.warehouse.folders import absolute
 from meterlake.warehouse.log import LOG_SPEC, LoadLog
 from meterlake.warehouse.snapshots import SnapshotStore
 from meterlake.warehouse.table import Table
@@ -42,9 +43,10 @@ class Warehouse:
         if namespace.count(".") != 1:
             raise ValueError(f"the namespace must read 'catalog.schema', not {namespace!r}")
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = absolute(spark, root).rstrip("/")
         self.catalog, self.schema = namespace.split(".")
-        self.snapshots = SnapshotStore(spark, snapshot_root or f"{self.root}/snapshots")
+        snapshot_root = absolute(spark, snapshot_root or f"{self.root}/snapshots")
+        self.snapshots = SnapshotStore(spark, snapshot_root)
         self.table_format = table_format
         self.sandbox = sandbox
         self._tables: dict[tuple[str, ...], Table] = {}

@@ -25,6 +25,12 @@ class OwnFolder:
         self._file_system.delete(self._handle, True)
 
 
+def absolute(spark: SparkSession, folder: str) -> str:
+    """`folder` in a form that the catalog cannot mistake for a path below its own folder."""
+    file_system, handle = _resolve(spark, folder)
+    return folder if handle.isAbsolute() else file_system.makeQualified(handle).toString()
+
+
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below `folder` that match the glob `pattern`, relative to `folder`."""
     file_system, handle = _resolve(spark, f"{folder}/{pattern}")

@@ -56,7 +56,6 @@ def test_ranks_count_lower_rows_with_nulls_lowest(spark):
 def test_a_group_with_a_third_of_the_rows_is_spread_over_tasks(spark):
     rows = spark.range(90_000).withColumn("k", F.expr("if(id < 30000, 0, id)"))
     settings = {
-        GROUP_LIMIT_SETTING: "5000",
         "spark.sql.shuffle.partitions": "24",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }

@@ -118,6 +118,12 @@ def test_names_from_hand_edited_rows_stay_inside_the_warehouse(spark, warehouse)
     assert warehouse.table("T") is warehouse.table("t")
 
 
+def test_a_relative_root_is_fixed_before_the_catalog_sees_it(spark):
+    warehouse = Warehouse(spark, "lake/", snapshot_root="kept")
+    assert warehouse.root.startswith("file:/") and warehouse.root.endswith("/lake")
+    assert warehouse.snapshots.root.startswith("file:/")
+
+
 def test_orc_tables_in_a_folder_with_awkward_characters(spark, tmp_path):
     root = str(tmp_path / "it's 100% here")
     warehouse = Warehouse(spark, root, table_format="orc", sandbox=unique_name("test"))
