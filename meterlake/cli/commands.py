@@ -18,7 +18,6 @@ from meterlake.plans.operations import queries as operations_queries
 from meterlake.plans.operations.control import listing
 from meterlake.plans.quality import queries as quality_queries
 from meterlake.sources import queries as source_queries
-from meterlake.sources.warehouse import WarehouseSource
 from meterlake.streaming.inbox import Inbox
 from meterlake.streaming.sinks import await_all
 
@@ -132,19 +131,15 @@ def check_source(context: Context) -> None:
 def report(context: Context) -> None:
     """Run an analysis on a source, on the warehouse's control table and log, or on both."""
     function = REPORTS[context.options.name]
-    if context.options.warehouse:
-        data = WarehouseSource(context.warehouse, context.source if context.has_source else None)
-    else:
-        data = context.source
     clock = {"now": context.now} if "now" in inspect.signature(function).parameters else {}
-    _emit(context, function(context.spark, data, **clock))
+    _emit(context, function(context.spark, context.all_tables, **clock))
 
 
 def stream(context: Context) -> None:
     """Keep a table current from the files that arrive in <inbox>/<source table>."""
-    given, warehouse = context.options, context.warehouse
-    source = WarehouseSource(warehouse, context.source if context.has_source else None)
-    await_all(Inbox(given.inbox, source, warehouse).start(given.name, given.every))
+    given = context.options
+    inbox = Inbox(given.inbox, context.all_tables, context.warehouse)
+    await_all(inbox.start(given.name, given.every))
 
 
 def _load(context: Context, entry_point: Callable[..., RunReport]) -> None:

@@ -20,6 +20,7 @@ from meterlake.sources.files import ParquetSource
 from meterlake.sources.jdbc import JdbcSource
 from meterlake.sources.ranges import Split
 from meterlake.sources.schemas import NATIVE_TABLE_NAMES
+from meterlake.sources.warehouse import WarehouseSource
 from meterlake.warehouse.catalog import DEFAULT_NAMESPACE, Warehouse
 
 BUILT_IN_JOBS = {job.name: job for job in (BASELINE_JOB, MIRROR_JOB)}
@@ -53,6 +54,7 @@ def add_source_options(parser: ArgumentParser) -> None:
     place = group.add_mutually_exclusive_group()
     place.add_argument("--source-folder", metavar="FOLDER", help="holds one <table>.parquet each")
     place.add_argument("--jdbc-url", metavar="URL")
+    place.add_argument("--source-mirror", action="store_true", help="the warehouse's raw_ tables")
     group.add_argument("--password-env", metavar="NAME", help="variable that holds the password")
     add_pairs(group, "--jdbc-option", "KEY=VALUE", "a JDBC option, such as user")
     add_pairs(group, "--table-name", "TABLE=NAME", "a table's name, if not the billing system's")
@@ -109,18 +111,25 @@ class Context:
             self.spark, given.warehouse, given.namespace, given.snapshot_root, given.table_format
         )
 
-    @property
-    def has_source(self) -> bool:
-        """Whether a source was named."""
-        return bool(self.options.source_folder or self.options.jdbc_url)
-
     @cached_property
     def source(self) -> Source:
-        """The folder or database to read from."""
-        if not self.has_source:
-            raise UsageError("this command needs --source-folder or --jdbc-url")
-        folder = self.options.source_folder
-        return ParquetSource(self.spark, folder) if folder else self.database
+        """The folder, database or mirror to read the billing tables from."""
+        if self.options.source_folder:
+            return ParquetSource(self.spark, self.options.source_folder)
+        if self.options.jdbc_url:
+            return self.database
+        if self.options.source_mirror:
+            return WarehouseSource(self.warehouse)
+        raise UsageError("this command needs --source-folder, --jdbc-url or --source-mirror")
+
+    @cached_property
+    def all_tables(self) -> Source:
+        """The billing tables, with the warehouse's control table and log if there is one."""
+        given = self.options
+        if given.warehouse is None:
+            return self.source
+        elsewhere = given.source_folder or given.jdbc_url
+        return WarehouseSource(self.warehouse, self.source if elsewhere else None)
 
     @cached_property
     def database(self) -> JdbcSource:

@@ -5,6 +5,7 @@ from operator import methodcaller
 
 from meterlake.jobs.definition import Job, LoadDefinition
 from meterlake.sources.schemas import BILLING_TABLES
+from meterlake.sources.warehouse import MIRROR_PREFIX
 
 
 def mirror_job(name: str, tables: Mapping[str, str]) -> Job:
@@ -14,7 +15,7 @@ def mirror_job(name: str, tables: Mapping[str, str]) -> Job:
     """
     loads = [
         LoadDefinition(
-            table=f"raw_{table}",
+            table=MIRROR_PREFIX + table,
             columns=columns,
             query_key=f"all_{table}",
             query=methodcaller("table", table),

@@ -10,21 +10,24 @@ from pyspark.sql import functions as F
 GROUP_LIMIT_SETTING = "spark.meterlake.maxGroupRows"
 
 _NEGLIGIBLE_ROWS = 10_000
-_BUCKET_BITS = 16
-
-# The finest share that buckets can tell from an even spread.
-_MOST_SHARES = 2**_BUCKET_BITS // 4
+_MOST_SHARES = 10_000
+_BUCKETS_PER_SHARE = 6
 
 
 def may_have_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     """False only if every group of `rows` fits one task.
 
-    Rows are counted in 2^16 buckets of keys, and no group is larger than its bucket. That reads
-    only the key columns and shuffles next to nothing.
+    Rows are counted in a few buckets of keys per shuffle partition, and no group is larger than
+    its bucket. That reads only the key columns and shuffles next to nothing.
     """
-    bucket = F.shiftright(F.xxhash64(*keys), 64 - _BUCKET_BITS)
+    spark = rows.sparkSession
+    shares = _shares(spark)
+    bucket = F.shiftright(F.xxhash64(*keys), 64 - (shares * _BUCKETS_PER_SHARE).bit_length())
     largest, total = rows.groupBy(bucket).count().agg(F.max("count"), F.sum("count")).first()
-    return total is not None and largest > _group_limit(rows.sparkSession, total)
+    if total is None:
+        return False
+    limit = spark.conf.get(GROUP_LIMIT_SETTING, None) or max(total // shares, _NEGLIGIBLE_ROWS)
+    return largest > int(limit)
 
 
 def colocated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -35,9 +38,7 @@ def colocated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows if may_have_large_group(rows, keys) else rows.repartition(*keys)
 
 
-def _group_limit(spark: SparkSession, total_rows: int) -> int:
-    if limit := spark.conf.get(GROUP_LIMIT_SETTING, None):
-        return int(limit)
+def _shares(spark: SparkSession) -> int:
+    """Into how many even parts the session cuts a shuffle. Some platforms say 'auto'."""
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
-    shares = min(int(partitions), _MOST_SHARES) if partitions.isdigit() else _MOST_SHARES
-    return max(total_rows // shares, _NEGLIGIBLE_ROWS)
+    return min(int(partitions), _MOST_SHARES) if partitions.isdigit() else _MOST_SHARES

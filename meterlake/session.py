@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Beyond 2,000 shuffle partitions, tasks otherwise report average sizes, which hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Files of ids and codes are far smaller than their rows; do not broadcast by file size alone.
+    "spark.sql.sources.fileCompressionFactor": "4",
     # Unlike the INT96 default, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The streams drop no late row, so their state must be able to outgrow the heap.

@@ -2,7 +2,7 @@
 
 import os
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,19 +37,24 @@ class ParquetSource:
         return rows if where is None else rows.where(where)
 
     def query(self, sql: str) -> DataFrame:
-        """Run Spark SQL in which the declared tables go by their names.
-
-        The names are bound for this statement alone. Session-wide views would let two jobs with
-        different sources read each other's tables.
-        """
-        words = set(re.findall(r"\w+", sql.lower()))
-        tables = {name: self.table(name) for name in self.schemas if name.lower() in words}
-        statement = sql.strip().removesuffix(";")
-        if not tables:
-            return self.spark.sql(statement)
-        bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-        verbatim = statement.replace("{", "{{").replace("}", "}}")
-        return self.spark.sql(f"WITH {bindings} SELECT * FROM (\n{verbatim}\n)", **tables)
+        """Run Spark SQL in which the declared tables go by their names."""
+        return query_over(self.spark, self, self.schemas, sql)
+
+
+def query_over(spark: SparkSession, source: Source, names: Iterable[str], sql: str) -> DataFrame:
+    """Run Spark SQL in which `names` stand for those tables of `source`.
+
+    The names are bound for this statement alone. Session-wide views would let two jobs with
+    different sources read each other's tables.
+    """
+    words = set(re.findall(r"\w+", sql.lower()))
+    tables = {name: source.table(name) for name in names if name.lower() in words}
+    statement = sql.strip().removesuffix(";")
+    if not tables:
+        return spark.sql(statement)
+    bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
+    verbatim = statement.replace("{", "{{").replace("}", "}}")
+    return spark.sql(f"WITH {bindings} SELECT * FROM (\n{verbatim}\n)", **tables)
 
 
 def open_source(spark: SparkSession, data: Data) -> Source:

@@ -1,28 +1,35 @@
-"""A live warehouse as a source, so that reports need no export of its control table and log."""
+"""A live warehouse as a source, so that analyses need neither an export nor the database."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 
 from meterlake.sources import Source
-from meterlake.warehouse.catalog import CONTROL_TABLE, LOG_TABLE, Warehouse
+from meterlake.sources.files import KNOWN_TABLES, query_over
+from meterlake.sources.schemas import BILLING_TABLES
+from meterlake.warehouse.catalog import LOG_TABLE, Warehouse
+
+# The mirror job copies each source table to a table of its name with this prefix.
+MIRROR_PREFIX = "raw_"
 
 
 @dataclass(frozen=True)
 class WarehouseSource:
-    """The warehouse's bookkeeping tables, and the tables of the `billing` source if given."""
+    """The warehouse's tables. Billing tables come from `billing`, or else from their mirrors."""
 
     warehouse: Warehouse
     billing: Source | None = None
 
     def table(self, name: str, where: Column | None = None) -> DataFrame:
         """The rows of one table that meet `where`; the log has attempts in their current state."""
-        if self.billing is not None and name not in (CONTROL_TABLE, LOG_TABLE):
-            return self.billing.table(name, where)
+        if name in BILLING_TABLES:
+            if self.billing is not None:
+                return self.billing.table(name, where)
+            name = MIRROR_PREFIX + name
         warehouse = self.warehouse
         rows = warehouse.log.attempts() if name == LOG_TABLE else warehouse.table(name).read()
         return rows if where is None else rows.where(where)
 
     def query(self, sql: str) -> DataFrame:
-        """Run Spark SQL in which tables go by their full names in the catalog."""
-        return self.warehouse.spark.sql(sql)
+        """Run Spark SQL. Billing and bookkeeping tables go by bare names, others by full ones."""
+        return query_over(self.warehouse.spark, self, KNOWN_TABLES, sql)

@@ -111,8 +111,11 @@ class LoadLog:
         return self._close(self.attempts().where(stale), now, _failure(ABANDONED))
 
     def compact(self) -> int:
-        """Fold the log's many small files into one row per attempt. No job may run meanwhile."""
-        return self.table.replace(self.attempts())
+        """Fold the log's many small files into one row per attempt. No job may run meanwhile.
+
+        The new files are in order of time, so that a check of the last hour skips nearly all.
+        """
+        return self.table.replace(self.attempts().orderBy("fecha_inicio", "id_log"))
 
     def _close(self, attempts: DataFrame, now: datetime, outcome: Mapping[str, Any]) -> int:
         duration = seconds_between("fecha_inicio", F.lit(now)).cast("double")

@@ -65,6 +65,12 @@ def test_an_existing_control_table_and_log_are_adopted_once(command, awkward_dat
     assert command("report recent_attempts") == command(exported, on_warehouse=False)
 
 
+def test_jobs_and_reports_can_run_on_the_mirror(command, source):
+    assert json.loads(command(f"run --job source_mirror {source} --parallel 10"))["exitosas"] == 10
+    assert json.loads(command(f"run {OWN} --source-mirror"))["loads"][0]["filas"] == 2
+    assert "3.333333" in command("report peer_average")
+
+
 def test_history_commands_fill_their_tables(command, source, tmp_path):
     inbox = tmp_path / "inbox" / "reviews"
     inbox.mkdir(parents=True)
