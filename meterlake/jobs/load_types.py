@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from meterlake.codes import CHILD, FULL_OVERWRITE, INCREMENTAL, QUARANTINE
 from meterlake.jobs.definition import INCREMENT_COLUMN
 from meterlake.jobs.run import Outcome, Run
-from meterlake.operators.conform import AUDIT_COLUMNS, conform_or_reject, with_audit_columns
+from meterlake.operators.conform import conform_or_reject, with_audit_columns
 from meterlake.operators.keyed import lookup
 from meterlake.warehouse.catalog import Warehouse
 from meterlake.warehouse.control import Load
 from meterlake.warehouse.layout import TableSpec
+from meterlake.warehouse.marks import Mark
 from meterlake.warehouse.snapshots import Snapshot
 from meterlake.warehouse.table import Table
 
@@ -114,21 +115,13 @@ def append_increment(context: LoadContext, extract: Extract) -> Loaded:
     if context.target.layout.partition_by != [INCREMENT_COLUMN]:
         raise ValueError(f"{context.target.name} is not partitioned by {INCREMENT_COLUMN}")
     rows = extract()
-    mark_type = rows.select(name).schema[0].dataType
-    marks = context.warehouse.target(context.load, MARK_SUFFIX).ensure(
-        TableSpec(f"{INCREMENT_COLUMN} INT, mark {mark_type.simpleString()}, {AUDIT_COLUMNS}")
-    )
-    last = next(iter(marks.read().toArrow().to_pylist()), {INCREMENT_COLUMN: 0, "mark": None})
-    number, mark = last[INCREMENT_COLUMN] + 1, F.lit(last["mark"]).cast(mark_type)
-    if number > 1:
-        rows = rows.where(F.isnotnull(name) if last["mark"] is None else F.col(name) > mark)
-
-    snapshot = context.snapshot(rows)
-    numbered = {INCREMENT_COLUMN: F.lit(number)}
-    increment = context.stamped(snapshot.rows).withColumns(numbered)
+    mark_table = context.warehouse.target(context.load, MARK_SUFFIX)
+    mark = Mark.stored_in(mark_table, rows.select(name).schema[0])
+    snapshot = context.snapshot(rows.where(mark.is_new()))
+    number = mark.increments + 1
+    increment = context.stamped(snapshot.rows).withColumn(INCREMENT_COLUMN, F.lit(number))
     written = context.target.replace(increment, {INCREMENT_COLUMN: number})
-    new_mark = snapshot.rows.agg(F.greatest(F.max(name), mark).alias("mark"))
-    marks.replace(context.stamped(new_mark).withColumns(numbered))
+    mark.advance(snapshot.rows)
     return Loaded(snapshot, written)
 
 

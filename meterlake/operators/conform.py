@@ -35,6 +35,11 @@ def with_audit_columns(rows: DataFrame, run_id: str, now: datetime) -> DataFrame
     return rows.withColumns({"_ingestion_timestamp": F.lit(now), "_run_id": F.lit(run_id)})
 
 
+def without_audit_columns(rows: DataFrame) -> DataFrame:
+    """A target's rows as their query gave them."""
+    return rows.drop("_ingestion_timestamp", "_run_id")
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Select the schema's columns by name, in its order and with its types; drop the others.
 

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 
+from meterlake.operators.conform import without_audit_columns
 from meterlake.sources import Source
 from meterlake.sources.files import KNOWN_TABLES, query_over
 from meterlake.sources.schemas import BILLING_TABLES
@@ -22,12 +23,13 @@ class WarehouseSource:
 
     def table(self, name: str, where: Column | None = None) -> DataFrame:
         """The rows of one table that meet `where`; the log has attempts in their current state."""
-        if name in BILLING_TABLES:
-            if self.billing is not None:
-                return self.billing.table(name, where)
-            name = MIRROR_PREFIX + name
-        warehouse = self.warehouse
-        rows = warehouse.log.attempts() if name == LOG_TABLE else warehouse.table(name).read()
+        if name not in BILLING_TABLES:
+            is_log = name == LOG_TABLE
+            rows = self.warehouse.log.attempts() if is_log else self.warehouse.table(name).read()
+        elif self.billing is None:
+            rows = without_audit_columns(self.warehouse.table(MIRROR_PREFIX + name).read())
+        else:
+            return self.billing.table(name, where)
         return rows if where is None else rows.where(where)
 
     def query(self, sql: str) -> DataFrame:

@@ -68,7 +68,7 @@ def test_an_existing_control_table_and_log_are_adopted_once(command, awkward_dat
 def test_jobs_and_reports_can_run_on_the_mirror(command, source):
     assert json.loads(command(f"run --job source_mirror {source} --parallel 10"))["exitosas"] == 10
     assert json.loads(command(f"run {OWN} --source-mirror"))["loads"][0]["filas"] == 2
-    assert "3.333333" in command("report peer_average")
+    assert "3.333333" in command("report baseline_comparison")
 
 
 def test_history_commands_fill_their_tables(command, source, tmp_path):
