@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake.sources.files import KNOWN_TABLES
 
 # A backlog is worked off in batches of this size, which also bounds what one key can send a task.
-DEFAULT_BATCH_BYTES = 16 * 2**30
+DEFAULT_BATCH_BYTES = 4 * 2**30
 
 
 def read_feed(

@@ -12,6 +12,7 @@ from meterlake.codes import FULL_OVERWRITE
 from meterlake.functions.names import quoted
 from meterlake.session import literal_frame
 from meterlake.warehouse import mutations
+from meterlake.warehouse.folders import claim
 from meterlake.warehouse.layout import TableSpec
 from meterlake.warehouse.schemas import CONTROL_COLUMNS
 from meterlake.warehouse.table import Table
@@ -100,10 +101,7 @@ class ControlTable:
         return found[0]
 
     def seed(self, loads: Sequence[Load], now: datetime) -> None:
-        """Insert the loads whose table no row names yet, so that edits made by hand survive.
-
-        They get the next ids in turn. So add new jobs one at a time; once seeded, a job only reads.
-        """
+        """Insert the loads whose table no row names yet, so that edits made by hand survive."""
         new_ids = self._new_ids(loads)
         if missing := [load for load in loads if load.table in new_ids]:
             self.table.append(self._rows(missing, new_ids, now))
@@ -119,14 +117,20 @@ class ControlTable:
         mutations.update_where(self.table, listed, {"job_name": F.lit(job_name)})
 
     def _new_ids(self, loads: Sequence[Load]) -> dict[str, int]:
-        """The id for each table of `loads` that no row names."""
+        """The next ids, in turn, for the tables of `loads` that no row names.
+
+        Each id is claimed first, because another new job may have read the same highest id.
+        """
         tables, name = [load.table for load in loads], F.col("tabla_destino")
         if len(set(tables)) < len(tables):
             raise ValueError(f"two loads name the same table in {tables}")
         figures = F.max("id_carga"), F.collect_set(F.when(name.isin(tables), name))
         highest, present = self.table.read().agg(*figures).first()
         absent = (table for table in tables if table not in present)
-        return dict(zip(absent, count((highest or 0) + 1)))
+        spark, claims = self.table.spark, f"{self.table.folder}/claimed_ids"
+        following = count((highest or 0) + 1)
+        free = (number for number in following if claim(spark, f"{claims}/{number}"))
+        return dict(zip(absent, free))
 
     def _rows(self, loads: Sequence[Load], ids: Mapping[str, int], now: datetime) -> DataFrame:
         rows = (

@@ -1,5 +1,6 @@
 """Folder operations on whichever file system Spark itself would use for a path."""
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from meterlake.session import unique_name
@@ -31,6 +32,17 @@ def absolute(spark: SparkSession, folder: str) -> str:
     return folder if handle.isAbsolute() else file_system.makeQualified(handle).toString()
 
 
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty file at `path`; false if somebody else was first."""
+    file_system, handle = _resolve(spark, path)
+    try:
+        return file_system.createNewFile(handle)
+    except Py4JJavaError:
+        if file_system.exists(handle):
+            return False
+        raise
+
+
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below `folder` that match the glob `pattern`, relative to `folder`."""
     file_system, handle = _resolve(spark, f"{folder}/{pattern}")

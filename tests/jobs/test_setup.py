@@ -4,11 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlake.clock import utc
-from meterlake.jobs.daily import BASELINE_JOB, PEER_LOAD
+from meterlake.jobs.daily import BASELINE_JOB, INDIVIDUAL_LOAD, PEER_LOAD
+from meterlake.jobs.definition import Job
 from meterlake.jobs.setup import NotReadyError, reseed, set_up
 from meterlake.warehouse import mutations
 from meterlake.warehouse.control import CONTROL_SPEC
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, reopened
 
 MONDAY, TUESDAY = utc(2025, 6, 2), utc(2025, 6, 3)
 SHOWN = ["id_carga", "activa", "orden_ejecucion", "fecha_creacion", "fecha_modificacion"]
@@ -32,6 +33,18 @@ def test_a_job_whose_tables_all_belong_to_another_is_not_ready(warehouse):
         set_up(warehouse, replace(BASELINE_JOB, name="latecomer"), MONDAY)
 
 
+def test_two_new_jobs_that_set_up_at_once_get_different_ids(warehouse, monkeypatch):
+    control, append = warehouse.control.table, warehouse.control.table.append
+
+    def overtaken_before_appending(rows):
+        set_up(reopened(warehouse), Job("quick", [INDIVIDUAL_LOAD]), MONDAY)
+        append(rows)
+
+    monkeypatch.setattr(control, "append", overtaken_before_appending)
+    set_up(warehouse, Job("slow", [PEER_LOAD]), MONDAY)
+    assert_rows(control.read().select("job_name", "id_carga"), ("slow", 1), ("quick", 2))
+
+
 def test_a_job_cannot_declare_one_table_twice(warehouse):
     with pytest.raises(ValueError, match="same table"):
         set_up(warehouse, replace(BASELINE_JOB, loads=[PEER_LOAD, PEER_LOAD]), MONDAY)
