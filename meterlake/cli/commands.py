@@ -8,7 +8,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from meterlake.cli.options import Context
+from meterlake.cli.options import Context, UsageError
 from meterlake.jobs import daily, refresh, registers, setup, validation
 from meterlake.jobs.backfill import backfill_peer_baseline
 from meterlake.jobs.run import LoadsFailedError, RunReport
@@ -66,6 +66,16 @@ def adopt(context: Context) -> None:
     setup.adopt(context.warehouse, context.source)
 
 
+def edit(context: Context) -> None:
+    """Enable, disable or reorder one of a job's loads."""
+    given, control = context.options, context.warehouse.control
+    asked = {"enabled": given.enabled, "order": given.order}
+    changes = {name: value for name, value in asked.items() if value is not None}
+    if not changes:
+        raise UsageError("this command needs --enabled, --no-enabled or --order")
+    control.edit(control.find(context.job.name, given.table), context.now, **changes)
+
+
 def reseed(context: Context) -> None:
     """Put a job's control rows back as declared, undoing edits."""
     owners = {job: tables.split(",") for job, tables in context.options.owner}

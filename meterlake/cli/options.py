@@ -17,7 +17,7 @@ from meterlake.jobs.run import Run
 from meterlake.session import build_session
 from meterlake.sources import Source
 from meterlake.sources.files import ParquetSource
-from meterlake.sources.jdbc import JdbcSource
+from meterlake.sources.jdbc import DEFAULT_CONNECTIONS, JdbcSource, billing_splits
 from meterlake.sources.ranges import Split
 from meterlake.sources.schemas import NATIVE_TABLE_NAMES
 from meterlake.sources.warehouse import WarehouseSource
@@ -58,7 +58,8 @@ def add_source_options(parser: ArgumentParser) -> None:
     group.add_argument("--password-env", metavar="NAME", help="variable that holds the password")
     add_pairs(group, "--jdbc-option", "KEY=VALUE", "a JDBC option, such as user")
     add_pairs(group, "--table-name", "TABLE=NAME", "a table's name, if not the billing system's")
-    add_pairs(group, "--split", "TABLE=COLUMN:PARTS[:TIEBREAK]", "read a table in parallel")
+    group.add_argument("--connections", type=int, default=DEFAULT_CONNECTIONS, help="per table")
+    add_pairs(group, "--split", "TABLE=COLUMN:PARTS[:TIEBREAK]", "split one table differently")
 
 
 def add_job_options(parser: ArgumentParser) -> None:
@@ -142,7 +143,8 @@ class Context:
             if given.password_env not in os.environ:
                 raise UsageError(f"the variable {given.password_env} is not set")
             settings["password"] = os.environ[given.password_env]
-        splits = {table: _split(text) for table, text in given.split}
+        splits = billing_splits(given.connections)
+        splits |= {table: _split(text) for table, text in given.split}
         names = NATIVE_TABLE_NAMES | dict(given.table_name)
         return JdbcSource(self.spark, given.jdbc_url, settings, names, splits)
 

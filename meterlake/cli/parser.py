@@ -1,7 +1,7 @@
 """The commands and their options."""
 
 import shlex
-from argparse import ArgumentParser, RawDescriptionHelpFormatter
+from argparse import ArgumentParser, BooleanOptionalAction, RawDescriptionHelpFormatter
 from collections.abc import Callable
 from datetime import datetime
 from functools import partial
@@ -24,25 +24,36 @@ def build_parser() -> ArgumentParser:
     )
     parser.convert_arg_line_to_args = partial(shlex.split, comments=True)
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
+    _add_job_commands(partial(_add_command, subcommands))
+    _add_data_commands(partial(_add_command, subcommands))
+    return parser
+
+
+def _add_command(subcommands, name: str, command: Callable, *groups: Callable) -> ArgumentParser:
+    added = subcommands.add_parser(
+        name,
+        help=command.__doc__,
+        description=command.__doc__,
+        formatter_class=RawDescriptionHelpFormatter,
+    )
+    added.set_defaults(command=command)
+    for add_options in (add_session_options, *groups):
+        add_options(added)
+    return added
 
-    def add(name: str, command: Callable, *groups: Callable) -> ArgumentParser:
-        added = subcommands.add_parser(
-            name,
-            help=command.__doc__,
-            description=command.__doc__,
-            formatter_class=RawDescriptionHelpFormatter,
-        )
-        added.set_defaults(command=command)
-        for add_options in (add_session_options, *groups):
-            add_options(added)
-        return added
 
+def _add_job_commands(add: Callable[..., ArgumentParser]) -> None:
     add("run", commands.run, job, source, warehouse, run, _parallel)
     add("refresh", commands.refresh_only, job, source, warehouse, run, _parallel)
     add("setup", commands.set_up, job, warehouse)
     add("adopt", commands.adopt, source, warehouse)
     add("validate", commands.validate, job, warehouse)
 
+    edit = add("edit", commands.edit, job, warehouse)
+    edit.add_argument("table")
+    edit.add_argument("--enabled", action=BooleanOptionalAction)
+    edit.add_argument("--order", type=int)
+
     reseed = add("reseed", commands.reseed, job, warehouse, _rows)
     add_pairs(reseed, "--owner", "JOB=TABLE,...", "hand the loads of these tables to a job")
 
@@ -50,6 +61,8 @@ def build_parser() -> ArgumentParser:
     replay.add_argument("table")
     replay.add_argument("from_run", help="the run whose snapshot to restore")
 
+
+def _add_data_commands(add: Callable[..., ArgumentParser]) -> None:
     diff = add("diff", commands.diff, warehouse, _rows, _output)
     for name in ("table", "old_run", "new_run"):
         diff.add_argument(name)
@@ -72,7 +85,6 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inbox", required=True, metavar="FOLDER")
     stream.add_argument("--every", help="such as '1 minute'; default: stop when up to date")
-    return parser
 
 
 def _parallel(parser: ArgumentParser) -> None:

@@ -19,6 +19,30 @@ DEFAULT_OPTIONS = {"fetchsize": "10000"}
 # The histogram that balances a split has this many bars per part.
 CELLS_PER_PART = 32
 
+DEFAULT_CONNECTIONS = 8
+
+# For each billing table that grows, the column to split it by and the one to split a hot value by.
+_SPLIT_COLUMNS = {
+    "work_orders": ("order_id", None),
+    "activities": ("order_activity_id", None),
+    "reviews": ("orcracti", "orcrpeco"),
+    "subscriptions": ("sesunuse", None),
+    "products": ("product_id", None),
+    "addresses": ("address_id", None),
+    "peer_stats": ("cpscubge", "cpscmeco"),
+    "consumption_history": ("hcppsesu", "hcpppeco"),
+}
+
+
+def billing_splits(connections: int = DEFAULT_CONNECTIONS) -> dict[str, Split]:
+    """How to read each large billing table over `connections`; with one, as a single statement."""
+    if connections <= 1:
+        return {}
+    return {
+        table: Split(column, connections, tiebreak)
+        for table, (column, tiebreak) in _SPLIT_COLUMNS.items()
+    }
+
 
 class SourceUnreachableError(ConnectionError):
     """The database did not answer a probe."""
@@ -36,7 +60,7 @@ class JdbcSource:
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     table_names: Mapping[str, str] = field(default_factory=NATIVE_TABLE_NAMES.copy)
-    splits: Mapping[str, Split] = field(default_factory=dict)
+    splits: Mapping[str, Split] = field(default_factory=billing_splits)
 
     def table(self, name: str, where: Column | None = None) -> DataFrame:
         """One table; a billing table with the declared types of those columns that it has.

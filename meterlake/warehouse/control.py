@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from itertools import count
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -111,6 +112,12 @@ class ControlTable:
         seeds = self._rows(loads, self._new_ids(loads), now)
         mutations.upsert(self.table, seeds, _SEED_KEY, _RESET_COLUMNS)
 
+    def edit(self, load: Load, now: datetime, **changes: Any) -> None:
+        """Change attributes of a stored load, such as `enabled=False`. Set-up keeps the change."""
+        values = {_COLUMN_OF[name]: F.lit(value) for name, value in changes.items()}
+        is_load = F.col("id_carga") == load.id
+        mutations.update_where(self.table, is_load, values | {"fecha_modificacion": F.lit(now)})
+
     def assign_job(self, job_name: str, tables: Sequence[str]) -> None:
         """Hand the loads of `tables` to a job, leaving their modification time."""
         listed = F.col("tabla_destino").isin(list(tables))

@@ -79,8 +79,9 @@ def test_the_daily_job_runs_on_a_database_with_only_decimals_and_fewer_columns(
         numbers = [column for column, kind in rows.dtypes if kind.endswith("int")]
         untyped = {column: F.col(column).cast("decimal(31,5)") for column in numbers}
         store(database_url, native_name, rows.withColumns(untyped))
-    splits = {"activities": Split("product_id", 3, "order_activity_id")}
-    run_job(BASELINE_JOB, JdbcSource(spark, database_url, splits=splits), warehouse, Run())
+    source = JdbcSource(spark, database_url)
+    assert source.table("consumption_history").rdd.getNumPartitions() > 4
+    run_job(BASELINE_JOB, source, warehouse, Run())
     statements = [sql.PEER_AVERAGE_SQL, sql.INDIVIDUAL_AVERAGE_SQL]
     for load, statement in zip(BASELINE_JOB.loads, statements):
         loaded = warehouse.table(load.table).read().drop("_ingestion_timestamp", "_run_id")

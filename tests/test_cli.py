@@ -54,7 +54,9 @@ def test_a_job_of_ones_own_through_good_and_bad_days(command, source, empty_data
     assert "|0.75" in command("report load_freshness")
     assert "closed 0" in command("close-stale")
     assert "holds 4" in command("compact-log")
-    assert "|orders" in command(f"reseed {OWN}")
+    command(f"edit orders --no-enabled --order 5 {OWN}")
+    assert json.loads(command(f"run {OWN} {source}"))["total"] == 0
+    assert "|true" in command(f"reseed {OWN}")
     assert len(command("superseded orders").splitlines()) == 3
 
 
@@ -105,6 +107,7 @@ def test_check_source(command, database_url):
     "line",
     [
         "run",
+        "edit orders",
         "run --job absent.module:job",
         "run --jdbc-url x --split activities=product_id",
         "run --jdbc-url x --password-env METERLAKE_TEST_UNSET",
