@@ -25,6 +25,20 @@ class OwnFolder:
         """Remove the folder with all that was written to it."""
         self._file_system.delete(self._handle, True)
 
+    def remove_at_exit(self) -> None:
+        """Remove the folder when the application ends; until then lazy results may read it."""
+        self._file_system.deleteOnExit(self._handle)
+
+    def add_file(self, name: str, content: bytes) -> str:
+        """Write a small file into the folder, and return its path."""
+        path = f"{self.path}/{name}"
+        stream = self._file_system.create(_resolve(self._spark, path)[1], False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return path
+
 
 def absolute(spark: SparkSession, folder: str) -> str:
     """`folder` in a form that the catalog cannot mistake for a path below its own folder."""
@@ -32,6 +46,12 @@ def absolute(spark: SparkSession, folder: str) -> str:
     return folder if handle.isAbsolute() else file_system.makeQualified(handle).toString()
 
 
+def qualified(spark: SparkSession, folder: str) -> str:
+    """`folder` as a URI, which means the same to code that lacks Spark's default file system."""
+    file_system, handle = _resolve(spark, folder)
+    return file_system.makeQualified(handle).toString()
+
+
 def claim(spark: SparkSession, path: str) -> bool:
     """Create an empty file at `path`; false if somebody else was first."""
     file_system, handle = _resolve(spark, path)

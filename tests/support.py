@@ -125,3 +125,25 @@ def final_plan(rows):
     """The physical plan that adaptive execution ended up with."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def plan_nodes(rows):
+    """Run `rows`, and return the operators of the plan that adaptive execution ended up with."""
+    rows.collect()
+    nodes, waiting = [], [rows._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        else:
+            nodes.append(node)
+            waiting += (node.children().apply(i) for i in range(node.children().size()))
+    return nodes
+
+
+def shuffled_rows(rows):
+    """How many rows each shuffle moved when `rows` ran."""
+    shuffles = (node for node in plan_nodes(rows) if node.nodeName() == "Exchange")
+    return [node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles]
