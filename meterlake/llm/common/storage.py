@@ -10,7 +10,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.session import shared_folder
-from meterlake.warehouse.folders import OwnFolder
+from meterlake.warehouse.folders import OwnFolder, matching_paths, qualified
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -22,6 +22,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return folder
 
 
+def claim_folder(spark: SparkSession, folder: str) -> str:
+    """The URI of a folder to write into. One that holds anything is refused, never cleared."""
+    if matching_paths(spark, folder, "*"):
+        raise FileExistsError(f"{folder} is not empty")
+    return qualified(spark, folder)
+
+
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once into a scratch table, and read them from there.
 

@@ -5,16 +5,21 @@ embedding) and `pages` (page_id, url, html). Where an operator makes bulky outpu
 a checksum of it, by which two runs can be compared.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.llm.common.storage import scratch_folder
 from meterlake.llm.common.tokenizer import tokenizer_file
 from meterlake.llm.exact_dedup import find_exact_copies
 from meterlake.llm.html import main_text
+from meterlake.llm.jaccard import similar_groups
+from meterlake.llm.language_model import train_language_model
 from meterlake.llm.mixing import Mix, mix_sources
+from meterlake.llm.neighbours import build_index
 from meterlake.llm.packing import pack_documents
+from meterlake.llm.suffix_dedup import remove_repeated_passages
 from meterlake.llm.token_files import read_token_files, write_token_files
+from meterlake.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, toxicity_score
 from meterlake.sources.files import Data, read_table
 
 
@@ -28,6 +33,21 @@ def exact_copies(spark: SparkSession, sf_dir: Data) -> DataFrame:
     return find_exact_copies(read_table(spark, sf_dir, "documents"))
 
 
+def nearest_vectors(spark: SparkSession, sf_dir: Data) -> DataFrame:
+    """The five nearest embeddings, among all, of each one whose id is divisible by 50."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return build_index(vectors).search(vectors.where(F.col("vec_id") % 50 == 0), count=5)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: Data) -> DataFrame:
+    """How toxic each document is. The labels of the `held_out` ones played no part."""
+    documents = read_table(spark, sf_dir, "documents")
+    model = toxicity_model(documents, read_table(spark, sf_dir, "labels"))
+    score = toxicity_score(model, "text").alias("score")
+    scores = documents.select("doc_id", _in_fold(0).alias("held_out"), score)
+    return scores.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
 def source_mix(spark: SparkSession, sf_dir: Data) -> DataFrame:
     """How many words the training mix takes from each document."""
     return training_mix(read_table(spark, sf_dir, "documents")).report()
@@ -40,6 +60,18 @@ def page_texts(spark: SparkSession, sf_dir: Data) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def repeated_passages(spark: SparkSession, sf_dir: Data) -> DataFrame:
+    """What each document loses of the 50-byte strings that an earlier document has too."""
+    cleaned = remove_repeated_passages(read_table(spark, sf_dir, "documents"), window=50)
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def token_file_contents(spark: SparkSession, sf_dir: Data) -> DataFrame:
     """Write all documents as token files, and tell what reading them back gives for each."""
     folder = scratch_folder(spark, "token_files").path
@@ -48,6 +80,34 @@ def token_file_contents(spark: SparkSession, sf_dir: Data) -> DataFrame:
     return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def language_model_scores(spark: SparkSession, sf_dir: Data) -> DataFrame:
+    """How likely each document is under a trigram model of all that are not `held_out`."""
+    documents, held_out = read_table(spark, sf_dir, "documents"), _in_fold(1)
+    folder = scratch_folder(spark, "language_model").path
+    model = train_language_model(documents.where(~held_out), folder, order=3)
+    scored = documents.select("doc_id", model.scores("text").alias("scores"))
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "scores.n_tokens",
+        "scores.n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "scores.base_score",
+        "scores.score",
+        "scores.perplexity",
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: Data) -> DataFrame:
+    """Each document's group, linking those that share 75% of their five-word shingles."""
+    return similar_groups(read_table(spark, sf_dir, "documents"), words=5, percent=75)
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model of four fifths of the labels; the rest stay unseen, to judge it by."""
+    return fit_toxicity(documents, labels.where(~_in_fold(0)))
+
+
 def training_pieces(documents: DataFrame) -> DataFrame:
     """The documents as pieces of byte-level sequences, each with its ids and their checksum."""
     pieces = pack_documents(documents, tokenizer_file("byte_bpe_50k.json"), end_id=0, capacity=1024)
@@ -67,3 +127,8 @@ def training_mix(documents: DataFrame) -> Mix:
     """One and a half times the corpus, its sources weighing 5, 2, 1, 5, ... in name order."""
     weight = F.array(F.lit(5), F.lit(2), F.lit(1))[F.col("source_rank") % 3]
     return mix_sources(documents, weight, scale=1.5, max_epochs=2)
+
+
+def _in_fold(number: int) -> Column:
+    """Whether a row is in one of five folds by its `doc_id`. Without an id it is in none."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(number)

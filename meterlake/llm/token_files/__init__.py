@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from meterlake.llm.common.arrays import offsets_of, run_offsets
-from meterlake.llm.common.storage import new_file, open_file, stored
+from meterlake.llm.common.storage import claim_folder, new_file, open_file, stored
 from meterlake.llm.common.tasks import map_batches
 from meterlake.llm.common.texts import Texts, ids_and_bytes, text_slices
 from meterlake.llm.common.tokenizer import broadcast_tokenizer, encoder_for
 from meterlake.llm.token_files.frames import Frame, read_frames, write_frame
 from meterlake.operators.ordered import sum_before, with_running
-from meterlake.warehouse.folders import matching_paths, qualified
+from meterlake.warehouse.folders import qualified
 
 
 def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> None:
@@ -33,9 +33,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, en
     those without an id last. No rows give a folder that reads as no rows.
     """
     spark = documents.sparkSession
-    folder = qualified(spark, folder)
-    if matching_paths(spark, folder, "*"):
-        raise FileExistsError(f"{folder} is not empty")
+    folder = claim_folder(spark, folder)
     definition = broadcast_tokenizer(spark, tokenizer_path)
     highest_id = max(end_id, *Tokenizer.from_str(definition.value).get_vocab().values())
     id_type = np.min_scalar_type(highest_id)
