@@ -16,6 +16,7 @@ from meterlake.llm.toxicity.inputs import PADDING
 
 EMBEDDING = 8
 _HIDDEN = 16
+_FIRST_PULL = 4
 _WINDOWS_AT_ONCE = 384
 
 
@@ -48,22 +49,30 @@ class Network:
     output_bias: np.ndarray
 
     @classmethod
-    def initial(cls, words: int, grams: int, rng: np.random.Generator) -> Self:
-        """Random weights for tables of so many rows."""
+    def initial(cls, words: np.ndarray, grams: np.ndarray, rng: np.random.Generator) -> Self:
+        """Random weights, given a first guess from 0 to 1 of how toxic each word and n-gram is.
+
+        The guesses become the first feature of the embeddings. One unit of each direction starts
+        out by following them, and draws the attention: a single word is not lost among the rest.
+        """
 
         def noise(scale: float, *shape: int) -> np.ndarray:
             return scale * rng.standard_normal(shape, np.float32)
 
-        return cls(
-            word_table=noise(0.01, words, EMBEDDING),
-            gram_table=noise(0.01, grams, EMBEDDING),
-            from_input=noise(0.5, 2, 3 * _HIDDEN, 2 * EMBEDDING),
+        network = cls(
+            word_table=noise(0.01, len(words), EMBEDDING),
+            gram_table=noise(0.01, len(grams), EMBEDDING),
+            from_input=noise(0.2, 2, 3 * _HIDDEN, 2 * EMBEDDING),
             from_state=noise(0.1, 2, 3 * _HIDDEN, _HIDDEN),
             gate_bias=noise(0, 2, 3 * _HIDDEN, 1),
             query=noise(0.1, 2 * _HIDDEN),
             output=noise(0.1, 2 * _HIDDEN),
-            output_bias=noise(0, 1),
+            output_bias=noise(0, 1) - _FIRST_PULL / 2,
         )
+        network.word_table[:, 0], network.gram_table[:, 0] = words, grams
+        network.from_input[:, -_HIDDEN, ::EMBEDDING] = network.gate_bias[:, 0] = 1
+        network.query[::_HIDDEN] = network.output[::_HIDDEN] = _FIRST_PULL
+        return network
 
     def logits(self, spellings: Spellings, windows: np.ndarray) -> np.ndarray:
         """The log odds that each window, a column of word numbers, is toxic."""

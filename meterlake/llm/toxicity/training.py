@@ -21,7 +21,7 @@ _EPOCHS = 3
 _STEPS_PER_EPOCH = 60
 _TOXIC_PER_BATCH = 16
 _CLEAN_PER_BATCH = 48
-_RATE = 0.02
+_RATE = 0.01
 _EMBEDDING_RATE = 0.1
 
 
@@ -87,8 +87,7 @@ def _initial_model(reading: Reading, is_toxic: np.ndarray, rng: np.random.Genera
 
     words, word_evidence = _frequent_features(reading.words, word_counts)
     grams, gram_evidence = _frequent_features(grams, gram_counts)
-    network = Network.initial(len(words) + 1, len(grams) + 1, rng)
-    network.word_table[:-1, 0], network.gram_table[:-1, 0] = word_evidence, gram_evidence
+    network = Network.initial(np.append(word_evidence, 0), np.append(gram_evidence, 0), rng)
     return ToxicityModel(words, grams, network)
 
 

@@ -18,7 +18,7 @@ LABELS = "doc_id BIGINT, toxic INT"
 
 def test_gradients_agree_with_finite_differences():
     rng = np.random.default_rng(0)
-    shapes = vars(Network.initial(4, 6, rng))
+    shapes = vars(Network.initial(np.zeros(4), np.zeros(6), rng))
     network = Network(**{name: rng.normal(0, 0.4, value.shape) for name, value in shapes.items()})
     spellings = Spellings(np.array([0, 3, 3, 1]), np.array([0, 1, 2, 2, 3, 5]), np.array([0, 2, 4, 5, 6]))
     windows = np.array([[0, 1, 3], [1, 1, PADDING], [3, 0, PADDING], [0, PADDING, PADDING]])
