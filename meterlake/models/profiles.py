@@ -28,7 +28,6 @@ ROWS_PER_PARTITION = 50_000
 
 # Clusters are settled once at most this share of the profiles has a nearer centre than its own.
 SETTLED_SHARE = 0.01
-MAX_PASSES = 100
 
 Centres = Mapping[int, Sequence[float]]
 
@@ -57,21 +56,27 @@ def cluster_profiles(history: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     """Each series with a full year: its `cluster_id` and its `distance` to that cluster's mean.
 
     Plain k-means would spend most clusters on the few profiles with a spike. So the shapes are
-    learned without those; then all profiles join, and the clusters settle again.
+    learned without those; then all profiles join, and the clusters settle again, however many
+    passes that takes. Each pass must lower the sum of squared distances, or this raises.
     """
     profiles = checkpointed(yearly_profiles(history))
     ordinary = (F.array_max("profile") < SPIKE) & (F.array_min("profile") > 1 / SPIKE)
     centres = _shapes(profiles.where(ordinary), clusters)
-    for _ in range(MAX_PASSES):
+    previous_cost = math.inf
+    while True:
         centres = _filled_up(profiles, centres, clusters)
         assigned = profiles.withColumn("cluster_id", _nearest(centres)["cluster_id"])
         centres, sizes = _means(assigned)
-        misplaced = assigned.where(_nearest(centres)["cluster_id"] != F.col("cluster_id")).count()
+        is_misplaced = _nearest(centres)["cluster_id"] != F.col("cluster_id")
+        own_gap = _gaps(centres)[F.col("cluster_id")]
+        misplaced, cost = assigned.agg(F.count_if(is_misplaced), F.sum(own_gap)).first()
         all_in_use = _filled_up(profiles, centres, clusters) == centres
         if all_in_use and misplaced <= SETTLED_SHARE * sum(sizes):
             break
-    distance = F.sqrt(_gaps(centres)[F.col("cluster_id")])
-    return assigned.select(*SERIES, "mean_level", "cluster_id", distance.alias("distance"))
+        if not cost < previous_cost:
+            raise RuntimeError(f"the clusters do not settle; {misplaced} profiles are misplaced")
+        previous_cost = cost
+    return assigned.select(*SERIES, "mean_level", "cluster_id", F.sqrt(own_gap).alias("distance"))
 
 
 def _shapes(profiles: DataFrame, clusters: int) -> Centres:

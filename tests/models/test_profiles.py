@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from meterlake.models import profiles as profiles_module
 from meterlake.models.profiles import cluster_profiles
 from meterlake.models.queries import consumption_profile_clusters
 from meterlake.plans.baselines.sql import STANDING_AVERAGES_SQL
@@ -57,3 +58,9 @@ def test_all_clusters_are_used_even_if_every_profile_has_a_spike(spark):
 def test_few_or_no_profiles_need_fewer_clusters(spark):
     assert cluster_ids(history_of(spark, [[3] * 12, [9] * 13, [1] * 11, [0] + [1] * 11])) == [0, 0]
     assert cluster_ids(history_of(spark, [])) == []
+
+
+def test_clusters_that_cannot_settle_raise_instead_of_being_returned(spark, monkeypatch):
+    monkeypatch.setattr(profiles_module, "SETTLED_SHARE", -1)
+    with pytest.raises(RuntimeError, match="do not settle"):
+        cluster_profiles(history_of(spark, [[3] * 12, [9] * 12]))
