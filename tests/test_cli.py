@@ -8,16 +8,11 @@ import pytest
 
 import meterlake
 from meterlake.cli import main, options
-from meterlake.jobs.definition import Job, LoadDefinition
 from meterlake.session import unique_name
 from tests.plans.test_baselines import TABLES
 from tests.support import write_tables
 
-OWN_JOB = Job(
-    "orders_daily",
-    [LoadDefinition("orders", "order_id BIGINT", "orders", "SELECT * FROM work_orders")],
-)
-OWN = f"--job {__name__}:OWN_JOB"
+OWN = "--job tests.own_job:ORDERS"
 
 
 @pytest.fixture
@@ -119,7 +114,8 @@ def test_wrong_options_end_with_the_usage_code(command, line):
 
 
 def test_a_later_process_finds_the_tables_of_an_earlier_one(source, tmp_path):
-    environment = os.environ | {"PYTHONPATH": str(Path(meterlake.__file__).parents[1])}
+    paths = [str(Path(meterlake.__file__).parents[1]), os.environ.get("PYTHONPATH")]
+    environment = os.environ | {"PYTHONPATH": os.pathsep.join(filter(None, paths))}
     settings = "# one environment\n--warehouse lake\n--conf spark.sql.shuffle.partitions=2\n"
     (tmp_path / "test.options").write_text(settings)
     for line in (f"run {source}", "validate"):
