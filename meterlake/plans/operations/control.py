@@ -1,6 +1,7 @@
 """What the control table plans, and what is wrong with it."""
 
 import string
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,16 +34,17 @@ def run_plans(control: DataFrame) -> DataFrame:
 
 
 def listing(control: DataFrame, job_name: str | None = None) -> DataFrame:
-    """The loads of one job or of all. Those without a run order come first, to be noticed."""
+    """The loads of one job or of all, numbered by run order. Those without one come first."""
     if job_name is not None:
         control = control.where(F.col("job_name") == job_name)
-    return control.select(
-        "id_carga", "tabla_destino", "tipo_carga", "query_key", "activa", "orden_ejecucion"
-    ).orderBy(F.asc_nulls_first("orden_ejecucion"), "id_carga")
+    shown = ["id_carga", "tabla_destino", "tipo_carga", "query_key", "activa", "orden_ejecucion"]
+    order = [F.asc_nulls_first("orden_ejecucion"), "id_carga"]
+    numbered = with_row_number(control.select(shown), [], order, "list_position")
+    return numbered.select("list_position", *shown).orderBy("list_position")
 
 
 def control_problems(
-    control: DataFrame, supported_types: tuple[str, ...] = (FULL_OVERWRITE,)
+    control: DataFrame, supported_types: Collection[str] = (FULL_OVERWRITE,)
 ) -> DataFrame:
     """One row per enabled load and reason why it cannot run or would undo another load."""
     # Catalogs ignore the case of ASCII letters only; `lower` would also fold accented ones.

@@ -1,10 +1,12 @@
 """The operations reports, ready to run on a source or a folder of exported tables."""
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.clock import EXTRACT_TIME
+from meterlake.codes import FULL_OVERWRITE
 from meterlake.plans.operations import control, dependencies, health, incidents, runs
 from meterlake.sources.files import Data, read_table
 
@@ -19,9 +21,11 @@ def control_listing(spark: SparkSession, data: Data) -> DataFrame:
     return control.listing(_control(spark, data))
 
 
-def control_audit(spark: SparkSession, data: Data) -> DataFrame:
+def control_audit(
+    spark: SparkSession, data: Data, load_types: Collection[str] = (FULL_OVERWRITE,)
+) -> DataFrame:
     """Enabled loads that can never run, share a target or hang on a missing parent."""
-    return control.control_problems(_control(spark, data))
+    return control.control_problems(_control(spark, data), load_types)
 
 
 def recent_attempts(spark: SparkSession, data: Data) -> DataFrame:

@@ -15,8 +15,9 @@ ACTIVE_LOADS_SQL = f"""
     FROM load_control WHERE activa AND job_name IS NOT NULL"""
 
 CONTROL_LISTING_SQL = """
-    SELECT id_carga, tabla_destino, tipo_carga, query_key, activa, orden_ejecucion
-    FROM load_control ORDER BY orden_ejecucion NULLS FIRST, id_carga"""
+    SELECT row_number() OVER (ORDER BY orden_ejecucion NULLS FIRST, id_carga) AS list_position,
+        id_carga, tabla_destino, tipo_carga, query_key, activa, orden_ejecucion
+    FROM load_control ORDER BY list_position"""
 
 CONTROL_AUDIT_SQL = """
     WITH enabled AS (
