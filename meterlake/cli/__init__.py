@@ -10,6 +10,19 @@ from meterlake.jobs.run import LoadsFailedError
 from meterlake.jobs.setup import NotReadyError
 from meterlake.jobs.validation import ValidationError
 from meterlake.sources.jdbc import SourceUnreachableError
+from meterlake.streaming.inbox import NoInboxError
+from meterlake.warehouse.locks import LockedError
+from meterlake.warehouse.table import UnknownFilesError
+
+# Failures that their message explains in full, so that no traceback is printed.
+_EXPLAINED = (
+    LoadsFailedError,
+    LockedError,
+    NotReadyError,
+    SourceUnreachableError,
+    UnknownFilesError,
+    ValidationError,
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -20,9 +33,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("meterlake").setLevel(logging.INFO)
     try:
         options.command(Context(options))
-    except UsageError as error:
+    except (UsageError, NoInboxError) as error:
         parser.error(str(error))
-    except (LoadsFailedError, NotReadyError, SourceUnreachableError, ValidationError) as error:
+    except _EXPLAINED as error:
         print(f"meterlake: {error}", file=sys.stderr)
         return 1
     return 0

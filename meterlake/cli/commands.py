@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from meterlake.cli.options import Context, UsageError
 from meterlake.jobs import daily, refresh, registers, setup, validation
 from meterlake.jobs.backfill import backfill_peer_baseline
+from meterlake.jobs.load_types import LOAD_TYPES
 from meterlake.jobs.run import LoadsFailedError, RunReport
 from meterlake.models import queries as model_queries
 from meterlake.plans.baselines import queries as baseline_queries
@@ -100,8 +101,8 @@ def replay(context: Context) -> None:
 
 def diff(context: Context) -> None:
     """Compare the snapshots that two runs saved for a target."""
-    given = context.options
-    _emit(context, context.warehouse.snapshots.diff(given.table, given.old_run, given.new_run))
+    given, target = context.options, context.warehouse.table(context.options.table)
+    _emit(context, context.warehouse.snapshots.diff(target, given.old_run, given.new_run))
 
 
 def backfill(context: Context) -> None:
@@ -122,8 +123,8 @@ def close_stale(context: Context) -> None:
 
 
 def compact_log(context: Context) -> None:
-    """Fold the log's small files together, while no job is running."""
-    print(f"the log holds {context.warehouse.log.compact()} attempts")
+    """Fold together the log's small files of each day that is over."""
+    print(f"the folded days hold {context.warehouse.log.compact(context.now)} rows")
 
 
 def superseded(context: Context) -> None:
@@ -141,8 +142,9 @@ def check_source(context: Context) -> None:
 def report(context: Context) -> None:
     """Run an analysis on a source, on the warehouse's control table and log, or on both."""
     function = REPORTS[context.options.name]
-    clock = {"now": context.now} if "now" in inspect.signature(function).parameters else {}
-    _emit(context, function(context.spark, context.all_tables, **clock))
+    known = {"now": context.now, "load_types": list(LOAD_TYPES)}
+    asked = {name: known[name] for name in inspect.signature(function).parameters if name in known}
+    _emit(context, function(context.spark, context.all_tables, **asked))
 
 
 def stream(context: Context) -> None:

@@ -60,6 +60,8 @@ def add_source_options(parser: ArgumentParser) -> None:
     add_pairs(group, "--table-name", "TABLE=NAME", "a table's name, if not the billing system's")
     group.add_argument("--connections", type=int, default=DEFAULT_CONNECTIONS, help="per table")
     add_pairs(group, "--split", "TABLE=COLUMN:PARTS[:TIEBREAK]", "split one table differently")
+    group.add_argument("--source-time-zone", default="UTC", help="of times stored without one")
+    group.add_argument("--join-in-spark", action="store_true", help="extract whole tables instead")
 
 
 def add_job_options(parser: ArgumentParser) -> None:
@@ -146,7 +148,8 @@ class Context:
         splits = billing_splits(given.connections)
         splits |= {table: _split(text) for table, text in given.split}
         names = NATIVE_TABLE_NAMES | dict(given.table_name)
-        return JdbcSource(self.spark, given.jdbc_url, settings, names, splits)
+        zone, at_source = given.source_time_zone, not given.join_in_spark
+        return JdbcSource(self.spark, given.jdbc_url, settings, names, splits, zone, at_source)
 
     @property
     def job(self) -> Job:

@@ -83,7 +83,7 @@ def _add_data_commands(add: Callable[..., ArgumentParser]) -> None:
 
     stream = add("stream", commands.stream, source, warehouse)
     stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--inbox", required=True, metavar="FOLDER")
+    stream.add_argument("--inbox", metavar="FOLDER", help="default: watch the warehouse's own log")
     stream.add_argument("--every", help="such as '1 minute'; default: stop when up to date")
 
 

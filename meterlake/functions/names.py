@@ -23,6 +23,15 @@ def path_segment(name: str) -> str:
     return re.sub(r"^[_.]|[^A-Za-z0-9_.-]", lambda match: f"~{ord(match[0]):x}~", name)
 
 
-def metastore_name(name: str) -> str:
-    """`name` in the only characters that a metastore accepts. Case is ignored, as in SQL."""
-    return re.sub(r"[^a-z0-9_]", lambda match: f"_x{ord(match[0]):x}_", name.lower())
+def metastore_name(*names: str) -> str:
+    """`names` as one, in the only characters that a metastore accepts. Case is ignored, as in SQL.
+
+    Two underscores part the names, and `_x` starts an escape. An underscore that could be read as
+    either is escaped itself, so different names never get the same spelling.
+    """
+
+    def escaped(name: str) -> str:
+        unsafe = r"[^a-z0-9_]|_(?![a-wyz0-9])"
+        return re.sub(unsafe, lambda match: f"_x{ord(match[0]):x}_", name.lower()) or "_x_"
+
+    return "__".join(map(escaped, names))

@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from meterlake.plans.baselines.cohort import EVER_REVIEWED, readings_under_review
+from meterlake.operators.repeats import repeated
+from meterlake.plans.baselines.cohort import EVER_REVIEWED, READING, counted_cohort
 from meterlake.plans.baselines.peer import peer_matches
 from meterlake.sources import Source
 from meterlake.warehouse.catalog import Warehouse
@@ -27,7 +28,7 @@ def backfill_peer_baseline(
     of all other months stay as they are.
     """
     table = warehouse.table(PEER_HISTORY_TABLE).ensure(PEER_HISTORY_SPEC)
-    cohort = readings_under_review(source, EVER_REVIEWED)
-    rows = peer_matches(cohort, source).withColumn("_run_id", F.lit(run_id))
+    matches = peer_matches(counted_cohort(source, EVER_REVIEWED), source)
+    rows = repeated(matches, ["prom", *READING, "anno", "mes"]).withColumn("_run_id", F.lit(run_id))
     table.replace(rows, dict(zip(PEER_HISTORY_SPEC.partition_by, month or ())))
     return table

@@ -8,7 +8,8 @@ from meterlake.jobs.refresh import Refresher
 from meterlake.jobs.registry import TwoStep
 from meterlake.jobs.run import Run, RunReport
 from meterlake.jobs.setup import set_up
-from meterlake.plans.baselines.cohort import baseline_cohort
+from meterlake.plans.baselines.at_source import individual_statement, peer_statement
+from meterlake.plans.baselines.cohort import counted_cohort
 from meterlake.plans.baselines.individual import individual_baseline
 from meterlake.plans.baselines.peer import peer_baseline
 from meterlake.sources import Source
@@ -22,7 +23,7 @@ PEER_LOAD = LoadDefinition(
         PROM DECIMAL(20,6), SESUNUSE BIGINT NOT NULL,
         ORCRPECO BIGINT NOT NULL, ORCRTICO INT NOT NULL""",
     query_key="q1_promedio_subcategoria",
-    query=TwoStep(baseline_cohort, peer_baseline),
+    query=TwoStep(counted_cohort, peer_baseline, peer_statement),
     order=10,
     description="Each reading under quality review with the mean consumption of its peers.",
     key_column="SESUNUSE",
@@ -32,7 +33,7 @@ INDIVIDUAL_LOAD = LoadDefinition(
     table="promedio_individual_6m",
     columns="HCPPCOPR DECIMAL(15,3), SESUNUSE BIGINT NOT NULL, HCPPPECO BIGINT, HCPPTICO INT",
     query_key="q2_promedio_individual_6m",
-    query=TwoStep(baseline_cohort, individual_baseline),
+    query=TwoStep(counted_cohort, individual_baseline, individual_statement),
     order=20,
     description="Each reading under quality review with its own average of the period before.",
     key_column="SESUNUSE",

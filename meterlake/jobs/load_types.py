@@ -26,8 +26,9 @@ from meterlake.warehouse.table import Table
 MARK_SUFFIX = "_mark"
 QUARANTINE_SUFFIX = "_quarantine"
 
-# Gives the result of the load's query. A load that cannot run never troubles the source.
-Extract = Callable[[], DataFrame]
+# Gives the rows of the load's query that meet the conditions it is called with, if any. A load that
+# cannot run never troubles the source.
+Extract = Callable[..., DataFrame]
 
 
 class ParentNotLoadedError(RuntimeError):
@@ -56,9 +57,9 @@ class LoadContext:
         """The table to fill."""
         return self.warehouse.target(self.load)
 
-    def snapshot(self, rows: DataFrame) -> Snapshot:
-        """Save `rows` as this run's snapshot of the target."""
-        return self.warehouse.snapshots.write(rows, self.load.table, self.run.id)
+    def snapshot(self, rows: DataFrame, increment: int = 0) -> Snapshot:
+        """Save `rows` as this run's snapshot of the target, or of one increment of it."""
+        return self.warehouse.snapshots.write(rows, self.target, self.run.id, increment)
 
     def stamped(self, rows: DataFrame) -> DataFrame:
         """`rows` with this run's audit columns."""
@@ -114,11 +115,9 @@ def append_increment(context: LoadContext, extract: Extract) -> Loaded:
         raise ValueError("an incremental load needs campo_filtro_incremental")
     if context.target.layout.partition_by != [INCREMENT_COLUMN]:
         raise ValueError(f"{context.target.name} is not partitioned by {INCREMENT_COLUMN}")
-    rows = extract()
-    mark_table = context.warehouse.target(context.load, MARK_SUFFIX)
-    mark = Mark.stored_in(mark_table, rows.select(name).schema[0])
-    snapshot = context.snapshot(rows.where(mark.is_new()))
+    mark = Mark.stored_in(context.warehouse.target(context.load, MARK_SUFFIX), name)
     number = mark.increments + 1
+    snapshot = context.snapshot(mark.next_increment(extract), number)
     increment = context.stamped(snapshot.rows).withColumn(INCREMENT_COLUMN, F.lit(number))
     written = context.target.replace(increment, {INCREMENT_COLUMN: number})
     mark.advance(snapshot.rows)

@@ -1,9 +1,9 @@
 """The job that copies source tables into the warehouse as they are."""
 
 from collections.abc import Mapping
-from operator import methodcaller
 
 from meterlake.jobs.definition import Job, LoadDefinition
+from meterlake.jobs.registry import WholeTable
 from meterlake.sources.schemas import BILLING_TABLES
 from meterlake.sources.warehouse import MIRROR_PREFIX
 
@@ -18,7 +18,7 @@ def mirror_job(name: str, tables: Mapping[str, str]) -> Job:
             table=MIRROR_PREFIX + table,
             columns=columns,
             query_key=f"all_{table}",
-            query=methodcaller("table", table),
+            query=WholeTable(table),
             order=10,
             description=f"Copy of the source table {table}.",
         )

@@ -5,25 +5,29 @@ a job would do without touching a production table. A stopped clock makes them r
 """
 
 from contextlib import suppress
+from dataclasses import replace
 from datetime import datetime
-from operator import methodcaller
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meterlake.clock import EXTRACT_TIME, stopped_at, utc
 from meterlake.codes import QUARANTINE
 from meterlake.jobs.backfill import backfill_peer_baseline
 from meterlake.jobs.daily import BASELINE_JOB, INDIVIDUAL_LOAD, PEER_LOAD, refresh_job, run_job
 from meterlake.jobs.definition import Job, LoadDefinition
-from meterlake.jobs.load_types import QUARANTINE_SUFFIX
+from meterlake.jobs.load_types import QUARANTINE_SUFFIX, LoadContext
 from meterlake.jobs.mirror import MIRROR_JOB
+from meterlake.jobs.refresh import Refresher
+from meterlake.jobs.registry import WholeTable
 from meterlake.jobs.run import LoadsFailedError, Run
 from meterlake.jobs.setup import adopt, set_up
 from meterlake.jobs.validation import validate
 from meterlake.operators.bags import union_all
 from meterlake.plans.baselines.cohort import READING, reviews_open_at
 from meterlake.plans.quality.profile import count_null_cells
+from meterlake.sources import Source
 from meterlake.sources.files import ParquetSource
 from meterlake.warehouse.catalog import CONTROL_TABLE, LOG_TABLE, Warehouse
 
@@ -33,7 +37,7 @@ TYPED_READINGS = LoadDefinition(
         product_id BIGINT NOT NULL, order_id BIGINT NOT NULL, order_activity_id BIGINT,
         registered_at DATE, reading_text DECIMAL(15,3)""",
     query_key="all_activities",
-    query=methodcaller("table", "activities"),
+    query=WholeTable("activities"),
     load_type=QUARANTINE,
 )
 
@@ -52,9 +56,14 @@ def trial_warehouse(source: ParquetSource, *copied: str) -> Warehouse:
 
 def daily_job(spark: SparkSession, folder: str, run: Run = trial_run()) -> DataFrame:
     """The daily job on an empty warehouse: the rows of both targets beside their log entries."""
+    return daily_baselines(spark, ParquetSource(spark, folder), run).drop("filas_leidas")
+
+
+def daily_baselines(spark: SparkSession, source: Source, run: Run = trial_run()) -> DataFrame:
+    """`daily_job` on any source, such as a database, also with the rows that came from it."""
     warehouse = Warehouse.scratch(spark)
     with suppress(LoadsFailedError):
-        run_job(BASELINE_JOB, ParquetSource(spark, folder), warehouse, run)
+        run_job(BASELINE_JOB, source, warehouse, run)
     names = ["tabla_destino", "baseline", "sesunuse", "period_id", "consumption_type", "run_id"]
     targets = union_all(
         warehouse.table(load.table)
@@ -64,9 +73,9 @@ def daily_job(spark: SparkSession, folder: str, run: Run = trial_run()) -> DataF
         .toDF(*names)
         for load in BASELINE_JOB.loads
     )
-    logged = warehouse.log.attempts().select("tabla_destino", "run_id", "estado", "filas_escritas")
-    joined = targets.join(logged, ["tabla_destino", "run_id"])
-    return joined.select(*names, "estado", "filas_escritas")
+    outcome = ["estado", "filas_leidas", "filas_escritas"]
+    logged = warehouse.log.attempts().select("tabla_destino", "run_id", *outcome)
+    return targets.join(logged, ["tabla_destino", "run_id"]).select(*names, *outcome)
 
 
 def peer_average_load(spark: SparkSession, folder: str, run: Run = trial_run()) -> DataFrame:
@@ -84,14 +93,8 @@ def control_driven_refresh(spark: SparkSession, folder: str, run: Run = trial_ru
     """The outcome of each load that the exported control table lists for the daily job."""
     source = ParquetSource(spark, folder)
     warehouse = trial_warehouse(source, CONTROL_TABLE)
-    specs = {load.query_key: load.target_spec for load in BASELINE_JOB.loads}
-    for load in warehouse.control.due_loads(BASELINE_JOB.name):
-        if load.query_key in specs:
-            warehouse.target(load).ensure(specs[load.query_key])
-    try:
-        return refresh_job(BASELINE_JOB, source, warehouse, run).to_frame(spark)
-    except LoadsFailedError as error:
-        return error.report.to_frame(spark)
+    refresher = replace(Refresher.of(BASELINE_JOB, warehouse, source), prepare=_stand_in_target)
+    return refresher.refresh(BASELINE_JOB.name, run).to_frame(spark)
 
 
 def warehouse_bootstrap(
@@ -163,10 +166,20 @@ def snapshot_diff(
     new: datetime = utc(2025, 6, 1),
 ) -> DataFrame:
     """The readings that entered or left review between snapshots of two past instants."""
-    source, snapshots = ParquetSource(spark, folder), Warehouse.scratch(spark).snapshots
+    source, warehouse = ParquetSource(spark, folder), Warehouse.scratch(spark)
+    target = warehouse.table("open_reviews")
     for run_id, instant in {"old": old, "new": new}.items():
-        snapshots.write(reviews_open_at(source, instant), "open_reviews", run_id)
-    return snapshots.diff("open_reviews", "old", "new")
+        warehouse.snapshots.write(reviews_open_at(source, instant), target, run_id)
+    return warehouse.snapshots.diff(target, "old", "new")
+
+
+def _stand_in_target(context: LoadContext) -> None:
+    """The targets of an exported control table are elsewhere; give each its query's columns."""
+    for load in BASELINE_JOB.loads:
+        if load.query_key == context.load.query_key:
+            spec, target = load.target_spec, context.target
+            if target.ensure(spec).layout.schema.names != StructType.fromDDL(spec.columns).names:
+                target.recreate(spec)
 
 
 def _load_alone(source: ParquetSource, load: LoadDefinition, run: Run) -> Warehouse:

@@ -28,6 +28,7 @@ class Refresher:
 
     Control rows of a type outside `load_types` fail. Up to `parallel` loads run at once, but only
     those that share a run order: many small tables then keep a cluster as busy as one large one.
+    `prepare` is called at the start of each load's attempt, so its errors fail only that load.
     """
 
     warehouse: Warehouse
@@ -35,6 +36,7 @@ class Refresher:
     registry: QueryRegistry
     load_types: set[str] = field(default_factory=lambda: {FULL_OVERWRITE})
     parallel: int = 1
+    prepare: Callable[[LoadContext], None] | None = None
 
     @classmethod
     def of(cls, job: Job, warehouse: Warehouse, source: Source, parallel: int = 1) -> "Refresher":
@@ -45,15 +47,15 @@ class Refresher:
         """Run and log every enabled load of a job. A failure does not stop the loads after it."""
         pending = self.warehouse.control.due_loads(job_name)
         fill = partial(self._fill, self.registry.evaluator(self.source))
-        finished: dict[int, Outcome] = {}
+        outcomes: list[Outcome] = []
         while pending:
-            wave = self._next(pending)
+            wave, finished = self._next(pending), {o.load.id: o for o in outcomes}
             contexts = (LoadContext(self.warehouse, load, run, finished) for load in wave)
             tasks = [partial(attempt, context, fill) for context in contexts]
-            for outcome in side_by_side(self.warehouse.spark, tasks, self.parallel):
-                finished[outcome.load.id] = outcome
-            pending = [load for load in pending if load.id not in finished]
-        return RunReport(run.id, list(finished.values()))
+            outcomes += side_by_side(self.warehouse.spark, tasks, self.parallel)
+            for load in wave:
+                pending.remove(load)
+        return RunReport(run.id, outcomes)
 
     def _next(self, pending: Sequence[Load]) -> Iterable[Load]:
         """The loads that may start now: no child before its parent, no two of one table name."""
@@ -69,10 +71,12 @@ class Refresher:
                 wave.setdefault(load.table.lower(), load)
         return wave.values()
 
-    def _fill(self, evaluate: Callable[[str], DataFrame], context: LoadContext) -> Loaded:
+    def _fill(self, evaluate: Callable[..., DataFrame], context: LoadContext) -> Loaded:
         load = context.load
         if load.load_type not in self.load_types:
             raise ValueError(f"load type {load.load_type!r} is not in {sorted(self.load_types)}")
+        if self.prepare:
+            self.prepare(context)
         return LOAD_TYPES[load.load_type](context, partial(evaluate, load.query_key))
 
 
@@ -80,6 +84,8 @@ def attempt(context: LoadContext, fill: Callable[[LoadContext], Loaded]) -> Outc
     """Run `fill` between opening and closing a log row. Its errors are reported, not raised."""
     load, run, log = context.load, context.run, context.warehouse.log
     try:
+        if load.id is None:
+            raise ValueError("the control row has no id_carga; setting up its job gives it one")
         opened = log.open(load, run.id, run.user, run.clock())
         try:
             loaded = fill(context)
@@ -97,13 +103,18 @@ def attempt(context: LoadContext, fill: Callable[[LoadContext], Loaded]) -> Outc
 
 
 def replay(warehouse: Warehouse, load: Load, from_run_id: str, run: Run) -> RunReport:
-    """Roll a fully refreshed target back to an earlier run's snapshot, without the source."""
+    """Roll a fully refreshed target back to an earlier run's snapshot, without the source.
+
+    If that run was started several times, its last success counts.
+    """
 
     def restore(context: LoadContext) -> Loaded:
         if load.load_type not in (FULL_OVERWRITE, CHILD):
             raise ValueError(f"a snapshot of type {load.load_type!r} is not its target's content")
-        rows = warehouse.snapshots.read(load.table, from_run_id)
-        path = warehouse.snapshots.path(load.table, from_run_id)
+        saved = warehouse.snapshots.attempts(context.target, from_run_id)
+        loaded = warehouse.log.loaded_snapshots(load, from_run_id)
+        path = max(saved, key=lambda path: (path in loaded, path))
+        rows = warehouse.spark.read.parquet(path)
         return context.replace_from(Snapshot(path, rows, rows.count()))
 
     return RunReport(run.id, [attempt(LoadContext(warehouse, load, run), restore)])

@@ -18,12 +18,17 @@ READINGS_SPEC = TableSpec(
     comment="Every reading that was ever reviewed, as it was first seen.",
 )
 
+# A day's recalculations belong to a few periods, so they leave most of these buckets alone.
+PERIOD_BUCKET = "period_bucket"
+_PERIOD_BUCKETS = 16
+
 AVERAGES_TABLE = "standing_averages"
 AVERAGES_SPEC = TableSpec(
-    """hcppsesu BIGINT NOT NULL, hcpptico INT NOT NULL, hcpppeco BIGINT NOT NULL,
+    f"""hcppsesu BIGINT NOT NULL, hcpptico INT NOT NULL, hcpppeco BIGINT NOT NULL,
     hcppcopr DECIMAL(15,3), created_at TIMESTAMP, modified_at TIMESTAMP,
-    created_run STRING, modified_run STRING""",
+    created_run STRING, modified_run STRING, {PERIOD_BUCKET} INT""",
     comment="Every stored average as it was last recalculated.",
+    partition_by=(PERIOD_BUCKET,),
 )
 
 
@@ -48,6 +53,12 @@ def merge_averages(warehouse: Warehouse, history: DataFrame, run_id: str) -> Tab
     batch = history.dropna(subset=HISTORY_KEY).withColumns(
         {"created_at": recorded, "modified_at": recorded, "created_run": run, "modified_run": run}
     )
-    changing = ["hcppcopr", "modified_at", "modified_run"]
-    mutations.upsert(table, batch, HISTORY_KEY, changing, last_by=RECALCULATION_ORDER)
+    bucket = F.pmod(F.hash(F.col("hcpppeco").cast("bigint")), F.lit(_PERIOD_BUCKETS))
+    mutations.upsert(
+        table,
+        batch.withColumn(PERIOD_BUCKET, bucket),
+        keys=[*HISTORY_KEY, PERIOD_BUCKET],
+        update=["hcppcopr", "modified_at", "modified_run"],
+        last_by=RECALCULATION_ORDER,
+    )
     return table

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 
 from meterlake.session import checkpointed
 from meterlake.sources import Source
+from meterlake.sources.conditions import Condition, all_of
+from meterlake.sources.jdbc import JdbcSource
 
 # SQL for the source to evaluate, or a function that builds a Spark plan over its tables.
 Query = str | Callable[[Source], DataFrame]
@@ -15,14 +17,34 @@ Query = str | Callable[[Source], DataFrame]
 
 @dataclass(frozen=True)
 class TwoStep:
-    """A query that is the `rest` of the work on top of a `first` step, which others may share."""
+    """A query that is the `rest` of the work on top of a `first` step, which others may share.
+
+    If it has a `statement`, a database is asked for the same rows with that instead.
+    """
 
     first: Callable[[Source], DataFrame]
     rest: Callable[[DataFrame, Source], DataFrame]
+    statement: Callable[[JdbcSource], str] | None = None
 
     def __call__(self, source: Source) -> DataFrame:
         return self.rest(self.first(source), source)
 
+    def for_source(self, source: Source) -> Query:
+        """The form of the query that suits `source`."""
+        if self.statement and isinstance(source, JdbcSource) and source.joins_at_source:
+            return self.statement(source)
+        return self
+
+
+@dataclass(frozen=True)
+class WholeTable:
+    """The query for all rows of a source table. An incremental load asks for the new ones only."""
+
+    name: str
+
+    def __call__(self, source: Source, *where: Condition) -> DataFrame:
+        return source.table(self.name, *where)
+
 
 class UnknownQueryError(LookupError):
     """A control row names a query that nobody registered."""
@@ -39,20 +61,26 @@ class QueryRegistry:
         if self._queries.setdefault(key, query) != query:
             raise ValueError(f"another query is already registered as {key!r}")
 
-    def evaluator(self, source: Source) -> Callable[[str], DataFrame]:
-        """For one run, the function that gives a key's result on `source`.
+    def evaluator(self, source: Source) -> Callable[..., DataFrame]:
+        """For one run, the function that gives the rows of a key that meet some conditions.
 
         A first step that several queries share is computed once, so they also see the same rows.
         """
         firsts = [query.first for query in self._queries.values() if isinstance(query, TwoStep)]
         computed_once = cache(lambda first: checkpointed(first(source)))
 
-        def evaluate(key: str) -> DataFrame:
+        def evaluate(key: str, *where: Condition) -> DataFrame:
             query = self._queries.get(key)
             if query is None:
                 raise UnknownQueryError(f"unknown query {key!r}; known: {sorted(self._queries)}")
-            if isinstance(query, TwoStep) and firsts.count(query.first) > 1:
-                return query.rest(computed_once(query.first), source)
-            return source.query(query) if isinstance(query, str) else query(source)
+            if isinstance(query, TwoStep):
+                query = query.for_source(source)
+            if isinstance(query, str):
+                return source.query(query, *where)
+            if isinstance(query, WholeTable):
+                return query(source, *where)
+            is_shared = isinstance(query, TwoStep) and firsts.count(query.first) > 1
+            rows = query.rest(computed_once(query.first), source) if is_shared else query(source)
+            return rows.where(all_of(where))
 
         return evaluate

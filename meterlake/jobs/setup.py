@@ -21,7 +21,8 @@ def set_up(warehouse: Warehouse, job: Job, now: datetime) -> list[Load]:
     """Create the tables and control rows that are missing, and return the job's control rows.
 
     Nothing that exists is changed, so this is safe before every run: a load that somebody disabled
-    stays disabled. A child load must be declared after its parent.
+    stays disabled. Only rows that were inserted without an id get one. A child load must be
+    declared after its parent.
     """
     tables = warehouse.ensure_bookkeeping()
     tables += [warehouse.table(load.table).ensure(load.target_spec) for load in job.loads]
@@ -31,6 +32,9 @@ def set_up(warehouse: Warehouse, job: Job, now: datetime) -> list[Load]:
     if missing := [table.name for table in tables if not table.exists()]:
         raise NotReadyError(f"these tables do not exist: {missing}")
     listing = warehouse.control.loads(job.name)
+    if any(load.id is None for load in listing):
+        warehouse.control.number_rows()
+        listing = warehouse.control.loads(job.name)
     if not listing:
         raise NotReadyError(f"job {job.name!r} has no control row; other jobs own its table names")
     for load in listing:
@@ -62,7 +66,8 @@ def adopt(
     if used := [name for name in tables if not warehouse.table(name).read().isEmpty()]:
         raise NotReadyError(f"these tables already have rows: {used}")
     for name in tables:
-        warehouse.table(name).append(source.table(name))
+        store = warehouse.log.record if name == LOG_TABLE else warehouse.table(name).append
+        store(source.table(name))
 
 
 def _control_rows(warehouse: Warehouse, job: Job) -> Iterator[list[Load]]:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -10,12 +10,14 @@ from pyspark.sql.types import StructType
 
 from meterlake.jobs.definition import Job
 from meterlake.operators.bags import union_all
-from meterlake.plans.operations.runs import latest_attempts
+from meterlake.plans.operations.runs import RECENT_ATTEMPTS, latest_attempts
 from meterlake.plans.quality.checks import check_recent_failures, check_table
 from meterlake.warehouse.catalog import LOG_TABLE, Warehouse
 
 PREVIEW_ROWS = 5
 
+_RECENT_DAYS = timedelta(days=7)
+
 
 class ValidationError(RuntimeError):
     """At least one check did not pass."""
@@ -44,7 +46,7 @@ def validate(
 
     Every check is made, whatever the others find. `log` stands in for the warehouse's own log.
     """
-    attempts = warehouse.log.attempts() if log is None else log
+    attempts = _recent_attempts(warehouse, now) if log is None else log
     checks, previews = [check_recent_failures(attempts, LOG_TABLE, now)], {}
     for load in job.loads:
         rows = warehouse.table(load.table).read()
@@ -52,3 +54,9 @@ def validate(
         checks.append(check_table(rows, load.table, declared, load.key_column))
         previews[load.table] = rows.take(PREVIEW_ROWS)
     return Validation(union_all(checks), previews, latest_attempts(attempts).collect())
+
+
+def _recent_attempts(warehouse: Warehouse, now: datetime) -> DataFrame:
+    """The last days of the log; all of it only if they have too few attempts to list."""
+    attempts = warehouse.log.attempts(since=now - _RECENT_DAYS)
+    return attempts if attempts.count() >= RECENT_ATTEMPTS else warehouse.log.attempts()

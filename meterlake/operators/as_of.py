@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.operators.narrowing import with_keys_of
 from meterlake.operators.ordered import max_before, max_overall, with_running
 from meterlake.session import checkpointed
 
@@ -26,8 +27,9 @@ def with_highest_candidate(
     Both sides are merged into one order and scanned once, so the work grows with their sum rather
     than their product, however hot a key is.
     """
-    offered = candidates.dropna(subset=list(keys)).select(*keys, position, value.alias("_offer"))
     asking = checkpointed(rows).withColumn("_asks", F.lit(True))
+    needed = with_keys_of(candidates.dropna(subset=list(keys)), asking, keys)
+    offered = needed.select(*keys, position, value.alias("_offer"))
     side = F.asc_nulls_first("_asks") if inclusive else F.asc_nulls_last("_asks")
     scanned = with_running(
         asking.unionByName(offered, allowMissingColumns=True),

@@ -5,8 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.session import checkpointed
-
 
 def require_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows; computing them fails if a key occurs twice, which makes a merge ambiguous.
@@ -49,15 +47,15 @@ def merged_rows(
 def merged_with_few(
     stored: DataFrame, few: DataFrame, keys: Sequence[str], update: Sequence[str]
 ) -> DataFrame:
-    """`merged_rows` for a batch whose keys the caller has found small enough to broadcast.
+    """`merged_rows` for a batch that the caller has found small enough to broadcast.
 
-    The stored rows that the batch does not touch pass through without a shuffle.
+    No stored row is shuffled. They are read once, and their keys once more to find what is new.
     """
-    few = checkpointed(few)
-    batch_keys = F.broadcast(few.select(*keys))
-    touched = stored.join(batch_keys, list(keys), "left_semi")
-    untouched = stored.join(batch_keys, list(keys), "left_anti")
-    return merged_rows(touched, few, keys, update).unionByName(untouched).select(stored.columns)
+    changes = F.broadcast(few.select(*keys, F.struct(F.lit(True), *update).alias("_new")))
+    assignments = {name: F.col("_new")[name] for name in update}
+    updated = update_where(stored.join(changes, list(keys), "left"), F.isnotnull("_new"), assignments)
+    present = stored.select(*keys).join(changes, list(keys), "left_semi").distinct()
+    return updated.select(stored.columns).unionByName(missing_rows(present, few, keys))
 
 
 def update_where(

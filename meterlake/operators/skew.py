@@ -20,14 +20,16 @@ def may_have_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     Rows are counted in a few buckets of keys per shuffle partition, and no group is larger than
     its bucket. That reads only the key columns and shuffles next to nothing.
     """
-    spark = rows.sparkSession
-    shares = _shares(spark)
+    shares = _shares(rows.sparkSession)
     bucket = F.shiftright(F.xxhash64(*keys), 64 - (shares * _BUCKETS_PER_SHARE).bit_length())
     largest, total = rows.groupBy(bucket).count().agg(F.max("count"), F.sum("count")).first()
-    if total is None:
-        return False
-    limit = spark.conf.get(GROUP_LIMIT_SETTING, None) or max(total // shares, _NEGLIGIBLE_ROWS)
-    return largest > int(limit)
+    return total is not None and largest > group_limit(rows.sparkSession, total)
+
+
+def group_limit(spark: SparkSession, total_rows: int = 0) -> int:
+    """The most rows of one group that a task may be given, among `total_rows` of all groups."""
+    even_share = max(total_rows // _shares(spark), _NEGLIGIBLE_ROWS)
+    return int(spark.conf.get(GROUP_LIMIT_SETTING, None) or even_share)
 
 
 def colocated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

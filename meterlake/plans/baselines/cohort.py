@@ -1,13 +1,20 @@
-"""The readings under quality review, from which both baselines start."""
+"""The readings under quality review, from which both baselines start.
+
+A bulk account can have a third of all reviews. They are matched with their activities first, whose
+ids spread them evenly, and are counted before any join by product.
+"""
 
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.codes import ASSIGNED_STATUS, QUALITY_REVIEW
+from meterlake.operators.keyed import lookup
+from meterlake.operators.repeats import counted
 from meterlake.sources import Source
+from meterlake.sources.conditions import Condition
 
 # A reading: subscription, metering period and consumption type.
 READING = ["sesunuse", "orcrpeco", "orcrtico"]
@@ -24,39 +31,38 @@ class ReviewScope:
     activity_type: int = QUALITY_REVIEW
     open_at: datetime | None = None
 
-    def admits_order(self) -> Column:
-        """Whether a work order is in scope."""
-        admitted = F.lit(True) if self.open_at is None else order_is_open(self.open_at)
-        if self.order_status is None:
-            return admitted
-        return admitted & (F.col("order_status_id") == self.order_status)
+    def order_conditions(self) -> list[Condition]:
+        """What a work order in scope must meet."""
+        conditions = [] if self.open_at is None else order_is_open(self.open_at)
+        if self.order_status is not None:
+            conditions.append(Condition("order_status_id", "=", self.order_status))
+        return conditions
 
 
 UNDER_REVIEW = ReviewScope()
 EVER_REVIEWED = ReviewScope(order_status=None)
 
 
-def order_is_open(instant: datetime) -> Column:
-    """Whether a work order had been created and not yet closed at `instant`."""
-    not_closed = F.isnull("closed_at") | (F.col("closed_at") > instant)
-    return (F.col("created_at") <= instant) & not_closed
+def order_is_open(instant: datetime) -> list[Condition]:
+    """That a work order had been created and not yet closed at `instant`."""
+    not_closed = Condition("closed_at", ">", instant, or_null=True)
+    return [Condition("created_at", "<=", instant), not_closed]
 
 
 def review_activities(source: Source, scope: ReviewScope = UNDER_REVIEW) -> DataFrame:
     """The review activities of the orders in scope. The source evaluates both filters."""
-    orders = source.table("work_orders", scope.admits_order()).select("order_id")
-    activities = source.table("activities", F.col("activity_id") == scope.activity_type)
+    orders = source.table("work_orders", *scope.order_conditions()).select("order_id")
+    activities = source.table("activities", Condition("activity_id", "=", scope.activity_type))
     return activities.join(orders, "order_id").select("order_id", "order_activity_id", "product_id")
 
 
 def review_tasks(source: Source, scope: ReviewScope = UNDER_REVIEW) -> DataFrame:
-    """Each review activity's id beside its subscription.
+    """Each review activity's id beside its product `sesunuse`.
 
     This is what is known about a review before it arrives, so streams prepare it once.
     """
     activities = review_activities(source, scope)
-    tasks = activities.select("order_activity_id", F.col("product_id").alias("sesunuse"))
-    return tasks.join(source.table("subscriptions"), "sesunuse")
+    return activities.select("order_activity_id", F.col("product_id").alias("sesunuse"))
 
 
 def match_reviews(reviews: DataFrame, tasks: DataFrame) -> DataFrame:
@@ -68,20 +74,23 @@ def match_reviews(reviews: DataFrame, tasks: DataFrame) -> DataFrame:
     return reviews.join(tasks, same_task).drop("order_activity_id", "orcrsesu")
 
 
-def readings_under_review(source: Source, scope: ReviewScope = UNDER_REVIEW) -> DataFrame:
-    """One row per review in scope, with its subscription. Repeated reviews stay repeated."""
+def reviews_in_scope(source: Source, scope: ReviewScope = UNDER_REVIEW) -> DataFrame:
+    """One row per review in scope, its product as `sesunuse`. Repeated reviews stay repeated."""
     return match_reviews(source.table("reviews"), review_tasks(source, scope))
 
 
-def baseline_cohort(source: Source, scope: ReviewScope = UNDER_REVIEW) -> DataFrame:
-    """`readings_under_review` with just the subscription, the period and the type."""
-    subscription = ["sesunuse", "sesuserv", "sesucate", "sesusuca", "sesucicl"]
-    return readings_under_review(source, scope).select(*subscription, "orcrpeco", "orcrtico")
+def with_subscription(readings: DataFrame, source: Source) -> DataFrame:
+    """The readings that have a subscription, with its service, class and billing cycle."""
+    return lookup(readings, source.table("subscriptions"), ["sesunuse"], "inner")
+
+
+def counted_cohort(source: Source, scope: ReviewScope = UNDER_REVIEW) -> DataFrame:
+    """Each distinct `READING` in scope with its subscription, and its reviews as `COPIES`."""
+    return with_subscription(counted(reviews_in_scope(source, scope), READING), source)
 
 
 def reviews_open_at(source: Source, instant: datetime) -> DataFrame:
     """Product, period and type of each review whose order was open at a past `instant`."""
-    activities = review_activities(source, ReviewScope(order_status=None, open_at=instant))
-    tasks = activities.withColumnRenamed("product_id", "sesunuse")
+    tasks = review_tasks(source, ReviewScope(order_status=None, open_at=instant))
     cohort = match_reviews(source.table("reviews"), tasks)
     return cohort.select(F.col("sesunuse").alias("orcrsesu"), "orcrpeco", "orcrtico")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterlake.operators.as_of import with_highest_candidate
 from meterlake.operators.keyed import last_per_key
+from meterlake.operators.repeats import once_per_key, repeated
 from meterlake.plans.baselines.periods import with_previous_period
 from meterlake.sources import Source
 
@@ -39,13 +40,13 @@ def individual_matches(cohort: DataFrame, source: Source) -> DataFrame:
 
 
 def individual_baseline(cohort: DataFrame, source: Source) -> DataFrame:
-    """The individual baseline as the daily job loads it: average, subscription, period and type.
+    """The daily load of a counted cohort: average, subscription, period and type per review.
 
     The period is the previous one, and the average is the billing system's own six-month figure;
     nothing is averaged here. Readings without a previous period or without history vanish.
     """
     columns = ["hcppcopr", "sesunuse", "hcpppeco", "hcpptico"]
-    return individual_matches(cohort, source).select(columns).toDF(*map(str.upper, columns))
+    return repeated(individual_matches(cohort, source), columns).toDF(*map(str.upper, columns))
 
 
 def reviews_with_previous_period(reviews: DataFrame, source: Source) -> DataFrame:
@@ -62,7 +63,11 @@ def averages_then_and_now(source: Source) -> DataFrame:
     may have been sound on the figure that the inspector saw.
     """
     reviews = source.table("reviews").select("orcrsesu", "orcrpeco", "orcrtico", "created_at")
-    readings = reviews_with_previous_period(reviews, source).drop("sesunuse", "sesucicl")
+    readings = once_per_key(
+        reviews,
+        ["orcrsesu", "orcrpeco"],
+        lambda keys: reviews_with_previous_period(keys, source).drop("sesunuse", "sesucicl"),
+    )
     key = ["orcrsesu", "orcrtico", "previous_period"]
     versions = source.table("consumption_history").withColumnsRenamed(dict(zip(HISTORY_KEY, key)))
     versions = versions.withColumn("created_at", F.col("recorded_at"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.dates import months_earlier
 from meterlake.functions.numbers import rounded_ratio
+from meterlake.operators.repeats import repeated
 from meterlake.plans.baselines.cohort import READING
 from meterlake.plans.baselines.periods import with_month
 from meterlake.sources import Source
@@ -58,13 +59,13 @@ def peer_mean() -> Column:
     return rounded_ratio(F.col("cpsccoto"), F.col("cpscprod"), AVERAGE_PRECISION)
 
 
-def with_peer_average(readings: DataFrame, source: Source) -> DataFrame:
+def with_peer_average(readings: DataFrame, totals: DataFrame) -> DataFrame:
     """One row per reading and row of peer totals with its `PEER_KEY`, with the average `prom`.
 
     Readings without a match vanish. The division comes after the join, so that a zero count in a
     group that nobody belongs to cannot fail the job.
     """
-    return readings.join(peer_totals(source), PEER_KEY).withColumn("prom", peer_mean())
+    return readings.join(totals, PEER_KEY).withColumn("prom", peer_mean())
 
 
 def with_peer_key(
@@ -76,10 +77,10 @@ def with_peer_key(
 
 def peer_matches(cohort: DataFrame, source: Source, months_back: int = 0) -> DataFrame:
     """The readings of `cohort` with their peer average and everything it was found by."""
-    return with_peer_average(with_peer_key(cohort, source, months_back), source)
+    return with_peer_average(with_peer_key(cohort, source, months_back), peer_totals(source))
 
 
 def peer_baseline(cohort: DataFrame, source: Source) -> DataFrame:
-    """The peer baseline as the daily job loads it: average, subscription, period and type."""
+    """The daily load of a counted cohort: average, subscription, period and type per review."""
     columns = ["prom", *READING]
-    return peer_matches(cohort, source).select(columns).toDF(*map(str.upper, columns))
+    return repeated(peer_matches(cohort, source), columns).toDF(*map(str.upper, columns))

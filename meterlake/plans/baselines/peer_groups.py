@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.numbers import rounded_ratio
 from meterlake.operators.keyed import lookup
+from meterlake.operators.repeats import repeated
 from meterlake.plans.baselines import peer
-from meterlake.plans.baselines.cohort import READING, readings_under_review
+from meterlake.plans.baselines.cohort import READING, counted_cohort
 from meterlake.plans.baselines.individual import HISTORY_KEY, standing_averages
 from meterlake.sources import Source
 
@@ -44,14 +45,15 @@ def averages_with_fallback(source: Source) -> DataFrame:
     The daily load drops a reading whose own group has no figure or is not known. Here only one
     without a type or a month, or whose month has no figures at all, stays without an average.
     """
-    readings = peer.with_peer_key(readings_under_review(source), source, how="left")
+    readings = peer.with_peer_key(counted_cohort(source), source, how="left")
     usable = _usable(peer.peer_totals(source))
     for grain, depth in GRAINS.items():
         key = [*peer.PEER_KEY[:depth], *peer.PEER_KEY[len(_HIERARCHY) :]]
         averages = usable.groupBy(key).agg(*_sums()).select(*key, _weighted_mean().alias(grain))
         readings = lookup(readings, averages, key)
     finest = F.coalesce(*(F.when(F.isnotnull(grain), grain) for grain in GRAINS))
-    return readings.select(*READING, finest.alias("grain"), F.coalesce(*GRAINS).alias("prom"))
+    chosen = readings.withColumns({"grain": finest, "prom": F.coalesce(*GRAINS)})
+    return repeated(chosen, [*READING, "grain", "prom"])
 
 
 def heavy_consumers(source: Source, factor: int = OUTLIER_FACTOR) -> DataFrame:

@@ -10,6 +10,9 @@ from meterlake.operators.keyed import nulls_highest
 # A billing calendar of up to this many rows is broadcast as a table of spans.
 SMALL_CALENDAR_ROWS = 20_000
 
+# A reading is held against every span of its cycle, so sorting is faster for a longer cycle.
+SHORT_CYCLE_ROWS = 1_000
+
 
 def period_months(consumption_periods: DataFrame) -> DataFrame:
     """Each metering period with the first day of its `month`, `taken_from` its start or end."""
@@ -56,7 +59,9 @@ def with_previous_period(
     With a calendar of ordinary size the readings are neither shuffled nor multiplied. A larger one
     is merged with the readings by sorting.
     """
-    is_small = billing_periods.count() <= small_calendar
+    cycles = billing_periods.groupBy("pefacicl").count()
+    rows, longest = (size or 0 for size in cycles.agg(F.sum("count"), F.max("count")).first())
+    is_small = rows <= small_calendar and longest <= SHORT_CYCLE_ROWS
     find = _previous_from_spans if is_small else _previous_by_sorting
     return find(readings, billing_calendar(billing_periods))
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.dates import months_earlier
+from meterlake.operators.repeats import repeated
 from meterlake.plans.baselines import cohort, individual, peer, peer_groups, periods, worksheet
 from meterlake.plans.baselines.cohort import READING, UNDER_REVIEW, ReviewScope
 from meterlake.sources import Source
@@ -17,20 +18,22 @@ def review_order_filter(spark: SparkSession, data: Data) -> DataFrame:
 
 def review_cohort(spark: SparkSession, data: Data, scope: ReviewScope = UNDER_REVIEW) -> DataFrame:
     """The readings under quality review, with their subscriptions."""
-    return cohort.baseline_cohort(open_source(spark, data), scope)
+    readings = cohort.counted_cohort(open_source(spark, data), scope)
+    subscription = ["sesunuse", "sesuserv", "sesucate", "sesusuca", "sesucicl"]
+    return repeated(readings, [*subscription, "orcrpeco", "orcrtico"])
 
 
 def period_lookup(spark: SparkSession, data: Data) -> DataFrame:
     """The readings under review, with the start and end of their metering periods."""
     readings, source = _cohort_and_source(spark, data)
     dated = periods.with_month(readings, source.table("consumption_periods"))
-    return dated.select(*READING, "pecsfeci", "pecsfecf")
+    return repeated(dated, [*READING, "pecsfeci", "pecsfecf"])
 
 
 def location_lookup(spark: SparkSession, data: Data) -> DataFrame:
     """The readings under review, with the address and location of their meters."""
     readings = peer.with_location(*_cohort_and_source(spark, data))
-    return readings.select(*READING, "address_id", "geograp_location_id")
+    return repeated(readings, [*READING, "address_id", "geograp_location_id"])
 
 
 def period_month_attribution(spark: SparkSession, data: Data) -> DataFrame:
@@ -45,9 +48,8 @@ def reference_month_shift(spark: SparkSession, data: Data) -> DataFrame:
     """The readings under review, with their own month and the last month that is settled."""
     dated = peer.with_peer_month(*_cohort_and_source(spark, data))
     settled = months_earlier("month", peer.SETTLEMENT_MONTHS)
-    return dated.select(
-        *READING, "anno", "mes", F.year(settled).alias("anno_r"), F.month(settled).alias("mes_r")
-    )
+    shifted = dated.withColumns({"anno_r": F.year(settled), "mes_r": F.month(settled)})
+    return repeated(shifted, [*READING, "anno", "mes", "anno_r", "mes_r"])
 
 
 def previous_period_lookup(spark: SparkSession, data: Data) -> DataFrame:
@@ -60,13 +62,13 @@ def previous_period_lookup(spark: SparkSession, data: Data) -> DataFrame:
 def peer_stats_join(spark: SparkSession, data: Data) -> DataFrame:
     """The evidence for each peer average: the group, its month, its total and its products."""
     matches = peer.peer_matches(*_cohort_and_source(spark, data))
-    return matches.select("sesunuse", "orcrpeco", *peer.PEER_KEY, "cpsccoto", "cpscprod")
+    return repeated(matches, ["sesunuse", "orcrpeco", *peer.PEER_KEY, "cpsccoto", "cpscprod"])
 
 
 def history_lookup(spark: SparkSession, data: Data) -> DataFrame:
     """The evidence for each individual average: which period's it is and when it was stored."""
     matches = individual.individual_matches(*_cohort_and_source(spark, data))
-    return matches.select(*READING, "previous_period", "hcppcopr", "recorded_at")
+    return repeated(matches, [*READING, "previous_period", "hcppcopr", "recorded_at"])
 
 
 def peer_average(spark: SparkSession, data: Data) -> DataFrame:
@@ -82,9 +84,8 @@ def individual_average(spark: SparkSession, data: Data) -> DataFrame:
 def peer_average_lagged(spark: SparkSession, data: Data) -> DataFrame:
     """The peer baseline from two months earlier, whose totals no longer change."""
     matches = peer.peer_matches(*_cohort_and_source(spark, data), peer.SETTLEMENT_MONTHS)
-    return matches.select(
-        *READING, F.col("anno").alias("anno_r"), F.col("mes").alias("mes_r"), "prom"
-    )
+    shifted = matches.withColumnsRenamed({"anno": "anno_r", "mes": "mes_r"})
+    return repeated(shifted, [*READING, "anno_r", "mes_r", "prom"])
 
 
 def individual_average_as_of(spark: SparkSession, data: Data) -> DataFrame:
@@ -129,4 +130,4 @@ def approx_peer_quantiles(spark: SparkSession, data: Data) -> DataFrame:
 
 def _cohort_and_source(spark: SparkSession, data: Data) -> tuple[DataFrame, Source]:
     source = open_source(spark, data)
-    return cohort.readings_under_review(source), source
+    return cohort.counted_cohort(source), source

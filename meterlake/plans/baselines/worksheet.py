@@ -1,7 +1,8 @@
 """Both baselines beside each reading, and why a reading has none.
 
 The daily loads repeat a reading for every matching source row and drop it when there is none.
-These plans summarise the source rows first, so that each reading stays exactly once.
+These plans summarise the source rows first, so that each reading stays exactly once. Only the
+rows that some reading needs are summarised: a few percent of the history.
 """
 
 from pyspark.sql import DataFrame
@@ -9,9 +10,17 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.numbers import ratio_is_undefined, try_rounded_ratio
 from meterlake.operators.keyed import lookup
+from meterlake.operators.narrowing import with_keys_of
+from meterlake.operators.repeats import COPIES, once_per_key
 from meterlake.plans.baselines import individual, peer
-from meterlake.plans.baselines.cohort import READING, readings_under_review
+from meterlake.plans.baselines.cohort import (
+    READING,
+    counted_cohort,
+    reviews_in_scope,
+    with_subscription,
+)
 from meterlake.plans.baselines.periods import with_previous_period
+from meterlake.session import checkpointed
 from meterlake.sources import Source
 
 
@@ -21,11 +30,17 @@ def compare_with_baselines(source: Source) -> DataFrame:
     A baseline is the mean of the values that its daily load gives the reading, null if there are
     none. Peer totals that would fail the daily load fail this job too.
     """
-    readings = _with_peer_summary(readings_under_review(source), source)
+
+    def summarise(readings: DataFrame) -> DataFrame:
+        cohort = peer.with_peer_key(with_subscription(readings, source), source, how="left")
+        keyed = checkpointed(_with_history_key(cohort, source))
+        return _with_history_summary(_with_peer_summary(keyed, source), keyed, source)
+
+    reviews = reviews_in_scope(source).select(*READING, "orcracti", "measured")
     failure = F.raise_error("zero divisor or overflow in the peer totals of a reading under review")
     peer_baseline = F.when(F.col("peer_undefined"), failure).otherwise(F.col("peer_baseline"))
     measured = F.col("measured").cast("double")
-    return _with_history_summary(readings, source).select(
+    return once_per_key(reviews, READING, summarise).select(
         "sesunuse",
         "orcracti",
         "orcrpeco",
@@ -40,7 +55,8 @@ def compare_with_baselines(source: Source) -> DataFrame:
 
 def explain_missing_peer_baselines(source: Source) -> DataFrame:
     """The readings under review that get no usable peer average, with the first broken link."""
-    readings = _with_peer_summary(readings_under_review(source), source)
+    keyed = checkpointed(peer.with_peer_key(counted_cohort(source), source, how="left"))
+    readings = _with_peer_summary(keyed, source)
     reason = (
         F.when(F.isnull("pecscons"), "no_period")
         .when(F.isnull("month"), "no_month")
@@ -57,7 +73,8 @@ def explain_missing_peer_baselines(source: Source) -> DataFrame:
 
 def explain_missing_individual_baselines(source: Source) -> DataFrame:
     """The readings under review that get no usable own average, with the first broken link."""
-    readings = _with_history_summary(readings_under_review(source), source)
+    keyed = checkpointed(_with_history_key(counted_cohort(source), source))
+    readings = _with_history_summary(keyed, keyed, source)
     reason = (
         F.when(F.isnull("sesucicl") | F.isnull("orcrpeco") | F.isnull("orcrtico"), "null_key")
         .when(F.isnull("previous_period"), "no_previous_period")
@@ -69,7 +86,7 @@ def explain_missing_individual_baselines(source: Source) -> DataFrame:
 
 def _count_gaps(readings: DataFrame, columns: list[str]) -> DataFrame:
     gaps = readings.where(F.isnotnull("reason"))
-    return gaps.groupBy(*columns, "reason").agg(F.count("*").alias("review_rows"))
+    return gaps.groupBy(*columns, "reason").agg(F.sum(COPIES).alias("review_rows"))
 
 
 def _with_peer_summary(readings: DataFrame, source: Source) -> DataFrame:
@@ -77,7 +94,7 @@ def _with_peer_summary(readings: DataFrame, source: Source) -> DataFrame:
     average = try_rounded_ratio(total, products, peer.AVERAGE_PRECISION)
     undefined = ratio_is_undefined(total, products, peer.AVERAGE_PRECISION)
     summary = (
-        peer.peer_totals(source)
+        with_keys_of(peer.peer_totals(source), readings, peer.PEER_KEY)
         .dropna(subset=peer.PEER_KEY)
         .groupBy(peer.PEER_KEY)
         .agg(
@@ -88,16 +105,20 @@ def _with_peer_summary(readings: DataFrame, source: Source) -> DataFrame:
             F.bool_or(total.isNotNull() & products.isNotNull()).alias("has_figures"),
         )
     )
-    return lookup(peer.with_peer_key(readings, source, how="left"), summary, peer.PEER_KEY)
+    return lookup(readings, summary, peer.PEER_KEY)
+
+
+def _with_history_key(cohort: DataFrame, source: Source) -> DataFrame:
+    return individual.with_history_key(with_previous_period(cohort, source.table("billing_periods")))
 
 
-def _with_history_summary(readings: DataFrame, source: Source) -> DataFrame:
+def _with_history_summary(readings: DataFrame, keyed: DataFrame, source: Source) -> DataFrame:
+    """`keyed` has the history keys of `readings`, and is cheap to read again."""
     mean = F.try_divide(F.sum("hcppcopr").cast("double"), F.count("hcppcopr"))
     summary = (
-        source.table("consumption_history")
+        with_keys_of(source.table("consumption_history"), keyed, individual.HISTORY_KEY)
         .dropna(subset=individual.HISTORY_KEY)
         .groupBy(individual.HISTORY_KEY)
         .agg(F.count("*").alias("history_rows"), mean.alias("own_baseline"))
     )
-    readings = with_previous_period(readings, source.table("billing_periods"))
-    return lookup(individual.with_history_key(readings), summary, individual.HISTORY_KEY)
+    return lookup(readings, summary, individual.HISTORY_KEY)

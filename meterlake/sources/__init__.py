@@ -2,14 +2,16 @@
 
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+
+from meterlake.sources.conditions import Condition
 
 
 class Source(Protocol):
-    """Named tables, and SQL over them."""
+    """Named tables, and SQL over them. The source itself leaves out the rows that fail `where`."""
 
-    def table(self, name: str, where: Column | None = None) -> DataFrame:
-        """One table. Unlike a later filter, `where` applies before any conversion of types."""
+    def table(self, name: str, *where: Condition) -> DataFrame:
+        """One table."""
 
-    def query(self, sql: str) -> DataFrame:
+    def query(self, sql: str, *where: Condition) -> DataFrame:
         """The result of one SELECT, written in the source's own dialect."""

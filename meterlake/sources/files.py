@@ -5,9 +5,10 @@ import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.sources import Source
+from meterlake.sources.conditions import Condition, all_of
 from meterlake.sources.schemas import BILLING_TABLES
 from meterlake.warehouse.schemas import BOOKKEEPING_TABLES
 
@@ -28,17 +29,17 @@ class ParquetSource:
     folder: str
     schemas: Mapping[str, str] = field(default_factory=KNOWN_TABLES.copy)
 
-    def table(self, name: str, where: Column | None = None) -> DataFrame:
+    def table(self, name: str, *where: Condition) -> DataFrame:
         """The rows of one table that meet `where`."""
         reader = self.spark.read
         if name in self.schemas:
             reader = reader.schema(self.schemas[name])
         rows = reader.parquet(f"{self.folder}/{name}.parquet")
-        return rows if where is None else rows.where(where)
+        return rows.where(all_of(where)) if where else rows
 
-    def query(self, sql: str) -> DataFrame:
+    def query(self, sql: str, *where: Condition) -> DataFrame:
         """Run Spark SQL in which the declared tables go by their names."""
-        return query_over(self.spark, self, self.schemas, sql)
+        return query_over(self.spark, self, self.schemas, sql).where(all_of(where))
 
 
 def query_over(spark: SparkSession, source: Source, names: Iterable[str], sql: str) -> DataFrame:

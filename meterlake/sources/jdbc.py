@@ -1,17 +1,23 @@
 """A relational database, read by the executors over JDBC."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
+from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from meterlake.errors import root_cause, without_credentials
+from meterlake.functions.names import quoted
 from meterlake.operators.conform import conform
+from meterlake.sources.conditions import Condition, all_of
 from meterlake.sources.normalize import with_whole_numbers
 from meterlake.sources.ranges import Cell, Split, range_conditions
 from meterlake.sources.schemas import BILLING_TABLES, NATIVE_TABLE_NAMES
+from meterlake.sources.statements import Statement, literal
 
 # Some databases send ten rows per network trip unless asked for more.
 DEFAULT_OPTIONS = {"fetchsize": "10000"}
@@ -53,7 +59,11 @@ class JdbcSource:
     """A database at `url`. `options` are Spark's JDBC options, such as `user` and `password`.
 
     `table_names` says what the database calls a table where that differs, and `splits` which
-    tables to read in parallel. Times without a zone are taken to be in the zone of the JVMs.
+    tables to read in parallel. Times that are stored without a zone are those of `time_zone`,
+    whichever zone the cluster's JVMs share. With `joins_at_source`, a load that has a statement for
+    databases sends that, rather than joining whole tables in Spark.
+
+    The ranges of a split are measured once per statement, so make a new source for each run.
     """
 
     spark: SparkSession
@@ -61,29 +71,45 @@ class JdbcSource:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     table_names: Mapping[str, str] = field(default_factory=NATIVE_TABLE_NAMES.copy)
     splits: Mapping[str, Split] = field(default_factory=billing_splits)
-
-    def table(self, name: str, where: Column | None = None) -> DataFrame:
-        """One table; a billing table with the declared types of those columns that it has.
-
-        Spark hands `where` and the choice of columns on to the database.
-        """
-        everything = f"SELECT * FROM {self.table_names.get(name, name)}"
-        raw = self._extract(everything, self.splits.get(name))
-        rows = with_whole_numbers(raw if where is None else raw.where(where))
+    time_zone: str = "UTC"
+    joins_at_source: bool = True
+    _ranges: dict = field(default_factory=dict, init=False, repr=False, compare=False)
+
+    @property
+    def kind(self) -> str:
+        """The kind of database, as its URL names it."""
+        return self.url.split(":")[1].lower()
+
+    def table_name(self, name: str) -> str:
+        """What the database calls a table."""
+        return self.table_names.get(name, name)
+
+    def table(self, name: str, *where: Condition) -> DataFrame:
+        """One table; a billing table with the declared types of those columns that it has."""
+        everything = f"SELECT * FROM {self.table_name(name)}"
+        rows = self.query(everything, *where, split=self.splits.get(name))
         if name not in BILLING_TABLES:
             return rows
         present = {column.lower() for column in rows.columns}
         declared = StructType.fromDDL(BILLING_TABLES[name])
         return conform(rows, StructType([column for column in declared if column.name in present]))
 
-    def query(self, sql: str, split: Split | None = None) -> DataFrame:
-        """The result of a SELECT that the database itself evaluates.
+    def query(self, sql: str, *where: Condition, split: Split | None = None) -> DataFrame:
+        """The result of a SELECT that the database itself evaluates. It may begin with WITH.
 
         Without `split` it is one statement, so it sees one state of the data, and one task streams
         it. With `split` each range is a statement of its own: use that for large results, at a
-        time when the source is quiet.
+        time when the source is quiet. The ranges are balanced for the rows that meet `where`.
         """
-        return with_whole_numbers(self._extract(sql.strip().removesuffix(";"), split))
+        statement = Statement.of(sql)
+        # Only for its types: the values that this option reads still depend on the JVM's zone.
+        declared = self._read(statement, preferTimestampNTZ="true")
+        clauses = (self._clause(condition, declared) for condition in where)
+        statement = statement.where([clause for clause in clauses if clause])
+        if split and (statement, split) not in self._ranges:
+            self._ranges[statement, split] = range_conditions(split, self._histogram(statement, split))
+        rows = self._read(statement, self._ranges.get((statement, split)))
+        return with_whole_numbers(self._with_instants(rows, declared.schema)).where(all_of(where))
 
     def check_connection(self, probe: str) -> None:
         """Run the SELECT `probe` on an executor, to learn of network or login trouble early."""
@@ -93,30 +119,56 @@ class JdbcSource:
             problem = f"{without_credentials(self.url)} gives {root_cause(error)}"
             raise SourceUnreachableError(problem) from None
 
-    def _extract(self, statement: str, split: Split | None) -> DataFrame:
-        conditions = split and range_conditions(split, self._histogram(statement, split))
-        return self._read(statement, conditions)
+    def _clause(self, condition: Condition, declared: DataFrame) -> str | None:
+        """A condition in the database's SQL, unless only Spark can be trusted to evaluate it."""
+        columns = {column.name.lower(): column for column in declared.schema}
+        column, value = columns.get(condition.column.lower()), condition.value
+        if column is None:
+            raise ValueError(f"there is no column {condition.column!r} in {declared.columns}")
+        if column.dataType == TimestampNTZType() and isinstance(value, datetime) and value.tzinfo:
+            value = value.astimezone(ZoneInfo(self.time_zone)).replace(tzinfo=None)
+        if (text := literal(value)) is None:
+            return None
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        name = dialect.quoteIdentifier(column.name)
+        holds = f"{name} {condition.operator} {text}"
+        return f"({holds} OR {name} IS NULL)" if condition.or_null else holds
+
+    def _with_instants(self, rows: DataFrame, declared: StructType) -> DataFrame:
+        """JDBC takes a time without a zone to be the JVM's. Take it to be the source's instead."""
+        assumed = jvm_time_zone(self.spark)
+        if assumed == self.time_zone:
+            return rows
+        zoneless = (column.name for column in declared if column.dataType == TimestampNTZType())
+        as_stored = {name: F.from_utc_timestamp(quoted(name), assumed) for name in zoneless}
+        return rows.withColumns(
+            {name: F.to_utc_timestamp(time, self.time_zone) for name, time in as_stored.items()}
+        )
 
-    def _histogram(self, statement: str, split: Split) -> list[Cell]:
+    def _histogram(self, statement: Statement, split: Split) -> list[Cell]:
         """Counted by the database, in a number of bars that only depends on the parts."""
-        column, result = split.column, _as_table(statement)
-        extremes = self._read(f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {result}")
+        column = split.column
+        extremes = self._read(statement.selecting(f"MIN({column}) AS low, MAX({column}) AS high"))
         low, high = (math.floor(value or 0) for value in extremes.collect()[0])
         width = (high - low) // (split.parts * CELLS_PER_PART) + 1
-        placed = f"""
-            SELECT FLOOR({column} / {width}) AS bar, {column} AS a, {split.second_column} AS b
-            FROM {result}"""
-        bars = self._read(f"""
-            SELECT MIN(a) AS low_a, COUNT(*) AS n, MIN(b) AS low_b, MAX(b) AS high_b
-            FROM {_as_table(placed)} GROUP BY bar""")
-        return [Cell(start, int(rows), *second) for start, rows, *second in bars.collect()]
-
-    def _read(self, statement: str, conditions: list[str] | None = None) -> DataFrame:
-        options = {**DEFAULT_OPTIONS, **self.options}
+        placed = statement.selecting(
+            f"FLOOR({column} / {width}) AS bar, {column} AS a, {split.second_column} AS b"
+        )
+        bars = placed.selecting(
+            "MIN(a) AS low_a, COUNT(*) AS n, MIN(b) AS low_b, MAX(b) AS high_b", "GROUP BY bar"
+        )
+        return [Cell(start, int(rows), *rest) for start, rows, *rest in self._read(bars).collect()]
+
+    def _read(self, statement: Statement, ranges: Sequence[str] | None = None, **extra) -> DataFrame:
+        options = {**DEFAULT_OPTIONS, **self.options, "preferTimestampNTZ": "false", **extra}
+        if statement.prelude:
+            options["prepareQuery"] = statement.prelude
         return self.spark.read.jdbc(
-            self.url, _as_table(statement), predicates=conditions, properties=options
+            self.url, statement.as_table, predicates=ranges, properties=options
         )
 
 
-def _as_table(statement: str) -> str:
-    return f"(\n{statement}\n) extracted"
+def jvm_time_zone(spark: SparkSession) -> str:
+    """The zone in which JDBC reads and writes times that have none."""
+    zone = spark._jvm.java.util.TimeZone.getDefault().getID()
+    return "UTC" if zone == "Etc/UTC" else zone

@@ -2,10 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from meterlake.operators.conform import without_audit_columns
 from meterlake.sources import Source
+from meterlake.sources.conditions import Condition, all_of
 from meterlake.sources.files import KNOWN_TABLES, query_over
 from meterlake.sources.schemas import BILLING_TABLES
 from meterlake.warehouse.catalog import LOG_TABLE, Warehouse
@@ -21,7 +22,7 @@ class WarehouseSource:
     warehouse: Warehouse
     billing: Source | None = None
 
-    def table(self, name: str, where: Column | None = None) -> DataFrame:
+    def table(self, name: str, *where: Condition) -> DataFrame:
         """The rows of one table that meet `where`; the log has attempts in their current state."""
         if name not in BILLING_TABLES:
             is_log = name == LOG_TABLE
@@ -29,9 +30,9 @@ class WarehouseSource:
         elif self.billing is None:
             rows = without_audit_columns(self.warehouse.table(MIRROR_PREFIX + name).read())
         else:
-            return self.billing.table(name, where)
-        return rows if where is None else rows.where(where)
+            return self.billing.table(name, *where)
+        return rows.where(all_of(where))
 
-    def query(self, sql: str) -> DataFrame:
+    def query(self, sql: str, *where: Condition) -> DataFrame:
         """Run Spark SQL. Billing and bookkeeping tables go by bare names, others by full ones."""
-        return query_over(self.warehouse.spark, self, KNOWN_TABLES, sql)
+        return query_over(self.warehouse.spark, self, KNOWN_TABLES, sql).where(all_of(where))

@@ -1,7 +1,8 @@
 """Baselines for each review as it arrives, and each subscription's newest average.
 
 Reviews go through the same joins as in the daily job. What does not depend on the review is joined
-once, when the stream starts; restart the stream to take newer orders into account.
+once, when the stream starts; restart the stream to take newer orders into account. Of the peer
+totals and the history, a batch reads only the months or periods that its reviews need.
 """
 
 from collections.abc import Callable
@@ -10,8 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from meterlake.operators.narrowing import with_values_of
+from meterlake.operators.repeats import once_per_key
 from meterlake.plans.baselines import individual, peer, periods
-from meterlake.plans.baselines.cohort import match_reviews, review_tasks
+from meterlake.plans.baselines.cohort import READING, match_reviews, review_tasks, with_subscription
 from meterlake.session import checkpointed
 from meterlake.sources import Source
 from meterlake.sources.schemas import BILLING_TABLES
@@ -24,6 +27,9 @@ SMALL_BATCH_ROWS = 200_000
 
 _REVIEW_COLUMNS = "orcracti BIGINT, created_at TIMESTAMP"
 
+# Marks readings for broadcast, or leaves them as they are.
+_Hint = Callable[[DataFrame], DataFrame]
+
 
 def peer_averages(warehouse: Warehouse) -> BatchSink:
     """The table that `start_peer_average` fills."""
@@ -35,14 +41,17 @@ def start_peer_average(
     reviews: DataFrame, source: Source, warehouse: Warehouse, every: Interval = None
 ) -> list[StreamingQuery]:
     """Append the peer baseline of each arriving review."""
-    classes = ["sesunuse", "sesucate", "sesusuca", "geograp_location_id"]
-    located = peer.with_location(review_tasks(source), source)
-    tasks = checkpointed(located.select("order_activity_id", *classes))
+    classes = ["sesucate", "sesusuca", "geograp_location_id"]
+    tasks = _tasks_with(classes, source, lambda rows: peer.with_location(rows, source))
 
     def baselines(batch: DataFrame) -> DataFrame:
-        sent = _join_hint(batch)
-        readings = peer.with_peer_month(match_reviews(sent(batch), tasks), source)
-        return peer.with_peer_average(sent(readings), source)
+        months = peer.with_peer_month(batch, source)
+        totals = with_values_of(peer.peer_totals(source), months, ["anno", "mes"])
+
+        def find(readings: DataFrame, sent: _Hint) -> DataFrame:
+            return peer.with_peer_average(sent(peer.with_peer_month(readings, source)), totals)
+
+        return _matched(batch, tasks, classes, find)
 
     return [peer_averages(warehouse).start(reviews, baselines, every)]
 
@@ -57,13 +66,16 @@ def start_individual_average(
     reviews: DataFrame, source: Source, warehouse: Warehouse, every: Interval = None
 ) -> list[StreamingQuery]:
     """Append the individual baseline of each arriving review."""
-    tasks = checkpointed(review_tasks(source).select("order_activity_id", "sesunuse", "sesucicl"))
+    tasks = _tasks_with(["sesucicl"], source)
+
+    def find(readings: DataFrame, sent: _Hint) -> DataFrame:
+        dated = periods.with_previous_period(readings, source.table("billing_periods"))
+        keyed = checkpointed(individual.with_history_key(dated))
+        history = with_values_of(source.table("consumption_history"), keyed, ["hcpppeco"])
+        return individual.with_stored_average(sent(keyed), history)
 
     def baselines(batch: DataFrame) -> DataFrame:
-        sent = _join_hint(batch)
-        cohort = match_reviews(sent(batch), tasks)
-        readings = periods.with_previous_period(cohort, source.table("billing_periods"))
-        return individual.with_stored_average(sent(readings), source.table("consumption_history"))
+        return _matched(batch, tasks, ["sesucicl"], find)
 
     return [individual_averages(warehouse).start(reviews, baselines, every)]
 
@@ -91,6 +103,28 @@ def start_current_average(
     return [current_averages(warehouse).start(changes, every)]
 
 
-def _join_hint(batch: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Marks rows that are no more than `batch` for broadcast, if the batch is small."""
-    return F.broadcast if batch.count() <= SMALL_BATCH_ROWS else lambda rows: rows
+def _as_they_are(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+def _tasks_with(
+    columns: list[str], source: Source, extend: Callable[[DataFrame], DataFrame] = _as_they_are
+) -> DataFrame:
+    """The review tasks with `columns` of their subscription, or of what `extend` adds to it."""
+    tasks = once_per_key(
+        review_tasks(source), ["sesunuse"], lambda keys: extend(with_subscription(keys, source))
+    )
+    return checkpointed(tasks.select("order_activity_id", "sesunuse", *columns))
+
+
+def _matched(
+    batch: DataFrame,
+    tasks: DataFrame,
+    task_columns: list[str],
+    find: Callable[[DataFrame, _Hint], DataFrame],
+) -> DataFrame:
+    """The reviews of a batch with what `find` adds: by broadcast, or else once per reading."""
+    if batch.count() <= SMALL_BATCH_ROWS:
+        return find(match_reviews(F.broadcast(batch), tasks), F.broadcast)
+    keys = [*READING, *task_columns]
+    return once_per_key(match_reviews(batch, tasks), keys, lambda rows: find(rows, _as_they_are))

@@ -11,21 +11,32 @@ from meterlake.sources import Source
 from meterlake.streaming import baselines, monitoring, reviews
 from meterlake.streaming.feeds import DEFAULT_BATCH_BYTES, read_feed
 from meterlake.streaming.sinks import Interval
-from meterlake.warehouse.catalog import Warehouse
+from meterlake.warehouse.catalog import LOG_TABLE, Warehouse
+
+
+class NoInboxError(ValueError):
+    """A stream reads a table for which no place of delivery was named."""
 
 
 @dataclass(frozen=True)
 class Inbox:
-    """A `folder` with one subfolder of deliveries per table; `source` has the tables at rest."""
+    """A `folder` with one subfolder of deliveries per table; `source` has the tables at rest.
+
+    Without a folder there is only the warehouse's own log to watch.
+    """
 
-    folder: str
+    folder: str | None
     source: Source
     warehouse: Warehouse
     batch_bytes: int = DEFAULT_BATCH_BYTES
 
     def path(self, table: str) -> str:
         """Where the files of a table are delivered."""
-        return f"{self.folder}/{table}"
+        if self.folder is not None:
+            return f"{self.folder}/{table}"
+        if table != LOG_TABLE:
+            raise NoInboxError(f"{table} needs a folder to be delivered to")
+        return self.warehouse.log.feed()
 
     def feed(self, table: str) -> DataFrame:
         """A table's deliveries as a stream."""

@@ -1,4 +1,8 @@
-"""Watching a feed of the load log, in which each attempt is delivered once."""
+"""Watching the load log: the warehouse's own, or a feed of another.
+
+An attempt may arrive as several rows in any order, such as its opening and its closing. It counts
+once, and its closing row decides its state.
+"""
 
 from dataclasses import dataclass
 
@@ -12,11 +16,17 @@ from meterlake.session import checkpointed
 from meterlake.streaming.sinks import COMPACT_EVERY, Interval, KeyedSink, start_batches
 from meterlake.warehouse.catalog import Warehouse
 from meterlake.warehouse.layout import TableSpec
+from meterlake.warehouse.log import finality
 from meterlake.warehouse.table import Table
 
 WINDOW_LENGTH = "1 hour"
 WINDOW_STEP = "15 minutes"
 
+# A control table of up to this many rows is broadcast. Of a larger one each row is repeated, so
+# that the attempts of a hot load can be dealt among several tasks.
+SMALL_CONTROL_ROWS = 500_000
+_SALTS = 32
+
 _WINDOW_COLUMNS = """
     job_name STRING, window_start TIMESTAMP,
     attempts BIGINT, failures BIGINT, last_failure_at TIMESTAMP"""
@@ -25,7 +35,7 @@ _FAILURE_COLUMNS = "id_carga BIGINT, fecha_inicio TIMESTAMP, id_log BIGINT"
 
 _STATUS_COLUMNS = """
     id_carga BIGINT,
-    latest STRUCT<fecha_inicio: TIMESTAMP, id_log: BIGINT, estado: STRING>,
+    latest STRUCT<fecha_inicio: TIMESTAMP, id_log: BIGINT, finality: INT, estado: STRING>,
     success STRUCT<fecha_inicio: TIMESTAMP, id_log: BIGINT, filas_escritas: BIGINT>,
     failures_since BIGINT"""
 
@@ -39,14 +49,20 @@ def failure_windows(warehouse: Warehouse) -> KeyedSink:
 def start_failure_windows(
     log: DataFrame, control: DataFrame, warehouse: Warehouse, every: Interval = None
 ) -> list[StreamingQuery]:
-    """Keep each job's sliding hours that have a failure. Loads without a job share a null name."""
+    """Keep each job's sliding hours that have a failure. Loads without a job share a null name.
+
+    An attempt that was given up as abandoned stays a failure here, even if it finishes after all.
+    """
+    # Every row tells that its attempt was made, and a failed row also that it failed.
+    is_failure = F.explode(F.array_distinct(F.array(F.lit(False), failed().eqNullSafe(True))))
+    facts = log.select("id_log", "id_carga", "fecha_inicio", is_failure.alias("is_failure"))
     changes = (
-        log.join(control.select("id_carga", "job_name"), "id_carga", "left")
+        _with_job(facts.dropDuplicates(["id_log", "is_failure"]), control)
         .groupBy("job_name", F.window("fecha_inicio", WINDOW_LENGTH, WINDOW_STEP))
         .agg(
-            F.count("*").alias("attempts"),
-            F.count_if(failed()).alias("failures"),
-            F.max(F.when(failed(), F.col("fecha_inicio"))).alias("last_failure_at"),
+            F.count_if(~F.col("is_failure")).alias("attempts"),
+            F.count_if("is_failure").alias("failures"),
+            F.max(F.when(F.col("is_failure"), F.col("fecha_inicio"))).alias("last_failure_at"),
         )
         .where(F.col("failures") > 0)
         .withColumn("window_start", F.col("window.start"))
@@ -54,6 +70,16 @@ def start_failure_windows(
     return [failure_windows(warehouse).start(changes, every)]
 
 
+def _with_job(attempts: DataFrame, control: DataFrame) -> DataFrame:
+    """Add `job_name`. Stateful streams run without adaptive execution, which would split skew."""
+    jobs = control.select("id_carga", "job_name")
+    if jobs.count() <= SMALL_CONTROL_ROWS:
+        return attempts.join(F.broadcast(jobs), "id_carga", "left")
+    salted = attempts.withColumn("salt", F.pmod(F.hash("id_log"), F.lit(_SALTS)))
+    repeated = jobs.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return salted.join(repeated, ["id_carga", "salt"], "left")
+
+
 def start_load_status(
     log: DataFrame, warehouse: Warehouse, every: Interval = None
 ) -> list[StreamingQuery]:
@@ -109,9 +135,9 @@ class StatusBoard:
 
     def _with_stored_extremes(self, attempts: DataFrame) -> DataFrame:
         """The latest attempt and latest success, ever, of each load in `attempts`."""
-        arrived = attempts.select(
+        arrived = attempts.withColumn("finality", finality()).select(
             "id_carga",
-            in_start_order("estado").alias("latest"),
+            in_start_order("finality", "estado").alias("latest"),
             F.when(succeeded(), in_start_order("filas_escritas")).alias("success"),
             F.lit(True).alias("touched"),
         )

@@ -50,25 +50,52 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 
 @dataclass(frozen=True)
 class BatchSink:
-    """A table with a partition per batch, for results that are planned anew for each batch."""
+    """A table with a partition per batch, for results that are planned anew for each batch.
+
+    Every `compact_every` batches are folded into one partition, whose number is minus that of the
+    batch after them.
+    """
 
     table: Table
     columns: str
+    compact_every: int = COMPACT_EVERY
+
+    def ensure(self) -> "BatchSink":
+        """Create the table if it is absent."""
+        columns = f"{self.columns}, {BATCH_COLUMN} BIGINT"
+        self.table.ensure(TableSpec(columns, partition_by=(BATCH_COLUMN,)))
+        return self
 
     def start(
         self, stream: DataFrame, transform: Callable[[DataFrame], DataFrame], every: Interval
     ) -> StreamingQuery:
-        """Append `transform` of each batch. A repeated batch replaces its own rows."""
-
-        def write(batch: DataFrame, batch_id: int) -> None:
-            self.table.replace(_numbered(transform(batch), batch_id), {BATCH_COLUMN: batch_id})
+        """Append `transform` of each batch."""
+        table = self.ensure().table
+        return start_batches(stream, table, lambda rows, n: self.write(transform(rows), n), every)
 
-        spec = TableSpec(f"{self.columns}, {BATCH_COLUMN} BIGINT", partition_by=(BATCH_COLUMN,))
-        return start_batches(stream, self.table.ensure(spec), write, every)
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of a batch. A repeated batch replaces its own."""
+        self.table.replace(_numbered(rows, batch_id), {BATCH_COLUMN: batch_id})
+        if batch_id and batch_id % self.compact_every == 0:
+            self._fold_before(batch_id)
 
     def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self.table.read().drop(BATCH_COLUMN)
+        """The rows of all batches, each once even while they are being folded."""
+        last_fold, batch = min([0, *self._partitions()]), F.col(BATCH_COLUMN)
+        current = batch.between(last_fold, -1) | (batch >= -last_fold)
+        return self.table.read().where(current).drop(BATCH_COLUMN)
+
+    def _fold_before(self, batch_id: int) -> None:
+        """If a crash came between the two steps, the repeated batch only takes the second."""
+        partitions = self._partitions()
+        if -batch_id not in partitions:
+            rows = self.table.read().where(F.col(BATCH_COLUMN).between(0, batch_id - 1))
+            folded = _numbered(rows.hint("rebalance"), -batch_id)
+            self.table.replace(folded, {BATCH_COLUMN: -batch_id})
+        self.table.partitions.drop({name for n, name in partitions.items() if 0 <= n < batch_id})
+
+    def _partitions(self) -> dict[int, str]:
+        return {int(name.partition("=")[2]): name for name in self.table.partitions.names()}
 
 
 @dataclass(frozen=True)

@@ -18,6 +18,8 @@ LOG_TABLE = "load_log"
 ATTEMPTS_VIEW = "load_attempts"
 
 _SESSION_CATALOG = "spark_catalog"
+# The folder of an empty name. No other name is spelled like this.
+_NAMELESS = "~"
 
 
 class Warehouse:
@@ -83,12 +85,13 @@ class Warehouse:
 
     def _resolve(self, *names: str) -> Table:
         parts = self._identifier(*names)
-        folder = "/".join([self.root, "tables", *(path_segment(name.lower()) for name in names)])
-        return self._tables.setdefault(parts, Table(self.spark, parts, folder, self.table_format))
+        key = "/".join(path_segment(name.lower()) if name else _NAMELESS for name in names)
+        table = Table(self.spark, parts, f"{self.root}/tables", key, self.table_format)
+        return self._tables.setdefault(parts, table)
 
     def _identifier(self, catalog: str, schema: str, table: str) -> tuple[str, ...]:
         configured = self.spark.conf.get(f"spark.sql.catalog.{catalog}", None) is not None
         if self.sandbox is None and (configured or catalog == _SESSION_CATALOG):
             return catalog, schema, table
-        database = "__".join(filter(None, [self.sandbox, catalog, schema]))
-        return _SESSION_CATALOG, metastore_name(database), metastore_name(table)
+        prefix = [self.sandbox] if self.sandbox else []
+        return _SESSION_CATALOG, metastore_name(*prefix, catalog, schema), metastore_name(table)

@@ -1,20 +1,20 @@
 """The control table: which loads there are, which job owns each, and in what order they run."""
 
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import datetime
-from itertools import count
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.codes import FULL_OVERWRITE
 from meterlake.functions.names import quoted
 from meterlake.session import literal_frame
 from meterlake.warehouse import mutations
-from meterlake.warehouse.folders import claim
 from meterlake.warehouse.layout import TableSpec
+from meterlake.warehouse.locks import exclusively
 from meterlake.warehouse.schemas import CONTROL_COLUMNS
 from meterlake.warehouse.table import Table
 
@@ -78,7 +78,11 @@ class Load:
 
 @dataclass(frozen=True)
 class ControlTable:
-    """Reads and edits the stored control table."""
+    """Reads and edits the stored control table.
+
+    Its writers take turns, so that none loses another's change; see `exclusively`. Readers, and
+    set-ups that find nothing to do, never wait.
+    """
 
     table: Table
 
@@ -87,7 +91,7 @@ class ControlTable:
         named = (f"{column} AS {quoted(name)}" for name, column in _COLUMN_OF.items())
         rows = self.table.read().where(F.col("job_name") == job_name).selectExpr(*named).collect()
         loads = (Load(**row.asDict()) for row in rows)
-        return sorted(loads, key=lambda load: (load.order is not None, load.order, load.id))
+        return sorted(loads, key=lambda load: (load.order is not None, load.order, load.id or 0))
 
     def due_loads(self, job_name: str) -> list[Load]:
         """A job's work list: its enabled loads by run order, those that have none last."""
@@ -103,41 +107,51 @@ class ControlTable:
 
     def seed(self, loads: Sequence[Load], now: datetime) -> None:
         """Insert the loads whose table no row names yet, so that edits made by hand survive."""
-        new_ids = self._new_ids(loads)
-        if missing := [load for load in loads if load.table in new_ids]:
-            self.table.append(self._rows(missing, new_ids, now))
+        if not self._new_ids(loads):
+            return
+        with self._turn():
+            new_ids = self._new_ids(loads)
+            if missing := [load for load in loads if load.table in new_ids]:
+                self.table.append(self._rows(missing, new_ids, now))
 
     def reset(self, loads: Sequence[Load], now: datetime) -> None:
         """As `seed`, but rows that name one of the tables lose their edits and are enabled."""
-        seeds = self._rows(loads, self._new_ids(loads), now)
-        mutations.upsert(self.table, seeds, _SEED_KEY, _RESET_COLUMNS)
+        with self._turn():
+            seeds = self._rows(loads, self._new_ids(loads), now)
+            mutations.upsert(self.table, seeds, _SEED_KEY, _RESET_COLUMNS)
+
+    def update(self, condition: Column, assignments: Mapping[str, Column]) -> None:
+        """Set columns of the rows that meet `condition`, and no others."""
+        with self._turn():
+            mutations.update_where(self.table, condition, assignments)
 
     def edit(self, load: Load, now: datetime, **changes: Any) -> None:
         """Change attributes of a stored load, such as `enabled=False`. Set-up keeps the change."""
         values = {_COLUMN_OF[name]: F.lit(value) for name, value in changes.items()}
-        is_load = F.col("id_carga") == load.id
-        mutations.update_where(self.table, is_load, values | {"fecha_modificacion": F.lit(now)})
+        is_load = F.col("id_carga").eqNullSafe(load.id) & (F.col("tabla_destino") == load.table)
+        self.update(is_load, values | {"fecha_modificacion": F.lit(now)})
 
     def assign_job(self, job_name: str, tables: Sequence[str]) -> None:
         """Hand the loads of `tables` to a job, leaving their modification time."""
-        listed = F.col("tabla_destino").isin(list(tables))
-        mutations.update_where(self.table, listed, {"job_name": F.lit(job_name)})
+        self.update(F.col("tabla_destino").isin(list(tables)), {"job_name": F.lit(job_name)})
 
-    def _new_ids(self, loads: Sequence[Load]) -> dict[str, int]:
-        """The next ids, in turn, for the tables of `loads` that no row names.
+    def number_rows(self) -> None:
+        """Give an id to the rows that were inserted by hand without one."""
+        with self._turn():
+            mutations.number_rows(self.table)
 
-        Each id is claimed first, because another new job may have read the same highest id.
-        """
+    def _turn(self) -> AbstractContextManager:
+        return exclusively(self.table.spark, f"{self.table.folder}/writers")
+
+    def _new_ids(self, loads: Sequence[Load]) -> dict[str, int]:
+        """The next ids, in turn, for the tables of `loads` that no row names."""
         tables, name = [load.table for load in loads], F.col("tabla_destino")
         if len(set(tables)) < len(tables):
             raise ValueError(f"two loads name the same table in {tables}")
         figures = F.max("id_carga"), F.collect_set(F.when(name.isin(tables), name))
         highest, present = self.table.read().agg(*figures).first()
         absent = (table for table in tables if table not in present)
-        spark, claims = self.table.spark, f"{self.table.folder}/claimed_ids"
-        following = count((highest or 0) + 1)
-        free = (number for number in following if claim(spark, f"{claims}/{number}"))
-        return dict(zip(absent, free))
+        return {table: number for number, table in enumerate(absent, start=(highest or 0) + 1)}
 
     def _rows(self, loads: Sequence[Load], ids: Mapping[str, int], now: datetime) -> DataFrame:
         rows = (

@@ -1,6 +1,9 @@
 """Folder operations on whichever file system Spark itself would use for a path."""
 
-from py4j.protocol import Py4JJavaError
+import re
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import SparkSession
 
 from meterlake.session import unique_name
@@ -15,11 +18,29 @@ class OwnFolder:
         self._file_system, self._handle = _resolve(spark, self.path)
         self._file_system.mkdirs(self._handle)
 
-    def reveal(self) -> None:
-        """Let readers of the parent see a hidden folder, with all its files at once."""
-        _, visible = _resolve(self._spark, f"{self._parent}/{self._name}")
-        if not self._file_system.rename(self._handle, visible):
-            raise OSError(f"could not rename {self.path}")
+    def reveal(self) -> str:
+        """Let readers of the parent see a hidden folder, all files at once; return its new path."""
+        visible = f"{self._parent}/{self._name}"
+        self._move(self.path, visible)
+        return visible
+
+    def hand_over(self, destinations: Mapping[str, str]) -> None:
+        """Move files of this folder to the given paths. On an error all are moved back."""
+        with ExitStack() as undo:
+            for name, destination in destinations.items():
+                self._file_system.mkdirs(_resolve(self._spark, destination)[1].getParent())
+                self._move(f"{self.path}/{name}", destination)
+                undo.callback(self._move, destination, f"{self.path}/{name}")
+            undo.pop_all()
+
+    @contextmanager
+    def removed_on_error(self) -> Iterator[None]:
+        """Leave nothing behind if the body fails to fill the folder."""
+        try:
+            yield
+        except Exception:
+            self.remove()
+            raise
 
     def remove(self) -> None:
         """Remove the folder with all that was written to it."""
@@ -39,6 +60,11 @@ class OwnFolder:
             stream.close()
         return path
 
+    def _move(self, origin: str, destination: str) -> None:
+        handles = (_resolve(self._spark, path)[1] for path in (origin, destination))
+        if not self._file_system.rename(*handles):
+            raise OSError(f"could not rename {origin}")
+
 
 def absolute(spark: SparkSession, folder: str) -> str:
     """`folder` in a form that the catalog cannot mistake for a path below its own folder."""
@@ -52,20 +78,10 @@ def qualified(spark: SparkSession, folder: str) -> str:
     return file_system.makeQualified(handle).toString()
 
 
-def claim(spark: SparkSession, path: str) -> bool:
-    """Create an empty file at `path`; false if somebody else was first."""
-    file_system, handle = _resolve(spark, path)
-    try:
-        return file_system.createNewFile(handle)
-    except Py4JJavaError:
-        if file_system.exists(handle):
-            return False
-        raise
-
-
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below `folder` that match the glob `pattern`, relative to `folder`."""
-    file_system, handle = _resolve(spark, f"{folder}/{pattern}")
+    verbatim = re.sub(r"[][*?{}\\]", r"\\\g<0>", folder)
+    file_system, handle = _resolve(spark, f"{verbatim}/{pattern}")
     depth = pattern.count("/") + 1
     paths = (status.getPath().toString() for status in file_system.globStatus(handle) or [])
     return ["/".join(path.split("/")[-depth:]) for path in paths]

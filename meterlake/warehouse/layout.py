@@ -23,7 +23,8 @@ class TableSpec:
     """How to create a table.
 
     `columns` is DDL, in which NOT NULL marks the columns that every write must fill. Inserted rows
-    are numbered in the column `identity` and get the time in the columns `stamped`.
+    are numbered in the column `identity` and get the time in the columns `stamped`, which also
+    holds for rows that are inserted by plain SQL.
     """
 
     columns: str
@@ -39,10 +40,11 @@ class TableSpec:
 
     def definition(self, table_format: str) -> str:
         """What follows the table's name in CREATE TABLE."""
-        required = [field.name for field in StructType.fromDDL(self.columns) if not field.nullable]
+        fields = StructType.fromDDL(self.columns).fields
+        required = [field.name for field in fields if not field.nullable]
         rules = {"required": required, "identity": self.identity, "stamped": self.stamped}
         clauses = [
-            f"({self.columns}) USING {table_format}",
+            f"({', '.join(map(self._column_definition, fields))}) USING {table_format}",
             f"TBLPROPERTIES ('{_RULES_PROPERTY}' = {sql_text(json.dumps(rules))})",
         ]
         if self.comment is not None:
@@ -53,6 +55,10 @@ class TableSpec:
             clauses.append(f"OPTIONS ({_SUBFOLDERS_OPTION} 'true')")
         return " ".join(clauses)
 
+    def _column_definition(self, field: StructField) -> str:
+        default = " DEFAULT current_timestamp()" if field.name in self.stamped else ""
+        return StructType([field]).toDDL() + default
+
 
 @dataclass(frozen=True)
 class Layout:

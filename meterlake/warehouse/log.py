@@ -3,17 +3,20 @@
 import logging
 import secrets
 import time
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from typing import Any
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.codes import FAILED, STARTED, SUCCEEDED
-from meterlake.functions.dates import seconds_between
+from meterlake.functions.dates import seconds_between, utc_date
+from meterlake.functions.names import quoted
+from meterlake.operators.keyed import last_per_key
 from meterlake.session import literal_frame
 from meterlake.warehouse.control import Load
 from meterlake.warehouse.layout import TableSpec
@@ -22,19 +25,28 @@ from meterlake.warehouse.table import Table
 
 logger = logging.getLogger(__name__)
 
+# The UTC day on which a row was written. Nothing is added to a day that is over.
+DAY = "logged_on"
+
 LOG_SPEC = TableSpec(
-    LOG_COLUMNS, comment="Load attempts. An attempt's closing row supersedes its opening row."
+    f"{LOG_COLUMNS}, {DAY} DATE",
+    comment="Load attempts. An attempt's closing row supersedes its opening row.",
+    partition_by=(DAY,),
 )
 
 LOGGED_ERROR_LENGTH = 4_000
 STALE_AFTER = timedelta(hours=24)
 ABANDONED = "abandoned"
 
+# A row that was dated just before midnight may take this long to arrive.
+_LATEST_WRITER = timedelta(hours=1)
+
 # The row with which a run closes its attempt is final, even if the attempt had been given up as
 # abandoned. Those rows are nearly all of the result, and only their ids are shuffled.
 _CURRENT_ATTEMPTS = f"""
     WITH marked AS (
-        SELECT *, estado <=> '{STARTED}' OR mensaje_error <=> '{ABANDONED}' AS provisional
+        SELECT {{columns}},
+            estado <=> '{STARTED}' OR mensaje_error <=> '{ABANDONED}' AS provisional
         FROM {{log}}),
     finished AS (SELECT * EXCEPT (provisional) FROM marked WHERE NOT provisional),
     unfinished AS (
@@ -61,13 +73,35 @@ class LoadLog:
 
     table: Table
 
-    def attempts(self) -> DataFrame:
-        """One row per attempt, in its current state."""
-        return self.table.spark.sql(_CURRENT_ATTEMPTS, log=self.table.read())
+    def attempts(self, since: datetime | None = None) -> DataFrame:
+        """One row per attempt, in its current state.
+
+        With `since`, those that started then or later; the folders of earlier days are not listed.
+        """
+        rows = self.table.read()
+        if since is not None:
+            rows = rows.where(F.col("fecha_inicio") >= since)
+            if DAY in rows.columns:
+                rows = rows.where(F.col(DAY) >= since.astimezone(UTC).date())
+        return self.table.spark.sql(self._attempts_from("{log}"), log=rows)
+
+    def loaded_snapshots(self, load: Load, run_id: str) -> set[str]:
+        """The snapshots from which a run has filled the target of a load."""
+        is_own = (F.col("id_carga") == load.id) & (F.col("run_id") == run_id)
+        successes = self.table.read().where(is_own & (F.col("estado") == SUCCEEDED))
+        return {path for (path,) in successes.select("parquet_path").collect()}
+
+    def feed(self) -> str:
+        """A path pattern under which each row appears once, for a stream to watch."""
+        return f"{self.table.location()}/*"
+
+    def record(self, rows: DataFrame, few: bool = False) -> int:
+        """Append rows with the log's columns, and return their number."""
+        return self.table.append(rows.withColumn(DAY, _day_written()), few)
 
     def ensure_view(self, name: str) -> None:
         """Offer `attempts` to SQL users as the view `name`, if the catalog allows it."""
-        query = _CURRENT_ATTEMPTS.format(log=self.table.name)
+        query = self._attempts_from(self.table.name)
         try:
             self.table.spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS {query}")
         except AnalysisException as error:
@@ -86,7 +120,7 @@ class LoadLog:
             "usuario_ejecutor": user,
         }
         attempt = Attempt(values["id_log"], literal_frame(self.table.spark, [values], LOG_COLUMNS))
-        self.table.append(attempt.row)
+        self.record(attempt.row, few=True)
         return attempt
 
     def succeed(
@@ -110,17 +144,40 @@ class LoadLog:
         stale = (F.col("estado") == STARTED) & (F.col("fecha_inicio") < now - older_than)
         return self._close(self.attempts().where(stale), now, _failure(ABANDONED))
 
-    def compact(self) -> int:
-        """Fold the log's many small files into one row per attempt. No job may run meanwhile.
+    def compact(self, now: datetime) -> int:
+        """Fold the small files of each day that is over, and return how many rows they hold now.
 
-        The new files are in order of time, so that a check of the last hour skips nearly all.
+        Jobs may run meanwhile, as they write to the current day. Days that are folded already are
+        left alone. An opening row goes if its attempt was closed on the same day.
         """
-        return self.table.replace(self.attempts().orderBy("fecha_inicio", "id_log"))
+        rows = self.table.read()
+        if DAY not in rows.columns:
+            raise ValueError(f"{self.table.name} is not partitioned by {DAY}; adopt it anew")
+        first_open = str((now - _LATEST_WRITER).astimezone(UTC).date())
+        files = Counter(path.split("/")[-2].removeprefix(f"{DAY}=") for path in rows.inputFiles())
+        days = [day for day, count in files.items() if day < first_open and count > 1]
+        due = rows.where(F.col(DAY).isin([date.fromisoformat(day) for day in days]))
+        folded = last_per_key(due, [DAY, "id_log"], [finality(), "fecha_fin"])
+        return self.table.replace_partitions(folded) if days else 0
 
     def _close(self, attempts: DataFrame, now: datetime, outcome: Mapping[str, Any]) -> int:
         duration = seconds_between("fecha_inicio", F.lit(now)).cast("double")
         values = {name: F.lit(value) for name, value in {**outcome, "fecha_fin": now}.items()}
-        return self.table.append(attempts.withColumns(values | {"duracion_segundos": duration}))
+        return self.record(attempts.withColumns(values | {"duracion_segundos": duration}), few=True)
+
+    def _attempts_from(self, log: str) -> str:
+        columns = (quoted(name) for name in self.table.layout.schema.names if name != DAY)
+        return _CURRENT_ATTEMPTS.format(columns=", ".join(columns), log=log)
+
+
+def finality() -> Column:
+    """Ranks the rows of one attempt: its opening, then being given up, then its own closing."""
+    is_abandoned = F.col("mensaje_error").eqNullSafe(ABANDONED)
+    return F.when(F.col("estado") == STARTED, 0).when(is_abandoned, 1).otherwise(2)
+
+
+def _day_written() -> Column:
+    return utc_date(F.greatest("fecha_inicio", "fecha_fin"))
 
 
 def _failure(error: str) -> dict[str, str]:

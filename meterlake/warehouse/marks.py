@@ -1,12 +1,13 @@
 """How far an incremental load has come."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
+from meterlake.sources.conditions import Condition
 from meterlake.warehouse.layout import TableSpec
 from meterlake.warehouse.table import Table
 
@@ -19,30 +20,34 @@ class Mark:
     """
 
     table: Table
-    column: StructField
+    column: str
     increments: int = 0
     highest: Any = None
 
     @classmethod
-    def stored_in(cls, table: Table, column: StructField) -> "Mark":
-        """The mark in `table`, which is created if this is the first run."""
-        columns = f"increments INT, highest {column.dataType.simpleString()}"
-        stored = table.ensure(TableSpec(columns)).read().toArrow().to_pylist()
+    def stored_in(cls, table: Table, column: str) -> "Mark":
+        """The mark in `table`, which does not exist before the first increment is loaded."""
+        stored = table.read().toArrow().to_pylist() if table.was_created() else []
         return cls(table, column, **stored[0]) if stored else cls(table, column)
 
-    def is_new(self) -> Column:
-        """Whether a source row belongs to the next increment. The first takes null values too."""
-        if self.increments == 0:
-            return F.lit(True)
-        value = F.col(self.column.name)
-        return value.isNotNull() if self.highest is None else value > self._literal()
+    def next_increment(self, extract: Callable[..., DataFrame]) -> DataFrame:
+        """The rows above the mark, which `extract` gets as a condition for the source to apply.
+
+        The first increment takes the rows without a value too.
+        """
+        if self.highest is not None:
+            return extract(Condition(self.column, ">", self.highest))
+        rows = extract()
+        has_value = rows[self.column].isNotNull()
+        return rows.where(has_value) if self.increments else rows
 
     def advance(self, increment: DataFrame) -> None:
         """Store the mark that follows this one once `increment` is loaded."""
-        highest = F.greatest(F.max(self.column.name), self._literal()).alias("highest")
-        self.table.replace(increment.agg(highest, F.lit(self.increments + 1).alias("increments")))
-
-    def _literal(self) -> Column:
-        """Built from text, so that a time without a zone does not pass through the local one."""
+        # Built from text, so that a time without a zone does not pass through the local one.
         text = None if self.highest is None else str(self.highest)
-        return F.lit(text).cast(self.column.dataType)
+        so_far = F.lit(text).cast(increment.select(self.column).schema[0].dataType)
+        following = increment.agg(
+            F.lit(self.increments + 1).alias("increments"),
+            F.greatest(F.max(self.column), so_far).alias("highest"),
+        )
+        self.table.ensure(TableSpec.like(following)).replace(following)

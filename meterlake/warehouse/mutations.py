@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from meterlake.clock import utc_now
 from meterlake.operators import merge
 from meterlake.operators.keyed import Order, first_per_key, last_per_key
+from meterlake.operators.narrowing import with_values_of
+from meterlake.session import checkpointed
 from meterlake.warehouse.table import Table
 
-# The keys of a batch of up to this many rows are broadcast.
+# A batch of up to this many keys is broadcast.
 SMALL_BATCH_ROWS = 200_000
 
 
@@ -59,26 +61,32 @@ def upsert(
     If the table is partitioned by key columns, only the partitions that `rows` fall into are
     rewritten; otherwise the whole table is.
     """
+    unique = last_per_key(rows, keys, last_by) if last_by else merge.require_unique(rows, keys)
+    batch = checkpointed(_with_defaults(table, unique, now))
     stored, publish = table.read(), table.replace
     partition_by = table.layout.partition_by
     if partition_by and set(partition_by) <= set(keys):
-        stored, publish = _in_partitions_of(stored, rows, partition_by), table.replace_partitions
-    unique = last_per_key(rows, keys, last_by) if last_by else merge.require_unique(rows, keys)
-    combine = merge.merged_with_few if rows.count() <= small_batch else merge.merged_rows
-    publish(_with_ids(table, combine(stored, _with_defaults(table, unique, now), keys, update)))
+        stored, publish = with_values_of(stored, batch, partition_by), table.replace_partitions
+    combine = merge.merged_with_few if batch.count() <= small_batch else merge.merged_rows
+    publish(_with_ids(table, combine(stored, batch, keys, update)))
 
 
 def update_where(table: Table, condition: Column, assignments: Mapping[str, Column]) -> None:
-    """Apply `assignments` to the stored rows that meet `condition`, in one pass over the table."""
-    table.replace(merge.update_where(table.read(), condition, assignments))
+    """Apply `assignments` to the stored rows that meet `condition`.
+
+    Only the partitions with such a row are rewritten, unless rows move from one to another.
+    """
+    stored, publish = table.read(), table.replace
+    partition_by = table.layout.partition_by
+    if partition_by and not set(partition_by) & set(assignments):
+        stored = with_values_of(stored, stored.where(condition), partition_by)
+        publish = table.replace_partitions
+    publish(merge.update_where(stored, condition, assignments))
 
 
-def _in_partitions_of(stored: DataFrame, rows: DataFrame, partition_by: list[str]) -> DataFrame:
-    """`stored` narrowed to the partition values of `rows`, as literals that prune the scan."""
-    for name in partition_by:
-        values = rows.select(name).distinct().toArrow()[name].to_pylist()
-        stored = stored.where(F.col(name).isin(values) | (F.isnull(name) & F.lit(None in values)))
-    return stored
+def number_rows(table: Table) -> None:
+    """Give an id to each stored row that has none, as after an INSERT in plain SQL."""
+    table.replace(_with_ids(table, table.read()))
 
 
 def _with_defaults(table: Table, rows: DataFrame, now: datetime | None) -> DataFrame:

@@ -1,6 +1,7 @@
 """The catalog's record of a plain table's partitions."""
 
 from collections.abc import Iterable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import unquote
@@ -10,6 +11,9 @@ from pyspark.sql import SparkSession
 from meterlake.functions.names import quoted, sql_text
 from meterlake.warehouse.layout import describe
 
+# Partitions are listed in memory and switched one by one. A table with more is laid out wrongly.
+MOST_PARTITIONS = 100_000
+
 _NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -23,25 +27,48 @@ class Partitions:
     def names(self, values: Mapping[str, Any] | None = None) -> set[str]:
         """All partitions, or those with the given `values`."""
         clause = _values_clause(values.items()) if values else ""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.table} {clause}")
-        return {name for (name,) in listed.collect()}
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.table} {clause}").take(MOST_PARTITIONS + 1)
+        if len(listed) > MOST_PARTITIONS:
+            raise ValueError(f"{self.table} has more than {MOST_PARTITIONS} partitions")
+        return {name for (name,) in listed}
 
     def location(self, name: str) -> str:
         """The folder that a partition points to."""
-        return dict(describe(self.spark, f"{self.table} {_clause(name)}"))["Location"]
-
-    def point_to(self, folder: str, names: set[str], existing: set[str]) -> None:
-        """Point each of `names` to its subfolder of `folder`, adding those not `existing`."""
-        places = {name: f"LOCATION {sql_text(f'{folder}/{name}')}" for name in names}
-        for name in names & existing:
-            self._alter(f"{_clause(name)} SET {places[name]}")
-        if new := names - existing:
-            self._alter("ADD " + " ".join(f"{_clause(name)} {places[name]}" for name in new))
+        description = describe(self.spark, f"{self.table} {_clause(name)}")
+        # The partition's own details come before those of its table.
+        return next(value for label, value in description if label == "Location")
+
+    def switch(self, places: Mapping[str, str], existing: set[str], dropped: set[str]) -> None:
+        """Point partitions to new folders, adding those not `existing`, and take out `dropped`.
+
+        The catalog has no transaction for this, so on any error all steps so far are undone. Only a
+        process that is killed outright, or a catalog that also refuses the undoing, leaves some
+        partitions new and some old. Each is whole then, and writing them again repairs the table.
+        """
+        with ExitStack() as undo:
+            for name in sorted(places.keys() & existing):
+                undo.callback(self._point, name, self.location(name))
+                self._point(name, places[name])
+            added = {name: folder for name, folder in places.items() if name not in existing}
+            undo.callback(self.drop, set(added))
+            self.add(added)
+            undo.callback(self.add, {name: self.location(name) for name in dropped})
+            self.drop(dropped)
+            undo.pop_all()
+
+    def add(self, places: Mapping[str, str]) -> None:
+        """Add partitions with their folders. One that somebody else just added stays as it is."""
+        if places:
+            listed = (f"{_clause(name)} LOCATION {sql_text(at)}" for name, at in places.items())
+            self._alter("ADD IF NOT EXISTS " + " ".join(listed))
 
     def drop(self, names: set[str]) -> None:
         """Take partitions out of the table."""
         if names:
-            self._alter("DROP " + ", ".join(map(_clause, names)))
+            self._alter("DROP IF EXISTS " + ", ".join(map(_clause, names)))
+
+    def _point(self, name: str, folder: str) -> None:
+        self._alter(f"{_clause(name)} SET LOCATION {sql_text(folder)}")
 
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.table} {change}")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.functions.names import path_segment
 from meterlake.operators.bags import bag_difference
-from meterlake.warehouse.table import RowCounter
+from meterlake.warehouse.folders import OwnFolder, matching_paths
+from meterlake.warehouse.table import RowCounter, Table
 
 
 @dataclass(frozen=True)
@@ -20,26 +21,44 @@ class Snapshot:
 
 @dataclass(frozen=True)
 class SnapshotStore:
-    """Parquet folders named `<root>/<target table>/<run id>`."""
+    """Parquet folders below `<root>/<catalog>/<schema>/<table>/<run id>`.
+
+    Each write gets a folder `<increment>-<attempt>_<random>` there, which shows only when it is
+    complete and never changes. A run's snapshot is the last attempt at each of its increments, so
+    a rerun replaces it, a rerun that fails does not, and every path in the log stays readable.
+    """
 
     spark: SparkSession
     root: str
 
-    def path(self, table: str, run_id: str) -> str:
-        """The folder of one snapshot. No name can make it leave the root."""
-        return f"{self.root.rstrip('/')}/{path_segment(table)}/{path_segment(run_id)}"
-
-    def write(self, rows: DataFrame, table: str, run_id: str) -> Snapshot:
-        """Save `rows`, even none, in place of whatever this same run saved for the table before."""
-        path = self.path(table, run_id)
+    def write(self, rows: DataFrame, target: Table, run_id: str, increment: int = 0) -> Snapshot:
+        """Save `rows`, even none, in place of what this run saved of that increment before."""
+        attempt = len(self._names(target, run_id)) + 1
+        name = f"{increment:06d}-{attempt:06d}"
+        folder = OwnFolder(self.spark, self._folder(target, run_id), name, hidden=True)
         counter = RowCounter(rows)
-        counter.rows.write.parquet(path, mode="overwrite")
+        with folder.removed_on_error():
+            counter.rows.write.parquet(folder.path, mode="append")
+        path = folder.reveal()
         return Snapshot(path, self.spark.read.schema(rows.schema).parquet(path), counter.total)
 
-    def read(self, table: str, run_id: str) -> DataFrame:
-        """The rows that a run saved for a table."""
-        return self.spark.read.parquet(self.path(table, run_id))
+    def attempts(self, target: Table, run_id: str) -> list[str]:
+        """The folders of all that a run saved for a target, by increment and then by age."""
+        if not (names := sorted(self._names(target, run_id))):
+            raise LookupError(f"run {run_id!r} saved no snapshot of {target.name}")
+        return [f"{self._folder(target, run_id)}/{name}" for name in names]
+
+    def read(self, target: Table, run_id: str) -> DataFrame:
+        """The rows that a run saved for a target."""
+        last = {path.rpartition("-")[0]: path for path in self.attempts(target, run_id)}
+        return self.spark.read.parquet(*last.values())
 
-    def diff(self, table: str, old_run_id: str, new_run_id: str) -> DataFrame:
+    def diff(self, target: Table, old_run_id: str, new_run_id: str) -> DataFrame:
         """The rows that came, went or changed in number between two runs."""
-        return bag_difference(self.read(table, old_run_id), self.read(table, new_run_id))
+        return bag_difference(self.read(target, old_run_id), self.read(target, new_run_id))
+
+    def _folder(self, target: Table, run_id: str) -> str:
+        return f"{self.root.rstrip('/')}/{target.key}/{path_segment(run_id)}"
+
+    def _names(self, target: Table, run_id: str) -> list[str]:
+        return matching_paths(self.spark, self._folder(target, run_id), "[0-9]*")

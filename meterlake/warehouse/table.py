@@ -25,6 +25,10 @@ logger = logging.getLogger(__name__)
 _VERSION = "version"
 
 
+class UnknownFilesError(RuntimeError):
+    """A table's folder holds rows, but the catalog does not know the table."""
+
+
 class RowCounter:
     """Counts `rows` while they are written, which saves reading them again."""
 
@@ -39,34 +43,57 @@ class RowCounter:
 
 
 class Table:
-    """A table in Spark's catalog, with its versions kept below `folder`.
+    """A table in Spark's catalog, with its versions kept in the `folder` `<root>/<key>`.
 
     Every write fits its rows to the stored schema by name and returns their number. Any number of
-    jobs may append at once to an unpartitioned table that `ensure` created; other writes expect to
-    be the only writer.
+    jobs may append at once to a table that `ensure` created; other writes expect to be the only
+    writer of the table, or of the partitions that they replace.
     """
 
-    def __init__(self, spark: SparkSession, parts: tuple[str, ...], folder: str, new_format: str):
+    def __init__(
+        self, spark: SparkSession, parts: tuple[str, ...], root: str, key: str, new_format: str
+    ):
         self.spark = spark
         self.name = quoted(*parts)
-        self.folder = folder
+        self.key = key
+        self.folder = f"{root}/{key}"
+        self.partitions = Partitions(spark, self.name)
         self._namespace = quoted(*parts[:-1])
         self._new_format = new_format
-        self._partitions = Partitions(spark, self.name)
         self._own_versions: list[OwnFolder] = []
 
     def exists(self) -> bool:
         """Whether the catalog knows the table."""
         return self.spark.catalog.tableExists(self.name)
 
+    def was_created(self) -> bool:
+        """As `exists`, but raises `UnknownFilesError` if only the table's folder says so.
+
+        A process that is connected to the wrong catalog would otherwise start afresh beside it.
+        """
+        if self.exists():
+            return True
+        if matching_paths(self.spark, self.folder, f"{_VERSION}_*/*") and not self.exists():
+            raise UnknownFilesError(
+                f"{self.folder} holds a table that this catalog does not know; use the catalog "
+                "that it was created in, or move the folder away to start afresh"
+            )
+        return False
+
     def ensure(self, spec: TableSpec) -> "Table":
-        """Create the table if it is absent, and set its comment. Existing rows are kept."""
-        if not self.exists():
+        """Create the table unless it `was_created`, and set its comment. Existing rows are kept."""
+        if not self.was_created():
             self._create(spec)
         elif spec.comment is not None:
             self._try_to_comment(spec.comment)
         return self
 
+    def recreate(self, spec: TableSpec) -> None:
+        """Start the table anew and empty with other columns. Its earlier versions stay."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        vars(self).pop("layout", None)
+        self._create(spec)
+
     def read(self) -> DataFrame:
         """The rows as of now, including what other sessions have written."""
         self.spark.catalog.refreshTable(self.name)
@@ -83,13 +110,18 @@ class Table:
             self._alter(f"ADD COLUMN {quoted(name)} {data_type}")
             del self.layout
 
-    def append(self, rows: DataFrame) -> int:
-        """Add `rows`. None of them shows unless the whole job succeeds."""
-        counter = self._fit(rows)
+    def append(self, rows: DataFrame, few: bool = False) -> int:
+        """Add `rows`. None of them shows unless the whole job succeeds.
+
+        Rows are shuffled by their partition first, unless they are `few`.
+        """
+        counter = self._fit(rows, fixed=self.layout.partition_by if few else ())
+        # Jobs that write straight into one folder would clear each other's unfinished files.
         if self.layout.reads_subfolders:
-            # Jobs that write straight into one folder would clear each other's unfinished files.
             folder = OwnFolder(self.spark, self.location(), "append", hidden=True)
             self._write(counter.rows, folder).reveal()
+        elif self.layout.is_plain and self.layout.partition_by:
+            self._append_to_partitions(counter.rows)
         else:
             counter.rows.write.insertInto(self.name)
         return counter.total
@@ -97,8 +129,9 @@ class Table:
     def replace(self, rows: DataFrame, partition: Mapping[str, Any] | None = None) -> int:
         """Replace all rows, or only those with the partition values given in `partition`.
 
-        `rows` are narrowed to that partition, and may be computed from the table itself. Readers
-        see old or new rows and never a mix; in a partitioned plain table this holds per partition.
+        `rows` are narrowed to that partition, and may be computed from the table itself. A failure
+        leaves all old rows. Readers see old or new rows and never a mix, except for the moments in
+        which the partitions of a plain table are switched; see `Partitions.switch`.
         """
         partition = partition or {}
         if self.layout.is_plain and not set(partition) <= set(self.layout.partition_by):
@@ -111,15 +144,15 @@ class Table:
         elif not self.layout.partition_by:
             self._publish(self._write(counter.rows, self._new_version()))
         else:
-            stored = self._partitions.names(partition)
-            self._partitions.drop(stored - self._publish_partitions(counter.rows, stored))
+            stored = self.partitions.names(partition)
+            self._publish_partitions(counter.rows, stored, replaced=stored)
         return counter.total
 
     def replace_partitions(self, rows: DataFrame) -> int:
         """Replace the partitions that `rows` fall into and leave the files of all others alone."""
         counter = self._fit(rows)
         if self.layout.is_plain:
-            self._publish_partitions(counter.rows, self._partitions.names())
+            self._publish_partitions(counter.rows, self.partitions.names(), replaced=set())
         else:
             counter.rows.writeTo(self.name).overwritePartitions()
         return counter.total
@@ -129,12 +162,15 @@ class Table:
         return dict(describe(self.spark, self.name))["Location"]
 
     def superseded_folders(self) -> list[str]:
-        """Versions that the catalog no longer points to, for an operator to remove between runs."""
-        partitions = self._partitions.names() if self.layout.partition_by else []
-        locations = [self.location(), *map(self._partitions.location, partitions)]
-        live = {part for location in locations for part in location.split("/")}
-        versions = matching_paths(self.spark, self.folder, f"{_VERSION}_*")
-        return sorted(f"{self.folder}/{version}" for version in versions if version not in live)
+        """Folders that the catalog no longer points to, for an operator to remove between runs."""
+        if self.layout.partition_by:
+            live = tuple(map(self.partitions.location, self.partitions.names()))
+        else:
+            live = (self.location(),)
+        pattern = "/".join([f"{_VERSION}_*", *self._partition_levels()])
+        tails = {"/".join(path.split("/")[-pattern.count("/") - 1 :]) for path in live}
+        folders = matching_paths(self.spark, self.folder, pattern)
+        return sorted(f"{self.folder}/{folder}" for folder in folders if folder not in tails)
 
     def _create(self, spec: TableSpec) -> None:
         namespace, definition = self._namespace, spec.definition(self._new_format)
@@ -162,12 +198,9 @@ class Table:
         return OwnFolder(self.spark, self.folder, _VERSION)
 
     def _write(self, rows: DataFrame, folder: OwnFolder) -> OwnFolder:
-        try:
+        with folder.removed_on_error():
             writer = rows.write.format(self.layout.table_format).mode("append")
             writer.partitionBy(self.layout.partition_by).save(folder.path)
-        except Exception:
-            folder.remove()
-            raise
         return folder
 
     def _publish(self, version: OwnFolder) -> None:
@@ -177,12 +210,30 @@ class Table:
         if len(self._own_versions) > 2:
             self._own_versions.pop(0).remove()
 
-    def _publish_partitions(self, rows: DataFrame, stored: set[str]) -> set[str]:
+    def _publish_partitions(self, rows: DataFrame, stored: set[str], replaced: set[str]) -> None:
+        """Switch to the partitions of `rows`. Those of `replaced` that get no rows are dropped."""
         version = self._write(rows, self._new_version()).path
-        pattern = "/".join("*=*" for _ in self.layout.partition_by)
-        written = set(matching_paths(self.spark, version, pattern))
-        self._partitions.point_to(version, written, stored)
-        return written
+        written = matching_paths(self.spark, version, "/".join(self._partition_levels()))
+        places = {name: f"{version}/{name}" for name in written}
+        self.partitions.switch(places, stored, dropped=replaced - places.keys())
+
+    def _append_to_partitions(self, rows: DataFrame) -> None:
+        """Move finished files into their partitions. Rivals pick the same folder for a new one."""
+        draft = self._write(rows, OwnFolder(self.spark, self.folder, "append", hidden=True))
+        try:
+            pattern = "/".join([*self._partition_levels(), "part-*"])
+            files = [path.rpartition("/") for path in matching_paths(self.spark, draft.path, pattern)]
+            stored, written = self.partitions.names(), {name for name, _, _ in files}
+            location = self.location() if written - stored else None
+            new = {name: f"{location}/{name}" for name in written - stored}
+            homes = new | {name: self.partitions.location(name) for name in written & stored}
+            self.partitions.add(new)
+            draft.hand_over({f"{name}/{file}": f"{homes[name]}/{file}" for name, _, file in files})
+        finally:
+            draft.remove()
+
+    def _partition_levels(self) -> list[str]:
+        return ["*=*"] * len(self.layout.partition_by)
 
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} {change}")

@@ -1,4 +1,5 @@
 import re
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -31,3 +32,9 @@ def test_a_metastore_name_has_only_word_characters(name):
 
 def test_quoting_survives_backticks_and_dots():
     assert quoted("a.b", "c`d") == "`a.b`.`c``d`"
+
+
+def test_different_names_never_share_a_metastore_name():
+    pieces = ["", "a", "_", "x", " ", "_x20_", "_x_"]
+    names = {"".join(parts) for parts in product(pieces, repeat=3)}
+    assert len({metastore_name(*pair) for pair in product(names, repeat=2)}) == len(names) ** 2

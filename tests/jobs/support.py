@@ -30,6 +30,10 @@ def content(warehouse, table):
     return warehouse.table(table).read().select("v", "_run_id")
 
 
+def saved(warehouse, table, run_id):
+    return warehouse.snapshots.read(warehouse.table(table), run_id)
+
+
 def logged(warehouse, *columns):
     return tuples(warehouse.log.attempts().orderBy("id_log").select(*columns))
 

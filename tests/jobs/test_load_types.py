@@ -6,7 +6,7 @@ from meterlake.codes import CHILD, INCREMENTAL, QUARANTINE
 from meterlake.jobs.definition import Job
 from meterlake.jobs.setup import set_up
 from meterlake.warehouse import mutations
-from tests.jobs.support import content, die, errors, load, logged, refresh, values
+from tests.jobs.support import content, die, errors, load, logged, refresh, saved, values
 from tests.support import assert_rows, reopened
 
 
@@ -28,6 +28,12 @@ def test_increments_take_rows_above_the_mark_and_undated_rows_once(warehouse):
     assert logged(warehouse, "filas_escritas") == [(1,), (3,), (0,), (1,)]
 
 
+def test_restarting_a_finished_increment_keeps_its_snapshot(warehouse):
+    for numbers in [(1, 2), (1, 2), (1, 2, 3)]:
+        refresh(warehouse, "r1", growing(*numbers))
+    assert_rows(saved(warehouse, "a", "r1"), (1,), (2,), (3,))
+
+
 @pytest.mark.parametrize("next_run", ["r2", "r3"])
 def test_rows_written_before_a_crash_are_not_doubled_by_any_next_run(
     warehouse, monkeypatch, next_run

@@ -6,18 +6,21 @@ from threading import Barrier
 import pytest
 
 from meterlake.clock import EXTRACT_TIME
-from meterlake.jobs.daily import run_job
+from meterlake.codes import FULL_OVERWRITE
+from meterlake.jobs.daily import INDIVIDUAL_LOAD, PEER_LOAD, run_job
 from meterlake.jobs.definition import Job
 from meterlake.jobs.queries import control_driven_refresh, trial_run
-from meterlake.jobs.refresh import replay
+from meterlake.jobs.refresh import Refresher, replay
 from meterlake.jobs.registry import QueryRegistry, TwoStep
 from meterlake.jobs.run import LoadsFailedError, Run
 from meterlake.jobs.setup import set_up
 from meterlake.jobs.sql import BASELINE_SIZES_SQL
 from meterlake.sources.warehouse import WarehouseSource
 from meterlake.threads import side_by_side
-from tests.jobs.support import content, die, errors, load, logged, refresh, values
-from tests.support import assert_rows, reopened, run_sql, tuples
+from meterlake.warehouse.schemas import CONTROL_COLUMNS
+from tests.jobs.support import content, die, errors, load, logged, refresh, saved, values
+from tests.plans.test_baselines import TABLES
+from tests.support import assert_rows, frame, reopened, run_sql, tuples, write_tables
 
 
 def test_a_failed_load_keeps_its_target_and_its_snapshot_and_stops_no_other(warehouse):
@@ -27,10 +30,10 @@ def test_a_failed_load_keeps_its_target_and_its_snapshot_and_stops_no_other(ware
         run_job(job, WarehouseSource(warehouse), warehouse, trial_run("r2"))
     assert_rows(content(warehouse, "a"), (1, "r1"))
     assert_rows(content(warehouse, "b"), (2, "r2"), (2, "r2"))
-    assert_rows(warehouse.snapshots.read("a", "r2"), (2,), (None,))
+    assert_rows(saved(warehouse, "a", "r2"), (2,), (None,))
     shown = ["estado", "filas_leidas", "parquet_path", "mensaje_error"]
     failure, success = logged(warehouse, *shown)[2:]
-    assert success == ("EXITOSO", 2, warehouse.snapshots.path("b", "r2"), None)
+    assert success == ("EXITOSO", 2, *warehouse.snapshots.attempts(warehouse.table("b"), "r2"), None)
     assert failure[:3] == ("FALLIDO", None, None)
     assert failure[3].startswith("Traceback") and "required column v is null" in failure[3]
 
@@ -69,7 +72,7 @@ def test_a_killed_run_is_restarted_under_its_id_without_doubling_rows(warehouse,
     assert_rows(content(warehouse, "a"), (0, "r0"))
     refresh(warehouse, "r1", load("a", values(1, 1)))
     assert_rows(content(warehouse, "a"), (1, "r1"), (1, "r1"))
-    assert_rows(warehouse.snapshots.read("a", "r1"), (1,), (1,))
+    assert_rows(saved(warehouse, "a", "r1"), (1,), (1,))
     assert logged(warehouse, "estado") == [("EXITOSO",), ("INICIADO",), ("EXITOSO",)]
 
 
@@ -82,11 +85,49 @@ def test_an_empty_result_succeeds_and_replay_brings_the_rows_back(warehouse):
     assert not replay(warehouse, row, "never ran", trial_run("mistake")).outcomes[0].succeeded
     assert_rows(content(warehouse, "a"), (1, "undo"))
     assert logged(warehouse, "run_id", "parquet_path")[2:] == [
-        ("undo", warehouse.snapshots.path("a", "r1")),
+        ("undo", *warehouse.snapshots.attempts(warehouse.table("a"), "r1")),
         ("mistake", None),
     ]
 
 
+def test_targets_of_one_name_in_two_schemas_each_replay_their_own_rows(spark, warehouse):
+    job = Job("job", [load("north", values(1)), load("south", values(2))])
+    warehouse.ensure_bookkeeping()
+    rows = [
+        (number, "c", each.table, "t", FULL_OVERWRITE, each.query_key, "job", True)
+        for number, each in enumerate(job.loads)
+    ]
+    warehouse.control.table.append(frame(spark, CONTROL_COLUMNS, *rows))
+    north, south = warehouse.control.loads("job")
+    targets = [warehouse.target(row).ensure(job.loads[0].target_spec) for row in (north, south)]
+    Refresher.of(job, warehouse, WarehouseSource(warehouse)).refresh("job", trial_run("r1"))
+    replay(warehouse, north, "r1", trial_run("undo")).raise_if_failed()
+    assert [tuples(each.read().select("v", "_run_id")) for each in targets] == [
+        [(1, "undo")],
+        [(2, "r1")],
+    ]
+
+
+def test_failed_reruns_do_not_spoil_the_replay_of_a_run(warehouse):
+    for query in (values(1), "SELECT int(raise_error('made up')) AS v", values(None)):
+        refresh(warehouse, "r1", load("a", query))
+    replay(warehouse, warehouse.control.find("job", "a"), "r1", trial_run("undo"))
+    assert logged(warehouse, "estado") == [("EXITOSO",), ("FALLIDO",), ("FALLIDO",), ("EXITOSO",)]
+    assert_rows(content(warehouse, "a"), (1, "undo"))
+
+
+def test_empty_and_lookalike_target_names_stop_no_load(spark, tmp_path):
+    targets = [("c", "s", ""), ("a__b", "c", "t"), ("a", "b__c", "t"), ("a", "b__c", "T")]
+    targets += [("c", "s", "too long" * 99), ("", "", "t")]
+    keys = [PEER_LOAD.query_key, INDIVIDUAL_LOAD.query_key]
+    control = [
+        (number, *target, FULL_OVERWRITE, keys[number % 2], "baseline_daily", True)
+        for number, target in enumerate(targets)
+    ]
+    outcomes = control_driven_refresh(spark, write_tables(tmp_path, **TABLES, load_control=control))
+    assert_rows(outcomes.select("id_carga", "filas"), *enumerate([2, 2, 2, 2, None, 2]))
+
+
 def test_a_shared_first_step_is_computed_once_per_run(warehouse):
     calls = []
 

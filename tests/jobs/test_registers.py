@@ -1,5 +1,5 @@
 from meterlake.clock import utc
-from meterlake.jobs.registers import merge_averages, register_readings
+from meterlake.jobs.registers import PERIOD_BUCKET, merge_averages, register_readings
 from meterlake.sources.schemas import BILLING_TABLES
 from tests.support import assert_rows, frame
 
@@ -23,8 +23,16 @@ def test_a_recalculation_keeps_the_creation_data_and_can_be_merged_again(spark,
         batch = frame(spark, BILLING_TABLES["consumption_history"], *rows)
         table = merge_averages(warehouse, batch, run_id)
     assert_rows(
-        table.read(),
+        table.read().drop(PERIOD_BUCKET),
         (1, 1, 1, None, MAY, JULY, "r1", "r2"),
         (2, 1, 1, 8, MAY, MAY, "r1", "r1"),
         (3, 1, 1, 6, JUNE, JUNE, "r2", "r2"),
     )
+
+
+def test_a_batch_of_one_key_rewrites_one_bucket(spark, warehouse):
+    history = frame(spark, BILLING_TABLES["consumption_history"], *((1, 1, n) for n in range(40)))
+    before = set(merge_averages(warehouse, history, "r1").read().inputFiles())
+    table = merge_averages(warehouse, history.where("hcpppeco = 7"), "r2")
+    assert len(before) > 8 and len(before - set(table.read().inputFiles())) == 1
+    assert_rows(table.read().groupBy("modified_run").count(), ("r1", 39), ("r2", 1))

@@ -1,4 +1,7 @@
 from dataclasses import replace
+from functools import partial
+from pathlib import Path
+from threading import Event
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,8 +9,12 @@ from pyspark.sql import functions as F
 from meterlake.clock import utc
 from meterlake.jobs.daily import BASELINE_JOB, INDIVIDUAL_LOAD, PEER_LOAD
 from meterlake.jobs.definition import Job
+from meterlake.jobs.refresh import Refresher
+from meterlake.jobs.run import Run
 from meterlake.jobs.setup import NotReadyError, reseed, set_up
-from meterlake.warehouse import mutations
+from meterlake.sources.warehouse import WarehouseSource
+from meterlake.threads import side_by_side
+from meterlake.warehouse import locks, mutations
 from meterlake.warehouse.control import CONTROL_SPEC
 from tests.support import assert_rows, frame, reopened
 
@@ -33,18 +40,63 @@ def test_a_job_whose_tables_all_belong_to_another_is_not_ready(warehouse):
         set_up(warehouse, replace(BASELINE_JOB, name="latecomer"), MONDAY)
 
 
-def test_two_new_jobs_that_set_up_at_once_get_different_ids(warehouse, monkeypatch):
-    control, append = warehouse.control.table, warehouse.control.table.append
+def _overtaken(spark, monkeypatch, table, step, slow, quick):
+    """Run `slow`; just before its `step` on `table`, start `quick` and give it time to finish."""
+    write, has_read, has_finished = getattr(table, step), Event(), Event()
 
-    def overtaken_before_appending(rows):
-        set_up(reopened(warehouse), Job("quick", [INDIVIDUAL_LOAD]), MONDAY)
-        append(rows)
+    def hesitating(rows):
+        has_read.set()
+        has_finished.wait(4)
+        write(rows)
 
-    monkeypatch.setattr(control, "append", overtaken_before_appending)
-    set_up(warehouse, Job("slow", [PEER_LOAD]), MONDAY)
+    def rival():
+        has_read.wait(60)
+        quick()
+        has_finished.set()
+
+    monkeypatch.setattr(table, step, hesitating)
+    side_by_side(spark, [slow, rival], 2)
+
+
+def test_two_new_jobs_that_set_up_at_once_get_different_ids(spark, warehouse, monkeypatch):
+    slow = partial(set_up, warehouse, Job("slow", [PEER_LOAD]), MONDAY)
+    quick = partial(set_up, reopened(warehouse), Job("quick", [INDIVIDUAL_LOAD]), MONDAY)
+    control = warehouse.control.table
+    _overtaken(spark, monkeypatch, control, "append", slow, quick)
     assert_rows(control.read().select("job_name", "id_carga"), ("slow", 1), ("quick", 2))
 
 
+def test_an_edit_that_races_a_seed_keeps_both_rows(spark, warehouse, monkeypatch):
+    control = warehouse.control
+    (load,) = set_up(warehouse, Job("edited", [PEER_LOAD]), MONDAY)
+    edit = partial(control.edit, load, TUESDAY, enabled=False)
+    seed = partial(set_up, reopened(warehouse), Job("seeded", [INDIVIDUAL_LOAD]), MONDAY)
+    _overtaken(spark, monkeypatch, control.table, "replace", edit, seed)
+    rows = control.table.read().select("job_name", "activa")
+    assert_rows(rows, ("edited", False), ("seeded", True))
+
+
+def test_a_writer_that_died_holds_up_edits_but_no_daily_set_up(warehouse, monkeypatch):
+    load, _ = set_up(warehouse, BASELINE_JOB, MONDAY)
+    Path(warehouse.control.table.folder, "writers", "holder_of_a_killed_process").mkdir()
+    monkeypatch.setattr(locks, "WAIT_SECONDS", 0)
+    with pytest.raises(locks.LockedError, match="killed_process"):
+        warehouse.control.edit(load, TUESDAY, enabled=False)
+    assert all(load.enabled for load in set_up(warehouse, BASELINE_JOB, TUESDAY))
+
+
+def test_rows_inserted_by_plain_sql_get_their_times_and_then_their_ids(spark, warehouse):
+    job, control = Job("by_hand", []), warehouse.ensure_bookkeeping()[0]
+    spark.sql(f"""
+        INSERT INTO {control.name} (
+            catalog_destino, schema_destino, tabla_destino, tipo_carga, query_key, job_name, activa)
+        SELECT 'c', 's', explode(array('t', 'u')), 'type', 'query', 'by_hand', true""")
+    assert control.read().dropna(subset=list(CONTROL_SPEC.stamped)).count() == 2
+    report = Refresher.of(job, warehouse, WarehouseSource(warehouse)).refresh(job.name, Run())
+    assert ["no id_carga" in outcome.error for outcome in report.outcomes] == [True, True]
+    assert len({load.id for load in set_up(warehouse, job, MONDAY)} - {None}) == 2
+
+
 def test_a_job_cannot_declare_one_table_twice(warehouse):
     with pytest.raises(ValueError, match="same table"):
         set_up(warehouse, replace(BASELINE_JOB, loads=[PEER_LOAD, PEER_LOAD]), MONDAY)

@@ -1,8 +1,15 @@
-"""A user's job. Another process loads it too, so this module imports only the library."""
+"""A user's jobs. Another process loads them too, so this module imports only the library."""
 
+from dataclasses import replace
+
+from meterlake.codes import INCREMENTAL
 from meterlake.jobs.definition import Job, LoadDefinition
 
 ORDERS = Job(
     "orders_daily",
     [LoadDefinition("orders", "order_id BIGINT", "orders", "SELECT * FROM work_orders")],
 )
+
+NEW_ORDERS = Job(
+    "new_orders", [replace(ORDERS.loads[0], load_type=INCREMENTAL, filter_column="order_id")]
+)

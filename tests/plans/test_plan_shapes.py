@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterlake.cli.commands import REPORTS
 from meterlake.plans.baselines import queries
-from meterlake.plans.baselines.cohort import EVER_REVIEWED, readings_under_review
+from meterlake.plans.baselines.cohort import EVER_REVIEWED, counted_cohort
 from meterlake.plans.baselines.peer import peer_matches
 from meterlake.sources.files import ParquetSource
 from tests.support import AS_IF_LARGE, final_plan, session_settings
@@ -56,7 +56,7 @@ def test_baselines_filter_in_the_scan_and_skip_unused_columns(spark, small_datas
 
 def test_redoing_one_month_reads_only_that_month_of_the_peer_totals(spark, small_dataset):
     source = ParquetSource(spark, small_dataset)
-    matches = peer_matches(readings_under_review(source, EVER_REVIEWED), source)
+    matches = peer_matches(counted_cohort(source, EVER_REVIEWED), source)
     plan = planned(matches.where(F.col("anno").eqNullSafe(2025) & F.col("mes").eqNullSafe(3)))
     assert "(cpscanco,2025)" in plan and "(cpscmeco,3)" in plan
 

@@ -1,27 +1,60 @@
 """Extraction from Derby, embedded in Spark's own process: no server runs and no port opens."""
 
+from datetime import timedelta
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from meterlake.clock import utc
+from meterlake.codes import INCREMENTAL
 from meterlake.errors import without_credentials
-from meterlake.jobs.daily import BASELINE_JOB, run_job
+from meterlake.jobs.daily import BASELINE_JOB, PEER_LOAD, run_job
+from meterlake.jobs.definition import Job, LoadDefinition
+from meterlake.jobs.registry import WholeTable
 from meterlake.jobs.run import Run
 from meterlake.plans.baselines import sql
+from meterlake.sources.conditions import Condition
 from meterlake.sources.files import read_table
-from meterlake.sources.jdbc import JdbcSource, SourceUnreachableError
+from meterlake.sources.jdbc import JdbcSource, SourceUnreachableError, jvm_time_zone
 from meterlake.sources.ranges import Split
 from meterlake.sources.schemas import NATIVE_TABLE_NAMES
-from tests.support import assert_matches_sql, assert_rows, final_plan, frame
+from meterlake.sources.statements import Statement
+from tests.plans.test_baselines import PEER_GROUP, TABLES
+from tests.support import assert_matches_sql, assert_rows, connect, final_plan, frame, write_tables
 
 # Made up for these tests; it opens nothing.
 PASSWORD = "made-up-9f3"
 
 
 def store(url, name, rows):
-    rows.toDF(*map(str.upper, rows.columns)).coalesce(1).write.jdbc(url, name)
+    """Add rows to a table. Times are stored without a zone, as a UTC clock shows them."""
+    zone = jvm_time_zone(rows.sparkSession)
+    times = {c: F.to_utc_timestamp(c, zone) for c, kind in rows.dtypes if kind == "timestamp"}
+    stored = rows.withColumns(times).toDF(*map(str.upper, rows.columns))
+    stored.coalesce(1).write.jdbc(url, name, "append")
+
+
+@pytest.fixture
+def sent(monkeypatch):
+    """The statements that any source has prepared so far."""
+    statements, read = [], JdbcSource._read
+
+    def noting(source, statement, *arguments, **options):
+        statements.append(statement.select)
+        return read(source, statement, *arguments, **options)
+
+    monkeypatch.setattr(JdbcSource, "_read", noting)
+    return statements
+
+
+@pytest.fixture
+def eastern_jvm(spark):
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Pacific/Kiritimati"))
+    yield
+    zones.setDefault(before)
 
 
 @pytest.mark.parametrize("split", [None, Split("product", 3), Split("product", 4, "id")])
@@ -34,13 +67,14 @@ def test_values_arrive_unchanged_and_once(spark, database_url, split):
     ]
     columns = "id BIGINT, product BIGINT, seen TIMESTAMP, note STRING, amount DECIMAL(15,3)"
     store(database_url, "tasks", frame(spark, columns, *rows))
-    assert_rows(JdbcSource(spark, database_url).query("SELECT * FROM tasks;", split), *rows)
+    assert_rows(JdbcSource(spark, database_url).query("SELECT * FROM tasks;", split=split), *rows)
 
 
 def test_a_bulk_account_is_read_over_several_connections(spark, database_url):
     product = F.expr("CASE WHEN id % 3 = 0 THEN 77 WHEN id = 1 THEN 9000000000 ELSE id END")
     store(database_url, "tasks", spark.range(6000).withColumn("product", product))
-    rows = JdbcSource(spark, database_url).query("SELECT * FROM tasks", Split("product", 12, "id"))
+    split = Split("product", 12, "id")
+    rows = JdbcSource(spark, database_url).query("SELECT * FROM tasks", split=split)
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 6000
     assert max(sizes) <= 750
@@ -49,7 +83,7 @@ def test_a_bulk_account_is_read_over_several_connections(spark, database_url):
 @pytest.mark.parametrize("split", [None, Split("id", 4)])
 def test_an_empty_result_keeps_its_columns_and_types(spark, database_url, split):
     store(database_url, "tasks", frame(spark, "id DECIMAL(15,0), amount DECIMAL(15,3)"))
-    rows = JdbcSource(spark, database_url).query("SELECT * FROM tasks", split)
+    rows = JdbcSource(spark, database_url).query("SELECT * FROM tasks", split=split)
     assert (rows.dtypes, rows.count()) == ([("ID", "bigint"), ("AMOUNT", "decimal(15,3)")], 0)
 
 
@@ -63,31 +97,104 @@ def test_a_table_gets_declared_types_and_its_filters_reach_the_database(spark, d
     assert "EqualTo(ORDER_STATUS_ID,5)" in final_plan(assigned)
 
 
-def test_filters_reach_a_database_that_reports_codes_as_decimals(spark, database_url):
+def test_filters_reach_a_database_that_reports_codes_as_decimals(spark, database_url, sent):
     columns = "order_id DECIMAL(15,0), order_status_id DECIMAL(4,0)"
     store(database_url, "or_order", frame(spark, columns, (1, 5), (2, 8)))
-    assigned = JdbcSource(spark, database_url).table("work_orders", F.col("order_status_id") == 5)
-    assert_rows(assigned, (1, 5))
-    assert "EqualTo(ORDER_STATUS_ID,5)" in final_plan(assigned)
+    source = JdbcSource(spark, database_url)
+    assert_rows(source.table("work_orders", Condition("order_status_id", "=", 5)), (1, 5))
+    assert '"ORDER_STATUS_ID" = 5' in sent[-1]
+
+
+def test_ranges_are_measured_once_and_for_the_filtered_rows(spark, database_url, sent):
+    store(database_url, "or_order", spark.range(4000).toDF("order_id"))
+    source, latest = JdbcSource(spark, database_url), Condition("order_id", ">", 3599)
+    for _ in range(2):
+        rows = source.table("work_orders", latest)
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400 and max(sizes) <= 60
+    measurements = [text for text in sent if "MIN(" in text]
+    assert ['"ORDER_ID" > 3599' in text for text in measurements] == [True, True]
+
+
+def test_an_incremental_load_sends_its_mark_in_the_time_of_the_source(
+    spark, database_url, warehouse, sent, eastern_jvm
+):
+    def orders(*hours):
+        return frame(spark, columns, *((hour, utc(2025, 1, 1, hour)) for hour in hours))
+
+    columns = "order_id BIGINT, created_at TIMESTAMP"
+    growth = {"load_type": INCREMENTAL, "filter_column": "created_at"}
+    job = Job("job", [LoadDefinition("t", columns, "q", WholeTable("work_orders"), **growth)])
+    for run_id, hours in {"r1": (1, 2), "r2": (3,)}.items():
+        store(database_url, "or_order", orders(*hours))
+        source = JdbcSource(spark, database_url, time_zone="America/Bogota")
+        run_job(job, source, warehouse, Run(run_id))
+    assert all("> {ts '2025-01-01 02:00:00.000000'}" in text for text in sent[-3:])
+    wanted = [(n, utc(2025, 1, 1, n + 5), "r1" if n < 3 else "r2") for n in (1, 2, 3)]
+    assert_rows(warehouse.table("t").read().select("order_id", "created_at", "_run_id"), *wanted)
 
 
+def test_a_with_clause_is_sent_in_front(spark, database_url):
+    # Derby knows no WITH, but its complaint tells where it met the word.
+    with pytest.raises(Exception, match='"WITH" at line 1, column 1'):
+        JdbcSource(spark, database_url).check_connection("WITH t (v) AS (VALUES 1) SELECT v FROM t")
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "SELECT unnest([1, 2, 3]) AS v;",
+        "WITH a AS (SELECT 2 v), b AS (WITH c AS (SELECT 3) FROM c) SELECT * FROM a UNION FROM b",
+        """/* SELECT ( */ with "select )" (v) AS (SELECT length(')'')') - 1) -- ) SELECT
+        select unnest([1, v, 3]) AS v FROM "select )" -- the end""",
+    ],
+)
+def test_statements_keep_their_meaning_when_built_upon(text):
+    built = Statement.of(text).where(["v > 1"]).selecting("sum(v)")
+    assert "with" not in built.select.lower()
+    with connect() as database:
+        assert database.sql(f"{built.prelude} SELECT * FROM {built.as_table}").fetchall() == [(5,)]
+
+
+@pytest.mark.parametrize("joins_at_source", [True, False])
 def test_the_daily_job_runs_on_a_database_with_only_decimals_and_fewer_columns(
-    spark, database_url, awkward_dataset, warehouse
+    spark, database_url, awkward_dataset, warehouse, sent, eastern_jvm, joins_at_source
 ):
     for name, native_name in NATIVE_TABLE_NAMES.items():
         rows = read_table(spark, awkward_dataset, name).drop("created_at", "remarks", "recorded_at")
         numbers = [column for column, kind in rows.dtypes if kind.endswith("int")]
         untyped = {column: F.col(column).cast("decimal(31,5)") for column in numbers}
         store(database_url, native_name, rows.withColumns(untyped))
-    source = JdbcSource(spark, database_url)
-    assert source.table("consumption_history").rdd.getNumPartitions() > 4
+    source = JdbcSource(spark, database_url, joins_at_source=joins_at_source)
     run_job(BASELINE_JOB, source, warehouse, Run())
+    assert (len(set(sent)) == 2) == joins_at_source
+    assert source.table("consumption_history").rdd.getNumPartitions() > 4
     statements = [sql.PEER_AVERAGE_SQL, sql.INDIVIDUAL_AVERAGE_SQL]
     for load, statement in zip(BASELINE_JOB.loads, statements):
         loaded = warehouse.table(load.table).read().drop("_ingestion_timestamp", "_run_id")
         assert_matches_sql(loaded, awkward_dataset, statement)
 
 
+@pytest.mark.parametrize("joins_at_source", [True, False])
+def test_periods_from_every_midnight_get_the_same_months_in_any_zone(
+    spark, database_url, tmp_path, eastern_jvm, joins_at_source
+):
+    starts = [utc(year, 1, 1) + timedelta(n) for year in (2023, 2024, 2100) for n in range(366)]
+    periods = [(n, start, start + timedelta(days=27 + n % 5)) for n, start in enumerate(starts)]
+    months = {(time.year, time.month) for _, *times in periods for time in times}
+    tables = TABLES | {
+        "consumption_periods": periods,
+        "reviews": [(7, 10, number, 1) for number, _, _ in periods],
+        "peer_stats": [(*PEER_GROUP, y, m, (-1) ** y * (100 * y + m), 128) for y, m in months],
+    }
+    folder = write_tables(tmp_path, **tables)
+    for name, native_name in NATIVE_TABLE_NAMES.items():
+        store(database_url, native_name, read_table(spark, folder, name))
+    source = JdbcSource(spark, database_url, splits={}, joins_at_source=joins_at_source)
+    rows = BASELINE_JOB.registry().evaluator(source)(PEER_LOAD.query_key)
+    assert_matches_sql(rows, folder, sql.PEER_AVERAGE_SQL)
+
+
 def test_a_password_shows_in_neither_the_source_nor_its_plans(spark, database_url):
     source = JdbcSource(spark, database_url, {"user": "app", "password": PASSWORD})
     source.check_connection("VALUES 1")

@@ -9,9 +9,12 @@ import pytest
 
 from meterlake.clock import utc
 from meterlake.sources.files import KNOWN_TABLES, ParquetSource
+from meterlake.sources.warehouse import WarehouseSource
 from meterlake.streaming import baselines, monitoring, reviews
 from meterlake.streaming.inbox import Inbox
-from meterlake.streaming.sinks import KeyedSink, await_all
+from meterlake.streaming.sinks import BatchSink, KeyedSink, await_all
+from meterlake.warehouse.partitions import Partitions
+from tests.jobs.support import load, refresh, values
 from tests.plans.test_baselines import PEER_GROUP, TABLES
 from tests.support import assert_rows, frame, write_tables
 
@@ -71,7 +74,9 @@ def test_a_matched_zero_count_stops_the_peer_stream(inbox):
     assert baselines.peer_averages(inbox.warehouse).read().isEmpty()
 
 
-def test_individual_average(inbox):
+@pytest.mark.parametrize("small_batch", [baselines.SMALL_BATCH_ROWS, 0])
+def test_individual_average(inbox, monkeypatch, small_batch):
+    monkeypatch.setattr(baselines, "SMALL_BATCH_ROWS", small_batch)
     deliver(inbox, "individual_average", reviews=[(7, 10, 4, 2, NOON), (7, 10, 2, 1)])
     deliver(inbox, "individual_average", reviews=[(7, 10, 3, 1, None)])
     rows = [(99, 7, 2, 2, 10, NOON), (4, 7, 2, 1, 10, None), (6, 7, 2, 1, 10, None)]
@@ -136,7 +141,11 @@ def test_an_activity_is_unanswered_until_its_review_arrives(inbox):
     assert_rows(matches(), (1, NOON + DAY), (1, NOON + DAY), (2, NOON), (3, None))
 
 
-def test_a_late_failure_opens_windows_with_the_attempts_seen_before(inbox):
+@pytest.mark.parametrize("small_control", [monitoring.SMALL_CONTROL_ROWS, 0])
+def test_a_late_failure_opens_windows_with_the_attempts_seen_before(
+    inbox, monkeypatch, small_control
+):
+    monkeypatch.setattr(monitoring, "SMALL_CONTROL_ROWS", small_control)
     deliver(inbox, "failure_windows", load_log=[attempt(1, 15, None), attempt(2, 9999, "EXITOSO")])
     late = [attempt(3, 0, "FALLIDO"), attempt(4, 1, "FALLIDO", 2), attempt(5, 2, "FALLIDO", 99)]
     deliver(inbox, "failure_windows", load_log=late)
@@ -159,6 +168,29 @@ def test_a_late_success_between_failures_corrects_the_status(inbox):
     assert_rows(board.read(), recovered, (2, 9, None, None, None, 0))
 
 
+def test_the_monitors_watch_the_log_that_jobs_write(warehouse):
+    own_log = Inbox(None, WarehouseSource(warehouse), warehouse)
+    for run_id in ("r1", "r2"):
+        refresh(warehouse, run_id, load("sound", values(1)), load("broken", values(None)))
+        await_all(own_log.start("load_status") + own_log.start("failure_windows"))
+    status = monitoring.StatusBoard(warehouse).read().select("last_estado", "failures_since")
+    assert_rows(status, ("EXITOSO", 0), ("FALLIDO", 2))
+    windows = monitoring.failure_windows(warehouse).read()
+    assert_rows(windows.select("job_name", "attempts", "failures"), *[("job", 4, 2)] * 4)
+
+
+def test_batches_are_folded_and_a_crash_meanwhile_doubles_no_row(spark, warehouse, monkeypatch):
+    sink = BatchSink(warehouse.table("t"), "v INT", compact_every=2).ensure()
+    for batch_id in range(4):
+        sink.write(frame(spark, "v INT", (batch_id,)), batch_id)
+    with monkeypatch.context() as crash:
+        crash.setattr(Partitions, "drop", lambda partitions, names: None)
+        sink.write(frame(spark, "v INT", (4,)), 4)
+    assert_rows(sink.read(), *((n,) for n in range(5)))
+    sink.write(frame(spark, "v INT", (4,)), 4)
+    assert_rows(sink.table.read(), (0, -2), (1, -2), (2, -4), (3, -4), (4, 4))
+
+
 def test_the_board_forgets_failures_that_can_no_longer_count(spark, warehouse):
     board = monitoring.StatusBoard(warehouse, compact_every=1)
     board.ensure()

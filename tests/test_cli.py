@@ -48,13 +48,18 @@ def test_a_job_of_ones_own_through_good_and_bad_days(command, source, empty_data
     command(f"validate {OWN} --now 2999-01-01T00:00")
     assert "|0.75" in command("report load_freshness")
     assert "closed 0" in command("close-stale")
-    assert "holds 4" in command("compact-log")
+    assert "hold 4" in command("compact-log --now 2999-01-01T00:00")
     command(f"edit orders --no-enabled --order 5 {OWN}")
     assert json.loads(command(f"run {OWN} {source}"))["total"] == 0
     assert "|true" in command(f"reseed {OWN}")
     assert len(command("superseded orders").splitlines()) == 3
 
 
+def test_the_audit_accepts_every_load_type_that_runs(command):
+    command("setup --job tests.own_job:NEW_ORDERS")
+    assert "unsupported_type" not in command("report control_audit")
+
+
 def test_an_existing_control_table_and_log_are_adopted_once(command, awkward_dataset):
     command(f"adopt --source-folder {awkward_dataset}")
     assert "already have rows" in command(f"adopt --source-folder {awkward_dataset}", code=1)
@@ -103,6 +108,7 @@ def test_check_source(command, database_url):
     [
         "run",
         "edit orders",
+        "stream peer_average",
         "run --job absent.module:job",
         "run --jdbc-url x --split activities=product_id",
         "run --jdbc-url x --password-env METERLAKE_TEST_UNSET",

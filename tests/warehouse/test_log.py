@@ -5,7 +5,7 @@ import pytest
 from meterlake.clock import utc
 from meterlake.warehouse.catalog import ATTEMPTS_VIEW
 from meterlake.warehouse.control import Load
-from tests.support import assert_rows, records
+from tests.support import assert_rows, plan_nodes, records
 
 LOAD = Load("lake", "sales", "orders", "all_orders", id=7)
 START = utc(2025, 1, 1) + timedelta(seconds=0.9)
@@ -66,5 +66,31 @@ def test_stale_attempts_are_closed_once_and_a_late_finish_still_counts(log):
     log.succeed(slow, START + 3 * DAY, 1, 1, "/snapshots/orders/slow")
     outcomes = [("slow", "EXITOSO", 3 * 86400.0), ("killed", "FALLIDO", 2 * 86400.0)]
     assert_rows(log.attempts().select("run_id", "estado", "duracion_segundos"), *outcomes)
-    assert log.compact() == 2
-    assert_rows(log.table.read().select("run_id", "estado", "duracion_segundos"), *outcomes)
+    log.compact(START + 9 * DAY)
+    assert_rows(log.attempts().select("run_id", "estado", "duracion_segundos"), *outcomes)
+
+
+def test_days_that_are_over_are_folded_while_a_job_writes(log, monkeypatch):
+    for run_id in "ab":
+        log.succeed(log.open(LOAD, run_id, "someone", START), START, 1, 1, "/snapshots")
+    overnight, today = log.open(LOAD, "overnight", "someone", START), START + 1.5 * DAY
+    publish = log.table.replace_partitions
+
+    def overtaken(rows):
+        log.fail(overnight, today, "made up")
+        return publish(rows)
+
+    monkeypatch.setattr(log.table, "replace_partitions", overtaken)
+    assert [log.compact(today) for _ in range(2)] == [3, 0]
+    assert len(log.table.read().inputFiles()) == 2
+    states = [("a", "EXITOSO"), ("b", "EXITOSO"), ("overnight", "FALLIDO")]
+    assert_rows(log.attempts().select("run_id", "estado"), *states)
+
+
+def test_recent_attempts_are_read_from_recent_days_only(log):
+    for day in range(4):
+        log.fail(log.open(LOAD, f"day {day}", "someone", START + day * DAY), START + 3 * DAY, "x")
+    recent = log.attempts(since=START + 2 * DAY).select("run_id", "estado")
+    scans = [node for node in plan_nodes(recent) if node.nodeName().startswith("Scan")]
+    assert {scan.metrics().apply("numPartitions").value() for scan in scans} == {2}
+    assert_rows(recent, ("day 2", "FALLIDO"), ("day 3", "FALLIDO"))

@@ -1,5 +1,6 @@
 import pytest
 
+from meterlake.sources.conditions import all_of
 from meterlake.warehouse.marks import Mark
 
 
@@ -15,7 +16,8 @@ from meterlake.warehouse.marks import Mark
 )
 def test_a_stored_mark_tells_its_value_from_the_very_next(spark, warehouse, value):
     rows = spark.range(3).selectExpr("id", f"{value} AS v")
-    table, column = warehouse.table("mark"), rows.schema["v"]
+    table, column = warehouse.table("mark"), "v"
     Mark.stored_in(table, column).advance(rows.where("id < 2"))
     mark = Mark.stored_in(table, column)
-    assert (mark.increments, [row.id for row in rows.where(mark.is_new()).collect()]) == (1, [2])
+    new = mark.next_increment(lambda *where: rows.where(all_of(where)))
+    assert (mark.increments, [row.id for row in new.collect()]) == (1, [2])

@@ -53,6 +53,17 @@ def test_upsert_rewrites_only_the_partitions_that_it_touches(spark, warehouse):
     assert untouched and untouched < set(table.read().inputFiles())
 
 
+def test_update_rewrites_only_the_partitions_with_a_matching_row(spark, warehouse):
+    table = warehouse.table("t").ensure(TableSpec(COLUMNS, partition_by=("origin",)))
+    table.replace(frame(spark, COLUMNS, (1, 1, "a"), (2, 2, None), (3, 3, None)))
+    untouched = {name for name in table.read().inputFiles() if "origin=a" in name}
+    for key in (2, 99):
+        mutations.update_where(table, F.col("k") == key, {"amount": F.lit(20)})
+    assert untouched and untouched < set(table.read().inputFiles())
+    mutations.update_where(table, F.col("k") == 3, {"origin": F.lit("a")})
+    assert_rows(table.read(), (1, 1, "a"), (2, 20, None), (3, 3, "a"))
+
+
 def test_update_skips_rows_whose_condition_is_null(table):
     mutations.update_where(table, F.col("k") != 2, {"origin": F.lit("set")})
     assert_rows(table.read(), (1, 10, "set"), *STORED[1:])

@@ -1,19 +1,31 @@
 from pathlib import Path
 
+import pytest
+
 from tests.support import assert_rows, frame
 
 
 def test_a_run_replaces_its_own_snapshot_and_no_other(spark, warehouse):
-    store = warehouse.snapshots
+    store, table = warehouse.snapshots, warehouse.table("t")
     for run_id, value in [("a", 1), ("b", 2), ("a", 3), ("..", 4), ("*", 5)]:
-        saved = store.write(frame(spark, "v INT", (value,), (value,)), "t", run_id)
+        saved = store.write(frame(spark, "v INT", (value,), (value,)), table, run_id)
         assert saved.row_count == 2
-        assert Path(saved.path).resolve().parent == Path(store.root) / "t"
-    assert_rows(store.read("t", "a"), (3,), (3,))
-    assert_rows(store.read("t", "*"), (5,), (5,))
-    assert_rows(store.diff("t", "a", "b"), (3, 2, 0, "removed"), (2, 0, 2, "added"))
+        assert Path(saved.path).resolve().parents[1] == Path(store.root) / "lake_main/consumos/t"
+    assert_rows(store.read(table, "a"), (3,), (3,))
+    assert_rows(store.read(table, "*"), (5,), (5,))
+    assert_rows(store.diff(table, "a", "b"), (3, 2, 0, "removed"), (2, 0, 2, "added"))
+
+
+def test_a_write_that_fails_leaves_the_earlier_snapshot_of_its_run(spark, warehouse):
+    store, table = warehouse.snapshots, warehouse.table("t")
+    earlier = store.write(frame(spark, "v INT", (1,)), table, "2025-07-01")
+    with pytest.raises(Exception, match="made up"):
+        store.write(spark.range(1).selectExpr("int(raise_error('made up')) v"), table, "2025-07-01")
+    assert_rows(store.read(table, "2025-07-01"), (1,))
+    assert list(Path(earlier.path).parent.iterdir()) == [Path(earlier.path)]
 
 
 def test_an_empty_snapshot_keeps_its_columns(spark, warehouse):
-    warehouse.snapshots.write(frame(spark, "v INT, w DECIMAL(5,2)"), "t", "a")
-    assert warehouse.snapshots.read("t", "a").dtypes == [("v", "int"), ("w", "decimal(5,2)")]
+    store, table = warehouse.snapshots, warehouse.table("t")
+    store.write(frame(spark, "v INT, w DECIMAL(5,2)"), table, "a")
+    assert store.read(table, "a").dtypes == [("v", "int"), ("w", "decimal(5,2)")]

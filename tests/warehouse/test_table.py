@@ -9,6 +9,8 @@ from meterlake.threads import side_by_side
 from meterlake.warehouse.catalog import Warehouse
 from meterlake.warehouse.control import Load
 from meterlake.warehouse.layout import TableSpec
+from meterlake.warehouse.partitions import Partitions
+from meterlake.warehouse.table import UnknownFilesError
 from tests.support import assert_rows, frame, reopened, session_settings
 
 COLUMNS = "id INT, note STRING"
@@ -103,17 +105,56 @@ def test_replacing_a_partition_leaves_the_other_files_and_can_empty_it(spark, wa
     assert_rows(table.read(), (7, "only"))
 
 
+@pytest.mark.parametrize("failing_step", [3, 4, 5], ids=["pointing", "adding", "dropping"])
+def test_a_catalog_error_between_partitions_leaves_all_old_rows(
+    spark, warehouse, monkeypatch, failing_step
+):
+    table, old = warehouse.table("t").ensure(BY_NOTE), [(1, note) for note in "abcd"]
+    table.replace(frame(spark, COLUMNS, *old))
+    alter, steps = Partitions._alter, []
+
+    def failing_once(partitions, change):
+        steps.append(change)
+        if len(steps) == failing_step:
+            raise OSError("a catalog outage, made up for the test")
+        alter(partitions, change)
+
+    monkeypatch.setattr(Partitions, "_alter", failing_once)
+    with pytest.raises(OSError, match="outage"):
+        table.replace(frame(spark, COLUMNS, *((2, note) for note in "abce")))
+    assert_rows(table.read(), *old)
+
+
+def test_appends_to_old_and_new_partitions_at_the_same_time_lose_nothing(spark, warehouse):
+    table, notes = warehouse.table("t").ensure(BY_NOTE), ["a/b='c' %", None, "new"]
+    table.replace(frame(spark, COLUMNS, (-1, notes[0])))
+    rows = [(i, notes[i % 3]) for i in range(9)]
+    appends = [
+        partial(reopened(warehouse).table("t").append, frame(spark, COLUMNS, row)) for row in rows
+    ]
+    side_by_side(spark, appends, len(appends))
+    assert_rows(table.read(), (-1, notes[0]), *rows)
+    assert table.superseded_folders() == []
+
+
+def test_a_catalog_that_does_not_know_a_filled_table_refuses_to_create_it(spark, warehouse, table):
+    elsewhere = Warehouse(spark, warehouse.root, sandbox=unique_name("other_catalog")).table("t")
+    with pytest.raises(UnknownFilesError):
+        elsewhere.ensure(SPEC)
+    assert not elsewhere.exists()
+
+
 def test_replacing_a_partition_of_an_unpartitioned_table_is_refused(spark, table):
     with pytest.raises(ValueError, match="not partitioned"):
         table.replace(frame(spark, COLUMNS, (2, "new")), {"note": "new"})
 
 
 def test_names_from_hand_edited_rows_stay_inside_the_warehouse(spark, warehouse):
-    names = ["t", "t ", "../t", "a.b`; DROP"]
+    names = ["t", "t ", "../t", "a.b`; DROP", "t_x20_", ""]
     tables = [warehouse.target(Load("spark_catalog", "..", name, "q")) for name in names]
     for number, table in enumerate(tables):
         table.ensure(SPEC).replace(frame(spark, COLUMNS, (number, None)))
-    assert [table.read().first().id for table in tables] == [0, 1, 2, 3]
+    assert [table.read().first().id for table in tables] == list(range(len(names)))
     assert all(Path(table.folder).resolve().is_relative_to(warehouse.root) for table in tables)
     assert warehouse.table("T") is warehouse.table("t")
 
