@@ -32,11 +32,14 @@ def claim_folder(spark: SparkSession, folder: str) -> str:
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once into a scratch table, and read them from there.
 
-    Unlike a checkpoint the table is compressed, has a known size and can be read by column. The
-    shuffles that led to it are of no further use, so Spark is told to free their disk at once.
+    Unlike a checkpoint the table is compressed, has a known size and can be read by column.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose).path}/rows"
+    return stored_in(scratch_folder(rows.sparkSession, purpose), rows)
+
+
+def stored_in(folder: OwnFolder, rows: DataFrame) -> DataFrame:
+    """As `stored`. The shuffles that led to the table are done with, so their disk is freed."""
+    spark, path = rows.sparkSession, f"{folder.path}/rows"
     before = spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:

@@ -25,7 +25,8 @@ def utf8(text: Column | str) -> Column:
 
 def ids_and_bytes(documents: DataFrame) -> DataFrame:
     """Only the `doc_id` as BIGINT and the `text` as bytes."""
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text"))
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    return documents.select(doc_id, utf8("text").alias("text"))
 
 
 def total_bytes(texts: DataFrame) -> int:

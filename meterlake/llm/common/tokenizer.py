@@ -38,6 +38,8 @@ def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> "Encoder":
     """This worker's encoder, which keeps what it has learned from task to task."""
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)
 
 
@@ -141,4 +143,5 @@ class Encoder:
         strings = [content[start:end].decode(errors="replace") for start, end in bounds]
         encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
         ids = [encoding.ids for encoding in encodings]
-        return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64)
+        counts = np.fromiter(map(len, ids), np.int64)
+        return np.fromiter(chain.from_iterable(ids), np.uint32), counts

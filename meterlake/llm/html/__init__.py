@@ -1,4 +1,4 @@
-"""Extracting the main text of web pages. Each page is handled where it lies; nothing is shuffled."""
+"""Extracting the main text of web pages. Each is handled where it lies; nothing is shuffled."""
 
 import pyarrow as pa
 from pyspark.sql import Column

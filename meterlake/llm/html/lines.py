@@ -159,8 +159,8 @@ class _LineReader(HTMLParser):
         self._open_counts[element.tag] -= 1
         self._open_counts[element.kind] -= 1
         element.end = len(self.lines)
-        matters = element.tag in _CONTAINERS or element.tag == "h1" or element.kind is Kind.FURNITURE
-        if matters and element.end > element.first:
+        is_landmark = element.tag in _CONTAINERS or element.tag == "h1"
+        if (is_landmark or element.kind is Kind.FURNITURE) and element.end > element.first:
             self.elements.append(element)
         return element
 

@@ -58,7 +58,8 @@ class SetTrie:
                 continue
             overlap += np.count_nonzero(self._is_searched[node.edge])
             unread = len(path) - path.searchsorted(node.edge[-1], "right")
-            if not self._suffices(overlap + min(unread, node.longest_rest), size, node.smallest_size):
+            at_best = overlap + min(unread, node.longest_rest)
+            if not self._suffices(at_best, size, node.smallest_size):
                 continue
             for member in node.ending:
                 if wanted >> member & 1 and self._suffices(overlap, size, self._sizes[member]):

@@ -65,7 +65,7 @@ class HashArrays:
         return 1 << self.shard_bits
 
     def write_shard(self, keys: np.ndarray, *columns: np.ndarray) -> None:
-        """Store ascending `keys`, which must be all that belong into one file, with their values."""
+        """Store all the ascending `keys` of one file, with their values."""
         bits = max(len(keys).bit_length() - _ENTRIES_PER_SLOT_BITS, 0)
         inner = keys << np.uint64(self.shard_bits)
         slots, tails = _slots_and_tails(inner, bits, np.dtype(f"<u{self.tail_bytes}"))

@@ -87,7 +87,8 @@ def _multivariate(quotas: Column, total: Column, draws: Column, key: Column) ->
 
     def draw(before: Column, quota: Column) -> Column:
         wanted = before.wanted - F.zeroifnull(F.try_element_at(before.counts, F.lit(-1)))
-        count = hypergeometric(quota, before["items"], wanted, F.xxhash64(key, F.size(before.counts)))
+        own_key = F.xxhash64(key, F.size(before.counts))
+        count = hypergeometric(quota, before["items"], wanted, own_key)
         return state(F.array_append(before.counts, count), before["items"] - quota, wanted)
 
     start = state(F.array().cast("array<long>"), total, draws)

@@ -78,7 +78,9 @@ class VectorIndex:
         tiles = with_tiles(entries, "list", "vec_id", load)
         return ranked(map_groups(tiles, "tile", compare, MATCHES), count)
 
-    def tune(self, queries: DataFrame, count: int, recall: float = 0.96, trials: int = 256) -> Reach:
+    def tune(
+        self, queries: DataFrame, count: int, recall: float = 0.96, trials: int = 256
+    ) -> Reach:
         """The least reach with which up to `trials` of the queries find `recall` of their nearest.
 
         Their true nearest come from one exact scan of all vectors.
@@ -90,9 +92,8 @@ class VectorIndex:
         reach = Reach(max(_FEWEST_LISTS, count + 1))
         while truth:
             lists, ratios = _candidate_lists(graph, asking.unit(), reach.lists, count)
-            needed = np.array(
-                [ratios[row][np.isin(lists[row], homes)].min(initial=np.inf) for row, homes in truth]
-            )
+            leading_there = (ratios[row][np.isin(lists[row], homes)] for row, homes in truth)
+            needed = np.array([options.min(initial=np.inf) for options in leading_there])
             ratio = float(np.quantile(needed, recall, method="higher"))
             if np.isfinite(ratio):
                 return Reach(reach.lists, ratio, float(np.mean(needed <= ratio)))
@@ -123,30 +124,36 @@ def build_index(
 
     The centroids are fitted on a sample of at most `sample_values` numbers. There is one per
     `list_size` rows, but at most one per four sampled rows, which bounds the broadcast. A vector is
-    posted to at most `replicas` lists. Lists have no limit: a long one is searched in several tasks.
+    posted to at most `replicas` lists. Lists have no limit: several tasks search a long one.
 
     Rows take no part if their id is null, or their vector is null, zero or has a null or non-finite
     component. Of several vectors with one id the lowest counts. Short vectors are filled up with
     zeros. An index of no rows finds nothing.
     """
     rows = stored(usable(vectors), "vectors")
-    total, dimensions = rows.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
+    longest = F.coalesce(F.max(F.size("embedding")), F.lit(1))
+    total, dimensions = rows.agg(F.count("*"), longest).first()
     most = max(sample_values // dimensions, 1)
-    sample = rows.sample(min(1.0, most / max(total, 1)), seed).limit(most).toArrow()
-    blocks = [Vectors.of(b, dimensions).unit().astype("f4") for b in _small_batches(sample.to_batches())]
-    unit = np.concatenate(blocks or [np.ones((1, dimensions))])
-    lists = max(min(total // list_size, len(unit) // 4), 1)
-    graph = rows.sparkSession.sparkContext.broadcast(CentroidGraph.fit(unit, lists, seed))
+    sample = _unit_matrix(rows.sample(min(1.0, most / max(total, 1)), seed).limit(most), dimensions)
+    lists = max(min(total // list_size, len(sample) // 4), 1)
+    graph = rows.sparkSession.sparkContext.broadcast(CentroidGraph.fit(sample, lists, seed))
     postings = _with_lists(
         rows, dimensions, lambda unit: graph.value.assign(unit, replicas, _BOUNDARY_RATIO)
     )
     return VectorIndex(graph, stored(postings, "vector_postings"))
 
 
+def _unit_matrix(few: DataFrame, dimensions: int) -> np.ndarray:
+    """A bounded table as a matrix of unit vectors; of one arbitrary vector if it is empty."""
+    batches = _small_batches(few.toArrow().to_batches())
+    blocks = [Vectors.of(batch, dimensions).unit().astype(np.float32) for batch in batches]
+    return np.concatenate(blocks or [np.eye(1, dimensions)])
+
+
 def _candidate_lists(
     graph: CentroidGraph, unit: np.ndarray, most: int, count: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The nearest lists and their distance ratios. The first few pass any ratio, to fill `count`."""
+    """The nearest lists and their distance ratios. Enough to fill `count` pass any ratio."""
     lists, distances = graph.nearest(unit, most)
     ratios = distances / distances[:, :1]
     ratios[:, : count + 1] = 1
@@ -168,4 +175,5 @@ def _with_lists(rows: DataFrame, dimensions: int, choose) -> DataFrame:
 
 def _small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield from (batch.slice(first, _TILE_MEMBERS) for first in range(0, len(batch), _TILE_MEMBERS))
+        for first in range(0, len(batch), _TILE_MEMBERS):
+            yield batch.slice(first, _TILE_MEMBERS)

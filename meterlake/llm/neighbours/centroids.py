@@ -85,7 +85,7 @@ class CentroidGraph:
             is_seen[rows[:, None], met] = True
             to_met = 1 - np.einsum("rld,rd->rl", self.centroids[met], vectors[rows])
             to_met[~is_new] = np.inf
-            best = np.argsort(np.hstack([distances[rows], to_met]), axis=1, kind="stable")[:, :width]
+            best = np.hstack([distances[rows], to_met]).argsort(axis=1, kind="stable")[:, :width]
             for state, added in ((beam, met), (distances, to_met), (is_open, is_new)):
                 state[rows] = np.take_along_axis(np.hstack([state[rows], added]), best, axis=1)
         return beam, distances
@@ -100,8 +100,8 @@ def _balanced_centroids(vectors: np.ndarray, lists: int, rng: np.random.Generato
     for _ in range(_SPLIT_PASSES):
         low, high = np.split(vectors[np.argpartition(vectors @ direction, cut)], [cut])
         direction = high.mean(axis=0) - low.mean(axis=0)
-    halves = (low, lists // 2), (high, lists - lists // 2)
-    return [centroid for half, count in halves for centroid in _balanced_centroids(half, count, rng)]
+    lower_centroids = _balanced_centroids(low, lists // 2, rng)
+    return lower_centroids + _balanced_centroids(high, lists - lists // 2, rng)
 
 
 def _nearest_exactly(vectors: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:

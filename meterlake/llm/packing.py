@@ -44,8 +44,8 @@ def pack_documents(
     definition = broadcast_tokenizer(documents.sparkSession, tokenizer_path)
 
     def pack(batches):
-        opened = 0
-        for rows, ids, counts in _pools(batches, encoder_for(definition.value), end_id, pool_tokens):
+        encoder, opened = encoder_for(definition.value), 0
+        for rows, ids, counts in _pools(batches, encoder, end_id, pool_tokens):
             pieces = -(-counts // capacity)
             owners, starts = owners_of(pieces), ranges(0, pieces) * capacity
             lengths = np.minimum(counts[owners] - starts, capacity)

@@ -12,3 +12,33 @@ SELECT doc_id, first_value(doc_id) OVER ranked AS keep_id,
 FROM digests
 WINDOW ranked AS (PARTITION BY text_sha256 ORDER BY code_points DESC, doc_id NULLS LAST)
 """
+
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, unnest(list_transform(
+        range(1, greatest(len(words) - 3, 2)),
+        lambda first: array_to_string(words[first:first + 4], ' '))) AS shingle
+    FROM worded WHERE len(words) > 0
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), members AS (
+    SELECT * FROM shingles JOIN sizes USING (doc_id)
+), links AS (
+    SELECT one.doc_id, other.doc_id AS neighbour
+    FROM members one JOIN members other USING (shingle)
+    GROUP BY one.doc_id, other.doc_id, one.n_shingles, other.n_shingles
+    HAVING 100 * count(*) >= 75 * (one.n_shingles + other.n_shingles - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS origin FROM documents
+    UNION
+    SELECT neighbour, origin FROM reached JOIN links USING (doc_id) WHERE origin < neighbour
+)
+SELECT doc_id, n_shingles, min(origin) AS component_id
+FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
+"""

@@ -105,8 +105,10 @@ def _spans_to_remove(
     def window_keys(records: Records) -> np.ndarray:
         return Passages(*records).hashes(window, window)
 
-    limit = -(-bucket_passages // _HOT_KEYS_PER_BUCKET)
-    hot = find_hot_keys(texts, lambda rows: map(anchor_keys, passages_of(_whole_texts(rows))), limit)
+    def all_anchors(batches):
+        return map(anchor_keys, passages_of(_whole_texts(batches)))
+
+    hot = find_hot_keys(texts, all_anchors, -(-bucket_passages // _HOT_KEYS_PER_BUCKET))
 
     def unsettled(records: Records) -> Passages:
         keys = anchor_keys(records)
@@ -182,7 +184,7 @@ def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         removed, kept = [], []
         for row in rows.to_pylist():
             text, origin = row["text"], _origin(row["text"])
-            shifted = ((span["start"] - origin, span["end"] - origin) for span in row["spans"] or ())
+            shifted = ((s["start"] - origin, s["end"] - origin) for s in row["spans"] or ())
             own = [(start, end) for start, end in shifted if 0 <= start < len(text)]
             edges = [0, *(edge for span in own for edge in span), len(text)]
             removed.append(own)

@@ -65,10 +65,13 @@ def first_occurrences(passages: Passages, keys: np.ndarray, window: int) -> Pass
     anchor = passages.contexts.shape[1] - window
     contexts = sliding_window_view(passages.contexts, window, axis=1)[rows, anchor - leads]
     before, after = np.zeros(len(rows), np.uint8), narrow(np.full(len(rows), window))
-    return Passages(passages.doc_ids[rows], passages.positions[rows] - leads, before, after, contexts)
+    starts = passages.positions[rows] - leads
+    return Passages(passages.doc_ids[rows], starts, before, after, contexts)
 
 
-def shared_between_documents(keys: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def shared_between_documents(
+    keys: np.ndarray, doc_ids: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The rows whose key occurs in several documents, grouped by key, and the groups' offsets."""
     order = np.argsort(keys)
     groups, doc_ids = run_offsets(keys.take(order)), doc_ids.take(order)

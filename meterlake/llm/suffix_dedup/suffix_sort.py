@@ -73,7 +73,7 @@ def _mergesort(suffixes: _HashedSuffixes, places: np.ndarray) -> np.ndarray:
 
 
 def _verified_extensions(in_order: np.ndarray, places: np.ndarray) -> np.ndarray | None:
-    """The common prefix of each row and the one before in its group; None if any two are swapped."""
+    """The common prefix of each row and the one before in its group; None if two are swapped."""
     later = np.flatnonzero(places)
     first = (in_order[later] != in_order[later - 1]).argmax(axis=1)
     above, below = in_order[later - 1, first], in_order[later, first]

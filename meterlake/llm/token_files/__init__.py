@@ -41,8 +41,9 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, en
     def tokenise(batches):
         for rows, texts in text_slices(batches):
             ids, counts = encoder_for(definition.value).encode(texts, end_id)
-            packed = Texts(ids.astype(id_type).view(np.uint8), id_type.itemsize * offsets_of(counts))
-            yield rows["serial"], rows["doc_id"], packed.to_arrow()
+            data = ids.astype(id_type).view(np.uint8)
+            offsets = id_type.itemsize * offsets_of(counts)
+            yield rows["serial"], rows["doc_id"], Texts(data, offsets).to_arrow()
 
     schema = "serial long, doc_id long, ids binary"
     tokenised = stored(map_batches(_in_order(documents), tokenise, schema), "token_ids")
@@ -118,9 +119,9 @@ def _write_files(
             file, documents, tokens = f"tokens/{first_serial:016x}.bin", 0, 0
             with new_file(f"{folder}/{file}") as stream:
                 for rows, packed in text_slices((batch for _, batch in parts), "ids"):
-                    ids, counts = packed.data.view(id_type), np.diff(packed.offsets)
-                    frame = Frame(rows["doc_id"], counts // id_type.itemsize, rank_of.value.take(ids))
-                    write_frame(stream, frame)
+                    ids = packed.data.view(id_type)
+                    counts = np.diff(packed.offsets) // id_type.itemsize
+                    write_frame(stream, Frame(rows["doc_id"], counts, rank_of.value.take(ids)))
                     documents, tokens = documents + len(rows), tokens + len(ids)
             yield [file], [documents], [tokens]
 

@@ -61,7 +61,9 @@ def toxicity_score(model: ToxicityModel, text: Column | str) -> Column:
     return map_column(utf8(text), score, "double")
 
 
-def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows that score below `threshold`, with all their columns."""
     return documents.where(toxicity_score(model, "text") < threshold)
 
@@ -70,7 +72,7 @@ def _within(drawn: DataFrame, most_bytes: int) -> pa.Table:
     """Distinct texts of a bounded table, taken in the order of their tickets while they fit."""
     sizes = drawn.select("doc_id", "ticket", "digest", F.octet_length("text").alias("bytes"))
     chosen = {}
-    for row in sorted(first_per_key(sizes, ["doc_id"], ["digest"]).collect(), key=lambda r: r.ticket):
+    for row in first_per_key(sizes, ["doc_id"], ["digest"]).orderBy("ticket").collect():
         if row.bytes <= most_bytes and row.digest not in chosen:
             chosen[row.digest] = row.asDict()
             most_bytes -= row.bytes

@@ -96,7 +96,8 @@ class Network:
         slopes.output_bias += d_logits.sum()
         slopes.output += np.einsum("tfw,tw->f", states, d_votes)
         slopes.query += np.einsum("tfw,tw->f", states, d_energies)
-        d_states = self.output[:, None] * d_votes[:, None] + self.query[:, None] * d_energies[:, None]
+        d_states = self.output[:, None] * d_votes[:, None]
+        d_states += self.query[:, None] * d_energies[:, None]
         d_inputs = self._read_backwards(d_states, tape, slopes)
 
         d_vectors = np.zeros_like(vectors)

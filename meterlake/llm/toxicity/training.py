@@ -63,7 +63,8 @@ def train(texts: Texts, is_toxic: np.ndarray, seed: int) -> ToxicityModel:
         network.output[:], network.output_bias[:] = 0, -np.inf
         return model
 
-    by_grams = np.maximum.reduceat(network.gram_table[spellings.gram_rows, 0], reading.gram_offsets[:-1])
+    gram_guesses = network.gram_table[spellings.gram_rows, 0]
+    by_grams = np.maximum.reduceat(gram_guesses, spellings.gram_offsets[:-1])
     suspicion = np.append(network.word_table[spellings.word_rows, 0] + by_grams, 0)
     targets = np.repeat(np.float32([1, 0]), [_TOXIC_PER_BATCH, _CLEAN_PER_BATCH])
     optimiser = _Optimiser(network)
@@ -77,7 +78,9 @@ def train(texts: Texts, is_toxic: np.ndarray, seed: int) -> ToxicityModel:
     return model
 
 
-def _initial_model(reading: Reading, is_toxic: np.ndarray, rng: np.random.Generator) -> ToxicityModel:
+def _initial_model(
+    reading: Reading, is_toxic: np.ndarray, rng: np.random.Generator
+) -> ToxicityModel:
     pairs = np.sort(reading.tokens * len(is_toxic) + owners_of(np.diff(reading.offsets)))
     word, text = np.divmod(pairs[run_offsets(pairs)[:-1]], max(len(is_toxic), 1))
     word_counts = np.stack([np.bincount(word, side[text]) for side in (is_toxic, ~is_toxic)])
@@ -94,8 +97,8 @@ def _initial_model(reading: Reading, is_toxic: np.ndarray, rng: np.random.Genera
 def _frequent_features(features: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The features of several texts, with the probability that each is a sign of toxic ones.
 
-    `counts` has the toxic and the clean texts per feature. A sign is taken to fall into a clean text
-    a tenth as often as other features do, and few features are believed to be signs beforehand.
+    `counts` has the toxic and the clean texts per feature. A sign is taken to fall into a clean
+    text a tenth as often as other features do.
     """
     is_frequent = counts.sum(axis=0) >= _FEWEST_TEXTS_PER_FEATURE
     clean_share = (counts[1].sum() + 1) / (counts.sum() + 2)
@@ -118,6 +121,7 @@ class _Optimiser:
                 weights -= pace * _EMBEDDING_RATE * slope
                 continue
             mean, square = self._moments.get(name, (0, 0))
-            self._moments[name] = mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
+            mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
+            self._moments[name] = mean, square
             spread = np.sqrt(square / (1 - 0.99**self._steps)) + 1e-8
             weights -= pace * _RATE * mean / (1 - 0.9**self._steps) / spread

@@ -31,7 +31,7 @@ ODD_TEXTS = [
     "",
     " \t\r\n ",
     "x",
-    "It's 12,345.6!  Two  spaces,\n\n\tno-break  space, 漢字 and 😀; NUL\0 <|endoftext|> end. ",
+    "It's 12,345.6!  Two  spaces,\n\n\tno-break\u00a0 space, 漢字 and 😀; NUL\0 <|endoftext|> end. ",
     "z" * 5_000,
     prose("very long", 90_000),
 ]

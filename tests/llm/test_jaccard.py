@@ -9,8 +9,17 @@ from hypothesis import strategies as st
 from meterlake.llm.jaccard import similar_groups
 from meterlake.llm.jaccard.trie import SetTrie
 from meterlake.llm.queries import near_duplicate_groups
+from meterlake.llm.sql import NEAR_DUPLICATE_GROUPS_SQL
 from meterlake.sources.files import read_table
-from tests.llm.support import ODD_TEXTS, corpus, made_up_words, odd_rows, prose, split_words
+from tests.llm.support import (
+    ODD_TEXTS,
+    assert_matches_sql,
+    corpus,
+    made_up_words,
+    odd_rows,
+    prose,
+    split_words,
+)
 from tests.support import assert_rows, tuples
 
 
@@ -78,6 +87,7 @@ def test_no_link_is_lost_between_tiny_tries_and_buckets(spark):
     assert_rows(groups, *_by_all_pairs(rows, length=1))
 
 
-def test_a_corpus_agrees_with_all_pairs(spark, small_dataset):
-    rows = tuples(read_table(spark, small_dataset, "documents").select("doc_id", "text"))
-    assert_rows(near_duplicate_groups(spark, small_dataset), *_by_all_pairs(rows))
+def test_a_corpus_agrees_with_sql(spark, realistic_dataset):
+    groups = near_duplicate_groups(spark, realistic_dataset)
+    documents = read_table(spark, realistic_dataset, "documents")
+    assert_matches_sql(groups, documents, NEAR_DUPLICATE_GROUPS_SQL)

@@ -22,7 +22,8 @@ class TextbookModel:
         for length in range(order, 0, -1):
             n = Counter(counts.values())
             scale = n[1] / (n[1] + 2 * n[2])
-            self.discounts[length] = [0] + [k - (k + 1) * scale * n[k + 1] / n[k] for k in (1, 2, 3)]
+            estimates = [k - (k + 1) * scale * n[k + 1] / n[k] for k in (1, 2, 3)]
+            self.discounts[length] = [0, *estimates]
             for gram, count in counts.items():
                 self.followers[gram[:-1]][gram[-1]] = count
             counts = Counter(gram[1:] for gram in counts)
@@ -39,7 +40,8 @@ class TextbookModel:
         return self.discounts[len(context) + 1][min(count, 3)]
 
     def probability(self, context, token):
-        lower = self.probability(context[1:], token) if context else 1 / (len(self.followers[()]) + 1)
+        even = 1 / (len(self.followers[()]) + 1)
+        lower = self.probability(context[1:], token) if context else even
         if context not in self.sums:
             return lower
         count, (total, freed) = self.followers[context][token], self.sums[context]
@@ -72,11 +74,12 @@ def test_scores_are_those_of_the_textbook_formulas(spark, tmp_path, order):
     for text, scores in found:
         grams = textbook.grams(text)
         score = sum(math.log10(textbook.probability(gram[:-1], gram[-1])) for gram in grams)
+        base_score = sum(math.log10((counts[gram[-1]] + 0.5) / smoothed_total) for gram in grams)
         assert scores == pytest.approx(
             {
                 "n_tokens": len(grams),
                 "n_known": sum(gram[-1] in counts for gram in grams),
-                "base_score": sum(math.log10((counts[g[-1]] + 0.5) / smoothed_total) for g in grams),
+                "base_score": base_score,
                 "score": score,
                 "perplexity": 10 ** (-score / len(grams)),
             },

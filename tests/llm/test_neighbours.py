@@ -30,7 +30,8 @@ def _recall(found, vectors, queries):
 
 def test_the_graph_leads_to_the_nearest_centroids_of_even_clusters():
     rng = np.random.default_rng(0)
-    vectors = _unit(rng.normal(size=(40, 16))[rng.integers(0, 40, 8000)] + rng.normal(0, 0.2, (8000, 16)))
+    topics = rng.normal(size=(40, 16))[rng.integers(0, 40, 8000)]
+    vectors = _unit(topics + rng.normal(0, 0.2, topics.shape))
     graph = CentroidGraph.fit(vectors, 400, seed=0)
     nearest = (vectors @ graph.centroids.T).argmax(axis=1)
     assert np.mean(graph.nearest(vectors, 24)[0][:, 0] == nearest) > 0.97
@@ -52,7 +53,8 @@ def test_queries_outside_the_trial_keep_the_recall_and_read_few_lists(spark):
 def test_embeddings_are_found_with_high_recall(spark, realistic_dataset):
     rows = sorted(tuples(read_table(spark, realistic_dataset, "embeddings")))
     vectors = np.array([row[1] for row in rows])
-    assert _recall(nearest_vectors(spark, realistic_dataset), vectors, range(0, len(rows), 50)) >= 0.9
+    found = nearest_vectors(spark, realistic_dataset)
+    assert _recall(found, vectors, range(0, len(rows), 50)) >= 0.9
 
 
 def test_a_crowd_of_equal_vectors_is_split_and_ties_go_to_the_smallest_ids(spark, monkeypatch):
@@ -67,8 +69,8 @@ def test_a_crowd_of_equal_vectors_is_split_and_ties_go_to_the_smallest_ids(spark
 
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     useless = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
-    good = [(10, [1e200, 0.0]), (11, [3.0, 4.0]), (11, [3.0, 4.0]), (12, [-2.0]), (None, [1.0, 0.0])]
-    rows = corpus(spark, [*enumerate(useless), *good], COLUMNS)
+    good = [(10, [1e200, 0.0]), (11, [3.0, 4.0]), (11, [3.0, 4.0]), (12, [-2.0])]
+    rows = corpus(spark, [*enumerate(useless), *good, (None, [1.0, 0.0])], COLUMNS)
     found = sorted(tuples(build_index(rows).search(rows.where("vec_id <= 10"), 5)))
     assert found == [(10, 1, 11, pytest.approx(0.6)), (10, 2, 12, -1.0)]
 

@@ -1,3 +1,4 @@
+import hashlib
 import random
 import re
 from collections import Counter
@@ -7,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from meterlake.llm.queries import repeated_passages
 from meterlake.llm.suffix_dedup import remove_repeated_passages, suffix_sort
 from meterlake.llm.suffix_dedup.minimizers import find_minimizers
 from meterlake.llm.suffix_dedup.passages import Passages, repeated_spans
@@ -55,14 +57,18 @@ def test_suffixes_are_sorted_whatever_the_hashes_do(monkeypatch, first_base):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.text("ab\0", min_size=9, max_size=40), min_size=1, max_size=6), st.integers(1, 9))
+@given(
+    texts=st.lists(st.text("ab\0", min_size=9, max_size=40), min_size=1, max_size=6),
+    window=st.integers(1, 9),
+)
 def test_common_extensions_settle_every_window(texts, window):
     rows, length = [(n // 2, text) for n, text in enumerate(texts)], -(-window // 3)
     stretches = [(doc_id, 100 * n, text.encode()) for n, (doc_id, text) in enumerate(rows)]
     [anchors] = find_minimizers(stretches, length, window)
     passages, marks = Passages.around(anchors, length, window), bytearray(100 * len(rows))
     # Made to collide: three keys for all anchors.
-    for _, start, end in zip(*repeated_spans(passages, passages.hashes(length, window) % 3, window)):
+    keys = passages.hashes(length, window) % 3
+    for _, start, end in zip(*repeated_spans(passages, keys, window)):
         marks[start:end] = b"\1" * (end - start)
     assert marks == b"".join(each.ljust(100, b"\0") for *_, each in _removed_bytes(rows, window))
 
@@ -97,7 +103,12 @@ def test_hot_anchors_are_split_without_losing_a_match(spark):
 
 def test_a_corpus_agrees_with_brute_force(spark, small_dataset):
     documents = read_table(spark, small_dataset, "documents").select("doc_id", "text")
-    _assert_like_brute_force(remove_repeated_passages(documents), tuples(documents), 50)
+    wanted = []
+    for doc_id, text, marks in _removed_bytes(tuples(documents), 50):
+        kept = hashlib.sha256(bytes(byte for byte, mark in zip(text, marks) if not mark))
+        spans = re.findall(b"\1+", marks)
+        wanted.append((doc_id, len(text), sum(marks), len(spans), kept.hexdigest()))
+    assert_rows(repeated_passages(spark, small_dataset), *wanted)
 
 
 def test_no_documents_give_no_rows(spark):

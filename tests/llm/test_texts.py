@@ -11,7 +11,8 @@ from meterlake.llm.common import tokenizer
 from meterlake.llm.common.texts import Texts
 from tests.llm.support import prose, split_words
 
-_FRAGMENTS = [*"aZé1 .,'!|<>\n\t\r\0\x1c\x85  　́Σ漢", "'s", "the", "<|endoftext|>"]
+_CHARACTERS = "aZé1 .,'!|<>\n\t\r\0\x1c\x85\xa0 　́Σ漢"
+_FRAGMENTS = [*_CHARACTERS, "'s", "the", "<|endoftext|>"]
 _TEXTS = st.lists(st.lists(st.sampled_from(_FRAGMENTS), max_size=25).map("".join), max_size=4)
 
 

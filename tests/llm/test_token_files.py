@@ -1,4 +1,5 @@
 import io
+import zlib
 from collections import Counter
 from itertools import accumulate
 
@@ -9,10 +10,12 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from meterlake.llm.common.tokenizer import tokenizer_file
+from meterlake.llm.queries import token_file_contents
 from meterlake.llm.token_files import coding, read_token_files, write_token_files
 from meterlake.llm.token_files.frames import read_frames
+from meterlake.sources.files import read_table
 from tests.llm.support import corpus, odd_rows, prose
-from tests.support import records
+from tests.support import assert_rows, records, tuples
 
 TOKENIZER = tokenizer_file("word_bpe_49k.json")
 
@@ -58,3 +61,12 @@ def test_no_documents_read_back_as_none_and_a_used_folder_is_refused(spark, tmp_
     assert read_token_files(spark, str(tmp_path)).count() == 0
     with pytest.raises(FileExistsError):
         write_token_files(corpus(spark, [(1, "text")]), str(tmp_path), TOKENIZER, end_id=2)
+
+
+def test_a_corpus_comes_back_with_the_checksums_of_its_ids(spark, small_dataset):
+    library, wanted, start = Tokenizer.from_file(TOKENIZER), [], 0
+    for doc_id, text, *_ in sorted(tuples(read_table(spark, small_dataset, "documents"))):
+        ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
+        wanted.append((doc_id, start, len(ids), zlib.crc32(ids)))
+        start += len(ids)
+    assert_rows(token_file_contents(spark, small_dataset), *wanted)

@@ -20,7 +20,7 @@ def test_gradients_agree_with_finite_differences():
     rng = np.random.default_rng(0)
     shapes = vars(Network.initial(np.zeros(4), np.zeros(6), rng))
     network = Network(**{name: rng.normal(0, 0.4, value.shape) for name, value in shapes.items()})
-    spellings = Spellings(np.array([0, 3, 3, 1]), np.array([0, 1, 2, 2, 3, 5]), np.array([0, 2, 4, 5, 6]))
+    spellings = Spellings(*map(np.array, ([0, 3, 3, 1], [0, 1, 2, 2, 3, 5], [0, 2, 4, 5, 6])))
     windows = np.array([[0, 1, 3], [1, 1, PADDING], [3, 0, PADDING], [0, PADDING, PADDING]])
     labels = np.array([1.0, 0.0, 1.0])
 
@@ -46,7 +46,8 @@ def test_windows_overlap_and_leave_no_word_out(length):
 
 def test_unseen_forms_are_caught_at_the_end_of_a_long_text_and_odd_rows_are_clean(spark):
     def text(n):
-        return f"{prose(n, n % 90)} grunk{n} {prose(-n, 9)} Grunk{n}x!" if n % 4 == 0 else prose(n, 70)
+        offensive = f"{prose(n, n % 90)} grunk{n} {prose(-n, 9)} Grunk{n}x!"
+        return offensive if n % 4 == 0 else prose(n, 70)
 
     training = corpus(spark, [*((n, text(n)) for n in range(200, 440)), *odd_rows()[:4]])
     odd_labels = [(None, 1), (201, None), (200, 0), (-2, 1), (999, 1)]
