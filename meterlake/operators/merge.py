@@ -53,7 +53,8 @@ def merged_with_few(
     """
     changes = F.broadcast(few.select(*keys, F.struct(F.lit(True), *update).alias("_new")))
     assignments = {name: F.col("_new")[name] for name in update}
-    updated = update_where(stored.join(changes, list(keys), "left"), F.isnotnull("_new"), assignments)
+    matched = stored.join(changes, list(keys), "left")
+    updated = update_where(matched, F.isnotnull("_new"), assignments)
     present = stored.select(*keys).join(changes, list(keys), "left_semi").distinct()
     return updated.select(stored.columns).unionByName(missing_rows(present, few, keys))
 

@@ -109,7 +109,8 @@ def _with_peer_summary(readings: DataFrame, source: Source) -> DataFrame:
 
 
 def _with_history_key(cohort: DataFrame, source: Source) -> DataFrame:
-    return individual.with_history_key(with_previous_period(cohort, source.table("billing_periods")))
+    readings = with_previous_period(cohort, source.table("billing_periods"))
+    return individual.with_history_key(readings)
 
 
 def _with_history_summary(readings: DataFrame, keyed: DataFrame, source: Source) -> DataFrame:

@@ -1,7 +1,7 @@
 """A relational database, read by the executors over JDBC."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 from zoneinfo import ZoneInfo
@@ -107,7 +107,8 @@ class JdbcSource:
         clauses = (self._clause(condition, declared) for condition in where)
         statement = statement.where([clause for clause in clauses if clause])
         if split and (statement, split) not in self._ranges:
-            self._ranges[statement, split] = range_conditions(split, self._histogram(statement, split))
+            histogram = self._histogram(statement, split)
+            self._ranges[statement, split] = range_conditions(split, histogram)
         rows = self._read(statement, self._ranges.get((statement, split)))
         return with_whole_numbers(self._with_instants(rows, declared.schema)).where(all_of(where))
 
@@ -159,7 +160,7 @@ class JdbcSource:
         )
         return [Cell(start, int(rows), *rest) for start, rows, *rest in self._read(bars).collect()]
 
-    def _read(self, statement: Statement, ranges: Sequence[str] | None = None, **extra) -> DataFrame:
+    def _read(self, statement: Statement, ranges: list[str] | None = None, **extra) -> DataFrame:
         options = {**DEFAULT_OPTIONS, **self.options, "preferTimestampNTZ": "false", **extra}
         if statement.prelude:
             options["prepareQuery"] = statement.prelude

@@ -222,7 +222,8 @@ class Table:
         draft = self._write(rows, OwnFolder(self.spark, self.folder, "append", hidden=True))
         try:
             pattern = "/".join([*self._partition_levels(), "part-*"])
-            files = [path.rpartition("/") for path in matching_paths(self.spark, draft.path, pattern)]
+            paths = matching_paths(self.spark, draft.path, pattern)
+            files = [path.rpartition("/") for path in paths]
             stored, written = self.partitions.names(), {name for name, _, _ in files}
             location = self.location() if written - stored else None
             new = {name: f"{location}/{name}" for name in written - stored}

@@ -33,7 +33,8 @@ def test_a_failed_load_keeps_its_target_and_its_snapshot_and_stops_no_other(ware
     assert_rows(saved(warehouse, "a", "r2"), (2,), (None,))
     shown = ["estado", "filas_leidas", "parquet_path", "mensaje_error"]
     failure, success = logged(warehouse, *shown)[2:]
-    assert success == ("EXITOSO", 2, *warehouse.snapshots.attempts(warehouse.table("b"), "r2"), None)
+    (path,) = warehouse.snapshots.attempts(warehouse.table("b"), "r2")
+    assert success == ("EXITOSO", 2, path, None)
     assert failure[:3] == ("FALLIDO", None, None)
     assert failure[3].startswith("Traceback") and "required column v is null" in failure[3]
 
