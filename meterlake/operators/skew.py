@@ -20,7 +20,7 @@ def may_have_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     Rows are counted in a few buckets of keys per shuffle partition, and no group is larger than
     its bucket. That reads only the key columns and shuffles next to nothing.
     """
-    shares = _shares(rows.sparkSession)
+    shares = shuffle_partitions(rows.sparkSession)
     bucket = F.shiftright(F.xxhash64(*keys), 64 - (shares * _BUCKETS_PER_SHARE).bit_length())
     largest, total = rows.groupBy(bucket).count().agg(F.max("count"), F.sum("count")).first()
     return total is not None and largest > group_limit(rows.sparkSession, total)
@@ -28,7 +28,7 @@ def may_have_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
 
 def group_limit(spark: SparkSession, total_rows: int = 0) -> int:
     """The most rows of one group that a task may be given, among `total_rows` of all groups."""
-    even_share = max(total_rows // _shares(spark), _NEGLIGIBLE_ROWS)
+    even_share = max(total_rows // shuffle_partitions(spark), _NEGLIGIBLE_ROWS)
     return int(spark.conf.get(GROUP_LIMIT_SETTING, None) or even_share)
 
 
@@ -40,7 +40,7 @@ def colocated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows if may_have_large_group(rows, keys) else rows.repartition(*keys)
 
 
-def _shares(spark: SparkSession) -> int:
+def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many even parts the session cuts a shuffle. Some platforms say 'auto'."""
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
     return min(int(partitions), _MOST_SHARES) if partitions.isdigit() else _MOST_SHARES
