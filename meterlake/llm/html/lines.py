@@ -60,10 +60,14 @@ class Line(NamedTuple):
 
 @dataclass(slots=True)
 class Element:
-    """An element that holds the lines from `first` to before `end`."""
+    """An element that holds the lines from `first` to before `end`.
+
+    Elements with the same `look`, which is their tag, class and depth, are parts of one thing.
+    """
 
     tag: str
     kind: Kind
+    look: tuple
     first: int
     end: int = 0
 
@@ -103,7 +107,8 @@ class _LineReader(HTMLParser):
         self._tags += 1
         if tag in _VOID:
             return
-        self._open.append(Element(tag, kind, len(self.lines)))
+        look = tag, dict(attrs).get("class"), len(self._open)
+        self._open.append(Element(tag, kind, look, len(self.lines)))
         self._open_counts[tag] += 1
         self._open_counts[kind] += 1
 

@@ -15,10 +15,10 @@ _RADIUS = 3
 _GAUSSIAN = np.exp(-0.5 * np.arange(-_RADIUS, _RADIUS + 1) ** 2)
 _GAUSSIAN /= _GAUSSIAN.sum()
 
-# The share of the dense text that makes a container the article. Less will do for an element that
-# calls itself the article.
-_CONTAINER_SHARE = 0.85
+# An element that calls itself the article is believed if it has this share of the dense text.
 _DECLARED_SHARE = 0.5
+# A container next to the article's main one belongs to it if it has this share of that one's text.
+_NEIGHBOUR_SHARE = 0.6
 _MENU_LINK_SHARE = 0.6
 _DECLARING_TAGS = ("article", "main")
 
@@ -32,12 +32,9 @@ def content_lines(lines: list[Line], elements: list[Element]) -> list[Line]:
     # On a log scale, one huge paragraph does not make all the others look like noise.
     density = smooth(np.log1p(characters / [max(line.tags, 1) for line in lines]))
     is_dense = eligible & (density >= min(two_means_threshold(density), density[eligible].max()))
-    region = _voted_element(elements, characters * is_dense)
-    if region is None:
-        kept = _around_dense_lines(lines, eligible, is_dense)
-    else:
-        kept = range(region.first, region.end)
-    return [lines[number] for number in kept if eligible[number]]
+    votes = characters * is_dense
+    region = _declared_region(elements, votes) or _densest_region(lines, elements, votes, eligible)
+    return [lines[number] for number in region if eligible[number]]
 
 
 def smooth(values: np.ndarray) -> np.ndarray:
@@ -82,28 +79,54 @@ def _titled_article(elements: list[Element]) -> Element | None:
     return None
 
 
-def _voted_element(elements: list[Element], votes: np.ndarray) -> Element | None:
-    """The innermost element that holds enough of the dense text, if any does."""
+def _declared_region(elements: list[Element], votes: np.ndarray) -> range | None:
+    """The innermost element that calls itself the article and wins the vote, or has the title."""
     before = [0.0, *accumulate((votes / votes.sum()).tolist())]
-    shares = [(e, before[e.end] - before[e.first]) for e in elements if e.tag != "h1"]
-    for element, share in shares:
-        if element.tag in _DECLARING_TAGS and share > _DECLARED_SHARE:
-            return element
-    if titled := _titled_article(elements):
-        return titled
-    holders = (e for e, share in shares if share >= _CONTAINER_SHARE and e.end - e.first > 1)
-    if (body := next(holders, None)) is None:
-        return None
-    # A title often stands just above the element with the article's paragraphs.
-    titles = (e.first for e in elements if e.tag == "h1" and 0 <= body.first - e.end < _RADIUS)
-    return Element(body.tag, body.kind, max(titles, default=body.first), body.end)
-
-
-def _around_dense_lines(lines: list[Line], eligible: np.ndarray, is_dense: np.ndarray) -> range:
-    """From the first dense line to the last, and on over the paragraphs that adjoin them."""
-    first, last = np.flatnonzero(is_dense)[[0, -1]]
-    while first > 0 and eligible[first - 1] and lines[first - 1].is_paragraph:
+    declaring = (element for element in elements if element.tag in _DECLARING_TAGS)
+    winners = (e for e in declaring if before[e.end] - before[e.first] > _DECLARED_SHARE)
+    winner, titled = next(winners, None), _titled_article(elements)
+    if titled and (winner is None or winner.holds(titled)):
+        winner = titled
+    return winner and range(winner.first, winner.end)
+
+
+def _densest_region(
+    lines: list[Line], elements: list[Element], votes: np.ndarray, eligible: np.ndarray
+) -> range:
+    """The container with most votes of its own, with the parts that continue it and its title.
+
+    A line votes only for the innermost container, so many short comments do not add up.
+    """
+    containers = [element for element in elements if element.tag != "h1"]
+    homes = np.full(len(lines), len(containers))
+    for number, container in reversed(list(enumerate(containers))):
+        homes[container.first : container.end] = number
+    tallies = np.bincount(homes, votes, minlength=len(containers) + 1)
+    if tallies.argmax() == len(containers):
+        return _adjoining_paragraphs(lines, eligible & (homes == len(containers)), votes)
+    core = containers[tallies.argmax()]
+    parts = [
+        container
+        for container, tally in zip(containers, tallies)
+        if tally >= _NEIGHBOUR_SHARE * tallies.max()
+        or (tally > 0 and container.look == core.look and lines[container.first].is_paragraph)
+    ]
+    first, end = core.first, core.end
+    for part in parts:
+        if part.first >= end and not eligible[end : part.first].any():
+            end = part.end
+    for part in reversed(parts):
+        if part.end <= first and not eligible[part.end : first].any():
+            first = part.first
+    titles = (e.first for e in elements if e.tag == "h1" and 0 <= first - e.end < _RADIUS)
+    return range(max(titles, default=first), end)
+
+
+def _adjoining_paragraphs(lines: list[Line], is_loose: np.ndarray, votes: np.ndarray) -> range:
+    """Of the lines outside any container: the dense ones, and the paragraphs next to them."""
+    first, last = np.flatnonzero(is_loose & (votes > 0))[[0, -1]]
+    while first > 0 and is_loose[first - 1] and lines[first - 1].is_paragraph:
         first -= 1
-    while last + 1 < len(lines) and eligible[last + 1] and lines[last + 1].is_paragraph:
+    while last + 1 < len(lines) and is_loose[last + 1] and lines[last + 1].is_paragraph:
         last += 1
     return range(first, last + 1)

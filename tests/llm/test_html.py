@@ -20,6 +20,7 @@ STORY = f"<h1>Title</h1><p>{ONE}</p><p>Short.</p><p>{TWO}</p><p>End.</p>"
 TEXT = f"Title {ONE} Short. {TWO} End."
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Page {n}</a></li>' for n in range(8)) + "</ul>"
 SMALL_PRINT = "<div><div><span><i>Open daily</i></span></div></div>"
+REMARKS = "".join(f'<div class="k3"><b>Name</b><p>{prose(n, 45)}</p></div>' for n in range(9))
 
 
 @pytest.mark.parametrize(
@@ -36,8 +37,11 @@ SMALL_PRINT = "<div><div><span><i>Open daily</i></span></div></div>"
         f"<article><header><h1>Title</h1></header>{STORY.partition('</h1>')[2]}</article>",
         f"{MENU}<h1>Title</h1><div>{STORY.partition('</h1>')[2]}</div>{MENU}{SMALL_PRINT}",
         f'<title>T</title><script>x="</p>"</script><style>p{{}}</style><!-- c --><![x]>{STORY}',
+        f'<div><div class="k1">{STORY}</div><div class="k2"><h3>Said</h3>{REMARKS}</div></div>',
+        f"<main><article>{STORY}</article><section>{REMARKS}</section></main>",
+        f"{MENU}<section>{STORY.replace('<p>', '</section><section><p>')}</section>{SMALL_PRINT}",
     ],
-    ids=range(11),
+    ids=range(14),
 )
 def test_the_article_is_found_in_many_layouts(page):
     assert extract(page) == TEXT
