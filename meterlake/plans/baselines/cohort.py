@@ -1,9 +1,10 @@
 """The readings under quality review, from which both baselines start.
 
-A bulk account can have a third of all reviews. They are matched with their activities first, whose
-ids spread them evenly, and are counted before any join by product.
+A bulk account can have a third of all reviews. They are matched with their activities first, and
+are counted before any join by product.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from meterlake.codes import ASSIGNED_STATUS, QUALITY_REVIEW
 from meterlake.operators.keyed import lookup
-from meterlake.operators.repeats import counted
+from meterlake.operators.repeats import counted, once_per_key
+from meterlake.operators.skew import may_have_large_group
 from meterlake.sources import Source
 from meterlake.sources.conditions import Condition
 
@@ -71,12 +73,19 @@ def match_reviews(reviews: DataFrame, tasks: DataFrame) -> DataFrame:
         F.col("orcracti") == F.col("order_activity_id"),
         F.col("orcrsesu") == F.col("sesunuse"),
     ]
-    return reviews.join(tasks, same_task).drop("order_activity_id", "orcrsesu")
+    return reviews.join(tasks, same_task).drop("order_activity_id")
 
 
-def reviews_in_scope(source: Source, scope: ReviewScope = UNDER_REVIEW) -> DataFrame:
-    """One row per review in scope, its product as `sesunuse`. Repeated reviews stay repeated."""
-    return match_reviews(source.table("reviews"), review_tasks(source, scope))
+def reviews_in_scope(
+    source: Source, scope: ReviewScope = UNDER_REVIEW, details: Sequence[str] = ()
+) -> DataFrame:
+    """The activity, `READING` and `details` of each review in scope. Repeats stay repeated."""
+    task = ["orcracti", "orcrsesu"]
+    reviews = source.table("reviews").select(*task, "orcrpeco", "orcrtico", *details)
+    reviews, tasks = reviews.dropna(subset=task), review_tasks(source, scope)
+    if may_have_large_group(reviews, task):
+        return once_per_key(reviews, task, lambda distinct: match_reviews(distinct, tasks))
+    return match_reviews(reviews, tasks)
 
 
 def with_subscription(readings: DataFrame, source: Source) -> DataFrame:
@@ -91,6 +100,5 @@ def counted_cohort(source: Source, scope: ReviewScope = UNDER_REVIEW) -> DataFra
 
 def reviews_open_at(source: Source, instant: datetime) -> DataFrame:
     """Product, period and type of each review whose order was open at a past `instant`."""
-    tasks = review_tasks(source, ReviewScope(order_status=None, open_at=instant))
-    cohort = match_reviews(source.table("reviews"), tasks)
-    return cohort.select(F.col("sesunuse").alias("orcrsesu"), "orcrpeco", "orcrtico")
+    reviews = reviews_in_scope(source, ReviewScope(order_status=None, open_at=instant))
+    return reviews.select("orcrsesu", "orcrpeco", "orcrtico")

@@ -36,7 +36,7 @@ def compare_with_baselines(source: Source) -> DataFrame:
         keyed = checkpointed(_with_history_key(cohort, source))
         return _with_history_summary(_with_peer_summary(keyed, source), keyed, source)
 
-    reviews = reviews_in_scope(source).select(*READING, "orcracti", "measured")
+    reviews = reviews_in_scope(source, details=["measured"])
     failure = F.raise_error("zero divisor or overflow in the peer totals of a reading under review")
     peer_baseline = F.when(F.col("peer_undefined"), failure).otherwise(F.col("peer_baseline"))
     measured = F.col("measured").cast("double")

@@ -24,14 +24,15 @@ SETTINGS = {
 }
 
 
-@pytest.fixture(scope="module")
-def folder(tmp_path_factory):
+@pytest.fixture(scope="module", params=["many activities", "one activity"])
+def folder(request, tmp_path_factory):
     owners = [number if number % 3 else 0 for number in range(REVIEWS)]
+    activities = owners if request.param == "one activity" else range(REVIEWS)
     products, (_, start, end) = sorted(set(owners)), TABLES["consumption_periods"][0]
     tables = {
         "work_orders": [(number, 5) for number in range(REVIEWS)],
         "activities": [(number, number, 102010, owner) for number, owner in enumerate(owners)],
-        "reviews": [(owner, n, 4 + owner % 200, 1, None, n) for n, owner in enumerate(owners)],
+        "reviews": [(owner, n, 4 + owner % 200, 1, None, n) for n, owner in zip(activities, owners)],
         "consumption_periods": [(period, start, end) for period in range(204)],
         "subscriptions": [(product, 1, 2, 3, 9) for product in products],
         "products": [(product, product) for product in products],
