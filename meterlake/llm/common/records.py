@@ -96,19 +96,36 @@ def _send_blocks(buckets, span, route, combine, produce, batches) -> Iterator[Co
     for records in _buffered(produce(batches)):
         if combine:
             records = combine(records)
-        targets = narrow(bucket_of(route(records), buckets) // span)
-        order = np.argsort(targets, kind="stable")
-        targets = targets.take(order)
-        planes = [plane for column in records for plane in _planes(column.take(order, axis=0))]
+        targets, offsets, records = _in_blocks(bucket_of(route(records), buckets) // span, records)
+        planes = [plane for column in records for plane in _planes(column)]
         layout = json.dumps([(column.dtype.str, column.shape[1:]) for column in records])
-        offsets = run_offsets(targets)
         payloads = [
             _compressed(compressor, [plane[start:end] for plane in planes])
             for start, end in pairwise(offsets.tolist())
         ]
-        slots = targets[offsets[:-1]].astype(np.int64) * span + sender % span
-        del records, order, planes
-        yield slots, np.diff(offsets), [layout] * len(slots), payloads
+        del records, planes
+        yield targets * span + sender % span, np.diff(offsets), [layout] * len(targets), payloads
+
+
+def _in_blocks(targets: np.ndarray, records: Records) -> tuple[np.ndarray, np.ndarray, Records]:
+    """The distinct targets, where the records of each start, and the records in that order."""
+    if _goes_as_gaps(records[0]):
+        order = np.argsort(targets << 32 | records[0])
+    else:
+        order = np.argsort(narrow(targets), kind="stable")
+    targets = targets.take(order)
+    offsets = run_offsets(targets)
+    first, *others = (column.take(order, axis=0) for column in records)
+    if _goes_as_gaps(first):
+        before = np.roll(first, 1)
+        before[offsets[:-1]] = 0
+        first -= before
+    return targets[offsets[:-1]], offsets, (first, *others)
+
+
+def _goes_as_gaps(first_column: np.ndarray) -> bool:
+    """Order means nothing within a block, so small ids are sorted and sent as their differences."""
+    return first_column.dtype.kind == "u" and first_column.itemsize <= 4
 
 
 def _buffered(groups: Iterable[Records]) -> Iterator[Records]:
@@ -134,7 +151,8 @@ def _planes(column: np.ndarray) -> list[np.ndarray]:
     """All first bytes of the integers, all second bytes and so on: each compresses differently."""
     if column.ndim > 1:
         return [column]
-    return [column.view(np.uint8)[byte :: column.itemsize].copy() for byte in range(column.itemsize)]
+    width, content = column.itemsize, column.view(np.uint8)
+    return [content[byte::width].copy() for byte in range(width)]
 
 
 def _compressed(compressor: zstandard.ZstdCompressor, planes: list[np.ndarray]) -> bytes:
@@ -159,7 +177,10 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Records]
         labels = (batch[name].to_pylist() for name in ("slot", "size", "layout"))
         for slot, size, layout, payload in zip(*labels, batch["payload"]):
             content = np.frombuffer(decompressor.decompress(payload.as_buffer()), np.uint8)
-            yield slot, tuple(_columns(content.reshape(-1, size), parse(layout)))
+            first, *others = _columns(content.reshape(-1, size), parse(layout))
+            if _goes_as_gaps(first):
+                first = first.cumsum(dtype=first.dtype)
+            yield slot, (first, *others)
 
 
 def _columns(planes: np.ndarray, layout: list) -> Iterator[np.ndarray]:

@@ -11,8 +11,16 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
-from meterlake.llm.common.arrays import bucket_of, hash_rows, narrow, offsets_of, ranges, run_offsets
+from meterlake.llm.common.arrays import (
+    bucket_of,
+    hash_rows,
+    narrow,
+    offsets_of,
+    ranges,
+    run_offsets,
+)
 from meterlake.llm.common.records import Records, RecordSet
+from meterlake.llm.common.storage import stored
 from meterlake.llm.common.texts import Texts, text_slices
 from meterlake.llm.language_model.hash_arrays import HashArrays
 
@@ -75,7 +83,8 @@ def count_ngrams(texts: DataFrame, vocabulary: HashArrays, tables: Sequence[Hash
     def occurrences(batches):
         for _, part in text_slices(batches, max_bytes=SLICE_BYTES):
             hashes, counts = token_hashes(part)
-            ids, places = with_starts(narrow(vocabulary.lookup(hashes)[:, WORD_ID]), counts, highest)
+            word_ids = narrow(vocabulary.lookup(hashes)[:, WORD_ID])
+            ids, places = with_starts(word_ids, counts, highest)
             ones, zeros = np.ones(len(places), np.uint8), np.zeros(len(places), np.uint8)
             words = (ids.take(places - back) for back in reversed(range(highest)))
             yield *words, ones, zeros, zeros, zeros, zeros
@@ -124,5 +133,5 @@ def _summed(keys: np.ndarray, records: Records, naming: int) -> tuple[np.ndarray
 
 
 def _run(records: RecordSet) -> None:
-    """Compute the records for the sake of the files that this writes."""
-    records.map(lambda group: ([len(group[0])],)).to_frame("records long").count()
+    """Compute the records for the sake of the files that this writes, and free their shuffles."""
+    stored(records.map(lambda group: ([len(group[0])],)).to_frame("records long"), "bucket_sizes")
