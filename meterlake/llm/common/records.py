@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from meterlake.llm.common.arrays import bucket_of, narrow, run_offsets
 from meterlake.llm.common.tasks import Columns, map_batches
+from meterlake.operators.skew import shuffle_partitions
 
 # Columns of equal length. Each holds integers, or rows of bytes.
 Records = tuple[np.ndarray, ...]
@@ -70,8 +71,8 @@ class RecordSet:
         a block would hold too few records to compress, so they then travel in several shuffles,
         each of which narrows the range. Where a record goes never depends on the order of rows.
         """
-        cores = SparkSession.active().sparkContext.defaultParallelism
-        tasks = min(buckets, max(3 * cores, buckets // _MOST_BUCKETS_PER_TASK))
+        fewest_tasks = -(-buckets // _MOST_BUCKETS_PER_TASK)
+        tasks = min(buckets, max(shuffle_partitions(SparkSession.active()), fewest_tasks))
         task = (F.col("slot") * tasks / buckets).cast("int")
         spans = [1]
         while spans[-1] * _FAN_OUT < buckets:
