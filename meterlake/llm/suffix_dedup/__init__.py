@@ -39,6 +39,7 @@ _RESULT = "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>
 # A passage takes the memory of so many fingerprints while it is sorted.
 _PASSAGE_WEIGHT = 16
 _HOT_KEYS_PER_BUCKET = 4
+_SNIPPET_BYTES = 512
 
 
 def remove_repeated_passages(
@@ -74,7 +75,7 @@ def _suspect_regions(texts: DataFrame, window: int, bucket_records: int) -> Data
             yield keys, found.doc_ids, found.positions.astype(np.uint32)
 
     limit = -(-bucket_records // _HOT_KEYS_PER_BUCKET)
-    hot = find_hot_keys(texts, lambda batches: (r[0] for r in fingerprints(batches)), limit)
+    hot = find_hot_keys(_snippets(texts), lambda rows: (r[0] for r in fingerprints(rows)), limit)
 
     def suspects(records: Records) -> Records:
         keys, doc_ids, positions = records
@@ -108,7 +109,7 @@ def _spans_to_remove(
     def all_anchors(batches):
         return map(anchor_keys, passages_of(_whole_texts(batches)))
 
-    hot = find_hot_keys(texts, all_anchors, -(-bucket_passages // _HOT_KEYS_PER_BUCKET))
+    hot = find_hot_keys(_snippets(texts), all_anchors, -(-bucket_passages // _HOT_KEYS_PER_BUCKET))
 
     def unsettled(records: Records) -> Passages:
         keys = anchor_keys(records)
@@ -130,6 +131,14 @@ def _spans_to_remove(
     return _per_document(spans, 2 * buckets // _PASSAGE_WEIGHT + 1)
 
 
+def _snippets(texts: DataFrame) -> DataFrame:
+    """The texts in short pieces to sample from: one long, repetitive text can make a key hot."""
+    last = F.greatest(F.octet_length("text"), F.lit(1))
+    firsts = F.explode(F.sequence(F.lit(1), last, F.lit(_SNIPPET_BYTES)))
+    snippet = F.substring("text", F.col("first"), _SNIPPET_BYTES)
+    return texts.withColumn("first", firsts).select("doc_id", snippet.alias("text"))
+
+
 def _buckets(text_bytes: int, length: int, window: int, bucket_records: int) -> int:
     """Among w strings per window, about 2 / (w + 1) of all positions are minimizers."""
     return 2 * text_bytes // (window - length + 2) // bucket_records + 1

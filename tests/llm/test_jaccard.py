@@ -20,7 +20,7 @@ from tests.llm.support import (
     prose,
     split_words,
 )
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows
 
 
 def _by_all_pairs(rows, length=5, percent=75):

@@ -8,13 +8,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from meterlake.llm import suffix_dedup
 from meterlake.llm.queries import repeated_passages
 from meterlake.llm.suffix_dedup import remove_repeated_passages, suffix_sort
 from meterlake.llm.suffix_dedup.minimizers import find_minimizers
 from meterlake.llm.suffix_dedup.passages import Passages, repeated_spans
 from meterlake.sources.files import read_table
 from tests.llm.support import ODD_TEXTS, corpus, odd_rows, prose
-from tests.support import records, tuples
+from tests.support import assert_rows, records, tuples
 
 
 def _removed_bytes(rows, window):
@@ -101,6 +102,20 @@ def test_hot_anchors_are_split_without_losing_a_match(spark):
     _assert_like_brute_force(result, rows, 20)
 
 
+def test_long_runs_of_one_letter_are_found_to_be_hot(spark, monkeypatch):
+    find, found = suffix_dedup.find_hot_keys, []
+
+    def noting(*arguments):
+        found.append(find(*arguments))
+        return found[-1]
+
+    monkeypatch.setattr(suffix_dedup, "find_hot_keys", noting)
+    rows = [(1, "a" * 100_000), (2, "b" + "a" * 100_000)]
+    result = remove_repeated_passages(corpus(spark, rows), bucket_records=1 << 16)
+    _assert_like_brute_force(result, rows, 50)
+    assert found[-1].value.counts.max() > 50_000
+
+
 def test_a_corpus_agrees_with_brute_force(spark, small_dataset):
     documents = read_table(spark, small_dataset, "documents").select("doc_id", "text")
     wanted = []
