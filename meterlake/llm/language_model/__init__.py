@@ -23,6 +23,7 @@ from meterlake.llm.common.texts import Texts, total_bytes, utf8
 from meterlake.llm.language_model import counting
 from meterlake.llm.language_model.counting import COUNT, OFTEN, ONCE, TOTAL, WORD_COUNT, WORD_ID
 from meterlake.llm.language_model.hash_arrays import HashArrays
+from meterlake.session import unique_name
 
 _SCORES = {
     "n_tokens": "long",
@@ -40,11 +41,13 @@ _FALLBACK_DISCOUNTS = [0.0, 0.5, 1.0, 1.5]
 class LanguageModel:
     """A trained model: where its counts are, and the few numbers that hold for all of them.
 
+    The counts are in a `subfolder` of a unique name, since workers keep files mapped by their path.
     `discounts` has for each order what is taken off a count of 0, 1, 2, and 3 or more.
     `empty_context` has the values that an n-gram of no words would have.
     """
 
     folder: str
+    subfolder: str
     shard_bits: int
     train_tokens: int
     distinct_tokens: int
@@ -72,7 +75,8 @@ class LanguageModel:
         return pa.StructArray.from_arrays(list(map(np.concatenate, zip(*parts))), list(_SCORES))
 
     def _score(self, texts: Texts) -> tuple[np.ndarray, ...]:
-        vocabulary, *tables = _tables(self.folder, self.shard_bits, len(self.discounts))
+        folder, order = f"{self.folder}/{self.subfolder}", len(self.discounts)
+        vocabulary, *tables = _tables(folder, self.shard_bits, order)
         hashes, counts = counting.token_hashes(texts)
         words = vocabulary.lookup(hashes)
         seen = words[:, WORD_COUNT]
@@ -114,9 +118,9 @@ def train_language_model(
     if order < 1:
         raise ValueError("the order must be at least 1")
     spark, texts = documents.sparkSession, documents.select(utf8("text").alias("text"))
-    folder = claim_folder(spark, folder)
+    folder, subfolder = claim_folder(spark, folder), unique_name("counts")
     shard_bits = (total_bytes(texts) // _BYTES_PER_WORD // bucket_records).bit_length()
-    vocabulary, *tables = all_tables = _tables(folder, shard_bits, order)
+    vocabulary, *tables = all_tables = _tables(f"{folder}/{subfolder}", shard_bits, order)
     for table in all_tables:
         system, path = locate(table.folder)
         system.create_dir(path)
@@ -127,6 +131,7 @@ def train_language_model(
     _, once, twice, *often = histograms[1]
     model = LanguageModel(
         folder,
+        subfolder,
         shard_bits,
         train_tokens=totals[0],
         distinct_tokens=sum(histograms[0]),
