@@ -27,6 +27,7 @@ from meterlake.operators.keyed import lookup
 
 # A set counts as one towards the size of a trie up to so many shingles, and as more beyond.
 _USUAL_SHINGLES = 2048
+_SETS_PER_SCOUT = 8
 
 
 def similar_groups(
@@ -121,15 +122,17 @@ def _with_leaders(sets: DataFrame, percent: int) -> DataFrame:
 def _link_followers(sets: DataFrame, percent: int) -> DataFrame:
     """Add each set's `home` trie, and its `component` by the links among a leader's followers.
 
-    Many followers fill several tries. These form a binary tree, in which each also searches its
-    parent.
+    Many followers fill several tries. These form a binary tree, and a few scouts of each also
+    search its parent, which is enough to connect a crowd of near copies.
     """
     shares = sets.groupBy("leader").agg(F.ceil(F.sum("load")).alias("parts"))
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
     placed = lookup(sets, shares, ["leader"], "inner").withColumns(
         {"home": F.xxhash64("leader", part), "component": F.col("doc_id")}
     )
-    tiles = F.array_distinct(F.array("home", F.xxhash64("leader", F.shiftright(part, 1))))
+    is_scout = F.pmod(F.hash("doc_id"), F.lit(_SETS_PER_SCOUT)) == 0
+    scouted = F.xxhash64("leader", F.when(is_scout, F.shiftright(part, 1)).otherwise(part))
+    tiles = F.array_distinct(F.array("home", scouted))
     searches = placed.withColumn("tile", F.explode(tiles)).withColumns(
         {"is_resident": F.col("tile") == F.col("home"), "is_probe": F.lit(True)}
     )
