@@ -6,25 +6,27 @@ from pyspark.sql import functions as F
 from meterlake.operators.keyed import lookup
 
 
-def with_tiles(rows: DataFrame, key: str, row_id: str, load: Column) -> DataFrame:
+def with_tiles(
+    rows: DataFrame, key: str, row_id: str, load: Column, few_keys: bool = False
+) -> DataFrame:
     """Repeat rows with a `tile` so that each resident of a `key` meets each visitor in just one.
 
     The column `is_resident` tells the sides apart, and `load` is the share of a tile's side that a
-    row fills. Groups that lack either side are left out. `rows` is read twice.
+    row fills. Groups that lack either side are left out. `rows` is read twice, and shuffled unless
+    the caller knows that there are `few_keys`.
     """
     is_resident = F.col("is_resident")
 
     def by_side(of_resident: Column, of_visitor: Column) -> Column:
         return F.when(is_resident, of_resident).otherwise(of_visitor)
 
-    grids = rows.groupBy(key).agg(
-        F.ceil(F.sum(F.when(is_resident, load))).alias("_down"),
-        F.ceil(F.sum(F.when(~is_resident, load))).alias("_across"),
-    )
+    sides = {"_down": is_resident, "_across": ~is_resident}
+    extents = (F.ceil(F.sum(F.when(side, load))).alias(name) for name, side in sides.items())
+    grids = rows.groupBy(key).agg(*extents).dropna(subset=list(sides))
     down, across, other = F.col("_down"), F.col("_across"), F.col("_other")
     own = F.pmod(F.xxhash64(row_id), by_side(down, across))
     return (
-        lookup(rows, grids.dropna(subset=["_down", "_across"]), [key], "inner")
+        lookup(rows, F.broadcast(grids) if few_keys else grids, [key], "inner")
         .withColumn("_other", F.explode(F.sequence(F.lit(0), by_side(across, down) - 1)))
         .withColumn("tile", F.xxhash64(key, by_side(own, other), by_side(other, own)))
         .drop("_down", "_across", "_other")

@@ -75,7 +75,7 @@ class VectorIndex:
         )
         entries = both.withColumn("list", F.explode("lists")).drop("lists")
         load = F.when(F.col("is_resident"), 1 / _TILE_MEMBERS).otherwise(1 / _TILE_QUERIES)
-        tiles = with_tiles(entries, "list", "vec_id", load)
+        tiles = with_tiles(entries, "list", "vec_id", load, few_keys=True)
         return ranked(map_groups(tiles, "tile", compare, MATCHES), count)
 
     def tune(
