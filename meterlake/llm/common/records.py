@@ -63,16 +63,22 @@ class RecordSet:
         return reduce(DataFrame.unionByName, frames)
 
     def in_buckets(
-        self, buckets: int, route: Callable[[Records], np.ndarray], combine: Step | None = None
+        self,
+        buckets: int,
+        route: Callable[[Records], np.ndarray],
+        combine: Step | None = None,
+        mostly_empty: bool = False,
     ) -> "RecordSet":
         """Regroup the records into `buckets` equal ranges of the 64-bit hashes that `route` gives.
 
         `combine` may merge records of equal route before they are sent. With thousands of buckets
         a block would hold too few records to compress, so they then travel in several shuffles,
         each of which narrows the range. Where a record goes never depends on the order of rows.
+
+        Buckets that are sized for a worst case, and so `mostly_empty`, share few tasks.
         """
-        fewest_tasks = -(-buckets // _MOST_BUCKETS_PER_TASK)
-        tasks = min(buckets, max(shuffle_partitions(SparkSession.active()), fewest_tasks))
+        usual_tasks = 1 if mostly_empty else shuffle_partitions(SparkSession.active())
+        tasks = min(buckets, max(usual_tasks, -(-buckets // _MOST_BUCKETS_PER_TASK)))
         task = (F.col("slot") * tasks / buckets).cast("int")
         spans = [1]
         while spans[-1] * _FAN_OUT < buckets:

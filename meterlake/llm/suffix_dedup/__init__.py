@@ -125,7 +125,7 @@ def _spans_to_remove(
         most_windows = int(hot.value.counts.sum()) * (window - length + 1)
         spans = spans.union(
             by_anchor.map(unsettled)
-            .in_buckets(most_windows // bucket_passages + 1, window_keys)
+            .in_buckets(most_windows // bucket_passages + 1, window_keys, mostly_empty=True)
             .map(lambda r: repeated_spans(Passages(*r), window_keys(r), window))
         )
     return _per_document(spans, 2 * buckets // _PASSAGE_WEIGHT + 1)
