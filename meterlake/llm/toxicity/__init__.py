@@ -30,8 +30,8 @@ def fit_toxicity(
     """Train on the documents whose `doc_id` has a value of `toxic` in `labels`.
 
     The sample has at most `sample_documents` whole texts and `sample_bytes`, up to a third of them
-    toxic. Null ids and labels are ignored, conflicting labels count as toxic, and a repeated id or
-    text counts once. Without examples of both kinds, the model scores everything 0.
+    toxic. Null ids and labels are ignored, conflicting labels count as toxic, and repeated ids,
+    copies and near copies count once. Without examples of both kinds, the model scores all texts 0.
     """
     ticket = F.xxhash64("doc_id", F.lit(seed)).alias("ticket")
     verdicts = (

@@ -5,7 +5,13 @@ from typing import Self
 
 import numpy as np
 
-from meterlake.llm.common.arrays import integers_at_every_byte, offsets_of, owners_of, ranges
+from meterlake.llm.common.arrays import (
+    hash_rows,
+    integers_at_every_byte,
+    offsets_of,
+    owners_of,
+    ranges,
+)
 from meterlake.llm.common.texts import Texts
 
 WINDOW_WORDS = 64
@@ -13,6 +19,7 @@ WINDOW_STRIDE = 48
 PADDING = -1
 
 _GRAM_BYTES = 5
+_PHRASE_WORDS = 5
 _IS_WORD_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 
 
@@ -61,3 +68,13 @@ class Reading:
         tokens = self.tokens.take(self.offsets[owners] + starts + steps, mode="clip")
         tokens[steps >= lengths[owners]] = PADDING
         return tokens, owners
+
+    def originals(self, labels: np.ndarray) -> np.ndarray:
+        """Which texts share at most half of their phrases with earlier ones of the same label."""
+        owners = owners_of(np.diff(self.offsets))
+        starts = np.flatnonzero(owners[_PHRASE_WORDS - 1 :] == owners[: 1 - _PHRASE_WORDS])
+        owners, words = owners[starts], (self.tokens[starts + n] for n in range(_PHRASE_WORDS))
+        phrases = hash_rows(labels[owners].astype(np.int64), *words)
+        _, first, phrase = np.unique(phrases, return_index=True, return_inverse=True)
+        votes = np.where(owners[first][phrase] == owners, 1, -1)
+        return np.bincount(owners, votes, minlength=len(labels)) >= 0

@@ -3,6 +3,8 @@
 A text scores as its worst window, so that is the window it is trained on: the likely offence of a
 toxic text, the hardest passage of a clean one. They are chosen anew before each epoch. To give the
 first choice something to go by, embeddings start from how one-sidedly their feature occurs.
+
+Near copies count once. Otherwise every rare word of a much-copied toxic text would pass for abuse.
 """
 
 from dataclasses import dataclass
@@ -54,9 +56,11 @@ class ToxicityModel:
 def train(texts: Texts, is_toxic: np.ndarray, seed: int) -> ToxicityModel:
     """Fit a model. Unless there are words in texts of both kinds, it finds nothing toxic."""
     rng, reading = np.random.default_rng(seed), Reading.of(texts)
-    model = _initial_model(reading, is_toxic, rng)
+    is_original = reading.originals(is_toxic)
+    model = _initial_model(reading, is_original & is_toxic, is_original & ~is_toxic, rng)
     network, spellings = model.network, model.spell(reading)
     windows, owners = reading.windows()
+    windows, owners = windows[:, is_original[owners]], owners[is_original[owners]]
     last_of_text = run_offsets(owners)[1:] - 1
     labels = is_toxic[owners[last_of_text]]
     if labels.all() or not labels.any():
@@ -79,11 +83,11 @@ def train(texts: Texts, is_toxic: np.ndarray, seed: int) -> ToxicityModel:
 
 
 def _initial_model(
-    reading: Reading, is_toxic: np.ndarray, rng: np.random.Generator
+    reading: Reading, is_toxic: np.ndarray, is_clean: np.ndarray, rng: np.random.Generator
 ) -> ToxicityModel:
     pairs = np.sort(reading.tokens * len(is_toxic) + owners_of(np.diff(reading.offsets)))
     word, text = np.divmod(pairs[run_offsets(pairs)[:-1]], max(len(is_toxic), 1))
-    word_counts = np.stack([np.bincount(word, side[text]) for side in (is_toxic, ~is_toxic)])
+    word_counts = np.stack([np.bincount(word, side[text]) for side in (is_toxic, is_clean)])
     grams, gram = np.unique(reading.grams, return_inverse=True)
     per_word = np.diff(reading.gram_offsets)
     gram_counts = np.stack([np.bincount(gram, np.repeat(side, per_word)) for side in word_counts])

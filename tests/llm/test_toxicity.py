@@ -9,6 +9,7 @@ from meterlake.llm.queries import toxicity_scores
 from meterlake.llm.toxicity import drop_toxic, fit_toxicity, toxicity_score
 from meterlake.llm.toxicity.inputs import PADDING, WINDOW_STRIDE, WINDOW_WORDS, Reading
 from meterlake.llm.toxicity.network import Network, Spellings
+from meterlake.llm.toxicity.training import train
 from meterlake.sources.files import read_table
 from tests.llm.support import ODD_TEXTS, corpus, odd_rows, prose
 from tests.support import assert_rows, tuples
@@ -62,6 +63,24 @@ def test_unseen_forms_are_caught_at_the_end_of_a_long_text_and_odd_rows_are_clea
     assert_rows(documents.where("doc_id <= 0").select(toxicity_score(model, "text")), *[(0.0,)] * 3)
 
 
+def test_a_harmless_word_of_a_much_copied_toxic_text_stays_harmless():
+    clean = [prose(n, 60) for n in range(300)]
+    toxic = [f"{prose(n, 30)} grunk {prose(-n, 20)} grunk" for n in range(300, 340)]
+    copies = [f"{prose('copied', 25)} quince grunk quince {prose(n, 2)}" for n in range(30)]
+    texts = Texts.of(pa.array(clean + toxic + copies))
+    model = train(texts, np.arange(len(texts)) >= len(clean), seed=0)
+    probes = [f"{prose('probe', 30)} {word} ba {word}" for word in ("quince", "grunk")]
+    harmless, offensive = model.score(Texts.of(pa.array(probes)))
+    assert harmless < 0.5 < offensive
+
+
+def test_a_near_copy_with_another_label_is_an_example_of_its_own():
+    text = prose(1, 40)
+    reading = Reading.of(Texts.of(pa.array([text, f"{text} ba", f"{text} grunk", "ba de", ""])))
+    is_toxic = np.array([False, False, True, False, False])
+    assert reading.originals(is_toxic).tolist() == [True, False, True, True, True]
+
+
 def test_labels_of_one_kind_give_a_model_that_rejects_nothing(spark):
     documents = corpus(spark, [(1, "one text"), (2, "another")])
     model = fit_toxicity(documents, corpus(spark, [(1, 1)], LABELS))
