@@ -30,10 +30,17 @@ _UNSEEN = _names(
 _FURNITURE_TAGS = _names("aside dialog footer form header menu nav")
 _FURNITURE_WORDS = _names(
     """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav
-    navbar navigation newsletter notice pagination popup promo related replies share sidebar social
-    sponsor sponsored subscribe toolbar widget"""
+    complementary consent contentinfo cookie cookies dialog disqus footer header masthead menu modal
+    nav navbar navigation newsletter notice pagination popup promo related replies share sidebar
+    social sponsor sponsored subscribe toolbar widget"""
 )
+# Elements or roles, and words of a class or id, that announce the article itself.
+ARTICLE_ROLES = _names("article main")
+_ARTICLE_WORDS = _names("article entry post story")
+# A name like "has-sidebar" tells what is next to an element, not what it is.
+_MODIFIER = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_A-Z]\S*")
+# An article inside another one is a comment on it, unless only a title and a byline came before.
+_OPENING_LINES = 2
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert thousands of digits, and no character has such a number.
@@ -62,10 +69,12 @@ class Line(NamedTuple):
 class Element:
     """An element that holds the lines from `first` to before `end`.
 
-    Elements with the same `look`, which is their tag, class and depth, are parts of one thing.
+    Its `role` is its tag, unless it states one of the `ARTICLE_ROLES`. Elements with the same
+    `look`, which is their tag, class and depth, are parts of one thing.
     """
 
     tag: str
+    role: str
     kind: Kind
     look: tuple
     first: int
@@ -94,7 +103,7 @@ class _LineReader(HTMLParser):
         self._open: list[Element] = []
         self._open_counts: Counter[str | Kind] = Counter()
         self._parts: list[str] = []
-        self._tags = self._link_characters = 0
+        self._tags = self._link_characters = self._article_start = self._open_articles = 0
         self._in_paragraph = False
 
     def handle_starttag(self, tag, attrs):
@@ -107,8 +116,13 @@ class _LineReader(HTMLParser):
         self._tags += 1
         if tag in _VOID:
             return
-        look = tag, dict(attrs).get("class"), len(self._open)
-        self._open.append(Element(tag, kind, look, len(self.lines)))
+        values = dict(attrs)
+        role = values["role"] if values.get("role") in ARTICLE_ROLES else tag
+        look = tag, values.get("class"), len(self._open)
+        self._open.append(Element(tag, role, kind, look, len(self.lines)))
+        if not self._open_counts["article"]:
+            self._article_start = len(self.lines)
+        self._open_articles += role in ARTICLE_ROLES
         self._open_counts[tag] += 1
         self._open_counts[kind] += 1
 
@@ -140,18 +154,23 @@ class _LineReader(HTMLParser):
             return Kind.UNSEEN
         if tag in ("html", "body", "main"):
             return Kind.PLAIN
-        kind, signs = Kind.PLAIN, {tag} & _FURNITURE_TAGS
+        kind, words = Kind.PLAIN, set()
         for name, value in attrs:
             if name == "hidden" or (name == "style" and _HIDING_STYLE.search(value or "")):
                 return Kind.UNSEEN
             if name == "href" and tag == "a":
                 kind = Kind.LINK
             elif name in ("class", "id", "role") and value and not self._open_counts["pre"]:
-                signs |= _FURNITURE_WORDS.intersection(map(str.lower, _WORD.findall(value)))
+                words.update(map(str.lower, _WORD.findall(_MODIFIER.sub("", value))))
+        signs = ({tag} & _FURNITURE_TAGS) | (words & _FURNITURE_WORDS)
         # The header of an article holds its title, unlike that of the page.
-        if self._open_counts["article"]:
+        if self._open_articles or words & _ARTICLE_WORDS:
             signs -= {"header"}
-        return Kind.FURNITURE if signs else kind
+        return Kind.FURNITURE if signs or self._is_comment(tag) else kind
+
+    def _is_comment(self, tag: str) -> bool:
+        is_nested = tag == "article" and self._open_counts[tag] > 0
+        return is_nested and len(self.lines) - self._article_start > _OPENING_LINES
 
     def _breaks_line(self, tag: str, kind: Kind) -> bool:
         return (tag in _BLOCKS or kind is Kind.FURNITURE) and not self._open_counts[Kind.UNSEEN]
@@ -163,6 +182,7 @@ class _LineReader(HTMLParser):
             self._in_paragraph = False
         self._open_counts[element.tag] -= 1
         self._open_counts[element.kind] -= 1
+        self._open_articles -= element.role in ARTICLE_ROLES
         element.end = len(self.lines)
         is_landmark = element.tag in _CONTAINERS or element.tag == "h1"
         if (is_landmark or element.kind is Kind.FURNITURE) and element.end > element.first:

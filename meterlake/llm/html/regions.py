@@ -5,11 +5,12 @@ smoothed, and clustered into high and low. The high lines then vote for the elem
 article, so that its headings and short paragraphs are kept with them.
 """
 
+from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
 
-from meterlake.llm.html.lines import Element, Kind, Line
+from meterlake.llm.html.lines import ARTICLE_ROLES, Element, Kind, Line
 
 _RADIUS = 3
 _GAUSSIAN = np.exp(-0.5 * np.arange(-_RADIUS, _RADIUS + 1) ** 2)
@@ -20,7 +21,8 @@ _DECLARED_SHARE = 0.5
 # A container next to the article's main one belongs to it if it has this share of that one's text.
 _NEIGHBOUR_SHARE = 0.6
 _MENU_LINK_SHARE = 0.6
-_DECLARING_TAGS = ("article", "main")
+# A title and two paragraphs are more than the name and motto of a site.
+_FEWEST_WRAPPED_PARAGRAPHS = 3
 
 
 def content_lines(lines: list[Line], elements: list[Element]) -> list[Line]:
@@ -58,7 +60,8 @@ def _eligible(lines: list[Line], elements: list[Element]) -> np.ndarray:
     eligible = np.array(
         [line.is_paragraph or line.link_share < _MENU_LINK_SHARE for line in lines], bool
     )
-    heart = _titled_article(elements) or next((e for e in elements if e.tag == "main"), None)
+    main = next((element for element in elements if element.role == "main"), None)
+    heart = _titled_article(elements) or main or _titled_bulk(lines, elements)
     encloses_heart = False
     for element in elements:
         encloses_heart |= element is heart
@@ -68,13 +71,30 @@ def _eligible(lines: list[Line], elements: list[Element]) -> np.ndarray:
     return eligible
 
 
-def _titled_article(elements: list[Element]) -> Element | None:
-    """The first element that calls itself the article and holds a main heading."""
+def _titled(elements: list[Element]) -> Iterator[Element]:
+    """The elements that hold a main heading, inner ones first."""
     title = None
     for element in elements:
         if element.tag == "h1":
             title = element
-        elif title and element.tag in _DECLARING_TAGS and element.holds(title):
+        elif title and element.holds(title):
+            yield element
+
+
+def _titled_article(elements: list[Element]) -> Element | None:
+    """The first element that calls itself the article and holds a main heading."""
+    return next((element for element in _titled(elements) if element.role in ARTICLE_ROLES), None)
+
+
+def _titled_bulk(lines: list[Line], elements: list[Element]) -> Element | None:
+    """The innermost element with a main heading, some paragraphs and most of the page's text."""
+    characters = [0.0, *accumulate(len(line.text) * (1 - line.link_share) for line in lines)]
+    paragraphs = [0, *accumulate(int(line.is_paragraph) for line in lines)]
+    for element in _titled(elements):
+        if (
+            2 * (characters[element.end] - characters[element.first]) > characters[-1]
+            and paragraphs[element.end] - paragraphs[element.first] >= _FEWEST_WRAPPED_PARAGRAPHS
+        ):
             return element
     return None
 
@@ -82,11 +102,13 @@ def _titled_article(elements: list[Element]) -> Element | None:
 def _declared_region(elements: list[Element], votes: np.ndarray) -> range | None:
     """The innermost element that calls itself the article and wins the vote, or has the title."""
     before = [0.0, *accumulate((votes / votes.sum()).tolist())]
-    declaring = (element for element in elements if element.tag in _DECLARING_TAGS)
+    declaring = (element for element in elements if element.role in ARTICLE_ROLES)
     winners = (e for e in declaring if before[e.end] - before[e.first] > _DECLARED_SHARE)
     winner, titled = next(winners, None), _titled_article(elements)
     if titled and (winner is None or winner.holds(titled)):
         winner = titled
+    elif titled and titled.holds(winner) and winner.first - titled.first < _RADIUS:
+        return range(titled.first, winner.end)
     return winner and range(winner.first, winner.end)
 
 

@@ -17,6 +17,7 @@ from tests.support import assert_rows, tuples
 
 ONE, TWO = prose(1, 70), prose(2, 50)
 STORY = f"<h1>Title</h1><p>{ONE}</p><p>Short.</p><p>{TWO}</p><p>End.</p>"
+BODY = STORY.partition("</h1>")[2]
 TEXT = f"Title {ONE} Short. {TWO} End."
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Page {n}</a></li>' for n in range(8)) + "</ul>"
 SMALL_PRINT = "<div><div><span><i>Open daily</i></span></div></div>"
@@ -34,19 +35,31 @@ REMARKS = "".join(f'<div class="k3"><b>Name</b><p>{prose(n, 45)}</p></div>' for
         f'<main>{STORY}<div id="readerComments"><p>{prose(3, 900)}</p></div></main>',
         f'<form><div class="with-sidebar"><article>{STORY}</article></div></form>',
         f'<article>{STORY}<div class="ad">Buy</div><form>Mail</form><p hidden>x</p></article>',
-        f"<article><header><h1>Title</h1></header>{STORY.partition('</h1>')[2]}</article>",
-        f"{MENU}<h1>Title</h1><div>{STORY.partition('</h1>')[2]}</div>{MENU}{SMALL_PRINT}",
+        f"<article><header><h1>Title</h1></header>{BODY}</article>",
+        f"{MENU}<h1>Title</h1><div>{BODY}</div>{MENU}{SMALL_PRINT}",
         f'<title>T</title><script>x="</p>"</script><style>p{{}}</style><!-- c --><![x]>{STORY}',
         f'<div><div class="k1">{STORY}</div><div class="k2"><h3>Said</h3>{REMARKS}</div></div>',
         f"<main><article>{STORY}</article><section>{REMARKS}</section></main>",
         f"{MENU}<section>{STORY.replace('<p>', '</section><section><p>')}</section>{SMALL_PRINT}",
+        f'<div class="page has-sidebar"><div>{STORY}</div><div class="sidebar">{REMARKS}</div>',
+        f'<header><h1>Site</h1></header><div class="sidebar-left"><div>{STORY}</div>{MENU}</div>',
+        f"<form><div>{STORY}</div><div>{MENU}</div></form>",
+        f"<article>{STORY}<article><p>{ONE}</p></article><article>{REMARKS}</article></article>",
+        f"<article><h1>Title</h1><article>{BODY}</article></article>",
+        f'<div><div class="post-header"><h1>Title</h1></div><div>{BODY}</div></div>',
+        f"<main><header><h1>Title</h1></header>{BODY}</main>",
+        f'<div role="main">{STORY}</div><div><p>{prose(3, 200)}</p></div>',
     ],
-    ids=range(14),
+    ids=range(22),
 )
 def test_the_article_is_found_in_many_layouts(page):
     assert extract(page) == TEXT
 
 
+def test_the_name_and_motto_of_a_site_are_no_article():
+    assert extract(f'<div class="header"><h1>Site</h1><p>{TWO}</p></div>{MENU}') == ""
+
+
 def test_inline_markup_joins_words_and_blocks_part_them():
     page = "<article><p> a<b>b</b>\n\t c &amp;&#233;&lt;<br>d<p><a href=x>e</a><ul><li>f<li>g</ul>"
     assert extract(page) == "ab c &é< d e f g"
