@@ -6,11 +6,14 @@ from typing import Self
 import numpy as np
 
 from meterlake.llm.common.arrays import (
-    hash_rows,
+    extend_hash,
     integers_at_every_byte,
+    mix,
+    narrow,
     offsets_of,
     owners_of,
     ranges,
+    run_offsets,
 )
 from meterlake.llm.common.texts import Texts
 
@@ -71,10 +74,14 @@ class Reading:
 
     def originals(self, labels: np.ndarray) -> np.ndarray:
         """Which texts share at most half of their phrases with earlier ones of the same label."""
-        owners = owners_of(np.diff(self.offsets))
+        owners = narrow(owners_of(np.diff(self.offsets)))
         starts = np.flatnonzero(owners[_PHRASE_WORDS - 1 :] == owners[: 1 - _PHRASE_WORDS])
-        owners, words = owners[starts], (self.tokens[starts + n] for n in range(_PHRASE_WORDS))
-        phrases = hash_rows(labels[owners].astype(np.int64), *words)
-        _, first, phrase = np.unique(phrases, return_index=True, return_inverse=True)
-        votes = np.where(owners[first][phrase] == owners, 1, -1)
-        return np.bincount(owners, votes, minlength=len(labels)) >= 0
+        owners = owners[starts]
+        phrases = mix(labels[owners])
+        for shift in range(_PHRASE_WORDS):
+            phrases = extend_hash(phrases, self.tokens[shift:][starts].view(np.uint64))
+        owners = owners[np.argsort(phrases, kind="stable")]
+        phrases.sort()
+        runs = narrow(run_offsets(phrases))
+        is_new = owners == np.repeat(owners[runs[:-1]], np.diff(runs))
+        return np.bincount(owners, is_new - 0.5, minlength=len(labels)) >= 0
