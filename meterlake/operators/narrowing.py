@@ -6,11 +6,13 @@ hold. They change what a following join costs, never its result.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MOST_VALUES = 2_000
-MOST_KEYS = 4_000_000
+MOST_BROADCAST_ROWS = 4_000_000
+# With so many keys, a Bloom filter of that many words lets about a third of all other rows through.
+MOST_KEYS = 25 * MOST_BROADCAST_ROWS
 
 
 def with_values_of(rows: DataFrame, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -28,13 +30,32 @@ def with_values_of(rows: DataFrame, wanted: DataFrame, columns: Sequence[str]) -
 
 
 def with_keys_of(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows with `keys` that `wanted` has, by a broadcast of eight bytes per wanted row.
+    """The rows with `keys` that `wanted` has, by a broadcast of at most `MOST_BROADCAST_ROWS`.
 
-    `wanted` is counted first; checkpoint it if it is costly.
+    That is a hash per wanted row or, if they are too many, a Bloom filter of the hashes. `wanted`
+    is counted first; checkpoint it if it is costly.
     """
-    if wanted.count() > MOST_KEYS:
+    total = wanted.count()
+    if total > MOST_KEYS:
         return rows
     key_types = dict(rows.select(*keys).dtypes)
     hashes = wanted.select(F.xxhash64(*(F.col(key).try_cast(key_types[key]) for key in keys)))
-    is_wanted = F.xxhash64(*keys) == F.col("_wanted")
-    return rows.join(F.broadcast(hashes.toDF("_wanted")), is_wanted, "left_semi")
+    hashes, own, other = hashes.toDF("_wanted"), F.xxhash64(*keys), F.col("_wanted")
+    if total <= MOST_BROADCAST_ROWS:
+        return rows.join(F.broadcast(hashes), own == other, "left_semi")
+    words = hashes.groupBy(_word(other).alias("_word")).agg(F.bit_or(_bits(other)).alias("_bits"))
+    has_bits = F.col("_bits").bitwiseAND(_bits(own)) == _bits(own)
+    return rows.join(F.broadcast(words), (_word(own) == F.col("_word")) & has_bits, "left_semi")
+
+
+def _word(hashed: Column) -> Column:
+    """Which 64-bit word of the Bloom filter a hash belongs to."""
+    return F.pmod(hashed, F.lit(MOST_BROADCAST_ROWS))
+
+
+def _bits(hashed: Column) -> Column:
+    """The three bits that a hash sets in its word, chosen by its highest 18 bits."""
+    places = (F.shiftrightunsigned(hashed, shift) % 64 for shift in (46, 52, 58))
+    one = F.lit(1).cast("long")
+    first, second, third = (F.call_function("shiftleft", one, at.cast("int")) for at in places)
+    return first.bitwiseOR(second).bitwiseOR(third)
