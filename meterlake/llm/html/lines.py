@@ -13,7 +13,8 @@ def _names(text: str) -> frozenset[str]:
 
 
 # HTML elements by how a browser lays them out; all others run on within a line.
-_PARAGRAPHS = _names("h1 h2 h3 h4 h5 h6 p pre")
+_HEADINGS = _names("h1 h2 h3 h4 h5 h6")
+_PARAGRAPHS = _HEADINGS | _names("p pre")
 _CONTAINERS = _names("article aside dialog div footer form header main menu nav section td")
 _OTHER_BLOCKS = _names(
     """address blockquote body br caption center dd details dl dt fieldset figcaption figure hgroup
@@ -29,16 +30,26 @@ _UNSEEN = _names(
 # Elements, and words of a class, id or role, that announce what surrounds an article.
 _FURNITURE_TAGS = _names("aside dialog footer form header menu nav")
 _FURNITURE_WORDS = _names(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog disqus footer header masthead menu modal
-    nav navbar navigation newsletter notice pagination popup promo related replies share sidebar
-    social sponsor sponsored subscribe toolbar widget"""
+    """ad ads adsbygoogle advert advertisement adverts alert alertdialog banner breadcrumb
+    breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies dialog
+    disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination
+    popup promo related replies share sidebar social sponsor sponsored subscribe toolbar widget"""
 )
+# Whole subheadings above reader comments or further links, in English, French, German and Spanish.
+_FURNITURE_HEADING = re.compile(
+    r"""(\d+\ )?
+    ( (reader\ )?comments? | commentaires? | kommentare? | comentarios?
+    | leave\ a\ (comment|reply) | read\ (more|next) | related\ (articles|posts|stories)
+    )(\ ?\(\d+\))?:?""",
+    re.IGNORECASE | re.VERBOSE,
+)
+# The text below such a heading is treated as an element of this name and the heading's.
+_BELOW = "below "
 # Elements or roles, and words of a class or id, that announce the article itself.
 ARTICLE_ROLES = _names("article main")
 _ARTICLE_WORDS = _names("article entry post story")
-# A name like "has-sidebar" tells what is next to an element, not what it is.
-_MODIFIER = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_A-Z]\S*")
+# Names like "has-sidebar" and "tag-cookies" tell an element's neighbour or topic, not what it is.
+_MODIFIER = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_A-Z]\S*|(?<!\S)(?:category|tag)-\S*")
 # An article inside another one is a comment on it, unless only a title and a byline came before.
 _OPENING_LINES = 2
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -117,19 +128,18 @@ class _LineReader(HTMLParser):
         if tag in _VOID:
             return
         values = dict(attrs)
-        role = values["role"] if values.get("role") in ARTICLE_ROLES else tag
+        role = _role_of(tag, values)
         look = tag, values.get("class"), len(self._open)
-        self._open.append(Element(tag, role, kind, look, len(self.lines)))
         if not self._open_counts["article"]:
             self._article_start = len(self.lines)
-        self._open_articles += role in ARTICLE_ROLES
-        self._open_counts[tag] += 1
-        self._open_counts[kind] += 1
+        self._open_element(tag, role, kind, look, len(self.lines))
 
     def handle_endtag(self, tag):
         if self._open_counts[tag]:
-            while self._close_innermost().tag != tag:
+            while (element := self._close_innermost()).tag != tag:
                 pass
+            if self._heads_furniture(element):
+                self._open_element(_BELOW + tag, "", Kind.FURNITURE, element.look, element.first)
         elif self._breaks_line(tag, Kind.PLAIN):
             self._end_line()
 
@@ -160,7 +170,9 @@ class _LineReader(HTMLParser):
                 return Kind.UNSEEN
             if name == "href" and tag == "a":
                 kind = Kind.LINK
-            elif name in ("class", "id", "role") and value and not self._open_counts["pre"]:
+            elif name == "aria-hidden" and value == "true" and tag in _CONTAINERS:
+                kind = Kind.FURNITURE
+            elif value and _tells_purpose(tag, name) and not self._open_counts["pre"]:
                 words.update(map(str.lower, _WORD.findall(_MODIFIER.sub("", value))))
         signs = ({tag} & _FURNITURE_TAGS) | (words & _FURNITURE_WORDS)
         # The header of an article holds its title, unlike that of the page.
@@ -172,9 +184,21 @@ class _LineReader(HTMLParser):
         is_nested = tag == "article" and self._open_counts[tag] > 0
         return is_nested and len(self.lines) - self._article_start > _OPENING_LINES
 
+    def _heads_furniture(self, element: Element) -> bool:
+        is_subheading = element.tag in _HEADINGS and element.tag != "h1"
+        if not is_subheading or element.end != element.first + 1:
+            return False
+        return bool(_FURNITURE_HEADING.fullmatch(self.lines[-1].text))
+
     def _breaks_line(self, tag: str, kind: Kind) -> bool:
         return (tag in _BLOCKS or kind is Kind.FURNITURE) and not self._open_counts[Kind.UNSEEN]
 
+    def _open_element(self, tag: str, role: str, kind: Kind, look: tuple, first: int) -> None:
+        self._open.append(Element(tag, role, kind, look, first))
+        self._open_articles += role in ARTICLE_ROLES
+        self._open_counts[tag] += 1
+        self._open_counts[kind] += 1
+
     def _close_innermost(self) -> Element:
         element = self._open.pop()
         if self._breaks_line(element.tag, element.kind):
@@ -197,8 +221,23 @@ class _LineReader(HTMLParser):
         self._parts, self._link_characters = [], 0
 
 
+def _role_of(tag: str, attributes: dict[str, str | None]) -> str:
+    if attributes.get("itemprop") == "articleBody":
+        return "article"
+    return attributes["role"] if attributes.get("role") in ARTICLE_ROLES else tag
+
+
+def _tells_purpose(tag: str, attribute: str) -> bool:
+    """Whether an attribute says what an element is for. A heading's id only repeats its words."""
+    if attribute == "id":
+        return tag != "a" and tag not in _HEADINGS
+    return attribute in ("class", "role") or (attribute == "aria-label" and tag == "div")
+
+
 def _ends_by_itself(open_tag: str, next_tag: str) -> bool:
     """Whether HTML lets authors leave out the end tag of `open_tag` before `next_tag`."""
     if open_tag == "p":
         return next_tag in _BLOCKS and next_tag != "br"
+    if open_tag.startswith(_BELOW):
+        return next_tag in _HEADINGS and next_tag <= open_tag.removeprefix(_BELOW)
     return open_tag == next_tag and open_tag in ("a", "dd", "dt", "li", "td", "th")

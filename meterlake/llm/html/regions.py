@@ -20,9 +20,11 @@ _GAUSSIAN /= _GAUSSIAN.sum()
 _DECLARED_SHARE = 0.5
 # A container next to the article's main one belongs to it if it has this share of that one's text.
 _NEIGHBOUR_SHARE = 0.6
+# The votes of a container count so many times if it holds a main heading and some paragraphs.
+_TITLED_WEIGHT = 2
 _MENU_LINK_SHARE = 0.6
 # A title and two paragraphs are more than the name and motto of a site.
-_FEWEST_WRAPPED_PARAGRAPHS = 3
+_FEWEST_STORY_PARAGRAPHS = 3
 
 
 def content_lines(lines: list[Line], elements: list[Element]) -> list[Line]:
@@ -62,11 +64,15 @@ def _eligible(lines: list[Line], elements: list[Element]) -> np.ndarray:
     )
     main = next((element for element in elements if element.role == "main"), None)
     heart = _titled_article(elements) or main or _titled_bulk(lines, elements)
-    encloses_heart = False
+    encloses_heart, article = False, None
     for element in elements:
         encloses_heart |= element is heart
         # A form or a "page with-sidebar" around the article only looks like furniture.
-        if element.kind is Kind.FURNITURE and not (encloses_heart and element.holds(heart)):
+        is_wrapper = encloses_heart and element.holds(heart)
+        is_page_form = element.tag == "form" and article and element.holds(article)
+        if element.role == "article":
+            article = element
+        if element.kind is Kind.FURNITURE and not (is_wrapper or is_page_form):
             eligible[element.first : element.end] = False
     return eligible
 
@@ -93,7 +99,7 @@ def _titled_bulk(lines: list[Line], elements: list[Element]) -> Element | None:
     for element in _titled(elements):
         if (
             2 * (characters[element.end] - characters[element.first]) > characters[-1]
-            and paragraphs[element.end] - paragraphs[element.first] >= _FEWEST_WRAPPED_PARAGRAPHS
+            and paragraphs[element.end] - paragraphs[element.first] >= _FEWEST_STORY_PARAGRAPHS
         ):
             return element
     return None
@@ -124,26 +130,48 @@ def _densest_region(
     for number, container in reversed(list(enumerate(containers))):
         homes[container.first : container.end] = number
     tallies = np.bincount(homes, votes, minlength=len(containers) + 1)
-    if tallies.argmax() == len(containers):
+    titled_homes = [homes[e.first] for e in elements if e.tag == "h1" and eligible[e.first]]
+    paragraphs = np.bincount(homes, [line.is_paragraph for line in lines], minlength=len(tallies))
+    is_story = np.isin(range(len(tallies)), titled_homes) & (paragraphs >= _FEWEST_STORY_PARAGRAPHS)
+    winner = np.where(is_story, _TITLED_WEIGHT * tallies, tallies).argmax()
+    if winner == len(containers):
         return _adjoining_paragraphs(lines, eligible & (homes == len(containers)), votes)
-    core = containers[tallies.argmax()]
+    core = containers[winner]
     parts = [
         container
         for container, tally in zip(containers, tallies)
-        if tally >= _NEIGHBOUR_SHARE * tallies.max()
+        if tally >= _NEIGHBOUR_SHARE * tallies[winner]
         or (tally > 0 and container.look == core.look and lines[container.first].is_paragraph)
     ]
     first, end = core.first, core.end
     for part in parts:
         if part.first >= end and not eligible[end : part.first].any():
             end = part.end
-    for part in reversed(parts):
+    # What comes before the container of the title is no part of the article.
+    for part in [] if is_story[winner] else reversed(parts):
         if part.end <= first and not eligible[part.end : first].any():
             first = part.first
+    frame = next((element for element in _titled(elements) if element.holds(core)), None)
+    if frame:
+        continues = [
+            containers[home].look == core.look or (containers[home] is frame and line.is_paragraph)
+            for home, line in zip(homes[frame.first : frame.end], lines[frame.first : frame.end])
+        ]
+        first, end = _widened(range(first, end), frame, np.array(continues), eligible)
     titles = (e.first for e in elements if e.tag == "h1" and 0 <= first - e.end < _RADIUS)
     return range(max(titles, default=first), end)
 
 
+def _widened(
+    region: range, frame: Element, continues: np.ndarray, eligible: np.ndarray
+) -> tuple[int, int]:
+    """Grow a region within `frame`, both ways, as long as each eligible line `continues` it."""
+    stops = frame.first + np.flatnonzero(eligible[frame.first : frame.end] & ~continues)
+    first = stops[stops < region.start].max(initial=frame.first - 1) + 1
+    end = stops[stops >= region.stop].min(initial=frame.end)
+    return min(first, region.start), max(end, region.stop)
+
+
 def _adjoining_paragraphs(lines: list[Line], is_loose: np.ndarray, votes: np.ndarray) -> range:
     """Of the lines outside any container: the dense ones, and the paragraphs next to them."""
     first, last = np.flatnonzero(is_loose & (votes > 0))[[0, -1]]

@@ -56,6 +56,51 @@ def test_the_article_is_found_in_many_layouts(page):
     assert extract(page) == TEXT
 
 
+@pytest.mark.parametrize(
+    "furniture",
+    [
+        f'<h3>3 Comments</h3><div class="comment"><p>{ONE}</p></div>',
+        f"<section><h3>Comentarios (9)</h3>{REMARKS}</section>",
+        f"<div><h3>Comments</h3><div><p>{prose(3, 900)}</p></div></div>",
+        f"<div><h3>Read more</h3>{MENU}</div>",
+        f'<ol class="commentlist"><li><p>{ONE}</p></li></ol>',
+        '<ins class="adsbygoogle">Buy</ins><div aria-label="Advertisement">Buy now</div>',
+        '<div aria-hidden="true">x</div><div role="alertdialog">We use cookies</div>',
+        f'<div id="gdpr"><p>{prose(3, 300)}</p></div>',
+    ],
+    ids=range(8),
+)
+@pytest.mark.parametrize("layout", ["<article>{}{}</article>", "<div>{}{}", "<div>{}</div>{}"])
+def test_furniture_goes_within_the_article_and_after_it(layout, furniture):
+    assert extract(layout.format(STORY, furniture)) == TEXT
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div class="post category-social tag-cookies"><h2>Title</h2>{BODY}</div>',
+        f'<article class="post category-social"><h2>Title</h2>{BODY}</article>',
+        f'<article><h1 id="social-media">Title</h1>{BODY}</article>',
+        f"<article>{STORY.replace('Short.', '<a href=x id=cookie-recipe>Short.</a>')}</article>",
+        f"<form><article><h2>Title</h2>{BODY}</article>{MENU}</form>",
+        f"{MENU}<div>{STORY.replace('p>', 'div>')}</div>{SMALL_PRINT}",
+        f'<div><h1>Title</h1><div class="lead"><p>{ONE}</p></div><div class="ad">Buy</div>'
+        f'<div class="rest"><p>Short.</p><p>{TWO}</p></div><p>End.</p></div>{SMALL_PRINT}',
+        f"<div><p>{prose(3, 200)}</p></div>{MENU}<div>{STORY}</div>",
+        f'<div itemprop="articleBody">{STORY}</div><div><p>{prose(3, 900)}</p></div>',
+    ],
+    ids=range(9),
+)
+def test_no_part_of_the_article_is_taken_for_furniture(page):
+    assert extract(page) == TEXT
+
+
+def test_the_article_goes_on_at_the_next_heading_after_a_list_of_links():
+    links = f"<h2>Related posts</h2><h3>Older</h3>{MENU}"
+    page = f"<article>{STORY}{links}<h2>Comments on the draft</h2><p>More.</p></article>"
+    assert extract(page) == f"{TEXT} Comments on the draft More."
+
+
 def test_the_name_and_motto_of_a_site_are_no_article():
     assert extract(f'<div class="header"><h1>Site</h1><p>{TWO}</p></div>{MENU}') == ""
 
@@ -72,10 +117,11 @@ def test_smoothing_carries_a_short_line_between_long_ones_over_the_threshold():
 
 
 _DEBRIS = "<p> </p> <div> </div> <nav> <article> <h1> <a <!-- <![ <script> &# & < > word".split()
+_DEBRIS += ["<a href=x>", "&#" + "9" * 5000, "<h2>Comments</h2>", "</h1>", "<form>"]
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([*_DEBRIS, "<a href=x>", "&#" + "9" * 5000])).map("".join))
+@given(st.lists(st.sampled_from(_DEBRIS)).map("".join))
 def test_any_markup_gives_trimmed_text(page):
     text = extract(page)
     assert text == " ".join(text.split())
