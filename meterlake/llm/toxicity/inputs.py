@@ -22,6 +22,8 @@ WINDOW_STRIDE = 48
 PADDING = -1
 
 _GRAM_BYTES = 5
+# Five bytes are few letters where there are accents, so a word's start also gives longer n-grams.
+_STEM_BYTES = (6, 8)
 _PHRASE_WORDS = 5
 _IS_WORD_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 
@@ -51,14 +53,16 @@ class Reading:
         starts, lengths = spans.starts[examples], spans.lengths[examples]
 
         # Zeros mark where a word begins and ends, and fill up a short one to a whole n-gram.
-        widths = np.maximum(lengths + 2, _GRAM_BYTES)
-        places = offsets_of(widths)
+        places = offsets_of(np.maximum(lengths + 2, max(_STEM_BYTES)))
         spelled = np.zeros(places[-1], np.uint8)
         spelled[ranges(places[:-1] + 1, lengths)] = texts.data.take(ranges(starts, lengths))
-        counts = widths - _GRAM_BYTES + 1
-        grams = integers_at_every_byte(spelled, 8)[ranges(places[:-1], counts)]
-        grams &= np.uint64((1 << 8 * _GRAM_BYTES) - 1)
-        return cls(tokens, spans.offsets, words, grams, offsets_of(counts))
+        counts = len(_STEM_BYTES) + np.maximum(lengths + 2 - _GRAM_BYTES, 0) + 1
+        gram_offsets, integers = offsets_of(counts), integers_at_every_byte(spelled, 8)
+        grams = integers[ranges(places[:-1] - len(_STEM_BYTES), counts).clip(0)]
+        grams &= _first_bytes(_GRAM_BYTES)
+        for number, width in enumerate(_STEM_BYTES):
+            grams[gram_offsets[:-1] + number] = integers[places[:-1]] & _first_bytes(width)
+        return cls(tokens, spans.offsets, words, grams, gram_offsets)
 
     def windows(self) -> tuple[np.ndarray, np.ndarray]:
         """A column of tokens per window, and the text of each. A text's last one ends with it."""
@@ -85,3 +89,8 @@ class Reading:
         runs = narrow(run_offsets(phrases))
         is_new = owners == np.repeat(owners[runs[:-1]], np.diff(runs))
         return np.bincount(owners, is_new - 0.5, minlength=len(labels)) >= 0
+
+
+def _first_bytes(count: int) -> np.uint64:
+    """The mask that keeps so many bytes of a little-endian integer."""
+    return np.uint64((1 << 8 * count) - 1)

@@ -54,7 +54,10 @@ class ToxicityModel:
 
 
 def train(texts: Texts, is_toxic: np.ndarray, seed: int) -> ToxicityModel:
-    """Fit a model. Unless there are words in texts of both kinds, it finds nothing toxic."""
+    """Fit a model whose scores assume the share of toxic texts that there is among `texts`.
+
+    Unless there are words in texts of both kinds, it finds nothing toxic.
+    """
     rng, reading = np.random.default_rng(seed), Reading.of(texts)
     is_original = reading.originals(is_toxic)
     model = _initial_model(reading, is_original & is_toxic, is_original & ~is_toxic, rng)
@@ -79,6 +82,9 @@ def train(texts: Texts, is_toxic: np.ndarray, seed: int) -> ToxicityModel:
             toxic = rng.choice(worst[labels], _TOXIC_PER_BATCH)
             batch = np.append(toxic, rng.choice(worst[~labels], _CLEAN_PER_BATCH))
             optimiser.step(network.gradients(spellings, windows[:, batch], targets), 0.5**epoch)
+    # Batches have a fixed share of toxic texts, which would otherwise be the prior of all scores.
+    odds = labels.sum() / (~labels).sum()
+    network.output_bias += np.log(odds * _CLEAN_PER_BATCH / _TOXIC_PER_BATCH)
     return model
 
 

@@ -74,6 +74,26 @@ def test_a_harmless_word_of_a_much_copied_toxic_text_stays_harmless():
     assert harmless < 0.5 < offensive
 
 
+def test_a_word_is_spelled_alike_beside_any_others():
+    def spellings(text):
+        reading = Reading.of(Texts.of(pa.array([text])))
+        grams = np.split(reading.grams, reading.gram_offsets[1:-1])
+        return [grams[token].tolist() for token in reading.tokens]
+
+    words = ["a", "grünkle", "grünky", "grünta", "x" * 40]
+    together = spellings(" ".join(words))
+    assert together == [spellings(word)[0] for word in words]
+    assert int.from_bytes("\0grünkl".encode(), "little") in together[1]
+
+
+def test_scores_fall_with_the_share_of_toxic_texts_where_words_tell_nothing():
+    texts = Texts.of(pa.array(["only"] * 400))
+    rare, common = (train(texts, np.arange(400) % step == 0, seed=0) for step in (19, 3))
+    probe = Texts.of(pa.array(["only"]))
+    assert rare.score(probe)[0] == pytest.approx(1 / 19, abs=0.03)
+    assert common.score(probe)[0] == pytest.approx(1 / 3, abs=0.1)
+
+
 def test_a_near_copy_with_another_label_is_an_example_of_its_own():
     text = prose(1, 40)
     reading = Reading.of(Texts.of(pa.array([text, f"{text} ba", f"{text} grunk", "ba de", ""])))
