@@ -1,15 +1,29 @@
 """What each column holds, for choosing the types and required columns of its target."""
 
+import logging
 from collections.abc import Mapping
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegralType, StringType, StructField, TimestampType
-
+from pyspark.sql.types import (
+    AtomicType,
+    DecimalType,
+    IntegralType,
+    StringType,
+    StructField,
+    TimestampType,
+)
+
+from meterlake.errors import root_cause
 from meterlake.functions.names import quoted
 from meterlake.operators.bags import union_all
 from meterlake.session import literal_frame
 
+logger = logging.getLogger(__name__)
+
 _NUMBER = "decimal(38,3)"
 
 
@@ -51,18 +65,50 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     return profile.fillna(0, ["row_count", "null_count", "distinct_count"])
 
 
-def count_null_cells(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per `table_name`, its `column_count` and its `null_cells` over all rows and columns."""
+def count_null_cells(tables: Mapping[str, DataFrame], whole_files: bool = False) -> DataFrame:
+    """Per `table_name`, its `column_count` and its `null_cells` over all rows and columns.
+
+    `whole_files` says that each table is exactly the rows and columns of its Parquet files. The
+    counts then come from the files' footers, and rows are read only if those cannot tell.
+    """
+    # Footers count the nulls of a nested column's leaves, not its own.
+    types = (field.dataType for rows in tables.values() for field in rows.schema)
+    if whole_files and all(isinstance(each, AtomicType) for each in types):
+        try:
+            return _null_cells_from_footers(tables)
+        except (PySparkException, Py4JJavaError) as error:
+            logger.warning("reading all rows to count their nulls: %s", root_cause(error))
+    return _null_cells(tables)
+
+
+def _null_cells(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """By plain counts, the only kind that Spark can take from footers."""
     return union_all(
         rows.agg(
             F.lit(table_name).alias("table_name"),
             F.lit(len(rows.columns)).alias("column_count"),
-            sum(F.count_if(F.isnull(quoted(name))) for name in rows.columns).alias("null_cells"),
+            sum(F.count("*") - F.count(quoted(name)) for name in rows.columns).alias("null_cells"),
         )
         for table_name, rows in tables.items()
     )
 
 
+def _null_cells_from_footers(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Spark's aggregate pushdown, in a session of its own so that other readers are unaffected."""
+    spark = next(iter(tables.values())).sparkSession
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.useV1SourceList", "")
+    session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    files = {
+        table_name: session.read.schema(rows.schema).parquet(*map(unquote, rows.inputFiles()))
+        for table_name, rows in tables.items()
+    }
+    counts = _null_cells(files)
+    # A pushed-down count of no rows comes back as null.
+    found = (row.asDict() | {"null_cells": row.null_cells or 0} for row in counts.collect())
+    return literal_frame(spark, found, counts.schema.toDDL())
+
+
 def _describe(number: int, table_name: str, field: StructField) -> dict:
     kinds = {"number": (IntegralType, DecimalType), "time": TimestampType, "text": StringType}
     return {
