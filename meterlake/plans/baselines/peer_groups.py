@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.numbers import rounded_ratio
+from meterlake.functions.numbers import rounded_ratio, sum_of_amounts
 from meterlake.operators.keyed import lookup
 from meterlake.operators.repeats import repeated
 from meterlake.plans.baselines import peer
@@ -103,7 +103,7 @@ def _usable(peer_stats: DataFrame) -> DataFrame:
 
 def _sums() -> list[Column]:
     return [
-        F.sum("cpsccoto").alias("total"),
+        sum_of_amounts(F.col("cpsccoto")).alias("total"),
         F.sum(F.col("cpscprod").cast("bigint")).alias("product_count"),
     ]
 
