peer_group_outliers: join only possible outliers to their peers

Symptom: Listing the heavy consumers shuffled about six times the size of the tables that it reads.
Evidence: Of 209 MB shuffled, 84 MB carried all 1,670,036 placed averages and all 1,253,750 peer sums into a join that keeps 44,785 rows.
Fix: Each subscription brings along its group's lowest threshold of any month, so averages below it are dropped at once; only the remaining candidates and the peer sums that they ask for are shuffled for the exact comparison.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 532 -> 356 s, shuffle 2.29 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.46 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 302 -> 176 MB; at 6 GB of input CPU 1608 -> 1292 s, shuffle 14.18 -> 8.52 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 2.79 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 638 -> 570 MB; with hot keys, at 1 GB of input CPU 451 -> 380 s, shuffle 1.79 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.48 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 268 -> 168 MB.

@@ -9,6 +9,7 @@ from meterlake.operators.repeats import repeated
 from meterlake.plans.baselines import peer
 from meterlake.plans.baselines.cohort import READING, counted_cohort
 from meterlake.plans.baselines.individual import HISTORY_KEY, standing_averages
+from meterlake.session import checkpointed
 from meterlake.sources import Source
 
 OUTLIER_FACTOR = 3
@@ -18,6 +19,11 @@ BAND_ACCURACY = 1_000
 
 _TYPE_AND_MONTH = ["cpsctcon", "cpscanco", "cpscmeco"]
 _HIERARCHY = ["cpscubge", "cpsccate", "cpscsuca"]
+_PEER_CLASS = peer.PEER_KEY[: len(_HIERARCHY)]
+_PEER_MONTH = [*_PEER_CLASS, "orcrtico", "month_number"]
+
+# As a share of a double, far more than a few operations can have rounded it by.
+_ROUNDING_MARGIN = 1e-9
 
 # From fine to coarse, how many levels of the hierarchy each grain keeps.
 GRAINS = {"subcategory": 3, "category": 2, "location": 1, "all": 0}
@@ -57,17 +63,23 @@ def averages_with_fallback(source: Source) -> DataFrame:
 
 
 def heavy_consumers(source: Source, factor: int = OUTLIER_FACTOR) -> DataFrame:
-    """The standing averages that are at least `factor` times their peers' positive mean."""
+    """The standing averages that are at least `factor` times their peers' positive mean.
+
+    An average that would be too low in every month is dropped as soon as its class is known. Only
+    the remaining candidates, and the peer sums that they ask for, are shuffled to meet.
+    """
     averages = standing_averages(source.table("consumption_history")).withColumns(
         {"orcrpeco": F.col("hcpppeco"), "orcrtico": F.col("hcpptico")}
     )
-    sums = _usable(peer.peer_totals(source)).groupBy(peer.PEER_KEY).agg(*_sums())
-    peers = sums.where(F.col("total") > 0)
-    readings = peer.with_peer_month(_with_peer_class(averages, source), source)
+    usable = _with_month_number(_usable(peer.peer_totals(source)))
     own, total, products = F.col("hcppcopr"), F.col("total"), F.col("product_count")
+    classed = _with_peer_class(averages, source, _lowest_thresholds(usable, factor))
+    readings = peer.with_peer_month(classed.where(own >= F.col("lowest_threshold")), source)
+    candidates = checkpointed(_with_month_number(readings).select(*HISTORY_KEY, own, *_PEER_MONTH))
+    peers = _sums_asked_for(usable, candidates).where(total > 0)
     peer_mean = total.cast("double") / products.cast("double")
     return (
-        lookup(readings, peers, peer.PEER_KEY, "inner")
+        lookup(candidates, peers, _PEER_MONTH, "inner")
         # Cross-multiplied, so that a value right on the threshold is not lost to rounding.
         .where(own * products >= factor * total)
         .select(
@@ -112,7 +124,42 @@ def _weighted_mean() -> Column:
     return rounded_ratio(F.col("total"), F.col("product_count"), precision=21)
 
 
-def _with_peer_class(history: DataFrame, source: Source) -> DataFrame:
-    """Add the category, subcategory and location of each row's product."""
+def _with_month_number(rows: DataFrame) -> DataFrame:
+    """The rows whose `anno` and `mes` name a month, with both as one shorter key."""
+    number = F.col("anno").cast("bigint") * 12 + F.col("mes")
+    return rows.where(F.col("mes").between(1, 12)).withColumn("month_number", number)
+
+
+def _lowest_thresholds(usable: DataFrame, factor: int) -> DataFrame:
+    """Per class and type, a `lowest_threshold` that is at most `factor` times any month's mean.
+
+    A weighted mean lies between the means of its rows, so repeated rows need not be summed first.
+    """
+    lowest = F.min(factor * F.col("cpsccoto").cast("double") / F.col("cpscprod").cast("double"))
+    rounded_down = lowest - F.abs(lowest) * _ROUNDING_MARGIN
+    return usable.groupBy(*_PEER_CLASS, "orcrtico").agg(rounded_down.alias("lowest_threshold"))
+
+
+def _sums_asked_for(usable: DataFrame, readings: DataFrame) -> DataFrame:
+    """The `_sums` for each class, type and month that `readings` have; null without figures.
+
+    The keys go through the aggregation. A semi join before it would shuffle a hot key unreduced.
+    """
+    asked = readings.select(*_PEER_MONTH, F.lit(True).alias("is_asked"))
+    both = usable.unionByName(asked, allowMissingColumns=True)
+    sums = both.groupBy(_PEER_MONTH).agg(*_sums(), F.bool_or("is_asked").alias("is_asked"))
+    return sums.where("is_asked").drop("is_asked")
+
+
+def _with_peer_class(
+    history: DataFrame, source: Source, figures: DataFrame | None = None
+) -> DataFrame:
+    """Add the category, subcategory and location of each row's product.
+
+    `figures` per class and type `orcrtico` come along in the same join; rows without them vanish.
+    """
     located = peer.with_location(source.table("subscriptions"), source)
-    return lookup(history, located.withColumnRenamed("sesunuse", "hcppsesu"), ["hcppsesu"], "inner")
+    key = ["hcppsesu"]
+    if figures is not None:
+        located, key = lookup(located, figures, _PEER_CLASS, "inner"), [*key, "orcrtico"]
+    return lookup(history, located.withColumnRenamed("sesunuse", "hcppsesu"), key, "inner")

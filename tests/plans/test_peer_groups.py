@@ -5,15 +5,18 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from meterlake.clock import utc
 from meterlake.functions.numbers import sum_of_amounts
 from meterlake.plans.baselines import queries, sql
-from tests.plans.test_baselines import PEER_GROUP
+from tests.plans.test_baselines import PEER_GROUP, TABLES
 from tests.support import (
+    AS_IF_LARGE,
     assert_matches_sql,
     assert_rows,
     frame,
     plan_nodes,
     session_settings,
+    shuffled_rows,
     tuples,
     write_tables,
 )
@@ -56,3 +59,79 @@ def test_the_rollup_shuffles_only_whole_numbers(spark, small_dataset):
     (shuffle,) = (node for node in nodes if node.nodeName() == "Exchange")
     types = {field.dataType().simpleString() for field in shuffle.schema().fields()}
     assert types == {"int", "bigint"}
+
+
+def outliers(spark, folder, **tables):
+    """With subscription 7 in `PEER_GROUP`, and periods 0 to 199 in February 2024."""
+    _, start, end = TABLES["consumption_periods"][0]
+    periods = {"consumption_periods": [(period, start, end) for period in range(200)]}
+    found = queries.peer_group_outliers(spark, write_tables(folder, **TABLES | periods | tables))
+    return found.select("hcpppeco", "hcppcopr")
+
+
+def test_only_possible_outliers_and_their_peers_meet_in_the_last_join(spark, tmp_path):
+    history = [(7, 1, period, 10 if period else 30) for period in range(200)]
+    peers = [(location, *FEBRUARY[1:], 100, 10) for location in range(200)]
+    with session_settings(spark, AS_IF_LARGE):
+        found = outliers(spark, tmp_path, consumption_history=history, peer_stats=peers)
+        assert sorted(shuffled_rows(found)) == [1, 1, len(peers) + 1]
+    assert_rows(found, (0, 30))
+
+
+@pytest.mark.parametrize(
+    ("figures", "threshold"),
+    [
+        # In doubles, three times 0.1 is more than 0.3.
+        ([(Decimal("0.1"), 1)], "0.3"),
+        ([(100, 1), (-98, 1)], "3"),
+        ([(10, 1), (10, 1), (0, 3), (None, 1), (1, None), (1, 0)], "12"),
+        ([(10**15 - 1, 3_000)], "999999999999.999"),
+    ],
+)
+def test_an_average_right_on_the_threshold_is_an_outlier(spark, tmp_path, figures, threshold):
+    on, below = Decimal(threshold), Decimal(threshold) - Decimal("0.001")
+    peers = [(*FEBRUARY, *each) for each in figures]
+    history = [(7, 1, 0, on), (7, 1, 1, below)]
+    assert_rows(outliers(spark, tmp_path, consumption_history=history, peer_stats=peers), (0, on))
+
+
+def test_only_the_standing_average_and_its_own_month_decide(spark, tmp_path):
+    early, late = utc(2024, 3, 1), utc(2024, 4, 1)
+    versions = [
+        [(99, early), (1, late)],
+        [(99, early), (None, late)],
+        [(99, None), (1, early)],
+        [(29, late)],
+        [(1, early), (40, late), (40, late)],
+        [(50, None), (None, None), (1, None)],
+    ]
+    history = [(7, 1, period, *row) for period, rows in enumerate(versions) for row in rows]
+    peers = [(*PEER_GROUP, 2024, month, total, 1) for month, total in [(1, 5), (2, 10), (3, 90)]]
+    found = outliers(spark, tmp_path, consumption_history=history, peer_stats=peers)
+    assert_rows(found, (4, 40), (5, 50))
+
+
+def test_null_keys_find_no_peers_and_a_repeated_product_repeats_its_outliers(spark, tmp_path):
+    keys = [(7, 1, 0), (8, 1, 1), (None, 1, 2), (7, None, 3), (7, 1, None)]
+    groups = [PEER_GROUP, (30, 2, None, 1), (30, 2, 3, None)]
+    found = outliers(
+        spark,
+        tmp_path,
+        subscriptions=[(7, 1, 2, 3), (8, 1, 2, None), (None, 1, 2, 3)],
+        products=[(7, 70), (7, 70), (8, 70), (None, 70)],
+        consumption_history=[(*key, 99) for key in keys],
+        peer_stats=[(*group, 2024, 2, 10, 1) for group in groups],
+    )
+    assert_rows(found, (0, 99), (0, 99))
+
+
+def test_totals_of_a_month_that_does_not_exist_are_nobodys_peers(spark, tmp_path):
+    months = [(2023, 14), (2025, -10), (2024, None), (2**31 - 1, 2)]
+    found = outliers(
+        spark,
+        tmp_path,
+        consumption_periods=[*TABLES["consumption_periods"], (5, None, None)],
+        consumption_history=[(7, 1, 4, 99), (7, 1, 5, 99)],
+        peer_stats=[(*PEER_GROUP, *month, 10, 1) for month in months],
+    )
+    assert_rows(found)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlake.cli.commands import REPORTS
-from meterlake.plans.baselines import queries
+from meterlake.plans.baselines import peer_groups, queries
 from meterlake.plans.baselines.cohort import EVER_REVIEWED, counted_cohort
 from meterlake.plans.baselines.peer import peer_matches
 from meterlake.sources.files import ParquetSource
@@ -47,6 +47,13 @@ def test_every_join_of_a_baseline_can_split_a_hot_key(spark, awkward_dataset, na
         pending += [node.executedPlan()] if adaptive else children(node)
 
 
+def test_the_outliers_keep_that_shape_before_their_checkpoint(spark, awkward_dataset, monkeypatch):
+    monkeypatch.setattr(peer_groups, "checkpointed", lambda rows: rows)
+    arguments = spark, awkward_dataset, "peer_group_outliers"
+    test_no_plan_pairs_all_rows_calls_python_or_sorts_in_one_task(*arguments)
+    test_every_join_of_a_baseline_can_split_a_hot_key(*arguments)
+
+
 @pytest.mark.parametrize("query", [queries.peer_average, queries.individual_average])
 def test_baselines_filter_in_the_scan_and_skip_unused_columns(spark, small_dataset, query):
     plan = planned(query(spark, small_dataset))
