peer_group_outliers: shuffle each stored average once to find the latest

Symptom: Picking the latest recalculation of each stored average was the largest shuffle of the heavy consumer list.
Evidence: It wrote 59 MB for 1,820,818 rows, because every row carried its time and value twice, as the result and as the ranking.
Fix: When the order names all columns besides the key, last_per_key and first_per_key take the highest or lowest of those columns directly; other calls keep their plan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 532 -> 356 s, shuffle 2.29 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.46 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 302 -> 176 MB; at 6 GB of input CPU 1608 -> 1292 s, shuffle 14.18 -> 8.52 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 2.79 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 638 -> 570 MB; with hot keys, at 1 GB of input CPU 451 -> 380 s, shuffle 1.79 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.48 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 268 -> 168 MB.

@@ -25,17 +25,24 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFram
 
     This is an aggregation rather than a window, so a hot key is reduced before the shuffle.
     """
-    return _pick_per_key(rows, keys, order, F.max_by)
+    return _pick_per_key(rows, keys, order, F.max, F.max_by)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """The row of each key that ranks lowest by `order`; see `last_per_key`."""
-    return _pick_per_key(rows, keys, order, F.min_by)
+    return _pick_per_key(rows, keys, order, F.min, F.min_by)
 
 
-def _pick_per_key(rows: DataFrame, keys: Sequence[str], order: Order, pick: Callable) -> DataFrame:
-    values = F.struct(*(name for name in rows.columns if name not in keys))
-    picked = rows.groupBy(*keys).agg(pick(values, ranking(*order)).alias("_picked"))
+def _pick_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Order, pick: Callable, pick_by: Callable
+) -> DataFrame:
+    values = [name for name in rows.columns if name not in keys]
+    if all(isinstance(item, str) for item in order) and sorted(order) == sorted(values):
+        # The values are their own ranking, so they need not be shuffled twice.
+        best = pick(F.struct(*order))
+    else:
+        best = pick_by(F.struct(*values), ranking(*order))
+    picked = rows.groupBy(*keys).agg(best.alias("_picked"))
     return picked.select(*keys, "_picked.*").select(*rows.columns)
 
 

@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from meterlake.operators.bags import bag_difference
 from meterlake.operators.keyed import first_per_key, last_per_key, lookup, nulls_highest
-from tests.support import AS_IF_LARGE, assert_rows, final_plan, frame, session_settings
+from tests.support import AS_IF_LARGE, assert_rows, final_plan, frame, plan_nodes, session_settings
 
 VERSIONS = [(1, None, 9), (1, 2, None), (1, 2, 3), (1, 1, 7), (2, None, None), (None, 5, 5)]
 
@@ -18,6 +18,20 @@ def test_the_first_row_of_a_key_can_rank_nulls_last(spark):
     assert_rows(first, (1, 1, 7), (2, None, None), (None, 5, 5))
 
 
+def test_values_that_are_their_own_ranking_are_shuffled_once(spark):
+    rows = frame(spark, "k INT, t INT, v INT", *VERSIONS, *VERSIONS)
+    for pick, row in [(last_per_key, (1, None, 9)), (first_per_key, (1, 2, None))]:
+        picked = pick(rows, ["k"], ["v", "t"])
+        (shuffle,) = (node for node in plan_nodes(picked) if node.nodeName() == "Exchange")
+        assert shuffle.output().size() == 2
+        assert_rows(picked, row, (2, None, None), (None, 5, 5))
+
+
+def test_values_outside_the_ranking_come_with_their_row(spark):
+    rows = frame(spark, "k INT, t INT, v INT", *VERSIONS)
+    assert_rows(last_per_key(rows, ["k"], ["v"]), (1, None, 9), (2, None, None), (None, 5, 5))
+
+
 def test_lookup_matches_null_keys_but_not_with_zero(spark):
     rows = frame(spark, "k INT", (), (0,), (1,))
     sizes = frame(spark, "k INT, size INT", (None, 10), (1, 11))
